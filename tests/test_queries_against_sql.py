@@ -1,0 +1,14 @@
+"""Every query that SQL can state gives the rows of that statement."""
+
+import pytest
+
+from fixledger.queries import sql
+from fixledger.queries.catalog import all_queries
+from tests.support import assert_matches_sql, duck
+
+STATED = {name: query for name, query in all_queries().items() if name in sql.names()}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_data_set(spark, data_dir, name):
+    assert_matches_sql(STATED[name](spark, data_dir), duck(data_dir), sql.statement(name))
