@@ -87,16 +87,12 @@ def map_additions(
     # Targets repeat heavily, so each spelling is read once.
     targets = raw.select(F.explode(F.split("affected_targets", ";")).alias("target")).distinct()
     hosts = targets.select(F.explode(F.array(extract_host("target", ignore_words))).alias("host")).distinct()
-    newcomers = sort_rows(new_objects(keep_allowlisted(hosts, allowlist), object_map), ["host"], "place")
-
-    def numbered_after(last_id: int) -> DataFrame:
-        ids = {"object_map_id": F.col("place") + last_id, "object_name": F.col("host")}
-        return _as_map_rows(newcomers.withColumns(ids), stamp)
-
+    newcomers = new_objects(keep_allowlisted(hosts, allowlist), object_map)
+    newcomers = sort_rows(newcomers.where(~is_one_of("host", [UNKNOWN_HOST])), ["host"], "place")
     unknown_id, last_id = map_ids(object_map)
-    if unknown_id is not None:
-        return numbered_after(last_id)
-    return unknown_row(raw.sparkSession, last_id + 1, stamp).union(numbered_after(last_id + 1))
+    ids = F.col("place") + (last_id + 1 if unknown_id is None else last_id)
+    rows = _as_map_rows(newcomers.withColumns({"object_map_id": ids, "object_name": F.col("host")}), stamp)
+    return unknown_row(raw.sparkSession, last_id + 1, stamp).union(rows) if unknown_id is None else rows
 
 
 def extend_object_map(

@@ -16,5 +16,9 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """A statement with all that it uses written out."""
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return expand(resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """SQL with every ``@name`` replaced by that statement."""
     return re.sub(r"@(\w+)", lambda use: f"({statement(use[1])})", text)

@@ -3,7 +3,8 @@ WITH unknown_host AS (
     FROM object_map
 )
 SELECT raw_finding_id, coalesce(map_id, (FROM unknown_host)) AS object_map_id, finding_category,
-       normalized_object, map_id IS NULL AS is_fallback, finding_name, risk_level, target AS impacted_objects
+       normalized_object, map_id IS NULL AND normalized_object <> 'UNKNOWN' AS is_fallback,
+       finding_name, risk_level, target AS impacted_objects
 FROM @finding_pairs
 WHERE defect IS NULL
 QUALIFY row_number() OVER (

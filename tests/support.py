@@ -30,17 +30,18 @@ def _in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows of some or all columns, nulls last."""
-    return _in_order((df.select(*columns) if columns else df).collect())
+    arrow = (df.select(*columns) if columns else df).toArrow()
+    return _in_order(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
-def assert_same_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Compare as bags of rows, allowing for floating-point noise."""
 
     def is_same(ours, theirs) -> bool:
         are_floats = isinstance(ours, float) and isinstance(theirs, float)
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-9) if are_floats else ours == theirs
 
-    found, wanted = rows_of(actual), _in_order(expected)
+    found, wanted = _in_order(actual), _in_order(expected)
     for ours, theirs in zip(found, wanted):
         assert ours == theirs or (len(ours) == len(theirs) and all(map(is_same, ours, theirs))), (ours, theirs)
     assert len(found) == len(wanted), (len(found), len(wanted))
@@ -54,13 +55,6 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(actual: DataFrame, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
-    """Compare a result with a statement's, by column names and rows."""
-    expected = connection.sql(statement)
-    assert actual.columns == expected.columns
-    assert_same_rows(actual, expected.fetchall())
-
-
 @contextmanager
 def spark_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
