@@ -5,20 +5,31 @@ guarantees: no cluster comes out empty, and the result does not depend on how ro
 since draws come from hashes of the ids and sums are exact. Each pass is one aggregate over the hosts.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixledger.errors import InputError
-from fixledger.functions.expressions import constant, let
+from fixledger.functions.expressions import constant
+from fixledger.operators.keys import join_lookup
 from fixledger.session import checkpoint, small_table
 
-# Centres have one coordinate per category and are sent to every task, which bounds the categories.
-MAX_CATEGORIES = 10_000
+# As in MLlib, the centres are sent to every task. They have a coordinate per category, which bounds those.
+MAX_CATEGORIES = 100_000
 
 Centre = list[float]
 
+# The squared distances from a sparse ``profile`` to all ``centres``: over the host's own categories,
+# plus the part of each centre's squared ``norm`` that lies outside them.
+_SQUARED_DISTANCES = """
+    transform(centres, centre ->
+        aggregate(profile, 0D, (total, own) -> total + pow(own.share - centre.at[own.axis], 2))
+        + (centre.norm - aggregate(profile, 0D, (total, own) -> total + centre.at[own.axis] * centre.at[own.axis]))
+    )
+"""
+
 
 class HostClusters(NamedTuple):
     """Each host's ``cluster_no`` and ``distance`` to its centre, and each cluster's size and centre."""
@@ -27,6 +38,13 @@ class HostClusters(NamedTuple):
     centres: DataFrame
 
 
+class _Cluster(NamedTuple):
+    centre: Centre
+    hosts: int
+    newcomers: int
+    lowest_id: int
+
+
 def cluster_hosts(production: DataFrame, k: int = 5, unsettled_share: float = 0.01) -> HostClusters:
     """Divide the hosts into ``k`` clusters, or one per distinct profile if there are fewer.
 
@@ -34,96 +52,82 @@ def cluster_hosts(production: DataFrame, k: int = 5, unsettled_share: float = 0.
     Clusters are numbered from 1 by their lowest map id.
     """
     categories, profiles = _profiles(production)
-    anchors = _seeded(profiles, [], k)
-    members = _members(profiles, anchors, anchors)
+    # The clusters are the hosts nearest to each anchor. Their means become the next pass's anchors.
+    anchors = _seeded(profiles, [], k, len(categories))
+    clusters = _clusters(profiles, anchors, anchors)
+    allowed_moves = unsettled_share * sum(cluster.hosts for cluster in clusters)
     while True:
-        centres = [member.centre for member in members]
-        proposal = _seeded(profiles, centres, len(anchors))
-        regrouped = _members(profiles, proposal, anchors)
-        is_settled = sum(member.moved for member in regrouped) <= unsettled_share * sum(m.hosts for m in members)
-        if len(members) == len(anchors) and is_settled:
+        centres = _seeded(profiles, [cluster.centre for cluster in clusters], len(anchors), len(categories))
+        regrouped = _clusters(profiles, centres, anchors)
+        if len(clusters) == len(anchors) and sum(cluster.newcomers for cluster in regrouped) <= allowed_moves:
             break
-        anchors, members = proposal, regrouped
+        anchors, clusters = centres, regrouped
 
-    by_lowest = sorted(member.lowest for member in members)
-    numbers = [by_lowest.index(member.lowest) + 1 for member in members]
-    hosts = profiles.withColumn("cluster", _nearest(anchors)).select(
+    lowest_ids = sorted(cluster.lowest_id for cluster in clusters)
+    numbers = [lowest_ids.index(cluster.lowest_id) + 1 for cluster in clusters]
+    hosts = _compared(profiles, centres, anchors).select(
         "object_map_id",
         "finding_rows",
-        constant(numbers, "array<int>")[F.col("cluster")].alias("cluster_no"),
-        F.sqrt(_squared_distance(_as_column(centres)[F.col("cluster")])).alias("distance"),
+        constant(numbers, "array<int>")[F.col("earlier")].alias("cluster_no"),
+        F.expr("sqrt(greatest(gaps[earlier], 0D)) AS distance"),
     )
-    summary = ((no, member.hosts, dict(zip(categories, member.centre))) for no, member in zip(numbers, members))
+    summary = [(no, cluster.hosts, dict(zip(categories, cluster.centre))) for no, cluster in zip(numbers, clusters)]
     schema = "cluster_no int, hosts long, centre map<string, double>"
     return HostClusters(hosts, small_table(production.sparkSession, summary, schema))
 
 
-class _Member(NamedTuple):
-    centre: Centre
-    hosts: int
-    moved: int
-    lowest: int
-
-
 def _profiles(production: DataFrame) -> tuple[list[str], DataFrame]:
-    """The categories, and per host its share of rows in each of them."""
-    rows = production.select("object_map_id", F.upper("finding_category").alias("category"))
-    categories = sorted(row.category for row in rows.select("category").distinct().take(MAX_CATEGORIES + 1))
+    """The categories in axis order, and per host its share of rows along each axis on which it has any."""
+    counts = checkpoint(production.groupBy("object_map_id", F.upper("finding_category").alias("category")).count())
+    categories = sorted(row.category for row in counts.select("category").distinct().take(MAX_CATEGORIES + 1))
     if len(categories) > MAX_CATEGORIES:
         raise InputError(f"host profiles take {MAX_CATEGORIES} categories at most")
-    counts = F.map_from_entries(F.collect_list(F.struct("category", "count")))
-    shares = F.transform(
-        constant(categories, "array<string>"),
-        lambda category: F.coalesce(F.col("counts")[category], F.lit(0)) / F.col("finding_rows"),
+    axes = small_table(production.sparkSession, enumerate(categories), "axis int, category string")
+    hosts = join_lookup(counts, axes, ["category"]).groupBy("object_map_id")
+    totals = hosts.agg(F.sum("count").alias("finding_rows"), F.expr("collect_list((axis, count)) AS counts"))
+    shares = "transform(sort_array(counts), own -> (own.axis AS axis, own.count / finding_rows AS share))"
+    return categories, checkpoint(totals.selectExpr("object_map_id", "finding_rows", f"{shares} AS profile"))
+
+
+def _measured(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
+    """Add the squared ``gaps`` to the centres, and the index of the ``nearest``."""
+    # Adding up in the same order as Spark does makes the gap between equal profiles exactly 0.
+    described = [{"at": at, "norm": reduce(lambda total, x: total + x * x, at, 0.0)} for at in centres]
+    return (
+        profiles.withColumn("centres", constant(described, "array<struct<at: array<double>, norm: double>>"))
+        .withColumn("gaps", F.expr(_SQUARED_DISTANCES))
+        .withColumn("nearest", F.expr("int(array_position(gaps, array_min(gaps))) - 1"))
     )
-    hosts = rows.groupBy("object_map_id", "category").count().groupBy("object_map_id")
-    profiles = hosts.agg(F.sum("count").alias("finding_rows"), counts.alias("counts"))
-    return categories, checkpoint(profiles.select("object_map_id", "finding_rows", shares.alias("profile")))
-
 
-def _as_column(centres: list[Centre]) -> Column:
-    return constant(centres, "array<array<double>>")
 
+def _compared(profiles: DataFrame, centres: list[Centre], earlier: list[Centre]) -> DataFrame:
+    """Like ``_measured``, and with the index of the nearest of the ``earlier`` centres."""
+    return _measured(_measured(profiles, earlier).withColumnRenamed("nearest", "earlier"), centres)
 
-def _squared_distance(centre: Column) -> Column:
-    squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-
-def _nearest(centres: list[Centre]) -> Column:
-    distances = F.transform(_as_column(centres), _squared_distance)
-    return let(distances, lambda found: F.array_position(found, F.array_min(found)).cast("int") - 1)
-
-
-def _seeded(profiles: DataFrame, centres: list[Centre], k: int) -> list[Centre]:
+def _seeded(profiles: DataFrame, centres: list[Centre], k: int, axes: int) -> list[Centre]:
     """Add profiles until there are ``k`` centres, drawing each by its squared distance from the others."""
-    centres = list(centres)
     while len(centres) < k:
-        gap = F.coalesce(F.array_min(F.transform(_as_column(centres), _squared_distance)), F.lit(1.0))
-        uniform = (F.shiftrightunsigned(F.xxhash64("object_map_id", F.lit(len(centres))), 12) + 0.5) / 2.0**52
-        draw = F.when(F.col("gap") > 0, F.struct(F.col("gap") / -F.log(uniform), "object_map_id"))
-        drawn = profiles.withColumn("gap", gap).agg(F.max_by("profile", draw)).first()[0]
-        if drawn is None:
+        uniform = f"(shiftrightunsigned(xxhash64(object_map_id, {len(centres)}), 12) + 0.5D) / pow(2, 52)"
+        draw = f"max_by(profile, if(gap > 0, (gap / -ln({uniform}), object_map_id), NULL))"
+        gaps = _measured(profiles, centres).withColumn("gap", F.expr("coalesce(array_min(gaps), 1D)"))
+        shares = dict(gaps.selectExpr(draw).first()[0] or [])
+        if not shares:
             break
-        centres.append(drawn)
+        centres = [*centres, [shares.get(axis, 0.0) for axis in range(axes)]]
     return centres
 
 
-def _members(profiles: DataFrame, centres: list[Centre], earlier: list[Centre]) -> list[_Member]:
-    """The non-empty clusters around ``centres``, counting the hosts that ``earlier`` placed elsewhere."""
-    coordinates = (
-        profiles.withColumns({"cluster": _nearest(centres), "earlier": _nearest(earlier)})
-        .select("*", F.posexplode("profile").alias("axis", "share"))
-        .groupBy("cluster", "axis")
-        .agg(
-            F.sum(F.col("share").cast("decimal(22, 20)")).alias("total"),
-            F.count("*").alias("hosts"),
-            F.count_if(F.col("cluster") != F.col("earlier")).alias("moved"),
-            F.min("object_map_id").alias("lowest"),
-        )
-    )
-    members: dict[int, _Member] = {}
-    for row in sorted(coordinates.collect()):
-        member = members.setdefault(row.cluster, _Member([], row.hosts, row.moved, row.lowest))
-        member.centre.append(float(row.total / row.hosts))
-    return list(members.values())
+def _clusters(profiles: DataFrame, anchors: list[Centre], earlier: list[Centre]) -> list[_Cluster]:
+    """The non-empty clusters around ``anchors``. Newcomers are hosts that ``earlier`` placed elsewhere."""
+    # Every host also counts under axis -1, whose row therefore describes the whole cluster.
+    entries = "inline(array_prepend(profile, (-1 AS axis, 0D AS share)))"
+    figures = ("sum(CAST(share AS DECIMAL(22, 20)))", "count(*)", "count_if(nearest <> earlier)", "min(object_map_id)")
+    shares = _compared(profiles, anchors, earlier).selectExpr("object_map_id", "nearest", "earlier", entries)
+    clusters = []
+    for _, axis, total, *whole in sorted(shares.groupBy("nearest", "axis").agg(*map(F.expr, figures)).collect()):
+        if axis == -1:
+            clusters.append(_Cluster([0.0] * len(anchors[0]), *whole))
+        else:
+            clusters[-1].centre[axis] = float(total / clusters[-1].hosts)
+    return clusters

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from fixledger.errors import InputError
 from fixledger.functions.expressions import quoted
@@ -51,13 +51,14 @@ def conform_to_schema(df: DataFrame, schema: StructType, keep_empty: bool = Fals
     if not any(target.name.upper() in sources for target in schema):
         raise InputError(f"none of the columns {df.columns} matches the target's {schema.names}")
 
-    def value_for(target: str) -> Column:
-        if target.upper() not in sources:
-            return F.lit(None)
-        name, data_type = sources[target.upper()]
-        return empty_to_null(quoted(name)) if data_type == "string" and not keep_empty else F.col(quoted(name))
+    def value_for(target: StructField) -> str:
+        name, data_type = sources.get(target.name.upper(), (None, None))
+        value = "NULL" if name is None else quoted(name)
+        if data_type == "string" and not keep_empty:
+            value = f"nullif({value}, '')"
+        return f"CAST({value} AS {target.dataType.simpleString()}) AS {quoted(target.name)}"
 
-    return df.select([value_for(target.name).cast(target.dataType).alias(target.name) for target in schema])
+    return df.selectExpr(*map(value_for, schema))
 
 
 def with_audit_columns(

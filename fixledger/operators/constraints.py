@@ -5,7 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fixledger.operators.keys import join_lookup
+from fixledger.functions.expressions import aliased
+from fixledger.functions.text import strip
+from fixledger.operators.keys import duplicate_keys, join_lookup, orphan_keys
+from fixledger.operators.reshape import union_by_name
 from fixledger.operators.rules import Rule, allowed_values, custom, max_length, not_null, validate_rules
 from fixledger.schemas import EFFORT_LEVELS, EXCEPTION_KINDS, FIXED_FLAGS, SEVERITIES
 
@@ -55,3 +58,22 @@ def check_constraints(staged: DataFrame, object_map: DataFrame) -> DataFrame:
     """One row per staging row, column and constraint that would stop it from being published."""
     checked = with_host_check(staged, object_map)
     return validate_rules(checked, production_rules(checked.columns), ["stg_finding_id"])
+
+
+def key_violations(object_map: DataFrame, **children: DataFrame) -> DataFrame:
+    """The keys that a database would refuse, since Parquet enforces none.
+
+    'unique' lists map ids, and names in any case or padding, that the map repeats. 'foreign_key' lists
+    the map ids that a child table uses and the map lacks. ``row_count`` counts the rows concerned.
+    """
+
+    def listed(keys: DataFrame, table: str, column: str, rule: str) -> DataFrame:
+        labels = aliased({"table_name": F.lit(table), "column_name": F.lit(column), "rule_name": F.lit(rule)})
+        return keys.toDF("key", "row_count").select(*labels, F.col("key").cast("string"), "row_count")
+
+    unique = {"object_map_id": "object_map_id", "object_name": F.upper(strip("object_name"))}
+    parts = [listed(duplicate_keys(object_map, [key]), "object_map", name, "unique") for name, key in unique.items()]
+    for table, child in children.items():
+        orphans = orphan_keys(child.groupBy("object_map_id").count(), object_map, "object_map_id")
+        parts.append(listed(orphans, table, "object_map_id", "foreign_key"))
+    return union_by_name(parts)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fixledger.functions.expressions import ColumnOrName, as_column
+from fixledger.functions.expressions import ColumnOrName, as_column, quoted
 
 JoinKeys = Sequence[str] | Mapping[str, ColumnOrName]
 
@@ -36,9 +36,10 @@ def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     This is an aggregate, so every task reduces a hot key to one row before the shuffle, and columns
     that are not used afterwards are never read.
     """
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    firsts = [F.min_by(name, position).alias(name) for name in df.columns if name not in keys]
-    return df.groupBy(*keys).agg(*firsts).select(df.columns)
+    position = f"({', '.join(map(quoted, order))})"
+    others = [quoted(name) for name in df.columns if name not in keys]
+    firsts = [F.expr(f"min_by({name}, {position}) AS {name}") for name in others]
+    return df.groupBy(*keys).agg(*firsts).selectExpr(*map(quoted, df.columns))
 
 
 def lookup(

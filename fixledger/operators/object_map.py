@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fixledger.errors import InputError
 from fixledger.functions.expressions import first_label, mark_repeats, record
-from fixledger.functions.hosts import IGNORE_WORDS, discovered_hosts, extract_host
+from fixledger.functions.hosts import IGNORE_WORDS, discovered_hosts, extract_host, name_defect, normalize_host
 from fixledger.functions.text import is_one_of, strip
-from fixledger.operators.columns import Stamp, conform_to_schema, with_audit_columns
+from fixledger.operators.columns import Stamp, conform_to_schema, explode_delimited, with_audit_columns
 from fixledger.operators.keys import join_lookup
 from fixledger.operators.ordering import sort_rows
 from fixledger.schemas import OBJECT_MAP, UNKNOWN_HOST
@@ -135,6 +135,38 @@ def allowlist_coverage(discovered: DataFrame, allowlist: DataFrame, object_map:
     return hosts.withColumn("coverage", first_label(cases, "unapproved"))
 
 
+def audit_allowlist(allowlist: DataFrame) -> DataFrame:
+    """Each approved name with its number of ``entries``, and the ``defect`` that keeps it from ever linking."""
+    names = listed_hosts(allowlist, "server_name").groupBy("host").agg(F.count("*").alias("entries"))
+    return names.withColumn("defect", name_defect("host"))
+
+
+def host_rule_conflicts(
+    raw: DataFrame, domain_suffix: str | None, ignore_words: Sequence[str] = IGNORE_WORDS
+) -> DataFrame:
+    """Per host, the targets that only one of discovery and linking takes for it, with one as an example.
+
+    A 'registers_only' target puts a host in the map but loses its own finding. A 'links_only' target is
+    lost unless another one registers the host.
+    """
+    pieces = explode_delimited(raw.select("affected_targets"), "affected_targets", "target")
+    linked = F.when(name_defect("name").isNull(), F.col("name"))
+    readings = F.array(
+        record(host="discovered", conflict=F.lit("registers_only"), other=linked),
+        record(host=linked, conflict=F.lit("links_only"), other="discovered"),
+    )
+    return (
+        pieces.groupBy("target")
+        .count()
+        .withColumn("discovered", extract_host("target", ignore_words))
+        .withColumn("name", normalize_host("target", domain_suffix))
+        .select("target", "count", F.inline(readings))
+        .where(F.col("host").isNotNull() & ~F.col("host").eqNullSafe(F.col("other")))
+        .groupBy("host", "conflict")
+        .agg(F.sum("count").alias("mentions"), F.min("target").alias("example"))
+    )
+
+
 def suggest_host_matches(discovered: DataFrame, allowlist: DataFrame) -> DataFrame:
     """For each unapproved host, every approved name that is one typed character away.
 

@@ -31,13 +31,13 @@ def issue_groups(staged: DataFrame, order: Sequence[str] = ("stg_finding_id",))
     return dedup_first(_issue_rows(staged, order), ["host", "finding_key"], order)
 
 
-def severity_offsets(issues: DataFrame, levels: Sequence[str] = SEVERITIES) -> Column:
-    """For a row of ``issues``, how many priority numbers go before those of its severity."""
+def severity_offsets(counts: DataFrame, levels: Sequence[str] = SEVERITIES) -> Column:
+    """How many priority numbers go before those of a row's ``severity``, given ``issues`` by severity."""
     level = position_among("severity", levels)
-    ahead = [F.count_if(F.col("level") <= count) for count in range(len(levels) + 1)]
-    counts = overall(issues.select(level.alias("level")), ahead=F.array(*ahead))["ahead"]
+    ahead = [F.coalesce(F.sum(F.when(level <= worse, F.col("issues"))), F.lit(0)) for worse in range(len(levels) + 1)]
+    totals = overall(counts, ahead=F.array(*ahead))["ahead"]
     gap = F.when(level.isNull(), UNKNOWN_SEVERITY_GAP).otherwise(0)
-    return counts[F.coalesce(level - 1, F.lit(len(levels)))] + gap
+    return totals[F.coalesce(level - 1, F.lit(len(levels)))] + gap
 
 
 def issue_ranks(
@@ -49,8 +49,9 @@ def issue_ranks(
     """
     issues = checkpoint(issue_groups(staged, order).where(F.col("severity").isNotNull()))
     placed = total_before(issues, "earlier", F.lit(1), order, by=["severity"])
+    offset = severity_offsets(issues.withColumn("issues", F.lit(1)), levels)
     return (
-        placed.withColumn("priority_rank", severity_offsets(issues, levels) + F.col("earlier") + 1)
+        placed.withColumn("priority_rank", offset + F.col("earlier") + 1)
         .withColumn("finding_object_id", F.col("priority_rank"))
         .select("host", "finding_key", "priority_rank", "finding_object_id")
     )
@@ -62,6 +63,13 @@ def priority_rank(staged: DataFrame, levels: Sequence[str] = SEVERITIES) -> Data
     return join_lookup(unranked, issue_ranks(staged, levels=levels), issue_key()).select(staged.columns)
 
 
+def rank_ranges(staged: DataFrame, levels: Sequence[str] = SEVERITIES) -> DataFrame:
+    """Per severity, its issues and the first and last priority number that ranking will give them."""
+    counts = issue_groups(staged).dropna(subset="severity").groupBy("severity").agg(F.count("*").alias("issues"))
+    starts = counts.withColumn("first_rank", severity_offsets(counts, levels) + 1)
+    return starts.withColumn("last_rank", F.col("first_rank") + F.col("issues") - 1)
+
+
 def severity_conflicts(staged: DataFrame, levels: Sequence[str] = SEVERITIES) -> DataFrame:
     """Issues that rank too low, or not at all, because their first row is not their most severe."""
     rows = _issue_rows(staged, ["stg_finding_id"]).withColumn("level", position_among("severity", levels))

@@ -89,7 +89,8 @@ def explode_findings(raw: DataFrame, domain_suffix: str | None) -> DataFrame:
         name = F.trim(piece)
         return record(category_key=F.upper(name), category_pos=index + 1, finding_category=name)
 
-    targets = F.transform(F.transform(F.split("affected_targets", ";"), target), at_home)
+    targets = F.transform(F.split("affected_targets", ";"), target)
+    targets = F.transform(F.filter(targets, lambda item: item["impacted_objects"] != ""), at_home)
     categories = F.transform(F.split("category", ";"), category)
     findings = raw.select(
         "raw_finding_id",
@@ -102,7 +103,7 @@ def explode_findings(raw: DataFrame, domain_suffix: str | None) -> DataFrame:
     return (
         findings.select("*", F.inline_outer("targets"))
         .select("*", F.inline_outer("categories"))
-        .where((F.col("impacted_objects") != "") & (F.col("finding_category") != ""))
+        .where(F.col("impacted_objects").isNotNull() & (F.col("finding_category") != ""))
         .withColumn("is_repeat", F.col("repeats_host") | F.col("repeats_category"))
         .drop("targets", "categories", "category_key", "repeats_host", "repeats_category")
     )

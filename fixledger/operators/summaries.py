@@ -123,11 +123,11 @@ def pivot_table(
 
     Without ``measures`` the cells count rows, and empty ones are 0.
     """
-    grid = df.withColumn("_column", as_column(column)).groupBy(*rows).pivot("_column", list(values))
-    if measures:
-        return grid.agg(*aliased(measures))
-    counts = grid.count()
-    return counts.fillna(0, counts.columns[len(rows) :])
+    cells = {str(value): as_column(column).eqNullSafe(value) for value in values}
+    if not measures:
+        return df.groupBy(*rows).agg(*aliased({name: F.count_if(falls_in) for name, falls_in in cells.items()}))
+    labelled = df.withColumn("_column", first_label(cells))
+    return labelled.groupBy(*rows).pivot("_column", list(cells)).agg(*aliased(measures))
 
 
 def pivot_totals(

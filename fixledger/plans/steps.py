@@ -18,7 +18,7 @@ from fixledger.functions.expressions import aliased
 from fixledger.functions.hosts import IGNORE_WORDS
 from fixledger.functions.text import empty_to_null
 from fixledger.operators import staging, tracking
-from fixledger.operators.columns import conform_to_schema, require_columns, trim_all, with_audit_columns
+from fixledger.operators.columns import require_columns, trim_all, with_audit_columns
 from fixledger.operators.constraints import production_rules, with_host_check
 from fixledger.operators.keys import join_lookup
 from fixledger.operators.object_map import map_additions, map_ids
@@ -79,6 +79,7 @@ def clean_workbooks(
     findings = trim_all(findings, schemas.FINDING_COLUMNS).withColumnRenamed("file_id", "workbook_id")
     if merge_columns:
         findings = consolidate_multiline(findings, ["workbook_id", *merge_keys], merge_columns, "sheet_row")
+        findings = findings.drop("merged_rows")
     with store.replacing(layers.CLEAN_CSV, label) as folder:
         csv_files.write_clean_csv(findings, folder)
     return _outcome("clean", findings, seen.get)

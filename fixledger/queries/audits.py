@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fixledger.operators import constraints, object_map, ranking, staging, tracking
 from fixledger.plans import report
 from fixledger.queries.defaults import HOME_DOMAIN, output_store
-from fixledger.sources.tables import read_table
+from fixledger.sources.inputs import load_allowlist
+from fixledger.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,12 @@ def stage_counts(spark: SparkSession, data_dir: str, domain_suffix: str = HOME_D
     return report.stage_counts(*_raw_and_map(spark, data_dir), domain_suffix)
 
 
+def explode_findings(spark: SparkSession, data_dir: str, domain_suffix: str = HOME_DOMAIN) -> DataFrame:
+    """Every pair of target and category before any is dropped, to trace what staging does with a finding."""
+    pairs = staging.linked_pairs(*_raw_and_map(spark, data_dir), domain_suffix)
+    return pairs.select(*staging.STAGING_ORDER, *staging.STAGED_VALUES, "is_repeat")
+
+
 def rejected_targets(
     spark: SparkSession, data_dir: str, domain_suffix: str = HOME_DOMAIN, out: str | None = None
 ) -> DataFrame:
@@ -49,6 +56,16 @@ def allowlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return object_map.allowlist_coverage(discover_hosts(spark, data_dir), *lists)
 
 
+def allowlist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The allow-list as the jobs read it, showing repeated names and names that can never be linked."""
+    return object_map.audit_allowlist(load_allowlist(spark, table_path(data_dir, "allowlist")))
+
+
+def host_rule_conflicts(spark: SparkSession, data_dir: str, domain_suffix: str = HOME_DOMAIN) -> DataFrame:
+    """The hosts whose targets discovery and linking read differently, which can lose findings."""
+    return object_map.host_rule_conflicts(read_table(spark, data_dir, "raw_findings", spread=True), domain_suffix)
+
+
 def suggest_host_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved names for the discovered hosts that miss the allow-list by one character."""
     return object_map.suggest_host_matches(discover_hosts(spark, data_dir), read_table(spark, data_dir, "allowlist"))
@@ -59,6 +76,11 @@ def approx_hosts_per_issue(spark: SparkSession, data_dir: str) -> DataFrame:
     return object_map.approx_hosts_per_issue(read_table(spark, data_dir, "raw_findings", spread=True))
 
 
+def severity_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which priority numbers each severity will take, and so which keys a tracking file has to cover."""
+    return ranking.rank_ranges(read_table(spark, data_dir, "staged_findings"))
+
+
 def severity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Issues that rank too low, or not at all, because their first row is not their most severe."""
     return ranking.severity_conflicts(read_table(spark, data_dir, "staged_findings"))
@@ -81,3 +103,9 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staging value that would stop publishing."""
     staged, hosts = (read_table(spark, data_dir, name) for name in ("staged_findings", "object_map"))
     return constraints.check_constraints(staged, hosts)
+
+
+def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts that the map holds twice, and map ids that findings use but the map lacks."""
+    children = {name: read_table(spark, data_dir, name) for name in ("staged_findings", "prod_findings")}
+    return constraints.key_violations(read_table(spark, data_dir, "object_map"), **children)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from fixledger import schemas
 from fixledger.functions.expressions import constant, quoted
-from fixledger.operators.issues import report_columns, with_progress
+from fixledger.operators.issues import issues_of, report_columns, with_progress
 from fixledger.operators.ordering import sort_rows
 from fixledger.queries.defaults import output_store
-from fixledger.session import materialize, work_folder
+from fixledger.session import checkpoint, materialize, work_folder
 from fixledger.sources import csv_files, exports, workbooks
 from fixledger.sources.html_tables import html_tables
 from fixledger.sources.inputs import load_workbook_files
@@ -126,6 +126,16 @@ def sorted_report_export(spark: SparkSession, data_dir: str, out: str | None = N
     return ordered.select("prod_finding_id", "sort_position", *keys, *finding)
 
 
+def tracking_template(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write a tracking file with a row per issue and its current values, for teams to edit and send back."""
+    about = ["finding_object_id", "normalized_object", "finding_name", "risk_level"]
+    dates = (F.substring(F.col(name).cast("string"), 1, 19).alias(name) for name in schemas.TRACKING_DATES)
+    issues = issues_of(read_table(spark, data_dir, "prod_findings"))
+    template = checkpoint(issues.select(*about, *schemas.TRACKING_TEXTS, *dates))
+    csv_files.write_clean_csv(template, out or work_folder(spark, "tracking"))
+    return template
+
+
 def insert_statements(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the raw findings as a SQL script, for sites that accept only text, and return its statements."""
     statement = exports.to_insert_statements("raw.findings", schemas.FINDING_COLUMNS)

@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM upper-cases by the same Unicode rules, without the seconds that ICU's tables take to load.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A run compiles more than the usual 100 classes, and streams reuse them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression slows the building of wide plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

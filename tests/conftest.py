@@ -12,10 +12,12 @@ from fixledger.session import build_session
 def spark(tmp_path_factory):
     os.environ["TZ"] = "UTC"
     time.tzset()
+    # A failed task gets a second attempt, as it would on a cluster.
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
