@@ -63,7 +63,8 @@ class FixTimeModel:
         # A name mostly implies its category, so it refines the category's pace instead of adding to it.
         pace = refined(refined(F.lit(0.0), "finding_category"), "finding_name") + refined(F.lit(0.0), "assigned_to")
         days = F.expm1(F.log1p("baseline_days") + pace)
-        return rows.select(*issues.columns, "baseline_days", F.when(days < 0, 0.0).otherwise(days).alias("predicted_days"))
+        predicted = F.when(days < 0, 0.0).otherwise(days)
+        return rows.select(*issues.columns, "baseline_days", predicted.alias("predicted_days"))
 
     def _with_baseline(self, issues: DataFrame) -> DataFrame:
         medians = self.store.read(MEDIANS)

@@ -46,7 +46,7 @@ def require_approved_hosts(allowlist: DataFrame) -> None:
 
 def keep_allowlisted(hosts: DataFrame, allowlist: DataFrame) -> DataFrame:
     """The rows whose ``host`` is approved."""
-    return hosts.join(listed_hosts(allowlist, "server_name").distinct(), "host", "left_semi")
+    return hosts.join(listed_hosts(allowlist, "server_name"), "host", "left_semi")
 
 
 def new_objects(hosts: DataFrame, object_map: DataFrame) -> DataFrame:
@@ -84,9 +84,7 @@ def map_additions(
 ) -> DataFrame:
     """The rows to insert into the map: Unknown if it is missing, then new approved hosts by name."""
     require_approved_hosts(allowlist)
-    # Targets repeat heavily, so each spelling is read once.
-    targets = raw.select(F.explode(F.split("affected_targets", ";")).alias("target")).distinct()
-    hosts = targets.select(F.explode(F.array(extract_host("target", ignore_words))).alias("host")).distinct()
+    hosts = raw.select(F.explode(discovered_hosts("affected_targets", ignore_words)).alias("host")).distinct()
     newcomers = new_objects(keep_allowlisted(hosts, allowlist), object_map)
     newcomers = sort_rows(newcomers.where(~is_one_of("host", [UNKNOWN_HOST])), ["host"], "place")
     unknown_id, last_id = map_ids(object_map)

@@ -4,7 +4,7 @@ Splitting and the search for repeats happen inside each raw row, so the only thi
 shuffle is the link to the object map.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixledger.functions.expressions import first_label, mark_repeats, record
@@ -134,9 +134,9 @@ def staged_pairs(pairs: DataFrame) -> DataFrame:
     staged = pairs.where(is_staged())
     if "is_fallback" not in pairs.columns:
         return staged.select(*STAGING_ORDER, *STAGED_VALUES)
-    keyed = staged.select(*STAGING_ORDER, *STAGED_VALUES, "is_fallback", F.upper("finding_category").alias("category_key"))
-    key = ["raw_finding_id", "object_map_id", "category_key"]
-    return dedup_first(keyed, key, ["target_pos"]).drop("category_key")
+    first = F.min("target_pos").over(Window.partitionBy("raw_finding_id", "object_map_id"))
+    placed = staged.select(*STAGING_ORDER, *STAGED_VALUES, "is_fallback", first.alias("first_pos"))
+    return placed.where(F.col("target_pos") == F.col("first_pos")).drop("first_pos")
 
 
 def pair_counts() -> dict[str, Column]:

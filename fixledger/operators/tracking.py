@@ -26,12 +26,16 @@ def issue_number() -> Column:
     return F.when(matches(KEY, r"\d{1,18}"), F.col(KEY).try_cast("long"))
 
 
-def keyed_feed(feed: DataFrame) -> DataFrame:
-    """The feed with all eight tracking columns, and its ``issue_number`` as the key."""
+def _complete_feed(feed: DataFrame) -> DataFrame:
+    """The feed with all eight tracking columns. It must bring the key and at least one of them."""
     require_columns(feed, ["feed_id", KEY], "the tracking feed")
     if not {name.lower() for name in feed.columns} & set(TRACKING_COLUMNS):
         raise InputError(f"the tracking feed needs at least one of: {', '.join(TRACKING_COLUMNS)}")
-    return conform_to_schema(feed, TRACKING_FEED, keep_empty=True).withColumn(KEY, issue_number())
+    return conform_to_schema(feed, TRACKING_FEED, keep_empty=True)
+
+
+def _keyed_rows(feed: DataFrame) -> DataFrame:
+    return _complete_feed(feed).withColumn(KEY, issue_number()).dropna(subset=KEY)
 
 
 def _cleaned(null_dates: Sequence[str]) -> dict[str, Column]:
@@ -41,23 +45,23 @@ def _cleaned(null_dates: Sequence[str]) -> dict[str, Column]:
 
 def clean_tracking(feed: DataFrame, null_dates: Sequence[str] = NULL_DATES) -> DataFrame:
     """The rows with a valid key, their text stripped and their dates read. Blanks become null."""
-    return keyed_feed(feed).where(F.col(KEY).isNotNull()).withColumns(_cleaned(null_dates))
+    return _keyed_rows(feed).withColumns(_cleaned(null_dates))
 
 
 def cleaning_losses(feed: DataFrame, null_dates: Sequence[str] = NULL_DATES) -> dict[str, int]:
     """How many rows cleaning skips for a bad key, and how many dates on the others it cannot read."""
-    has_key = F.col(KEY).isNotNull()
+    has_key = issue_number().isNotNull()
     unread = sum(
         F.count_if(has_key & states_date(name, null_dates) & safe_date(name, null_dates).isNull())
         for name in TRACKING_DATES
     )
     losses = aliased({"skipped_rows": F.count_if(~has_key), "unreadable_dates": unread})
-    return keyed_feed(feed).agg(*losses).first().asDict()
+    return _complete_feed(feed).agg(*losses).first().asDict()
 
 
 def rejected_feeds(feed: DataFrame) -> DataFrame:
     """The files that name an issue twice, with the number of such keys and the lowest of them."""
-    repeats = duplicate_keys(keyed_feed(feed).where(F.col(KEY).isNotNull()), ["feed_id", KEY])
+    repeats = duplicate_keys(_keyed_rows(feed), ["feed_id", KEY])
     return repeats.groupBy("feed_id").agg(
         F.count("*").alias("repeated_keys"), F.min(KEY).alias("lowest_repeated_key")
     )
@@ -73,17 +77,15 @@ def merge_states(states: DataFrame) -> DataFrame:
 
     The order and grouping of merges do not matter, so files may arrive late.
     """
-    values = {name: F.max_by(name, source_of(name)) for name in TRACKING_COLUMNS}
-    sources = {source_of(name): F.max(source_of(name)) for name in TRACKING_COLUMNS}
-    totals = {"updates": F.sum("updates"), "last_feed_id": F.max("last_feed_id")}
-    return states.groupBy(KEY).agg(*aliased(values | sources | totals))
+    values = [f"max_by({name}, {source_of(name)}) AS {name}" for name in TRACKING_COLUMNS]
+    highest = [f"max({name}) AS {name}" for name in (*map(source_of, TRACKING_COLUMNS), "last_feed_id")]
+    return states.groupBy(KEY).agg(*map(F.expr, [*values, *highest, "sum(updates) AS updates"]))
 
 
 def tracking_state(feed: DataFrame, rejected: DataFrame, null_dates: Sequence[str] = NULL_DATES) -> DataFrame:
     """What all files but the ``rejected`` ones, applied in turn, say about each issue."""
-    rows = keyed_feed(feed).where(F.col(KEY).isNotNull())
-    accepted = join_lookup(rows, rejected.select("feed_id"), ["feed_id"], "left_anti")
-    sources = {source_of(name): F.when(F.col(name).isNotNull(), F.col("feed_id")) for name in TRACKING_COLUMNS}
+    accepted = join_lookup(_keyed_rows(feed), rejected.select("feed_id"), ["feed_id"], "left_anti")
+    sources = {source_of(name): F.expr(f"nvl2({name}, feed_id, NULL)") for name in TRACKING_COLUMNS}
     states = accepted.withColumns(sources | {"updates": F.lit(1), "last_feed_id": F.col("feed_id")})
     return merge_states(states).withColumns(_cleaned(null_dates))
 
@@ -95,14 +97,9 @@ def sync_fixed(df: DataFrame) -> DataFrame:
 
 def apply_tracking(staged: DataFrame, state: DataFrame) -> DataFrame:
     """Overwrite the tracking columns that the state sets, even with null. No row is added or lost."""
-    update = F.struct(*TRACKING_COLUMNS, *map(source_of, TRACKING_COLUMNS))
-    matched = join_lookup(staged, state.select(KEY, update.alias("_update")), [KEY])
-    new = F.col("_update")
-    values = {
-        name: F.when(new[source_of(name)].isNotNull(), new[name]).otherwise(F.col(name))
-        for name in TRACKING_COLUMNS
-    }
-    return sync_fixed(matched.withColumns(values).drop("_update"))
+    matched = join_lookup(staged, state.selectExpr(KEY, "struct(*) AS _new"), [KEY])
+    values = {name: F.expr(f"nvl2(_new.{source_of(name)}, _new.{name}, {name})") for name in TRACKING_COLUMNS}
+    return sync_fixed(matched.withColumns(values).drop("_new"))
 
 
 def carry_tracking_forward(staged: DataFrame, production: DataFrame) -> DataFrame:
@@ -116,16 +113,13 @@ def carry_tracking_forward(staged: DataFrame, production: DataFrame) -> DataFram
         aliased(key | {source: F.col("prod_finding_id"), "_carried": F.struct(*TRACKING_COLUMNS)})
     )
     matched = join_lookup(staged, dedup_first(earlier, list(key), [source]), key)
-    values = {
-        name: F.when(F.col(source).isNotNull(), F.col("_carried")[name]).otherwise(F.col(name))
-        for name in TRACKING_COLUMNS
-    }
+    values = {name: F.expr(f"nvl2({source}, _carried.{name}, {name})") for name in TRACKING_COLUMNS}
     return sync_fixed(matched.withColumns(values).drop("_carried"))
 
 
 def audit_tracking_files(feed: DataFrame, staged: DataFrame) -> DataFrame:
     """Per file: whether it is ``accepted``, its bad, repeated and unmatched keys, and the rows it hits."""
-    keys = keyed_feed(feed).groupBy("feed_id", KEY).agg(F.count("*").alias("copies"))
+    keys = _complete_feed(feed).groupBy("feed_id", issue_number().alias(KEY)).agg(F.count("*").alias("copies"))
     issue_sizes = staged.groupBy(KEY).agg(F.count("*").alias("staged_rows"))
     valid = F.col(KEY).isNotNull()
     repeated = valid & (F.col("copies") > 1)

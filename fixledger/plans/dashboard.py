@@ -133,7 +133,8 @@ def assignee_work_queue(production: DataFrame, as_of: date, length: int = 10) ->
     """Each assignee's most urgent open issues that have no exception, and how many they have in all."""
     waiting = issues_of(production).where(F.col("is_open") & F.col("exception").isNull())
     shown = ["finding_object_id", "normalized_object", "finding_name", "risk_level", "priority_rank"]
-    waiting = checkpoint(waiting.select("assignee", *shown, days_between("start_date", F.lit(as_of)).alias("days_open")))
+    days_open = days_between("start_date", F.lit(as_of)).alias("days_open")
+    waiting = checkpoint(waiting.select("assignee", *shown, days_open))
     urgency = [F.col("priority_rank").asc_nulls_last(), "finding_object_id"]
     heads = top_k_per_group(waiting, ["assignee"], urgency, length, "queue_position")
     lengths = waiting.groupBy("assignee").agg(F.count("*").alias("queue_length"))

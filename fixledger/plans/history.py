@@ -32,20 +32,20 @@ class ReportHistory:
 
     def repeated_keys(self) -> DataFrame:
         """Per export that has any, the number of issues that take more than one row."""
-        repeats = duplicate_keys(self.rows, ["snapshot_date", *ISSUE])
+        repeats = duplicate_keys(self.rows, [*ISSUE, "snapshot_date"])
         return repeats.groupBy("snapshot_date").agg(F.count("*").alias("repeated_keys"))
 
     def issue_changes(self, columns: Sequence[str]) -> DataFrame:
         """Each export beside the next, issue by issue: Same, Changed, Added or Removed."""
-        return compare.merge_diff(*self._successive(self.rows), [*_DATE_PAIR, *ISSUE], columns, _ROW)
+        return compare.merge_diff(*self._successive(self.rows), [*ISSUE, *_DATE_PAIR], columns, _ROW)
 
     def cell_changes(self, columns: Sequence[str]) -> DataFrame:
         """Every cell of the given columns that changed from one export to the next."""
-        return compare.cell_diff(*self._successive(self.rows), [*_DATE_PAIR, *ISSUE], columns, _ROW)
+        return compare.cell_diff(*self._successive(self.rows), [*ISSUE, *_DATE_PAIR], columns, _ROW)
 
     def row_changes(self, columns: Sequence[str]) -> DataFrame:
         """Each export and the next as bags of rows, every row traced to its origin."""
-        return compare.compare_tables(*self._successive(self.rows), [*_DATE_PAIR, *columns], _ROW)
+        return compare.compare_tables(*self._successive(self.rows), [*columns, *_DATE_PAIR], _ROW)
 
     def against_baseline(self, columns: Sequence[str]) -> DataFrame:
         """One row per issue: its values in the first export, then a status and values for each later one."""
@@ -72,11 +72,11 @@ class ReportHistory:
         Tracking files name issues by number, so the heir is the issue that would receive their data.
         """
         numbers = self.rows.select("snapshot_date", *ISSUE, "finding_object_id", _ROW)
-        old, new = self._successive(checkpoint(dedup_first(numbers, ["snapshot_date", *ISSUE], [_ROW])))
+        old, new = self._successive(checkpoint(dedup_first(numbers, [*ISSUE, "snapshot_date"], [_ROW])))
         old = old.withColumnRenamed("finding_object_id", "old_id").dropna(subset="old_id")
         renumbered = new.select("new_date", *ISSUE, F.col("finding_object_id").alias("new_id"))
         holder = {"old_id": "finding_object_id", "heir_map_id": "object_map_id", "heir_finding_key": "finding_key"}
-        heirs = dedup_first(new.select("new_date", *aliased(holder), _ROW), ["new_date", "old_id"], [_ROW])
+        heirs = dedup_first(new.select("new_date", *aliased(holder), _ROW), ["old_id", "new_date"], [_ROW])
         drift = first_label({"gone": F.col("new_id").isNull(), "stable": F.col("new_id") == F.col("old_id")}, "moved")
         moves = join_lookup(old, renumbered, ["new_date", *ISSUE]).withColumn("drift", drift)
         return join_lookup(moves, heirs.drop(_ROW), ["new_date", "old_id"]).select(

@@ -52,7 +52,10 @@ def _outcome(step: str, rows: DataFrame, counts: Mapping[str, int]) -> Outcome:
 
 
 def _observed(df: DataFrame, **counts: Column) -> tuple[DataFrame, Observation]:
-    """Count while ``df`` is being written, instead of in a pass of its own."""
+    """Count while ``df`` is being written, instead of in a pass of its own.
+
+    No shuffle may lie between this and the write: when one comes out empty, Spark drops the counts.
+    """
     observation = Observation()
     return df.observe(observation, *aliased(counts)), observation
 
@@ -176,10 +179,10 @@ def stage(
         log.warning("the object map has no Unknown row")
     pairs = staging.linked_pairs(raw, object_map, domain_suffix, unknown_id if keep_unregistered else None)
     pairs, split = _observed(pairs, **staging.pair_counts())
-    staged = materialize(staging.staged_pairs(pairs), "staged")
+    staged = staging.staged_pairs(materialize(pairs.where(staging.is_staged()), "staged"))
     table, written = _observed(staging.as_staging_table(staged), staged=F.count("*"))
     rows = store.replace(layers.STAGING, table, label)
-    repeats = split.get.get("linked", 0) - written.get["staged"]
+    repeats = split.get["linked"] - written.get["staged"]
     return _outcome("stage", rows, {**split.get, "duplicates_removed": repeats, **written.get})
 
 

@@ -116,7 +116,8 @@ def format_values(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = dict.fromkeys(("number", "currency", "percentage", "scientific"), "priority")
     shown |= dict.fromkeys(("short_date", "short_time", "long_time", "date_time"), "raw_load_time")
     raw = _raw(spark, data_dir, spread=True).withColumn("priority", number)
-    return raw.select("raw_finding_id", *(format_value(value, name).alias(f"as_{name}") for name, value in shown.items()))
+    texts = (format_value(value, name).alias(f"as_{name}") for name, value in shown.items())
+    return raw.select("raw_finding_id", *texts)
 
 
 def tickets_in(finding: dict[str, Any]) -> Iterator[dict[str, Any]]:

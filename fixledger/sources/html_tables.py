@@ -68,7 +68,8 @@ def html_tables(
     return (
         pages.select(*key, _contents(table, "tr").alias("rows"))
         .withColumn("titles", _contents(first_row, "th"))
-        .withColumns({"rows": F.filter("rows", is_data), "titles": F.when(has_headers, F.col("titles")).otherwise(untitled)})
+        .withColumn("rows", F.filter("rows", is_data))
+        .withColumn("titles", F.when(has_headers, F.col("titles")).otherwise(untitled))
         .select(*key, "titles", F.posexplode_outer("rows").alias("row_index", "row"))
         .withColumn("cells", _contents("row", "t[dh]"))
         .select(*key, "row_index", "cells", F.posexplode_outer("titles").alias("place", "title"))

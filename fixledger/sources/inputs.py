@@ -1,7 +1,6 @@
 """The inputs of a run. Each path names delivered files, or a Parquet table if it ends in ``.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fixledger.errors import InputError
 from fixledger.operators.object_map import require_approved_hosts

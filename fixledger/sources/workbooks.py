@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fixledger.errors import InputError
 from fixledger.functions.dates import serial_to_timestamp
-from fixledger.functions.expressions import aliased, first_label, present
+from fixledger.functions.expressions import aliased, constant, first_label
 from fixledger.functions.text import empty_to_null
 from fixledger.operators.columns import ARROW_BATCH_ROWS, names_like
 from fixledger.operators.keys import join_lookup
@@ -168,19 +168,20 @@ def intake_report(rows: DataFrame, layout: SheetLayout) -> DataFrame:
         F.max(F.when(F.col("sheet_row") == layout.header_row, F.map_entries(header_cells))).alias("header"),
         F.max("sheet_row").alias("last_row"),
     )
-    headers = F.transform("header.value", lambda text: F.upper(text))
-    absent = present(F.when(~F.array_contains(headers, name.upper()), name) for name in layout.required)
+    headers, absent, verdict = F.col("headers"), F.col("absent"), F.col("verdict")
+    required = constant(list(layout.required), "array<string>")
+    files = files.withColumn("headers", F.transform("header.value", lambda text: F.upper(text)))
+    files = files.withColumn("absent", F.filter(required, lambda name: ~F.array_contains(headers, F.upper(name))))
     faults = {
         "no_headers": F.coalesce(F.array_size(headers), F.lit(0)) == 0,
         "repeated_headers": F.size(F.array_distinct(headers)) < F.size(headers),
         "missing_headers": F.size(absent) > 0,
     }
-    verdict = F.col("verdict")
     return files.withColumn("verdict", F.coalesce("problem", first_label(faults, "ok"))).select(
         "file_id",
         "file_name",
         "verdict",
-        F.when(verdict == "missing_headers", F.array_join(absent.cast("array<string>"), ",")).alias("missing_headers"),
+        F.when(verdict == "missing_headers", F.array_join(absent, ",")).alias("missing_headers"),
         F.when(verdict == "ok", F.col("last_row") - layout.header_row).alias("data_rows"),
         F.when(verdict == "ok", F.map_from_arrays(headers, "header.key")).alias("header_columns"),
     )

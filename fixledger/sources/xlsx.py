@@ -10,7 +10,7 @@ import re
 import zipfile
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
-from itertools import batched
+from itertools import batched, chain, islice
 from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -18,11 +18,16 @@ from xml.parsers import expat
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
+_LARGE_PART_BYTES = 1 << 16
+
 # The built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]|general', re.IGNORECASE)
+
+# Characters that XML cannot hold are written _xHHHH_, and so is an underscore that would start such a code.
 _ESCAPED_CHARACTER = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9a-fA-F]{4}_)")
+_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff_](?:(?<!_)|(?=x[0-9a-fA-F]{4}))")
+
 _VISIBILITY = {"hidden": "Hidden", "veryHidden": "VeryHidden"}
 
 # A cell's 1-based column, its type and its text.
@@ -98,12 +103,15 @@ class Workbook:
         return ElementTree.fromstring(self._archive.read(part) if part else "<absent/>")
 
     def _elements(self, part: str | None, name: str) -> Iterator[ElementTree.Element]:
-        if part:
-            tag = self._ns + name
-            for _, element in ElementTree.iterparse(self._archive.open(part)):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+        """A part's elements of one kind. A large part is streamed, which is slower but needs little memory."""
+        tag = self._ns + name
+        if not part or self._archive.getinfo(part).file_size < _LARGE_PART_BYTES:
+            yield from self._xml(part).iter(tag)
+            return
+        for _, element in ElementTree.iterparse(self._archive.open(part)):
+            if element.tag == tag:
+                yield element
+                element.clear()
 
     def _links(self, part: str) -> dict[str, tuple[str, str]]:
         """The kind and target of each relationship of a part, by id."""
@@ -163,6 +171,7 @@ class Workbook:
 # The styles that ``write_workbook`` provides for dates, without and with a time of day.
 DATE_STYLE, TIME_STYLE = 1, 2
 
+_ROWS_PER_CHUNK = 20_000
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINK = f"{_SCHEMAS}/officeDocument/2006/relationships"
@@ -186,7 +195,9 @@ _FIXED_PARTS = {
         <Relationship Id="rId2" Type="{_LINK}/styles" Target="styles.xml"/>
     </Relationships>""",
     "xl/styles.xml": f"""<styleSheet xmlns="{_MAIN}">
-        <fonts><font/></fonts><fills><fill/></fills><borders><border/></borders>
+        <fonts><font><sz val="11"/><name val="Calibri"/></font></fonts>
+        <fills><fill><patternFill patternType="none"/></fill></fills>
+        <borders><border/></borders>
         <cellStyleXfs><xf/></cellStyleXfs>
         <cellXfs>
             <xf numFmtId="0"/>
@@ -199,12 +210,15 @@ _FIXED_PARTS = {
 
 def write_workbook(file: BinaryIO, rows: Iterable[bytes]) -> None:
     """Wrap ready-made ``<row>`` elements into a workbook of one sheet."""
+    chunks = map(b"".join, batched(rows, _ROWS_PER_CHUNK))
+    first_two = list(islice(chunks, 2))
+    # Older programs cannot open ZIP64, so only sheets that might outgrow a plain zip use it.
+    might_be_huge = len(first_two) > 1 or sum(map(len, first_two)) > zipfile.ZIP64_LIMIT // 8
     with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, xml in _FIXED_PARTS.items():
             archive.writestr(zipfile.ZipInfo(name), xml)
-        with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as sheet:
+        with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=might_be_huge) as sheet:
             sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            for chunk in batched(rows, 1_000):
-                xml = _NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", b"".join(chunk).decode())
-                sheet.write(xml.encode())
+            for chunk in chain(first_two, chunks):
+                sheet.write(_NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", chunk.decode()).encode())
             sheet.write(b"</sheetData></worksheet>")

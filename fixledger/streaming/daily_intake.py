@@ -36,14 +36,8 @@ class DailyIntake:
 
     def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw findings; see ``start_stream``."""
-        # A stream copies the session's settings when it starts, so this affects no other job.
-        conf, setting = raw.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = conf.get(setting)
-        conf.set(setting, _STATE_PARTITIONS)
-        try:
-            return start_stream(daily_intake(raw), self.store, "intake", self._store_counts, every, "complete")
-        finally:
-            conf.set(setting, usual)
+        counts = daily_intake(raw)
+        return start_stream(counts, self.store, "intake", self._store_counts, every, "complete", _STATE_PARTITIONS)
 
     def current(self) -> DataFrame:
         """The counts as of the last batch."""

@@ -84,7 +84,8 @@ PAGES = [
     "(30&nbsp;days)</th><th><b>É</b>quipe_</th></TR></thead><tr><th>row head</th><td>&minus;5<br> <br>x &lt;b&gt;"
     "</td></tr><tr><th>a</th><th>b</th></tr><tr></tr><tr><td></td><td>&nbsp;</td><td>1 < 2</td><td>more</td></tr>"
     "</TABLE><table><tr><td>second</td></tr></table>",
-    "<script>'<table>'</script><table><tr><td>a</td><td><a title=\"x>y\">b</a></td></tr><tr><td>&#x27;</td></tr></table>",
+    "<script>'<table>'</script><table><tr><td>a</td><td><a title=\"x>y\">b</a></td></tr>"
+    "<tr><td>&#x27;</td></tr></table>",
     "<table><tr><th>only headers</th></tr></table>",
     "<table></table>",
     "<p>no table</p>",
@@ -182,16 +183,18 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     exports = [date(2025, 1, 31), date(2025, 2, 28), date(2025, 6, 30), date(2025, 7, 1)]
     days = [date(1900, 1, 1), date(2025, 1, 1), None]
     registered = {5: "SQL01", 2: "sql01", 3: "SQL02", 9: " SQL03", 11: "SALESDB", 12: "AB", 40: "APPDBL", 41: "X_1"}
-    approved = ["sql01", "SQL01", "SQL02\xa0", "SQL03", "SQL11", "NEW-01", "SQLÉ1", "AB", "10", "UNKNOWN", " ", "", None]
+    approved = ["sql01", "SQL01", "SQL02\xa0", "SQL03", "SQL11", "NEW-01", "SQLÉ1", "AB", "10", "UNKNOWN"]
     feeds = [feed for feed in ids(40) for _ in range(rng.randrange(1, 7))]
     return {
         "raw_findings": [{"raw_finding_id": id, **raw_finding()} for id in ids(400)],
         "staged_findings": [{"stg_finding_id": id, **staged()} for id in ids(200)],
         "prod_findings": [{"prod_finding_id": id, **reported(MOMENTS)} for id in ids(300)],
-        "report_snapshots": [{"snapshot_row_id": id, "snapshot_date": pick(exports), **reported(days)} for id in ids(200)],
+        "report_snapshots": [
+            {"snapshot_row_id": id, "snapshot_date": pick(exports), **reported(days)} for id in ids(200)
+        ],
         "tracking_feed": [{"feed_id": feed, "finding_object_id": pick(KEYS), **tracked(DATES)} for feed in feeds],
         "object_map": [{"object_map_id": id, "object_name": name} for id, name in registered.items()],
-        "allowlist": [{"server_name": name} for name in approved],
+        "allowlist": [{"server_name": name} for name in [*approved, " ", "", None]],
         "workbooks": [
             {"workbook_id": id, "file_name": name, "file_bytes": content}
             for id, (name, content) in zip(ids(20), workbooks())

@@ -72,7 +72,8 @@ def read_workbook(book: int, content: bytes) -> list[Sheet]:
         return "".join(child.data for node in nodes for child in node.childNodes)
 
     shared = [inner(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
-    formats = [style.getAttribute("numFmtId") for style in elements("xl/styles.xml", "cellXfs")[0].getElementsByTagName("xf")]
+    [styles] = elements("xl/styles.xml", "cellXfs")
+    formats = [style.getAttribute("numFmtId") for style in styles.getElementsByTagName("xf")]
     links = elements("xl/_rels/workbook.xml.rels", "Relationship")
     parts = {link.getAttribute("Id"): link.getAttribute("Target").split("/")[-1] for link in links}
     about = [elements("docProps/core.xml", tag) for tag in ("dc:title", "dc:creator")]
@@ -103,7 +104,7 @@ def read_workbook(book: int, content: bytes) -> list[Sheet]:
             for table in elements(link.getAttribute("Target").replace("..", "xl"), "table")
         }
         cells = {place: cell for place, cell in sorted(values.items()) if cell[1]}
-        sheets.append(Sheet(book, index, tab.getAttribute("name"), tab.getAttribute("state"), properties, tables, cells))
+        sheets.append(Sheet(book, index, *map(tab.getAttribute, ("name", "state")), properties, tables, cells))
     return sheets
 
 
@@ -239,7 +240,7 @@ def load_raw_findings(data_dir: str) -> list[tuple]:
 
 
 def append_raw_findings(data_dir: str) -> list[tuple]:
-    old = [tuple(row[name] for name in ("raw_finding_id", *FINDING_COLUMNS)) for row in records(data_dir, "raw_findings")]
+    old = [tuple(map(row.get, ("raw_finding_id", *FINDING_COLUMNS))) for row in records(data_dir, "raw_findings")]
     last_id = old[-1][0] if old else 0
     return old + [(last_id + number, *texts) for number, *texts in load_raw_findings(data_dir)]
 

@@ -13,13 +13,14 @@ from fixledger.errors import InputError
 from fixledger.operators.tracking import clean_tracking
 from fixledger.queries import documents
 from fixledger.schemas import TRACKING_COLUMNS
+from fixledger.session import session_settings
 from fixledger.sources import csv_files, exports, workbooks
 from fixledger.sources.files import read_files, write_files
 from fixledger.sources.html_tables import html_tables
 from fixledger.sources.inputs import load_tracking_feed
 from fixledger.sources.xlsx import column_letters, column_number
 from tests.awkward_data import write_data_folder
-from tests.support import rows_of, spark_settings, table
+from tests.support import rows_of, table
 from tests.workbook_builder import Tab, build_workbook, grid
 
 # Made up for the tests: texts that quoting and escaping tend to get wrong.
@@ -46,7 +47,7 @@ def test_clean_csv_of_no_rows_is_its_header(spark, tmp_path):
 
 
 def test_the_sorted_export_is_in_order_across_its_files(spark, data_dir, tmp_path):
-    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         count = documents.sorted_report_export(spark, data_dir, str(tmp_path / "report")).count()
     files, positions = sorted((tmp_path / "report").glob("*.csv")), []
     for file in files:

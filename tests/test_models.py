@@ -7,10 +7,11 @@ from fixledger.models.fix_time import FEATURES, FixTimeModel
 from fixledger.models.host_clusters import cluster_hosts
 from fixledger.models.severity import SeverityModel
 from fixledger.queries import forecasts
+from fixledger.session import session_settings
 from fixledger.sources.store import Store
 from fixledger.sources.tables import read_table
 from tests.awkward_data import awkward_tables, write_data_folder
-from tests.support import rows_of, spark_settings, table
+from tests.support import rows_of, table
 
 
 def test_held_out_answers_never_reach_the_models(spark, tmp_path_factory):
@@ -52,7 +53,7 @@ def test_a_saved_fix_time_model_knows_slow_assignees(spark, store):
 
 def test_clusters_do_not_depend_on_partitioning(spark, data_root):
     production = read_table(spark, str(data_root / "sf0.001"), "prod_findings")
-    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         scattered = rows_of(cluster_hosts(production.repartition(7)).hosts)
     assert scattered == rows_of(cluster_hosts(production).hosts)
 

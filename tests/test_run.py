@@ -99,7 +99,8 @@ def test_a_run_survives_a_stop_after_every_step(spark, settings, monkeypatch):
 
 def test_the_command_line_runs_stops_and_resumes(spark, settings, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr("fixledger.cli.build_session", lambda: spark)
-    paths = "\n".join(f"{name} = '{getattr(settings, name)}'" for name in ("store", "workbooks", "allowlist", "tracking"))
+    names = ("store", "workbooks", "allowlist", "tracking")
+    paths = "\n".join(f"{name} = '{getattr(settings, name)}'" for name in names)
     toml = f"[defaults]\ndomain_suffix = '.corp.example'\n[sources.fleet]\ncatalog_prefix = 'fleet_'\n{paths}"
     source = [f"{deliver(tmp_path, 'settings.toml', toml)}/settings.toml", "fleet"]
     assert main(["resume", *source]) == 1
@@ -144,6 +145,10 @@ def test_an_empty_delivery_leaves_the_raw_table_alone(spark, settings, tmp_path,
     assert "the raw table is unchanged" in caplog.text
 
 
+def test_a_first_run_without_any_finding_publishes_an_empty_report(spark, settings, tmp_path):
+    assert run_assessment(spark, from_csv(settings, tmp_path / "empty", keep_unregistered=True)).isEmpty()
+
+
 def test_other_layouts_and_continued_findings(spark, settings, tmp_path):
     rows = [["Issue Name", "Notes", "Owner"], ["Old", "one", "ann"], ["New", "two"], ["OLD", "three"]]
     book = build_workbook(Tab("Cover", {"A1": "x"}), Tab("Results 2025", grid(rows, 4, "C")))

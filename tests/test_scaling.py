@@ -15,8 +15,9 @@ from fixledger.operators.keys import join_lookup
 from fixledger.operators.ordering import sort_rows
 from fixledger.queries import sql
 from fixledger.queries.catalog import all_queries
+from fixledger.session import session_settings
 from tests.awkward_data import write_data_folder
-from tests.support import assert_same_rows, duck, rows_of, spark_settings, table
+from tests.support import assert_same_rows, duck, rows_of, table
 
 # Small data then takes the paths that large data takes.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -52,14 +53,14 @@ def hot_folder(tmp_path_factory) -> str:
     "name", ["forward_fill_findings", "severity_run_subtotals", "consolidate_multiline", "snapshot_compare_rows"]
 )
 def test_groups_larger_than_a_block_give_the_plain_answer(spark, hot_folder, name):
-    with spark_settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         rows = rows_of(all_queries()[name](spark, hot_folder))
     assert_same_rows(rows, duck(hot_folder).sql(sql.statement(name)).fetchall())
 
 
 def test_a_hot_group_is_numbered_by_many_tasks(spark):
     rows = spark.range(300_000).withColumn("group", F.when(F.col("id") % 3 == 0, F.col("id")))
-    with spark_settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         hot = sequences.assign_ids(rows, "number", ["id"], ["group"]).where("group IS NULL")
         tasks = hot.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("count_if(number <> id - id div 3)"))
         _, sizes, wrong = zip(*tasks.collect())
@@ -69,7 +70,7 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark):
 def test_sort_positions_do_not_depend_on_partitioning(spark):
     rows = spark.range(5_000).withColumn("key", (F.col("id") % 3).cast("string"))
     expected = [(id, place) for place, id in enumerate(sorted(range(5_000), key=lambda id: (id % 3, -id)), 1)]
-    with spark_settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         for partitions in (1, 13):
             placed = sort_rows(rows.repartition(partitions), ["key", F.desc("id")], "place")
             assert rows_of(placed, "id", "place") == sorted(expected)
@@ -81,7 +82,7 @@ def test_joining_rows_back_to_their_own_groups_splits_a_hot_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with spark_settings(spark, AS_IF_LARGE | tiny_limits):
+    with session_settings(spark, AS_IF_LARGE | tiny_limits):
         joined = join_lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("count"), F.max("id"))
         assert tuple(joined.collect()[0]) == (180_000, 199_999)
         assert "skew=true" in plan_of(joined)
@@ -92,7 +93,7 @@ def test_components_follow_long_chains_and_large_hubs(spark):
     chain, star, pairs = nodes[:1_500], nodes[1_500:2_900], list(zip(nodes[2_900::2], nodes[2_901::2]))
     edges = [*zip(chain, chain[1:]), *((max(star), node) for node in star), *pairs, (9_999, 9_999), (None, 1)]
     expected = [(node, min(group)) for group in (chain, star, *pairs) for node in group if node != min(group)]
-    with spark_settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         assert rows_of(connected_components(table(spark, "a long, b long", edges), "a", "b")) == sorted(expected)
 
 

@@ -1,6 +1,5 @@
 """Streaming jobs store every input once, whatever the batches, repeats and restarts."""
 
-from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -98,8 +97,10 @@ def test_a_late_row_counts_in_its_own_day(spark, store, tmp_path):
 
 
 def test_upserts_are_compacted_without_changing_the_table(spark, store):
-    counts = UpsertTable(store, "test.counts", "id long, n long", lambda df: df.groupBy("id").agg(F.sum("n").alias("n")))
-    counts = replace(counts, max_loads=2)
+    def add_up(df):
+        return df.groupBy("id").agg(F.sum("n").alias("n"))
+
+    counts = UpsertTable(store, "test.counts", "id long, n long", add_up, max_loads=2)
     for batch in (1, 2, 3, 3):
         counts.upsert(spark.range(batch).selectExpr("id", "1L AS n"), f"batch_{batch}")
     assert len(store.loads("test.counts")) == 1
