@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fixledger.errors import InputError
 from fixledger.functions.expressions import constant
 from fixledger.operators.keys import join_lookup
-from fixledger.session import checkpoint, small_table
+from fixledger.session import checkpoint, distribute, small_table
 
 # As in MLlib, the centres are sent to every task. They have a coordinate per category, which bounds those.
 MAX_CATEGORIES = 100_000
@@ -83,7 +83,7 @@ def _profiles(production: DataFrame) -> tuple[list[str], DataFrame]:
     if len(categories) > MAX_CATEGORIES:
         raise InputError(f"host profiles take {MAX_CATEGORIES} categories at most")
     axes = small_table(production.sparkSession, enumerate(categories), "axis int, category string")
-    hosts = join_lookup(counts, axes, ["category"]).groupBy("object_map_id")
+    hosts = distribute(join_lookup(counts, axes, ["category"]), "object_map_id").groupBy("object_map_id")
     totals = hosts.agg(F.sum("count").alias("finding_rows"), F.expr("collect_list((axis, count)) AS counts"))
     shares = "transform(sort_array(counts), own -> (own.axis AS axis, own.count / finding_rows AS share))"
     return categories, checkpoint(totals.selectExpr("object_map_id", "finding_rows", f"{shares} AS profile"))

@@ -19,6 +19,7 @@ from fixledger.functions.expressions import quoted
 from fixledger.functions.text import strip
 
 ARROW_BATCH_ROWS = 10_000
+MAX_WIDE_COLUMNS = 10_000
 
 
 @dataclass(frozen=True)
@@ -89,6 +90,20 @@ def select_like(
     return df.select([quoted(name) for name in df.columns if name.upper() in chosen])
 
 
+def columns_for(headers: DataFrame, taken: Sequence[str] = ()) -> dict[str, str]:
+    """A plain, unique column name for every distinct header in a one-column table, mapped to that header."""
+    found = headers.distinct().take(MAX_WIDE_COLUMNS + 1)
+    if len(found) > MAX_WIDE_COLUMNS:
+        raise InputError(f"over {MAX_WIDE_COLUMNS} different headers do not fit a table; read the files cell by cell")
+    columns: dict[str, str] = {}
+    for (header,) in sorted(found):
+        name = re.sub(r"\W", "_", header.lower())
+        while name in columns or name in taken:
+            name += "_"
+        columns[name] = header
+    return columns
+
+
 def computed_columns(df: DataFrame, formulas: Mapping[str, Column | str]) -> DataFrame:
     """Add a column per formula, in order, so later ones may use earlier ones. Text is Spark SQL."""
     for name, formula in formulas.items():

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixledger.errors import InputError
-from fixledger.functions.expressions import first_label, mark_repeats, record
+from fixledger.functions.expressions import first_label, mark_repeats, overall, record
 from fixledger.functions.hosts import IGNORE_WORDS, discovered_hosts, extract_host, name_defect, normalize_host
 from fixledger.functions.text import is_one_of, strip
 from fixledger.operators.columns import Stamp, conform_to_schema, explode_delimited, with_audit_columns
@@ -169,18 +169,16 @@ def suggest_host_matches(discovered: DataFrame, allowlist: DataFrame) -> DataFra
     """For each unapproved host, every approved name that is one typed character away.
 
     Two different names are one edit apart exactly when they share a wildcard pattern, so an equi-join
-    on patterns finds every match and meets no pair of names that is not one.
+    on patterns finds every match and meets no pair of names that is not one. It is a merge join because
+    Spark sizes the patterns as if they were the names, and would broadcast far more than it thinks.
     """
     approved = listed_hosts(allowlist, "server_name").distinct()
-    strangers = discovered.select("host", "findings").join(approved, "host", "left_anti")
+    could_match = F.length("host") <= overall(approved, longest=F.max(F.length("host")))["longest"] + 1
+    strangers = discovered.where(could_match).join(approved, "host", "left_anti")
+    pattern = F.explode(_wildcard_patterns(F.col("host"))).alias("pattern")
     pairs = checkpoint(
-        strangers.withColumn("pattern", F.explode(_wildcard_patterns(F.col("host"))))
-        .join(
-            approved.select(
-                F.col("host").alias("suggestion"), F.explode(_wildcard_patterns(F.col("host"))).alias("pattern")
-            ),
-            "pattern",
-        )
+        strangers.select("host", "findings", pattern)
+        .join(approved.select(F.col("host").alias("suggestion"), pattern).hint("merge"), "pattern")
         .where(F.levenshtein("host", "suggestion", 1) == 1)
         .select("host", "suggestion", "findings")
         .distinct()

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str | int | boo
                 spark.conf.set(name, value)
 
 
+def bundled_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, look files up in one task per core. Left alone, a file stream starts one per file."""
+    cores = spark.sparkContext.defaultParallelism
+    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
+def distribute(df: DataFrame, key: str) -> DataFrame:
+    """Shuffle by a key into tasks that Spark will not merge, for work that costs more than its size shows."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -6,22 +6,21 @@ and need no shuffle. The dialect is RFC 4180 in UTF-8, with LF or CRLF and an op
 Empty lines are not records, and a backslash means nothing.
 """
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fixledger.errors import InputError
 from fixledger.functions.expressions import ColumnOrName, aliased, constant, first_label
 from fixledger.functions.text import matches
+from fixledger.operators.columns import columns_for
 
-# A union of files with more distinct headers than this is kept in long form; see ``csv_cells``.
-MAX_WIDE_COLUMNS = 10_000
-
+# Quoted runs and other text, up to a line ending outside quotes.
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
+# Quotes stand only around a whole field, or doubled inside one.
 _WELL_QUOTED = r'(?:[^"]++|(?<![^,\n])(?:"[^"]*+")++(?=,|\r?\n|\z))*+'
+# A field and its comma; the group leaves out the enclosing quotes.
 _FIELD = r'"?((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
 
 # Options under which Spark's own writer and reader keep every character of a field.
@@ -117,16 +116,7 @@ def csv_cells(parsed: DataFrame) -> DataFrame:
 def union_headers(parsed: DataFrame) -> dict[str, str]:
     """A column for every header of the files that have records, ready for ``csv_records``."""
     used = F.explode(F.when(F.array_size(_sound_records()) > 1, F.array_remove("headers", "")))
-    found = parsed.select(used.alias("header")).distinct().take(MAX_WIDE_COLUMNS + 1)
-    if len(found) > MAX_WIDE_COLUMNS:
-        raise InputError(f"the files have over {MAX_WIDE_COLUMNS} different headers; use csv_cells instead")
-    columns: dict[str, str] = {}
-    for header in sorted(row.header for row in found):
-        name = re.sub(r"\W", "_", header.lower())
-        while name in columns or name in ("file_id", "record_no"):
-            name += "_"
-        columns[name] = header
-    return columns
+    return columns_for(parsed.select(used), taken=["file_id", "record_no"])
 
 
 def write_clean_csv(df: DataFrame, folder: str) -> None:

@@ -1,6 +1,7 @@
 """Files for people and for other systems: workbooks, one CSV per sheet, and SQL scripts."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ def write_workbooks(
     columns: Sequence[str],
     row_id: str,
     folder: str,
+    sheet_name: str = "Findings",
     rows_per_file: int = MAX_ROWS - 1,
 ) -> DataFrame:
     """Write plain workbooks for each value of the text column ``by``, and return their manifest.
@@ -47,7 +49,8 @@ def write_workbooks(
     header = _row_xml(F.lit(1), [(F.lit(name), T.StringType()) for name in columns])
     body = _row_xml(F.col("position"), [(F.col(quoted(name)), df.schema[name].dataType) for name in columns])
     content = F.concat(F.when(F.col("position") == 2, header).otherwise(""), body)
-    write_files(rows.withColumn("file_name", file_name), content, folder, write_workbook)
+    encode = partial(write_workbook, sheet_name=sheet_name)
+    write_files(rows.withColumn("file_name", file_name), content, folder, encode)
 
     contents = {
         "row_count": F.count("*"),

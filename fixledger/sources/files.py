@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fixledger.errors import InputError
 from fixledger.functions.expressions import ColumnOrName
 from fixledger.operators.ordering import sort_rows
-from fixledger.session import materialize
+from fixledger.session import distribute, materialize
 from fixledger.sources.filesystem import FileSystem
 
 Encoder = Callable[[BinaryIO, Iterable[bytes]], None]
@@ -49,8 +49,7 @@ def write_files(parts: DataFrame, content: Column, folder: str, encode: Encoder
     Rows stream through the tasks, so no file has to fit in memory. A file gets its name only when it
     is complete, and a retried task writes the same bytes again.
     """
-    spark = parts.sparkSession
-    files = FileSystem(spark, folder)
+    files = FileSystem(parts.sparkSession, folder)
     if files.exists(folder):
         raise InputError(f"{folder} already exists")
     files.make_folder(folder)
@@ -67,8 +66,6 @@ def write_files(parts: DataFrame, content: Column, folder: str, encode: Encoder
             filesystem.move(draft, target)
         yield from ()
 
-    # Naming the number of tasks stops Spark from merging them by size; writing costs more than that shows.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = parts.repartition(tasks, "file_name").sortWithinPartitions("file_name", "position")
+    ordered = distribute(parts, "file_name").sortWithinPartitions("file_name", "position")
     contents = ordered.select("file_name", content.cast("binary").alias("content"))
     contents.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()

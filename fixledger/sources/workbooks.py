@@ -20,9 +20,9 @@ from fixledger.errors import InputError
 from fixledger.functions.dates import serial_to_timestamp
 from fixledger.functions.expressions import aliased, constant, first_label
 from fixledger.functions.text import empty_to_null
-from fixledger.operators.columns import ARROW_BATCH_ROWS, names_like
+from fixledger.operators.columns import ARROW_BATCH_ROWS, columns_for, names_like
 from fixledger.operators.keys import join_lookup
-from fixledger.sources.xlsx import MAX_ROWS, Sheet, Workbook, column_number
+from fixledger.sources.xlsx import MAX_COLUMNS, MAX_ROWS, Sheet, Workbook, column_letters, column_number
 
 EXTENSIONS = (".xlsx", ".xlsm")
 
@@ -199,6 +199,17 @@ def read_workbooks(rows: DataFrame, report: DataFrame, layout: SheetLayout, head
     return join_lookup(data, accepted, ["file_id"], "inner").select("file_id", "sheet_row", *aliased(values))
 
 
+def union_headers(report: DataFrame) -> dict[str, str]:
+    """A column for every header of the accepted files, ready for ``read_workbooks``."""
+    return columns_for(report.select(F.explode(F.map_keys("header_columns"))), taken=["file_id", "sheet_row"])
+
+
+def used_columns(rows: DataFrame) -> list[str]:
+    """The letters of the columns in which any sheet has a value, ready for ``read_sheets``."""
+    numbers = rows.select(F.explode(F.map_keys("cells"))).distinct().take(MAX_COLUMNS)
+    return [column_letters(number) for (number,) in sorted(numbers)]
+
+
 def read_sheets(
     rows: DataFrame,
     columns: Sequence[str],

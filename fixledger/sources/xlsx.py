@@ -14,6 +14,7 @@ from itertools import batched, chain, islice
 from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 from xml.parsers import expat
+from xml.sax.saxutils import quoteattr
 
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
@@ -188,7 +189,7 @@ _FIXED_PARTS = {
         <Relationship Id="rId1" Type="{_LINK}/officeDocument" Target="xl/workbook.xml"/>
     </Relationships>""",
     "xl/workbook.xml": f"""<workbook xmlns="{_MAIN}" xmlns:r="{_LINK}">
-        <sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets>
+        <sheets><sheet name={{sheet_name}} sheetId="1" r:id="rId1"/></sheets>
     </workbook>""",
     "xl/_rels/workbook.xml.rels": f"""<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">
         <Relationship Id="rId1" Type="{_LINK}/worksheet" Target="worksheets/sheet1.xml"/>
@@ -208,7 +209,7 @@ _FIXED_PARTS = {
 }
 
 
-def write_workbook(file: BinaryIO, rows: Iterable[bytes]) -> None:
+def write_workbook(file: BinaryIO, rows: Iterable[bytes], sheet_name: str) -> None:
     """Wrap ready-made ``<row>`` elements into a workbook of one sheet."""
     chunks = map(b"".join, batched(rows, _ROWS_PER_CHUNK))
     first_two = list(islice(chunks, 2))
@@ -216,7 +217,7 @@ def write_workbook(file: BinaryIO, rows: Iterable[bytes]) -> None:
     might_be_huge = len(first_two) > 1 or sum(map(len, first_two)) > zipfile.ZIP64_LIMIT // 8
     with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, xml in _FIXED_PARTS.items():
-            archive.writestr(zipfile.ZipInfo(name), xml)
+            archive.writestr(zipfile.ZipInfo(name), xml.format(sheet_name=quoteattr(sheet_name)))
         with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=might_be_huge) as sheet:
             sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
             for chunk in chain(first_two, chunks):

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fixledger.session import session_settings
 from fixledger.sources.store import Store
 
 
@@ -21,27 +20,19 @@ def start_stream(
     store_batch: Callable[[DataFrame, str], object],
     every: str | None = None,
     output_mode: str = "append",
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Pass each batch and its label to ``store_batch``, going on from the progress kept in the store.
 
     The stream looks for new input ``every`` so often, like '5 minutes'. Without that it stops when it
     has caught up, which suits a scheduled job.
     """
-    spark = rows.sparkSession
-    writer = (
+    return (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda batch, number: store_batch(batch, f"{name}_{number}"))
+        .start()
     )
-    # Left alone, Spark starts a task for every new file just to look up its size.
-    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = state_partitions
-    # A stream keeps a copy of the settings that it starts with.
-    with session_settings(spark, settings):
-        return writer.start()
 
 
 def append_once(store: Store, table: str, rows: DataFrame, label: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fixledger.functions.text import count_pieces, is_one_of
 from fixledger.schemas import SEVERITIES
+from fixledger.session import session_settings
 from fixledger.sources.store import Store
 from fixledger.streaming.batches import start_stream
 
@@ -36,8 +37,9 @@ class DailyIntake:
 
     def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw findings; see ``start_stream``."""
-        counts = daily_intake(raw)
-        return start_stream(counts, self.store, "intake", self._store_counts, every, "complete", _STATE_PARTITIONS)
+        # A stream keeps a copy of the settings that it starts with.
+        with session_settings(raw.sparkSession, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
+            return start_stream(daily_intake(raw), self.store, "intake", self._store_counts, every, "complete")
 
     def current(self) -> DataFrame:
         """The counts as of the last batch."""

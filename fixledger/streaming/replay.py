@@ -5,12 +5,13 @@ resumed for each, just as a scheduler would do.
 """
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fixledger.session import work_folder
+from fixledger.session import bundled_listing, work_folder
 from fixledger.sources.files import safe_file_name, write_files
 from fixledger.sources.filesystem import FileSystem
 from fixledger.streaming.ingest import watch_csv_folder
@@ -23,31 +24,27 @@ DELIVERIES = 3
 def replay_rows(rows: DataFrame, key: str, start_job: StartJob, deliveries: int = DELIVERIES) -> None:
     """Run a job over all of ``rows``. Rows that share a ``key`` arrive together."""
     spark = rows.sparkSession
-    waiting, watched = work_folder(spark, "deliveries"), work_folder(spark, "watched")
+    waiting = work_folder(spark, "deliveries")
     rows.withColumn("delivery", _delivery(key, deliveries)).write.partitionBy("delivery").parquet(waiting)
-    files = FileSystem(spark, watched)
-    files.make_folder(watched)
-    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(watched)
-    _deliver(files, waiting, watched, lambda: start_job(stream))
+    _deliver(spark, waiting, spark.readStream.schema(rows.schema).options(recursiveFileLookup=True).parquet, start_job)
 
 
 def replay_csv_files(csv_files: DataFrame, start_job: StartJob, deliveries: int = DELIVERIES) -> None:
     """Run a job over all rows of a files table, which arrive as real CSV files."""
     spark = csv_files.sparkSession
-    waiting, watched = work_folder(spark, "deliveries"), work_folder(spark, "watched")
+    waiting = work_folder(spark, "deliveries")
     name = F.format_string("%d/%d_%s.csv", _delivery("file_id", deliveries), "file_id", safe_file_name("file_name"))
     write_files(csv_files.withColumns({"file_name": name, "position": F.lit(0)}), F.col("file_bytes"), waiting)
-    files = FileSystem(spark, watched)
-    files.make_folder(watched)
-    stream = watch_csv_folder(spark, watched)
-    _deliver(files, waiting, watched, lambda: start_job(stream))
+    _deliver(spark, waiting, partial(watch_csv_folder, spark), start_job)
 
 
 def _delivery(key: str, deliveries: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(deliveries))
 
 
-def _deliver(files: FileSystem, waiting: str, watched: str, resume: Callable[[], StreamingQuery]) -> None:
-    for delivery in files.names(waiting):
-        files.rename(f"{waiting}/{delivery}", f"{watched}/{delivery}")
-        resume().awaitTermination()
+def _deliver(spark: SparkSession, waiting: str, watch: Callable[[str], DataFrame], start_job: StartJob) -> None:
+    files, watched = FileSystem(spark, waiting), work_folder(spark, "watched")
+    with bundled_listing(spark):
+        for delivery in files.names(waiting):
+            files.rename(f"{waiting}/{delivery}", f"{watched}/{delivery}")
+            start_job(watch(watched)).awaitTermination()

@@ -74,9 +74,9 @@ def test_workbooks_keep_every_character_and_split_at_the_row_limit(spark, tmp_pa
 def test_workbook_cells_keep_their_types(spark, tmp_path):
     schema = "owner string, id long, share double, done boolean, day date, moment timestamp_ntz"
     df = table(spark, schema, [("ann", -7, 0.25, True, date(1900, 1, 1), datetime(2025, 3, 9, 2, 30, 59))])
-    exports.write_workbooks(df, "owner", ["id"], df.columns[1:], "id", str(tmp_path / "books"))
+    exports.write_workbooks(df, "owner", ["id"], df.columns[1:], "id", str(tmp_path / "books"), sheet_name="R&D")
     cells = workbooks.workbook_cells(workbooks.sheet_rows(read_files(spark, f"{tmp_path}/books/*.xlsx")))
-    assert rows_of(cells.where("sheet_row = 2"), "sheet_col", "cell_type", "cell_text") == [
+    assert rows_of(cells.where("sheet_row = 2 AND sheet_name = 'R&D'"), "sheet_col", "cell_type", "cell_text") == [
         (1, "number", "-7"),
         (2, "number", "0.25"),
         (3, "boolean", "True"),
@@ -85,6 +85,19 @@ def test_workbook_cells_keep_their_types(spark, tmp_path):
     ]
 
 
+def test_workbooks_can_be_read_without_knowing_their_columns(spark):
+    books = [grid([["Host Name", None, "Site"], ["a", None, "x"]]), grid([["site", None, None, "File Id"], ["y"], [1]])]
+    rows = [(id, "book.xlsx", build_workbook(Tab("One", cells))) for id, cells in enumerate(books)]
+    sheets = workbooks.sheet_rows(table(spark, "file_id long, file_name string, file_bytes binary", rows))
+    layout = workbooks.SheetLayout(header_row=1, required=())
+    report = workbooks.intake_report(sheets, layout)
+    by_header = workbooks.read_workbooks(sheets, report, layout, workbooks.union_headers(report))
+    assert by_header.columns == ["file_id", "sheet_row", "file_id_", "host_name", "site"]
+    assert rows_of(by_header) == [(0, 2, None, "a", "x"), (1, 2, None, None, "y"), (1, 3, None, None, "1")]
+    by_place = workbooks.read_sheets(sheets, workbooks.used_columns(sheets), first_row=2, last_row=2)
+    assert rows_of(by_place, "P1", "P2", "P3") == [("a", "x", None), ("y", None, None)]
+
+
 def test_column_letters():
     for letters, number in {"A": 1, "Z": 26, "AA": 27, "ZZ": 702, "AAA": 703, "XFD": 16_384}.items():
         assert (column_letters(number), column_number(letters.lower())) == (letters, number)
