@@ -15,6 +15,9 @@ from fixledger.operators.ordering import sort_rows
 from fixledger.schemas import OBJECT_MAP, UNKNOWN_HOST
 from fixledger.session import checkpoint, small_table
 
+# 2**14 registers give a distinct count a standard error below 1%.
+_SKETCH_BITS = 14
+
 
 def discover_objects(raw: DataFrame, ignore_words: Sequence[str] = IGNORE_WORDS) -> DataFrame:
     """Every ``host`` in the findings' targets, with its mentions, its findings and the first of them.
@@ -202,13 +205,15 @@ def _wildcard_patterns(name: Column) -> Column:
 def approx_hosts_per_issue(raw: DataFrame, ignore_words: Sequence[str] = IGNORE_WORDS) -> DataFrame:
     """Per upper-cased issue name, its exact number of findings and about how many hosts they name.
 
-    The sketch has a standard error below 1%, and takes a few bytes for the many names with few hosts.
+    Only one sketch per name and task is shuffled, and it takes a few bytes for names with few hosts.
     """
     mentions = raw.where(F.col("issue_name").isNotNull()).select(
         F.upper("issue_name").alias("finding_key"),
         F.posexplode_outer(discovered_hosts("affected_targets", ignore_words)).alias("place", "host"),
     )
+    # A sketch that was never merged estimates by the order of its input, so each is merged with itself.
+    sketch = F.hll_sketch_agg("host", _SKETCH_BITS)
     return mentions.groupBy("finding_key").agg(
         F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("findings"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("host", 14)).alias("approx_hosts"),
+        F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias("approx_hosts"),
     )

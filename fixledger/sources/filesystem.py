@@ -32,10 +32,6 @@ class FileSystem:
         names = (statuses[index].getPath().getName() for index in range(len(statuses)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._hadoop.getContentSummary(self._path(path)).getLength()
-
     def make_folder(self, folder: str) -> None:
         """Create a folder with its parents."""
         self._hadoop.mkdirs(self._path(folder))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fixledger.schemas import DATASET
-from fixledger.sources.filesystem import FileSystem
 
 # Spark does not cut a file into splits smaller than this.
 _MIN_SPLIT_BYTES = 4 << 20
@@ -27,6 +26,11 @@ def read_parquet(spark: SparkSession, path: str, name: str, spread: bool = False
     """
     table = spark.read.schema(DATASET[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread and FileSystem(spark, path).size(path) < cores * _MIN_SPLIT_BYTES // 2:
+    if spread and _bytes_on_disk(table) < cores * _MIN_SPLIT_BYTES // 2:
         return table.repartition(cores, table.columns[0])
     return table
+
+
+def _bytes_on_disk(scan: DataFrame) -> int:
+    """The size of a scan's files, which Spark already knows from listing them."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fixledger.operators import sequences
 from fixledger.operators.graph import connected_components
 from fixledger.operators.keys import join_lookup
+from fixledger.operators.object_map import approx_hosts_per_issue
 from fixledger.operators.ordering import sort_rows
 from fixledger.queries import sql
 from fixledger.queries.catalog import all_queries
@@ -76,6 +77,13 @@ def test_sort_positions_do_not_depend_on_partitioning(spark):
             assert rows_of(placed, "id", "place") == sorted(expected)
 
 
+def test_host_estimates_do_not_depend_on_partitioning_or_repeats(spark):
+    raw = spark.range(20_000, numPartitions=1).selectExpr("'Weak' AS issue_name", "'SQL' || id AS affected_targets")
+    [(_, _, once)] = rows_of(approx_hosts_per_issue(raw))
+    [(_, _, twice)] = rows_of(approx_hosts_per_issue(raw.union(raw).repartition(5)))
+    assert once == twice == pytest.approx(20_000, rel=0.03)
+
+
 def test_joining_rows_back_to_their_own_groups_splits_a_hot_key(spark):
     rows = spark.range(200_000).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1))
     tiny_limits = {
