@@ -86,5 +86,5 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in all_queries().items():
-        print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
+    lines = [f"{name:28} {inspect.getdoc(query).splitlines()[0]}\n" for name, query in all_queries().items()]
+    sys.stdout.write("".join(lines))

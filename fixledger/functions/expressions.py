@@ -56,16 +56,25 @@ def overall(df: DataFrame, **aggregates: Column) -> Column:
     return df.agg(record(**aggregates)).scalar()
 
 
-def mark_repeats(items: Column, key: str, flag: str) -> Column:
-    """Sort an array of structs and set the field ``flag`` on all but the first with each ``key``.
+def repeat_marks(values: Column) -> Column:
+    """For each element of an array, whether an equal one comes before it. Null if none does.
 
-    ``key`` must be the structs' first field; the later fields decide which item is first. This finds
-    repeats inside one row without a shuffle, and without comparing every pair of items.
+    This finds repeats inside one row without a shuffle, and by sorting rather than comparing all pairs.
     """
 
-    def mark(ordered: Column) -> Column:
-        return F.transform(
-            ordered, lambda item, at: item.withField(flag, item[key].eqNullSafe(F.get(ordered, at - 1)[key]))
-        )
+    def marks_in_place(ordered: Column) -> Column:
+        def mark(item: Column, index: Column) -> Column:
+            return record(place=item["place"], is_repeat=item["value"] == F.get(ordered, index - 1)["value"])
 
-    return let(F.sort_array(items), mark)
+        return F.sort_array(F.transform(ordered, mark))["is_repeat"]
+
+    def marks(array: Column) -> Column:
+        ordered = F.sort_array(F.transform(array, lambda value, place: record(value=value, place=place)))
+        return F.when(F.size(F.array_distinct(array)) < F.size(array), let(ordered, marks_in_place))
+
+    return let(values, marks)
+
+
+def is_marked(marks: ColumnOrName, index: Column) -> Column:
+    """Whether ``repeat_marks`` marked the element at a 0-based index; never null."""
+    return F.coalesce(F.get(marks, index), F.lit(False))

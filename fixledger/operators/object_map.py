@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixledger.errors import InputError
-from fixledger.functions.expressions import first_label, mark_repeats, overall, record
+from fixledger.functions.expressions import first_label, is_marked, overall, record, repeat_marks
 from fixledger.functions.hosts import IGNORE_WORDS, discovered_hosts, extract_host, name_defect, normalize_host
 from fixledger.functions.text import is_one_of, strip
 from fixledger.operators.columns import Stamp, conform_to_schema, explode_delimited, with_audit_columns
@@ -24,13 +24,16 @@ def discover_objects(raw: DataFrame, ignore_words: Sequence[str] = IGNORE_WORDS)
 
     Repeats within a finding are marked in the row, so only one partial count per host is shuffled.
     """
-    hosts = F.transform(discovered_hosts("affected_targets", ignore_words), lambda host: record(host=host))
+    hosts = discovered_hosts("affected_targets", ignore_words)
     return (
-        raw.select("raw_finding_id", F.inline(mark_repeats(hosts, "host", "is_repeat")))
+        raw.select("raw_finding_id", hosts.alias("hosts"))
+        .withColumn("repeats", repeat_marks(F.col("hosts")))
+        .select("*", F.posexplode_outer("hosts").alias("index", "host"))
+        .dropna(subset="host")
         .groupBy("host")
         .agg(
             F.count("*").alias("mentions"),
-            F.count_if(~F.col("is_repeat")).alias("findings"),
+            F.count_if(~is_marked("repeats", F.col("index"))).alias("findings"),
             F.min("raw_finding_id").alias("first_raw_finding_id"),
         )
     )

@@ -7,11 +7,11 @@ shuffle is the link to the object map.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fixledger.functions.expressions import first_label, mark_repeats, record
+from fixledger.functions.expressions import first_label, is_marked, repeat_marks
 from fixledger.functions.hosts import name_defect, normalize_host, qualified_host, without_domain
-from fixledger.functions.text import count_pieces
+from fixledger.functions.text import count_pieces, is_blank
 from fixledger.operators.columns import Stamp, conform_to_schema, explode_delimited, with_audit_columns
-from fixledger.operators.keys import dedup_first, join_lookup
+from fixledger.operators.keys import join_lookup
 from fixledger.operators.sequences import assign_ids
 from fixledger.schemas import STAGING
 
@@ -32,18 +32,15 @@ STAGED_VALUES = (
 )
 
 
-def filter_valid_names(df: DataFrame, column: str) -> DataFrame:
-    """The rows whose normalised name can be a server's."""
-    return df.where(F.col(column).isNotNull() & name_defect(column).isNull())
-
-
 def linkable_hosts(object_map: DataFrame) -> DataFrame:
     """The valid names in the map, upper-cased, each with its lowest id.
 
-    Checking names here, once per host, spares the check on every target.
+    Checking names here, once per host, spares the check on every target. It clears the id rather than
+    filtering on the name, because Spark would copy such a filter to the other side of the join.
     """
-    names = object_map.select(F.upper("object_name").alias("normalized_object"), "object_map_id")
-    return dedup_first(filter_valid_names(names, "normalized_object"), ["normalized_object"], ["object_map_id"])
+    names = object_map.withColumn("normalized_object", F.upper("object_name"))
+    valid_id = F.when(name_defect("normalized_object").isNull(), F.col("object_map_id"))
+    return names.groupBy("normalized_object").agg(F.min(valid_id).alias("object_map_id")).dropna(subset="object_map_id")
 
 
 def link_objects(df: DataFrame, object_map: DataFrame) -> DataFrame:
@@ -76,36 +73,26 @@ def explode_findings(raw: DataFrame, domain_suffix: str | None) -> DataFrame:
 
     ``is_repeat`` marks pairs whose host and category the finding has already named, in any case.
     """
-
-    def target(piece: Column, index: Column) -> Column:
-        return record(
-            normalized_object=qualified_host(piece), target_pos=index + 1, impacted_objects=F.trim(piece)
-        )
-
-    def at_home(item: Column) -> Column:
-        return item.withField("normalized_object", without_domain(item["normalized_object"], domain_suffix))
-
-    def category(piece: Column, index: Column) -> Column:
-        name = F.trim(piece)
-        return record(category_key=F.upper(name), category_pos=index + 1, finding_category=name)
-
-    targets = F.transform(F.split("affected_targets", ";"), target)
-    targets = F.transform(F.filter(targets, lambda item: item["impacted_objects"] != ""), at_home)
-    categories = F.transform(F.split("category", ";"), category)
+    names = F.transform(F.split("affected_targets", ";"), lambda piece: F.when(~is_blank(piece), qualified_host(piece)))
+    names = F.transform(names, lambda name: without_domain(name, domain_suffix))
+    categories = F.transform(F.split(F.upper("category"), ";"), lambda piece: F.trim(piece))
     findings = raw.select(
+        *SOURCE_COLUMNS,
+        F.when(F.col("affected_targets").contains(";"), repeat_marks(names)).alias("host_repeats"),
+        F.when(F.col("category").contains(";"), repeat_marks(categories)).alias("category_repeats"),
+    )
+    repeats_host = is_marked("host_repeats", F.col("target_pos") - 1)
+    repeats_category = is_marked("category_repeats", F.col("finding_category_pos") - 1)
+    return explode_delimited(explode_targets(findings, domain_suffix), "category", "finding_category").select(
         "raw_finding_id",
+        "target_pos",
+        F.col("finding_category_pos").alias("category_pos"),
+        "normalized_object",
         F.col("issue_name").alias("finding_name"),
+        "finding_category",
         F.col("severity").alias("risk_level"),
-        mark_repeats(targets, "normalized_object", "repeats_host").alias("targets"),
-        mark_repeats(categories, "category_key", "repeats_category").alias("categories"),
-    )
-    # Plain inline would make Spark build each array twice, once just to see that it is not empty.
-    return (
-        findings.select("*", F.inline_outer("targets"))
-        .select("*", F.inline_outer("categories"))
-        .where(F.col("impacted_objects").isNotNull() & (F.col("finding_category") != ""))
-        .withColumn("is_repeat", F.col("repeats_host") | F.col("repeats_category"))
-        .drop("targets", "categories", "category_key", "repeats_host", "repeats_category")
+        F.col("target").alias("impacted_objects"),
+        (repeats_host | repeats_category).alias("is_repeat"),
     )
 
 

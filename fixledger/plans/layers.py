@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from fixledger import schemas
+from fixledger.errors import InputError
 from fixledger.functions.expressions import quoted
 from fixledger.operators.columns import Stamp, conform_to_schema
 from fixledger.operators.issues import report_columns
@@ -52,6 +53,7 @@ class Layers(Store):
     def __init__(self, spark: SparkSession, root: str, prefix: str | None = None):
         super().__init__(spark, root, TABLES)
         self.prefix = default_prefix(self.root) if prefix is None else prefix
+        self._owner_note = f"Kept by the fixledger store at {self.root}"
 
     def sql_name(self, name: str) -> str:
         """What SQL clients call a layer, a table or the view."""
@@ -64,9 +66,11 @@ class Layers(Store):
         """
         is_new_map = reset or not self.exists(OBJECT_MAP)
         if reset:
+            registered = [table for table in TABLES if self._is_registered(table)]
             self.spark.sql(f"DROP VIEW IF EXISTS {self.sql_name(REPORT_VIEW)}")
+            for table in registered:
+                self.spark.sql(f"DROP TABLE {self.sql_name(table)}")
             for table in TABLES:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
                 self.truncate(table)
         self.register()
         unknown_id, last_id = (None, 0) if is_new_map else map_ids(self.read(OBJECT_MAP))
@@ -79,14 +83,15 @@ class Layers(Store):
             location = sql_text(f"{self.root}/{layer}")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.sql_name(layer)} LOCATION {location}")
         for table, schema in TABLES.items():
-            if self.exists(table):
+            self.create(table)
+            if self._is_registered(table):
                 self._changed(table)
             else:
-                self.truncate(table)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.sql_name(table)} ({schema.toDDL()}) USING parquet "
-                f"OPTIONS (recursiveFileLookup true) LOCATION {sql_text(self.location(table))}"
-            )
+                self.spark.sql(
+                    f"CREATE TABLE {self.sql_name(table)} ({schema.toDDL()}) USING parquet "
+                    f"OPTIONS (recursiveFileLookup true) COMMENT {sql_text(self._owner_note)} "
+                    f"LOCATION {sql_text(self.location(table))}"
+                )
         create_report_view(self.spark, self.sql_name(REPORT_VIEW), self.sql_name(PRODUCTION))
 
     def take_over(self, table: str, rows: DataFrame) -> None:
@@ -97,6 +102,15 @@ class Layers(Store):
         """The report view, as a SQL client would get it now."""
         return self.spark.table(self.sql_name(REPORT_VIEW))
 
+    def _is_registered(self, table: str) -> bool:
+        """Whether the catalog has this store's table. Someone else's under its name is never touched."""
+        name = self.sql_name(table)
+        if not self.spark.catalog.tableExists(name):
+            return False
+        if self.spark.catalog.getTable(name).description != self._owner_note:
+            raise InputError(f"{name} does not belong to the store at {self.root}; choose another catalog prefix")
+        return True
+
     def _changed(self, table: str) -> None:
-        if table in TABLES and self.spark.catalog.tableExists(self.sql_name(table)):
+        if table in TABLES and self._is_registered(table):
             self.spark.sql(f"ALTER TABLE {self.sql_name(table)} SET LOCATION {sql_text(self.location(table))}")

@@ -84,8 +84,9 @@ class AssessmentRun:
         match step:
             case "clean":
                 files = inputs.load_workbook_files(spark, settings.workbooks)
-                merging = settings.merge_keys, settings.merge_columns
-                return steps.clean_workbooks(store, files, settings.layout, *merging, label)
+                return steps.clean_workbooks(
+                    store, files, settings.layout, settings.merge_keys, settings.merge_columns, label
+                )
             case "load" if settings.csv_files:
                 files = inputs.load_csv_files(spark, settings.csv_files)
                 return steps.load_csv_files(store, files, settings.append_raw, label)
@@ -95,9 +96,10 @@ class AssessmentRun:
                 allowlist = inputs.load_allowlist(spark, settings.allowlist)
                 return steps.extend_map(store, store.read(layers.RAW), allowlist, settings.ignore_words, label)
             case "stage":
-                tables = store.read(layers.RAW), store.read(layers.OBJECT_MAP)
-                rules = settings.domain_suffix, settings.keep_unregistered, settings.strict
-                return steps.stage(store, *tables, *rules, label)
+                raw, hosts = store.read(layers.RAW), store.read(layers.OBJECT_MAP)
+                return steps.stage(
+                    store, raw, hosts, settings.domain_suffix, settings.keep_unregistered, settings.strict, label
+                )
             case "rank":
                 return steps.rank(store, store.read(layers.STAGING), label)
             case "track":
@@ -107,8 +109,8 @@ class AssessmentRun:
                 feed = inputs.load_tracking_feed(spark, settings.tracking) if settings.tracking else None
                 return steps.track(store, staged, feed, settings.null_dates, settings.strict, label)
             case _:
-                tables = store.read(layers.STAGING), store.read(layers.OBJECT_MAP)
-                return steps.publish(store, *tables, settings.strict, label)
+                staged, hosts = store.read(layers.STAGING), store.read(layers.OBJECT_MAP)
+                return steps.publish(store, staged, hosts, settings.strict, label)
 
     @staticmethod
     def _open(spark: SparkSession, settings: SourceSettings) -> tuple[layers.Layers, list[str]]:

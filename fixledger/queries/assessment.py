@@ -1,5 +1,6 @@
 """The assessment run, whole and step by step."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from fixledger.sources.inputs import load_allowlist, load_tracking_feed, load_wo
 from fixledger.sources.tables import read_table, table_path
 from fixledger.sources.workbooks import SheetLayout
 
+log = logging.getLogger(__name__)
+
 
 def _settings(spark: SparkSession, data_dir: str, domain_suffix: str, out: str | None) -> SourceSettings:
     return SourceSettings(
@@ -200,6 +203,7 @@ def publish_all_or_nothing(spark: SparkSession, data_dir: str, out: str | None =
         try:
             offered, bad = steps.publish(store, offer, object_map, strict=True).counts["published_rows"], 0
         except PublishRefused as refusal:
+            log.warning("attempt %d was refused: %s at %s", number, refusal, store.location(layers.QUARANTINE))
             offered, bad = refusal.offered_rows, refusal.bad_rows
         shown = store.report().agg(F.count("*"), F.count_distinct("finding_object_id")).first()
         return number, offered, bad, bad == 0, *shown

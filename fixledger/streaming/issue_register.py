@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fixledger.functions.expressions import aliased
 from fixledger.operators import staging
-from fixledger.session import checkpoint
+from fixledger.session import materialize
 from fixledger.sources.store import Store
 from fixledger.streaming.batches import UpsertTable, append_once, start_stream
 
@@ -57,8 +57,11 @@ class IssueRegister:
             "last_loaded": "raw_load_time",
         }
         reports = staging.finding_hosts(named, self.object_map, self.domain_suffix)
-        changes = checkpoint(merge_entries(reports.select("object_map_id", *aliased(entry))))
-        append_once(self.store, NEW_ISSUES, changes.join(self.announced(), _ISSUE, "left_anti"), label)
+        changes = materialize(merge_entries(reports.select("object_map_id", *aliased(entry))), "issue-changes")
+        # Going through the batch's own issues lets Spark scan the announcements without shuffling them,
+        # whenever the batch is small enough to broadcast.
+        known = self.announced().join(changes, _ISSUE, "left_semi")
+        append_once(self.store, NEW_ISSUES, changes.join(known, _ISSUE, "left_anti"), label)
         self._register.upsert(changes, label)
 
     def current(self) -> DataFrame:

@@ -9,13 +9,14 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from fixledger.operators import sequences
+from fixledger.operators import sequences, staging
 from fixledger.operators.graph import connected_components
 from fixledger.operators.keys import join_lookup
 from fixledger.operators.object_map import approx_hosts_per_issue
 from fixledger.operators.ordering import sort_rows
 from fixledger.queries import sql
 from fixledger.queries.catalog import all_queries
+from fixledger.schemas import FINDING_COLUMNS
 from fixledger.session import session_settings
 from tests.awkward_data import write_data_folder
 from tests.support import assert_same_rows, duck, rows_of, table
@@ -120,5 +121,13 @@ def test_plans_read_only_what_they_need_and_stay_in_the_jvm(spark, data_dir, nam
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan)
 
 
+def test_staging_checks_names_per_host_and_shuffles_no_findings(spark):
+    raw = spark.range(9).selectExpr("id AS raw_finding_id", *(f"string(id) AS {name}" for name in FINDING_COLUMNS))
+    hosts = spark.range(9).selectExpr("id AS object_map_id", "string(id) AS object_name")
+    plan = plan_of(staging.staged_pairs(staging.linked_pairs(raw, hosts, ".corp.example")))
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+    assert not re.search(r"Condition : .*RLIKE", plan)
+
+
 def test_work_queues_are_cut_before_the_shuffle(spark, data_dir):
     assert "10, Partial" in plan_of(all_queries()["assignee_work_queue"](spark, data_dir))

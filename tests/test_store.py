@@ -40,6 +40,14 @@ def test_the_view_follows_production(spark, tmp_path):
         assert rows_of(spark.sql("SELECT finding_name FROM sql_clients_prod.vw_findings")) == [(name,)]
 
 
+def test_a_store_leaves_other_tables_of_the_same_name_alone(spark, store, tmp_path):
+    store.provision()
+    with pytest.raises(InputError, match="another catalog prefix"):
+        layers.Layers(spark, str(tmp_path / "other"), store.prefix).provision(reset=True)
+    assert spark.table(store.sql_name(layers.OBJECT_MAP)).count() == 1
+    assert store.report().isEmpty()
+
+
 def test_provisioning_again_adds_only_a_missing_unknown_row(spark, store):
     store.take_over(layers.OBJECT_MAP, table(spark, schemas.OBJECT_MAP, [(7, "SQL01")]))
     store.provision()
