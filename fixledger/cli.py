@@ -8,11 +8,15 @@ import sys
 from collections.abc import Sequence
 
 from fixledger.errors import InputError, PublishRefused
-from fixledger.plans.layers import Layers
+from fixledger.operators.issues import report_view
+from fixledger.plans.layers import PRODUCTION, Layers
 from fixledger.plans.run import STEPS, AssessmentRun
 from fixledger.queries.catalog import all_queries
-from fixledger.session import build_session
+from fixledger.session import build_session, bundled_listing
 from fixledger.settings import load_settings
+from fixledger.sources.inputs import load_allowlist
+from fixledger.sources.jdbc import Database, write_jdbc
+from fixledger.streaming.ingest import FileIngest, watch_csv_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -47,6 +51,13 @@ def _parser() -> argparse.ArgumentParser:
     resume = commands.add_parser("resume", parents=[source], help="finish the source's last run")
     resume.set_defaults(command=_resume)
 
+    ingest = commands.add_parser("ingest", parents=[source], help="append newly arrived CSV files to the raw table")
+    ingest.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
+    ingest.set_defaults(command=_ingest)
+
+    export = commands.add_parser("export", parents=[source], help="copy the published report into a database")
+    export.set_defaults(command=_export)
+
     query = commands.add_parser("query", help="run a query on a folder of Parquet tables")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see 'list'")
     query.add_argument("data_dir")
@@ -77,6 +88,27 @@ def _proceed(run: AssessmentRun, stop_after: str) -> None:
     print(json.dumps({"run": run.name, "finished": run.finished(), "pending": run.pending()}, indent=2))
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    settings = load_settings(options.settings, options.source)
+    if not settings.csv_files:
+        raise InputError(f"source {options.source!r} names no csv_files folder to watch")
+    spark = build_session()
+    store = Layers(spark, settings.store, settings.catalog_prefix)
+    job = FileIngest(store, load_allowlist(spark, settings.allowlist), settings.ignore_words)
+    with bundled_listing(spark):
+        job.start(watch_csv_folder(spark, settings.csv_files), options.every).awaitTermination()
+
+
+def _export(options: argparse.Namespace) -> None:
+    settings = load_settings(options.settings, options.source)
+    if not (target := settings.export):
+        raise InputError(f"source {options.source!r} has no export settings")
+    spark = build_session()
+    database = Database(spark, target.url, target.properties(), target.timeout_seconds)
+    report = report_view(Layers(spark, settings.store, settings.catalog_prefix).read(PRODUCTION))
+    print(json.dumps({"exported_rows": write_jdbc(report, database, target.table, batch_size=target.batch_size)}))
+
+
 def _query(options: argparse.Namespace) -> None:
     result = all_queries()[options.name](build_session(), options.data_dir)
     if options.output:

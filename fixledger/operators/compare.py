@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixledger.functions.expressions import aliased, first_label, present, record
-from fixledger.operators.sequences import assign_ids
+from fixledger.operators.sequences import totals_before
 
 
 def side_by_side(
@@ -81,10 +81,14 @@ def compare_tables(old: DataFrame, new: DataFrame, columns: Sequence[str], row_i
         values = aliased({name: _comparable(df, name, F.col(name)) for name in columns})
         return df.select(*values, row_id, F.lit(is_old).alias("_is_old"))
 
-    rows = assign_ids(tagged(old, True).union(tagged(new, False)), "_copy", [row_id], [*columns, "_is_old"])
-    pairs = rows.groupBy(*columns, "_copy").agg(
-        F.min(F.when(F.col("_is_old"), F.col(row_id))).alias("old_row_id"),
-        F.min(F.when(~F.col("_is_old"), F.col(row_id))).alias("new_row_id"),
+    # Both sides are counted in one window, so that pairing their copies needs no second shuffle.
+    is_old = F.col("_is_old")
+    counters = {"_old_copy": is_old.cast("int"), "_new_copy": (~is_old).cast("int")}
+    rows = totals_before(tagged(old, True).union(tagged(new, False)), counters, [row_id], columns)
+    copy = F.when(is_old, F.col("_old_copy")).otherwise(F.col("_new_copy"))
+    pairs = rows.groupBy(*columns, copy.alias("_copy")).agg(
+        F.min(F.when(is_old, F.col(row_id))).alias("old_row_id"),
+        F.min(F.when(~is_old, F.col(row_id))).alias("new_row_id"),
     )
     side = first_label({"<=": F.col("new_row_id").isNull(), "=>": F.col("old_row_id").isNull()}, "==")
     return pairs.drop("_copy").withColumn("side", side)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fixledger.functions.expressions import first_label, overall, present
 from fixledger.functions.text import empty_to_null
 from fixledger.operators.keys import duplicate_keys, join_lookup
-from fixledger.operators.sequences import total_before
+from fixledger.operators.sequences import totals_before
 from fixledger.session import checkpoint
 
 
@@ -88,7 +88,7 @@ def flag_top_bottom(df: DataFrame, column: str, **extremes: Extreme) -> DataFram
     histogram = checkpoint(df.where(value.isNotNull()).groupBy(column).agg(F.count("*").alias("_equal")))
     # A logarithm maps numbers of any size onto integer positions in the same order.
     placed = histogram.withColumn("_position", (F.signum(value) * F.log1p(F.abs(value)) * 2.0**52).cast("long"))
-    counted = total_before(placed, "_smaller", "_equal", ["_position", column])
+    counted = totals_before(placed, {"_smaller": "_equal"}, ["_position", column])
     counted = counted.withColumn("_all", overall(histogram, rows=F.sum("_equal"))["rows"])
 
     def is_within(extreme: Extreme) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fixledger.functions.expressions import aliased, overall, record
 from fixledger.functions.text import position_among
 from fixledger.operators.keys import dedup_first, join_lookup
-from fixledger.operators.sequences import total_before
+from fixledger.operators.sequences import totals_before
 from fixledger.schemas import SEVERITIES
 from fixledger.session import checkpoint
 
@@ -48,7 +48,7 @@ def issue_ranks(
     The number is both the ``priority_rank`` and the ``finding_object_id`` that tracking files use.
     """
     issues = checkpoint(issue_groups(staged, order).where(F.col("severity").isNotNull()))
-    placed = total_before(issues, "earlier", F.lit(1), order, by=["severity"])
+    placed = totals_before(issues, {"earlier": F.lit(1)}, order, by=["severity"], all_groups_large=True)
     offset = severity_offsets(issues.withColumn("issues", F.lit(1)), levels)
     return (
         placed.withColumn("priority_rank", offset + F.col("earlier") + 1)

@@ -6,7 +6,7 @@ the same way, and every block's window then starts from a seed row that stands f
 Nothing depends on how the input is partitioned, so a retried task gives the same answer.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,26 +39,26 @@ def in_large_group(df: DataFrame, by: Sequence[str]) -> Column | None:
     return group.isin([row.group for row in large]) if large else None
 
 
-def total_before(
-    df: DataFrame, name: str, value: ColumnOrName, order: Sequence[str], by: Sequence[str] = ()
+def totals_before(
+    df: DataFrame,
+    values: Mapping[str, ColumnOrName],
+    order: Sequence[str],
+    by: Sequence[str] = (),
+    all_groups_large: bool = False,
 ) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of the group, 0 for its first row.
+    """Add a column for each of ``values`` with its sum over the group's earlier rows, 0 for the first.
 
-    Meant for a whole table or a few huge groups. ``order`` is the position, then any tie-breakers.
+    ``order`` is the position, then any tie-breakers. ``all_groups_large`` skips the search for the
+    large groups, when there are only a few groups anyway.
     """
-    summed = _fold_earlier(df.withColumn(name, as_column(value)), [name], F.sum, by, order, F.lit(True))
-    return summed.withColumn(name, F.coalesce(name, F.lit(0)))
+    split = F.lit(True) if all_groups_large else in_large_group(df, by)
+    rows = df.withColumns({name: as_column(value) for name, value in values.items()})
+    return _fold_earlier(rows, list(values), F.sum, by, order, split).fillna(0, list(values))
 
 
-def assign_ids(
-    df: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = (), start: int = 1
-) -> DataFrame:
-    """Number the rows of the table, or of each group, without gaps.
-
-    ``order`` is the position, then any tie-breakers.
-    """
-    counted = _fold_earlier(df.withColumn(name, F.lit(1)), [name], F.sum, by, order, in_large_group(df, by))
-    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + start)
+def assign_ids(df: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = (), start: int = 1) -> DataFrame:
+    """Number the rows of the table, or of each group, without gaps."""
+    return totals_before(df, {name: F.lit(1)}, order, by).withColumn(name, F.col(name) + start)
 
 
 def forward_fill(df: DataFrame, columns: Sequence[str], position: str, by: Sequence[str] = ()) -> DataFrame:

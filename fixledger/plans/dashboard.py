@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixledger.functions.dates import days_between
-from fixledger.functions.expressions import aliased, record
-from fixledger.functions.text import is_blank, is_one_of
+from fixledger.functions.expressions import aliased, first_label, record
+from fixledger.functions.text import is_blank, is_one_of, position_among
 from fixledger.operators.graph import connected_components
 from fixledger.operators.issues import issues_of, with_progress
 from fixledger.operators.keys import dedup_first, join_lookup
 from fixledger.operators.ordering import top_k, top_k_per_group
 from fixledger.operators.staging import finding_hosts
-from fixledger.schemas import UNKNOWN_HOST
+from fixledger.schemas import SEVERITIES, UNKNOWN_HOST
 from fixledger.session import checkpoint
 
 # How many days an issue may take from its start.
@@ -54,49 +54,69 @@ def remediation_summary(production: DataFrame) -> DataFrame:
 
 
 def dashboard(report: DataFrame, as_of: date) -> DataFrame:
-    """Every panel of the remediation dashboard in one pass over the report view.
+    """Every panel of the remediation dashboard, from the report view: a row per ``dimension`` and ``member``.
 
-    There is a row per ``dimension`` and ``member``; 'overall' has the headline figures. An issue is
-    fixed if all its rows under the member are. Otherwise it is waived if any has an exception, else in
-    progress if any has a start, else not started. It is overdue if in progress past its deadline.
+    'overall' has the headline figures. The other dimensions add up to them, but for 'category', under
+    which an issue counts in each of its categories.
     """
-    rows = _per_dimension(
-        with_progress(report),
-        overall=F.lit("ALL"),
-        severity=F.col("severity"),
-        host=F.upper("normalized_object"),
-        category=F.col("category"),
-        finding=F.upper("finding_name"),
-        assignee=F.col("assignee"),
-        effort=F.upper("level_of_effort"),
-        exception=F.upper("exception"),
-        month_finished=F.trunc("end_date", "month").cast("string"),
+    rows = with_progress(report).dropna(subset="finding_object_id")
+    issues = checkpoint(_issue_states(rows, as_of))
+    members = {name: F.col("labels")[name] for name in _dashboard_labels()}
+    months = F.trunc("end_date", "month").cast("string")
+    categories = rows.selectExpr("finding_object_id", "'category' AS dimension", "category AS member")
+    panels = _per_dimension(issues, overall=F.lit("ALL"), month_finished=months, **members).unionByName(
+        join_lookup(categories.distinct(), issues, ["finding_object_id"])
     )
-    issues = rows.groupBy("dimension", "member", "finding_object_id").agg(
-        F.bool_or("is_open").alias("is_open"),
-        F.bool_or(~is_blank("exception")).alias("is_waived"),
-        F.max(days_between("start_date", F.lit(as_of))).alias("age_days"),
-        F.min(allowed_days()).alias("allowed_days"),
-        F.max("fix_days").alias("fix_days"),
-        F.min("priority_rank").alias("priority_rank"),
-        F.min("object_map_id").alias("object_map_id"),
-    )
-    is_fixed, is_active = ~F.col("is_open"), F.col("is_open") & ~F.col("is_waived")
+    state = F.col("state")
+    is_active = state.isin("in_progress", "not_started")
     measures = {
         "issues": F.count("*"),
         "hosts": F.count_distinct("object_map_id"),
-        "fixed_issues": F.count_if(is_fixed),
-        "open_issues": F.count_if("is_open"),
-        "waived_issues": F.count_if(F.col("is_open") & F.col("is_waived")),
-        "in_progress_issues": F.count_if(is_active & F.col("age_days").isNotNull()),
-        "not_started_issues": F.count_if(is_active & F.col("age_days").isNull()),
+        "fixed_issues": F.count_if(state == "fixed"),
+        "open_issues": F.count_if(state != "fixed"),
+        **{f"{name}_issues": F.count_if(state == name) for name in ("waived", "in_progress", "not_started")},
         "overdue_issues": F.count_if(is_active & (F.col("age_days") > F.col("allowed_days"))),
-        "fixed_share": F.count_if(is_fixed) / F.count("*"),
-        "mean_fix_days": F.avg(F.when(is_fixed, F.col("fix_days"))),
+        "fixed_share": F.count_if(state == "fixed") / F.count("*"),
+        "mean_fix_days": F.avg(F.when(state == "fixed", F.col("fix_days"))),
         "mean_open_days": F.avg(F.when(is_active, F.col("age_days"))),
         "next_rank": F.min(F.when(is_active, F.col("priority_rank"))),
     }
-    return issues.groupBy("dimension", "member").agg(*aliased(measures))
+    return panels.groupBy("dimension", "member").agg(*aliased(measures))
+
+
+def _dashboard_labels() -> dict[str, Column]:
+    return {
+        "severity": F.col("severity"),
+        "host": F.upper("normalized_object"),
+        "finding": F.upper("finding_name"),
+        "assignee": F.col("assignee"),
+        "effort": F.upper("level_of_effort"),
+        "exception": F.upper("exception"),
+    }
+
+
+def _issue_states(rows: DataFrame, as_of: date) -> DataFrame:
+    """One row per issue, with the labels of its most severe row.
+
+    An issue is fixed if all its rows are. Otherwise it is waived if any has an exception, else in
+    progress if any has a start, else not started.
+    """
+    level = F.coalesce(position_among("risk_level", SEVERITIES), F.lit(len(SEVERITIES) + 1))
+    states = {
+        "fixed": ~F.bool_or("is_open"),
+        "waived": F.bool_or(~is_blank("exception")),
+        "in_progress": F.count("start_date") > 0,
+    }
+    return rows.groupBy("finding_object_id").agg(
+        F.min(record(level=level, **_dashboard_labels())).alias("labels"),
+        first_label(states, "not_started").alias("state"),
+        days_between(F.min("start_date"), F.lit(as_of)).alias("age_days"),
+        F.min(allowed_days()).alias("allowed_days"),
+        F.max("fix_days").alias("fix_days"),
+        F.max("end_date").alias("end_date"),
+        F.min("priority_rank").alias("priority_rank"),
+        F.min("object_map_id").alias("object_map_id"),
+    )
 
 
 def backlog_burndown(production: DataFrame, first_day: date, last_day: date) -> DataFrame:

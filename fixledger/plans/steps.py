@@ -26,7 +26,7 @@ from fixledger.operators.ordering import sort_rows
 from fixledger.operators.ranking import priority_rank
 from fixledger.operators.reshape import consolidate_multiline
 from fixledger.operators.rules import breaks_any, broken_rules
-from fixledger.operators.sequences import assign_ids, total_before
+from fixledger.operators.sequences import assign_ids, totals_before
 from fixledger.plans import layers
 from fixledger.session import materialize
 from fixledger.sources import csv_files, workbooks
@@ -114,7 +114,7 @@ def numbered_records(parsed: DataFrame, report: DataFrame) -> DataFrame:
 
     Only the per-file counts are accumulated; the records are not sorted.
     """
-    offsets = total_before(report.select("file_id", "records"), "offset", "records", ["file_id"])
+    offsets = totals_before(report.select("file_id", "records"), {"offset": "records"}, ["file_id"])
     records = join_lookup(csv_files.csv_records(parsed, FINDING_HEADERS), offsets, ["file_id"])
     return records.withColumn("finding_no", F.col("offset") + F.col("record_no"))
 

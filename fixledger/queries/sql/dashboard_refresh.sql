@@ -1,17 +1,13 @@
-WITH members AS (
-    SELECT *,
-           unnest([
-               'overall', 'severity', 'host', 'category', 'finding', 'assignee', 'effort', 'exception',
-               'month_finished'
-           ]) AS dimension,
-           unnest([
-               'ALL', severity, upper(normalized_object), upper(finding_category), upper(finding_name),
-               assignee, upper(level_of_effort), upper(exception), strftime(end_date, '%Y-%m-01')
-           ]) AS member
-    FROM @production_rows
-    WHERE finding_object_id IS NOT NULL
-), states AS (
-    SELECT dimension, member,
+WITH issues AS (
+    SELECT first(
+               [severity, upper(normalized_object), upper(finding_name), assignee, upper(level_of_effort),
+                upper(exception)]
+               ORDER BY list_position(@severity_levels, severity) NULLS LAST, severity,
+                        upper(normalized_object) NULLS FIRST, upper(finding_name), assignee,
+                        upper(level_of_effort) NULLS FIRST, upper(exception) NULLS FIRST
+           ) AS labels,
+           list(DISTINCT upper(finding_category)) AS categories,
+           strftime(max(end_date), '%Y-%m-01') AS month_finished,
            CASE WHEN NOT bool_or(is_open) THEN 'fixed'
                 WHEN bool_or(trim(exception, ' ') <> '') THEN 'waived'
                 WHEN count(start_date) > 0 THEN 'started'
@@ -20,8 +16,17 @@ WITH members AS (
            DATE '2025-12-31' - min(start_date)::DATE AS age,
            if(bool_or(severity IN ('CRITICAL', 'HIGH')), 30, 90) AS allowed,
            max(fix_days) AS days, min(priority_rank) AS place, min(object_map_id) AS host
-    FROM members
-    GROUP BY dimension, member, finding_object_id
+    FROM @production_rows
+    WHERE finding_object_id IS NOT NULL
+    GROUP BY finding_object_id
+), states AS (
+    SELECT *,
+           unnest(['overall', 'month_finished', 'severity', 'host', 'finding', 'assignee', 'effort', 'exception'])
+               AS dimension,
+           unnest(['ALL', month_finished] || labels) AS member
+    FROM issues
+    UNION ALL
+    SELECT *, 'category', unnest(categories) FROM issues
 )
 SELECT dimension, member, count(*) AS issues, count(DISTINCT host) AS hosts,
        count(*) FILTER (state = 'fixed') AS fixed_issues,

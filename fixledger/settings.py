@@ -1,5 +1,6 @@
 """The settings of one source of findings."""
 
+import os
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -11,6 +12,26 @@ from fixledger.functions.hosts import IGNORE_WORDS
 from fixledger.sources.workbooks import SheetLayout
 
 
+@dataclass(frozen=True)
+class ExportSettings:
+    """A database table that receives a copy of the report. The password stays in the environment."""
+
+    url: str
+    table: str
+    options: Mapping[str, str] = field(default_factory=dict)
+    password_variable: str | None = None
+    batch_size: int = 5_000
+    timeout_seconds: int = 600
+
+    def properties(self) -> dict[str, str]:
+        """The JDBC options, including the password."""
+        if not self.password_variable:
+            return dict(self.options)
+        if self.password_variable not in os.environ:
+            raise InputError(f"the environment variable {self.password_variable} is not set")
+        return {**self.options, "password": os.environ[self.password_variable]}
+
+
 @dataclass(frozen=True)
 class SourceSettings:
     """Where a source's inputs and tables are, and how its run behaves.
@@ -24,6 +45,7 @@ class SourceSettings:
     csv_files: str | None = None
     tracking: str | None = None
     catalog_prefix: str | None = None
+    export: ExportSettings | None = None
 
     layout: SheetLayout = field(default_factory=SheetLayout)
     merge_keys: Sequence[str] = ("category", "issue_name")
@@ -46,6 +68,9 @@ def load_settings(path: str, source: str) -> SourceSettings:
         raise InputError(f"{path} has no source {source!r}; it has: {', '.join(sources) or 'none'}")
     values = {**document.get("defaults", {}), **sources[source]}
     try:
-        return SourceSettings(**{**values, "layout": SheetLayout(**values.get("layout", {}))})
+        for name, section in {"layout": SheetLayout, "export": ExportSettings}.items():
+            if name in values:
+                values[name] = section(**values[name])
+        return SourceSettings(**values)
     except TypeError as error:
         raise InputError(f"bad settings for source {source!r}: {error}") from error

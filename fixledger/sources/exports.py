@@ -38,27 +38,27 @@ def write_workbooks(
     folder too, and gives each file's ``file_no``, ``row_count``, first and last ``row_id`` and path.
     """
     ordered = sort_rows(df, [by, *order], "_place")
-    starts = ordered.groupBy(by).agg(F.min("_place").alias("_start"))
+    starts = ordered.groupBy(by).agg(F.min("_place").alias("_start"), safe_file_name(by).alias("_stem"))
     index = F.col("_place") - F.col("_start")
     rows = (
         join_lookup(ordered, starts, [by], "inner")
         .withColumn("file_no", (F.floor(index / rows_per_file) + 1).cast("int"))
         .withColumn("position", index % rows_per_file + 2)
+        .withColumn("file_name", _joined(F.col("_stem"), "-", F.col("file_no"), ".xlsx"))
     )
-    file_name = F.concat(safe_file_name(by), F.lit("-"), F.col("file_no").cast("string"), F.lit(".xlsx"))
     header = _row_xml(F.lit(1), [(F.lit(name), T.StringType()) for name in columns])
     body = _row_xml(F.col("position"), [(F.col(quoted(name)), df.schema[name].dataType) for name in columns])
     content = F.concat(F.when(F.col("position") == 2, header).otherwise(""), body)
-    encode = partial(write_workbook, sheet_name=sheet_name)
-    write_files(rows.withColumn("file_name", file_name), content, folder, encode)
+    write_files(rows, content, folder, partial(write_workbook, sheet_name=sheet_name))
 
     contents = {
         "row_count": F.count("*"),
         f"first_{row_id}": F.min_by(row_id, "position"),
         f"last_{row_id}": F.max_by(row_id, "position"),
     }
-    manifest = rows.groupBy(by, "file_no").agg(*aliased(contents))
-    return _store_manifest(manifest.withColumn("file_path", F.concat(F.lit(f"{folder}/"), file_name)), folder)
+    files = rows.groupBy(by, "file_no", "file_name").agg(*aliased(contents))
+    path = _joined(f"{folder}/", F.col("file_name"))
+    return _store_manifest(files.withColumn("file_path", path).drop("file_name"), folder)
 
 
 def _store_manifest(manifest: DataFrame, folder: str) -> DataFrame:

@@ -279,38 +279,35 @@ def read_named_table(
     def has_table(sheet: Sheet) -> bool:
         return any(table is None or name.upper() == table.upper() for name, _ in sheet.tables)
 
-    workbook = Window.partitionBy("file_id")
-    named = F.filter("tables", lambda entry: F.upper(entry["name"]) == table.upper()) if table else "tables"
-    (left, top), (right, bottom) = (_corner(F.substring_index("range", ":", end)) for end in (1, -1))
-    header = F.when(F.col("sheet_row") == F.col("top"), F.map_entries("cells"))
-
     def column_of(title: str) -> Column:
-        def is_match(cell: Column) -> Column:
-            return cell["key"].between(F.col("left"), F.col("right")) & (F.upper(cell["value"]) == title.upper())
+        return F.get(F.filter("header", lambda cell: F.upper(cell["value"]) == title.upper()), 0)["key"]
 
-        return F.get(F.filter("header", is_match), 0)["key"]
+    def number_at(column: Column) -> Column:
+        return F.when(F.col("cell_types")[column] == "number", F.col("cells")[column].try_cast("double"))
 
-    def number_under(title: str) -> Column:
-        is_number = F.col("cell_types")[column_of(title)] == "number"
-        return F.when(is_number, F.col("cells")[column_of(title)].try_cast("double"))
+    values = {name: F.col("cells")[column_of(title)] for name, title in texts.items()}
+    values |= {name: number_at(column_of(title)) for name, title in numbers.items()}
+    rows = _table_rows(sheet_rows(files, has_table, first_only=True), table)
+    return rows.select("file_id", "row_no", *aliased(values))
 
+
+def _table_rows(rows: DataFrame, table: str | None) -> DataFrame:
+    """The rows of one sheet per file that lie in a table's range, with their ``row_no`` and its ``header``."""
+    sheet, row = Window.partitionBy("file_id"), F.col("sheet_row")
+    named = F.filter("tables", lambda entry: F.upper(entry["name"]) == table.upper()) if table else "tables"
+    (left, top), (right, bottom) = (_corner(F.substring_index("range", ":", end)) for end in (1, -1))
+    inside = F.map_filter("cells", lambda column, _: column.between(F.col("left"), F.col("right")))
+    header = F.max(F.when(row == F.col("top"), F.map_entries(inside))).over(sheet)
     # The range may reach below the sheet's last value, so that last row also stands in for the blank rest.
-    row = F.col("sheet_row")
-    reach = F.when(row == F.col("last_row"), F.greatest(row, "bottom")).otherwise(row)
+    reach = F.when(row == F.max(row).over(sheet), F.greatest(row, "bottom")).otherwise(row)
     return (
-        sheet_rows(files, has_table, first_only=True)
-        .withColumn("range", F.max(F.get(named, 0)["range"]).over(workbook))
+        rows.withColumn("range", F.max(F.get(named, 0)["range"]).over(sheet))
         .withColumns({"left": left, "top": top, "right": right, "bottom": F.least(bottom, F.lit(MAX_ROWS))})
-        .withColumns({"header": F.max(header).over(workbook), "last_row": F.max(row).over(workbook)})
-        .withColumn("table_row", F.explode(F.sequence(row, reach)))
+        .withColumns({"header": header, "reach": reach})
+        .withColumn("table_row", F.explode(F.sequence(row, "reach")))
         .where(F.col("table_row").between(F.col("top") + 1, F.col("bottom")))
         .withColumn("cells", F.when(F.col("table_row") == row, F.col("cells")))
-        .select(
-            "file_id",
-            (F.col("table_row") - F.col("top")).alias("row_no"),
-            *aliased({name: F.col("cells")[column_of(title)] for name, title in texts.items()}),
-            *aliased({name: number_under(title) for name, title in numbers.items()}),
-        )
+        .withColumn("row_no", F.col("table_row") - F.col("top"))
     )
 
 

@@ -1,7 +1,9 @@
 """Helpers shared by the tests."""
 
 import math
+import uuid
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fixledger.schemas import DATASET
+from fixledger.sources.jdbc import Database
 
 
 def table(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple | dict]) -> DataFrame:
@@ -52,3 +55,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in DATASET:
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection
+
+
+def embedded_database(spark: SparkSession, log_folder: Path) -> Database:
+    """A new, empty database in the memory of Spark's own JVM."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(log_folder / "derby.log"))
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")

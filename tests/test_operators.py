@@ -3,13 +3,16 @@
 from datetime import date, datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fixledger.errors import InputError
-from fixledger.operators import columns, compare, flags, keys, reshape, rules, summaries, tracking
+from fixledger.operators import columns, compare, flags, keys, ranking, reshape, rules, summaries, tracking
 from fixledger.operators.object_map import extend_object_map, unknown_row
+from fixledger.schemas import SEVERITIES
 from tests.support import rows_of, table
 
 
@@ -45,6 +48,27 @@ def test_extending_the_map_keeps_ids_and_adds_a_host_once(spark):
     assert set(rows_of(hosts, "created_date", "modified_by")) == {(stamp.time, "loader")}
 
 
+@settings(max_examples=6, deadline=None, database=None)
+@given(
+    st.dictionaries(
+        st.integers(-(2**63), 2**63 - 1),
+        st.tuples(st.sampled_from("aAbc"), st.sampled_from("xXyz"), st.sampled_from(SEVERITIES)),
+        min_size=10,
+    ),
+    st.integers(1, 9),
+)
+def test_issues_are_numbered_without_gaps_by_severity_and_first_row(spark, rows, partitions):
+    issues = {}
+    for id, (host, name, severity) in sorted(rows.items()):
+        issues.setdefault((host + name).upper(), (SEVERITIES.index(severity), id))
+    in_order = sorted(issues, key=issues.get)
+    schema = "stg_finding_id long, normalized_object string, finding_name string, risk_level string, priority_rank long"
+    staged = table(spark, schema, [(id, *row) for id, row in rows.items()]).repartition(partitions)
+    assert rows_of(ranking.priority_rank(staged), "stg_finding_id", "priority_rank") == [
+        (id, in_order.index((host + name).upper()) + 1) for id, (host, name, _) in sorted(rows.items())
+    ]
+
+
 def test_a_tracking_feed_needs_its_key_and_another_column(spark):
     for schema in ("feed_id long, notes string", "feed_id long, finding_object_id string"):
         with pytest.raises(InputError):

@@ -14,7 +14,7 @@ from fixledger.plans.report import findings_report
 from fixledger.plans.run import STEPS, AssessmentRun, run_assessment
 from fixledger.settings import SourceSettings, load_settings
 from fixledger.sources.workbooks import SheetLayout
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, embedded_database, rows_of, table
 from tests.workbook_builder import Tab, build_workbook, grid
 
 HEADERS = ["Category", "Severity", "Issue Name", "Affected Targets"]
@@ -119,6 +119,24 @@ def test_the_command_line_runs_stops_and_resumes(spark, settings, tmp_path, caps
     assert rows_of(spark.table("fleet_prod.vw_findings"), *SHOWN) == REPORT
 
 
+def test_the_command_line_ingests_publishes_and_exports(spark, settings, tmp_path, monkeypatch):
+    monkeypatch.setattr("fixledger.cli.build_session", lambda: spark)
+    database = embedded_database(spark, tmp_path)
+    database.execute("CREATE TABLE report (priority_rank BIGINT, normalized_object VARCHAR(20))")
+    inbox = from_csv(settings, tmp_path / "csv", "Ops,Low,Old build,SQL02", "Ops,High,Weak auth,SQL01").csv_files
+    toml = f"""
+        [sources.fleet]
+        store = '{settings.store}'
+        allowlist = '{settings.allowlist}'
+        csv_files = '{inbox}'
+        export = {{ url = '{database.url}', table = 'report', options = {{ numPartitions = '2' }} }}
+    """
+    source = [f"{deliver(tmp_path, 'settings.toml', toml)}/settings.toml", "fleet"]
+    for command, *options in (["ingest"], ["ingest"], ["run", "--only", "stage", "rank", "publish"], ["export"]):
+        assert main([command, *source, *options]) == 0
+    assert rows_of(database.select("SELECT * FROM report")) == [(1, "SQL01"), (2, "SQL02")]
+
+
 def test_later_runs_append_carry_tracking_and_refuse_bad_rows(spark, settings, tmp_path):
     shown = ("priority_rank", "normalized_object", "object_map_id", "assigned_to", "fixed")
     first = from_csv(settings, tmp_path / "one", "Ops,Low,Old build,SQL02")
