@@ -9,8 +9,9 @@ from fixledger.functions.expressions import aliased
 from fixledger.functions.text import strip
 from fixledger.operators.keys import duplicate_keys, join_lookup, orphan_keys
 from fixledger.operators.reshape import union_by_name
-from fixledger.operators.rules import Rule, allowed_values, custom, max_length, not_null, validate_rules
+from fixledger.operators.rules import Rule, allowed_values, max_length, not_null, validate_rules
 from fixledger.schemas import EFFORT_LEVELS, EXCEPTION_KINDS, FIXED_FLAGS, SEVERITIES
+from fixledger.session import materialize
 
 # The constraints of the production table: required columns, value lists and lengths in code points.
 REQUIRED = ("object_map_id", "finding_name", "finding_category", "risk_level")
@@ -33,7 +34,7 @@ MAX_LENGTHS = {
     "exception_proof": 255,
 }
 
-HOST_EXISTS = "_host_exists"
+HOST_MISSING = "_host_missing"
 
 
 def production_rules(columns: Collection[str]) -> list[Rule]:
@@ -43,15 +44,20 @@ def production_rules(columns: Collection[str]) -> list[Rule]:
         *(allowed_values(name, values) for name, values in ALLOWED.items() if name in columns),
         *(max_length(name, limit) for name, limit in MAX_LENGTHS.items() if name in columns),
     ]
-    if HOST_EXISTS in columns:
-        rules.append(custom("foreign_key", "object_map_id", F.col(HOST_EXISTS)))
+    if HOST_MISSING in columns:
+        rules.append(Rule("foreign_key", "object_map_id", F.col(HOST_MISSING)))
     return rules
 
 
 def with_host_check(staged: DataFrame, object_map: DataFrame) -> DataFrame:
-    """Add the helper column that says whether the map holds the row's ``object_map_id``."""
-    hosts = object_map.select("object_map_id", F.lit(True).alias(HOST_EXISTS))
-    return join_lookup(staged, hosts, ["object_map_id"])
+    """Add the helper column that marks rows whose ``object_map_id`` the map lacks.
+
+    The missing ids are found first. They are few even when the map is huge, so Spark can usually
+    broadcast them, and the wide rows are not shuffled for this check.
+    """
+    missing = orphan_keys(staged.select("object_map_id").distinct(), object_map, "object_map_id")
+    marks = materialize(missing.withColumn(HOST_MISSING, F.lit(True)), "missing-hosts")
+    return join_lookup(staged, marks, ["object_map_id"])
 
 
 def check_constraints(staged: DataFrame, object_map: DataFrame) -> DataFrame:

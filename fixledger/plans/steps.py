@@ -153,9 +153,10 @@ def extend_map(
     require_columns(raw, ["affected_targets"], "the raw findings")
     store.create(layers.OBJECT_MAP)
     additions = map_additions(store.read(layers.OBJECT_MAP, schemas.OBJECT_MAP), raw, allowlist, ignore_words)
-    additions, seen = _observed(additions, added_rows=F.count("*"))
-    store.append(layers.OBJECT_MAP, additions, label)
-    return _outcome("map", store.read(layers.OBJECT_MAP, schemas.OBJECT_MAP), seen.get)
+    count = additions.count()
+    if count:
+        store.append(layers.OBJECT_MAP, additions, label)
+    return _outcome("map", store.read(layers.OBJECT_MAP, schemas.OBJECT_MAP), {"added_rows": count})
 
 
 def stage(

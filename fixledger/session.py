@@ -30,6 +30,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_BYTES_PER_HEAVY_TASK = 8 << 20
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without ``master``, spark-submit decides."""
@@ -59,9 +61,17 @@ def bundled_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The stored size of everything that ``df`` reads, as far as Spark knows it without running a job."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
+
 def distribute(df: DataFrame, key: str) -> DataFrame:
-    """Shuffle by a key into tasks that Spark will not merge, for work that costs more than its size shows."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    """Shuffle by a key into at least one task per core, for work that costs more than its size shows."""
+    spark = df.sparkSession
+    by_size = min(input_bytes(df) // _BYTES_PER_HEAVY_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(max(by_size, spark.sparkContext.defaultParallelism), key)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -12,6 +12,7 @@ from fixledger.functions.expressions import ColumnOrName, aliased, quoted
 from fixledger.functions.text import empty_to_null, enclose, matches_wildcard
 from fixledger.operators.keys import join_lookup
 from fixledger.operators.ordering import sort_rows
+from fixledger.operators.summaries import MISSING_LABEL
 from fixledger.session import checkpoint
 from fixledger.sources.files import safe_file_name, write_files
 from fixledger.sources.xlsx import DATE_STYLE, MAX_ROWS, TIME_STYLE, column_letters, write_workbook
@@ -36,8 +37,9 @@ def write_workbooks(
     Each file has a header row and typed cells; text never becomes a formula. A group that outgrows a
     sheet continues in further files, which are written in parallel. The manifest is stored in the
     folder too, and gives each file's ``file_no``, ``row_count``, first and last ``row_id`` and path.
+    Rows without a group are filed under ``[missing]``.
     """
-    ordered = sort_rows(df, [by, *order], "_place")
+    ordered = sort_rows(df.fillna(MISSING_LABEL, by), [by, *order], "_place")
     starts = ordered.groupBy(by).agg(F.min("_place").alias("_start"), safe_file_name(by).alias("_stem"))
     index = F.col("_place") - F.col("_start")
     rows = (

@@ -18,7 +18,7 @@ from fixledger.functions.text import strip
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _ANY_TAG = rf"<[A-Za-z/!?]{_ATTRIBUTES}>"
-_NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s>]).*?</\1\s*>"
+_NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s>]).*?(?:</\1\s*>|\z)"
 _MINUS_SIGN = "\u2212"
 
 

@@ -50,10 +50,16 @@ def load_tracking_feed(spark: SparkSession, path: str) -> DataFrame:
     """
     if _is_table(path):
         return read_parquet(spark, path, "tracking_feed")
-    parsed = parse_csv_files(read_files(spark, path), required=[KEY], any_of=TRACKING_COLUMNS)
-    examples = csv_report(parsed).dropna(subset="problem").orderBy("file_id").take(10)
-    if examples:
+    feed, unusable = read_tracking_files(read_files(spark, path))
+    if examples := unusable.orderBy("file_id").take(10):
         listed = ", ".join(f"{file.file_name} ({file.problem})" for file in examples)
         raise InputError(f"some tracking files cannot be used, among them {listed}")
+    return checkpoint(feed)
+
+
+def read_tracking_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the usable tracking files as a feed, and the other files with their ``problem``."""
+    parsed = parse_csv_files(files, required=[KEY], any_of=TRACKING_COLUMNS)
     records = csv_records(parsed, {name: name for name in (KEY, *TRACKING_COLUMNS)})
-    return checkpoint(records.withColumnRenamed("file_id", "feed_id").drop("record_no"))
+    feed = records.withColumnRenamed("file_id", "feed_id").drop("record_no")
+    return feed, csv_report(parsed).dropna(subset="problem")

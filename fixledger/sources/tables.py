@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fixledger.schemas import DATASET
+from fixledger.session import distribute, input_bytes
 
 # Spark does not cut a file into splits smaller than this.
 _MIN_SPLIT_BYTES = 4 << 20
@@ -21,16 +22,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 def read_parquet(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:
     """Parquet data in the shape of one of the ``DATASET`` tables.
 
-    Jobs that work hard on every row ask to ``spread`` it: a table too small to give each core a split
-    is then dealt out over the cores. Larger tables are never shuffled for this.
+    Jobs that work hard on every row ask to ``spread`` it: a table too small to keep half the cores busy
+    is then dealt out over all of them. Larger tables are never shuffled for this.
     """
     table = spark.read.schema(DATASET[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and _bytes_on_disk(table) < cores * _MIN_SPLIT_BYTES // 2:
-        return table.repartition(cores, table.columns[0])
+    if spread and input_bytes(table) < spark.sparkContext.defaultParallelism // 2 * _MIN_SPLIT_BYTES:
+        return distribute(table, table.columns[0])
     return table
-
-
-def _bytes_on_disk(scan: DataFrame) -> int:
-    """The size of a scan's files, which Spark already knows from listing them."""
-    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))

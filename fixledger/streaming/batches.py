@@ -46,18 +46,23 @@ class UpsertTable:
     """A keyed table that takes changes at the cost of the changes, not of the table.
 
     Batches are appended, and ``merge`` reduces the rows to one per key on reading. After ``max_loads``
-    batches the merged table is stored in their place, which keeps reading cheap.
+    batches the merged table is stored in their place, which keeps reading cheap. A table whose keys
+    never come twice needs no ``merge``.
     """
 
     store: Store
     name: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
     max_loads: int = 32
 
+    def holds(self, label: str) -> bool:
+        """Whether the batch under way has been stored already."""
+        return self.store.holds(self.name, label)
+
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Merge a batch's changes into the table, unless an earlier try already did."""
-        if self.store.holds(self.name, label):
+        if self.holds(label):
             return
         if self.store.exists(self.name) and len(self.store.loads(self.name)) >= self.max_loads:
             self.store.replace(self.name, self.merge(self._stored().unionByName(changes)), label)

@@ -1,7 +1,6 @@
 """Appending newly delivered CSV files to the raw table, and registering their hosts."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from fixledger.plans import layers, steps
 from fixledger.session import checkpoint
 from fixledger.sources.csv_files import csv_report, parse_csv_files
 from fixledger.sources.store import Store
-from fixledger.streaming.batches import start_stream
+from fixledger.streaming.batches import UpsertTable, start_stream
 
 # Every file that was ever taken in, with its number of records or the reason it was rejected.
 INGESTED_FILES = "raw.ingested_files"
@@ -23,28 +22,33 @@ INGESTED_FILES = "raw.ingested_files"
 _INGESTED = "file_id long, file_name string, problem string, records int"
 
 
-def watch_csv_folder(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the CSV files that appear under a folder, as a files table.
+def watch_csv_folder(
+    spark: SparkSession, folder: str, numbered: bool = False, max_files: int | None = None
+) -> DataFrame:
+    """A stream of the CSV files that appear under a folder, as a files table, ``max_files`` per batch.
 
-    A name like ``1042_findings.csv`` carries the file's id, so a second copy is recognised anywhere in
-    the folder. Any other file is identified by its path.
+    A file is identified by its path. If the files are ``numbered``, a name like ``1042_findings.csv``
+    gives the id instead, so that a second copy is recognised under any name.
     """
     reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     files = reader.schema("path string, modificationTime timestamp, length long, content binary").load(folder)
     name = F.substring_index("path", "/", -1)
-    file_id = F.coalesce(F.regexp_extract(name, r"^(-?\d+)_", 1).try_cast("long"), F.xxhash64("path"))
+    file_id = F.xxhash64("path")
+    if numbered:
+        file_id = F.coalesce(F.regexp_extract(name, r"^(-?\d+)_", 1).try_cast("long"), file_id)
     return files.select(file_id.alias("file_id"), name.alias("file_name"), F.col("content").alias("file_bytes"))
 
 
-@dataclass(frozen=True)
 class FileIngest:
     """Loads each ``file_id`` once, across batches and restarts. Raw rows remember their file and record."""
 
-    store: Store
-    allowlist: DataFrame
-    ignore_words: Sequence[str] = IGNORE_WORDS
+    def __init__(self, store: Store, allowlist: DataFrame, ignore_words: Sequence[str] = IGNORE_WORDS):
+        self.store = store
+        self.allowlist = allowlist
+        self.ignore_words = ignore_words
+        self._ingested = UpsertTable(store, INGESTED_FILES, _INGESTED)
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of files; see ``start_stream``."""
@@ -54,7 +58,7 @@ class FileIngest:
     def store_batch(self, files: DataFrame, label: str) -> None:
         """Load one batch. The list of files is written last, so a second try sees the same new files."""
         store = self.store
-        if store.holds(INGESTED_FILES, label):
+        if self._ingested.holds(label):
             return
         unseen = dedup_first(files, ["file_id"], ["file_name"]).join(self.files(), "file_id", "left_anti")
         parsed = checkpoint(parse_csv_files(unseen, any_of=steps.FINDING_HEADERS.values()))
@@ -66,12 +70,11 @@ class FileIngest:
         if count and not store.holds(layers.OBJECT_MAP, label):
             loaded = store.spark.read.schema(schemas.RAW).parquet(store.loads(layers.RAW)[-1])
             steps.extend_map(store, loaded, self.allowlist, self.ignore_words, label)
-        store.append(INGESTED_FILES, report, label)
+        self._ingested.upsert(report, label)
 
     def files(self) -> DataFrame:
         """The files taken in so far. Rejected ones have a ``problem``."""
-        self.store.create(INGESTED_FILES)
-        return self.store.read(INGESTED_FILES, _INGESTED)
+        return self._ingested.read()
 
     def findings(self) -> DataFrame:
         """The raw table with each row's ``file_id``, ``record_no`` and number of registered hosts."""

@@ -35,7 +35,7 @@ def replay_csv_files(csv_files: DataFrame, start_job: StartJob, deliveries: int
     waiting = work_folder(spark, "deliveries")
     name = F.format_string("%d/%d_%s.csv", _delivery("file_id", deliveries), "file_id", safe_file_name("file_name"))
     write_files(csv_files.withColumns({"file_name": name, "position": F.lit(0)}), F.col("file_bytes"), waiting)
-    _deliver(spark, waiting, partial(watch_csv_folder, spark), start_job)
+    _deliver(spark, waiting, partial(watch_csv_folder, spark, numbered=True), start_job)
 
 
 def _delivery(key: str, deliveries: int) -> Column:

@@ -9,15 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from fixledger.functions.dates import NULL_DATES
 from fixledger.functions.expressions import first_label
 from fixledger.operators import tracking
-from fixledger.operators.keys import join_lookup
+from fixledger.operators.keys import dedup_first, join_lookup
 from fixledger.schemas import STAGING, TRACKING_COLUMNS
 from fixledger.session import checkpoint
+from fixledger.sources.inputs import read_tracking_files
 from fixledger.sources.store import Store
 from fixledger.streaming.batches import UpsertTable, append_once, start_stream
 
 STATE = "tracking.state"
 QUARANTINE = "tracking.quarantine"
 SEEN_FILES = "tracking.seen_files"
+UNUSABLE_FILES = "tracking.unusable_files"
 
 _STATE = ", ".join(
     [
@@ -39,24 +41,33 @@ class TrackingState:
         self.store = store
         self.null_dates = null_dates
         self._state = UpsertTable(store, STATE, _STATE, tracking.merge_states)
+        self._seen = UpsertTable(store, SEEN_FILES, "feed_id long")
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of tracking rows; see ``start_stream``."""
         return start_stream(feed, self.store, "tracking", self.store_batch, every)
 
+    def start_on_files(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Like ``start``, on a stream of numbered tracking CSV files; see ``watch_csv_folder``."""
+
+        def store_files(batch: DataFrame, label: str) -> None:
+            feed, unusable = read_tracking_files(checkpoint(dedup_first(batch, ["file_id"], ["file_name"])))
+            append_once(self.store, UNUSABLE_FILES, unusable, label)
+            self.store_batch(feed, label)
+
+        return start_stream(files, self.store, "tracking_files", store_files, every)
+
     def store_batch(self, feed: DataFrame, label: str) -> None:
         """Apply one batch. Its files are marked as seen last, so a second try sees the same new files."""
-        store = self.store
-        if store.holds(SEEN_FILES, label):
+        if self._seen.holds(label):
             return
-        store.create(SEEN_FILES)
-        feed = checkpoint(join_lookup(feed, store.read(SEEN_FILES, "feed_id long"), ["feed_id"], "left_anti"))
+        feed = checkpoint(join_lookup(feed, self._seen.read(), ["feed_id"], "left_anti"))
         rejected = checkpoint(tracking.rejected_feeds(feed))
         self._state.upsert(tracking.tracking_state(feed, rejected, self.null_dates), label)
         faults = {"repeated_key": F.col("repeated_keys") > 0, "bad_key": tracking.issue_number().isNull()}
         judged = join_lookup(feed, rejected, ["feed_id"]).select(*feed.columns, first_label(faults).alias("reason"))
-        append_once(store, QUARANTINE, judged.dropna(subset="reason"), label)
-        store.append(SEEN_FILES, feed.select("feed_id").distinct(), label)
+        append_once(self.store, QUARANTINE, judged.dropna(subset="reason"), label)
+        self._seen.upsert(feed.select("feed_id").distinct(), label)
 
     def current(self) -> DataFrame:
         """Per issue: its tracking values and fixed flag, the files that named it and the highest of them."""

@@ -73,7 +73,7 @@ def test_workbooks_keep_every_character_and_split_at_the_row_limit(spark, tmp_pa
 
 def test_workbook_cells_keep_their_types(spark, tmp_path):
     schema = "owner string, id long, share double, done boolean, day date, moment timestamp_ntz"
-    df = table(spark, schema, [("ann", -7, 0.25, True, date(1900, 1, 1), datetime(2025, 3, 9, 2, 30, 59))])
+    df = table(spark, schema, [(None, -7, 0.25, True, date(1900, 1, 1), datetime(2025, 3, 9, 2, 30, 59))])
     exports.write_workbooks(df, "owner", ["id"], df.columns[1:], "id", str(tmp_path / "books"), sheet_name="R&D")
     cells = workbooks.workbook_cells(workbooks.sheet_rows(read_files(spark, f"{tmp_path}/books/*.xlsx")))
     assert rows_of(cells.where("sheet_row = 2 AND sheet_name = 'R&D'"), "sheet_col", "cell_type", "cell_text") == [

@@ -164,7 +164,9 @@ def test_an_empty_delivery_leaves_the_raw_table_alone(spark, settings, tmp_path,
 
 
 def test_a_first_run_without_any_finding_publishes_an_empty_report(spark, settings, tmp_path):
-    assert run_assessment(spark, from_csv(settings, tmp_path / "empty", keep_unregistered=True)).isEmpty()
+    (tmp_path / "empty").mkdir()
+    folders = dict.fromkeys(("workbooks", "tracking"), str(tmp_path / "empty"))
+    assert run_assessment(spark, replace(settings, keep_unregistered=True, **folders)).isEmpty()
 
 
 def test_other_layouts_and_continued_findings(spark, settings, tmp_path):

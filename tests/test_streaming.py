@@ -48,12 +48,13 @@ def test_files_are_ingested_once(spark, store, tmp_path, monkeypatch):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job = ingest.FileIngest(store, table(spark, "server_name string", [("SQL01",), ("SQL02",)]))
+    files = ingest.watch_csv_folder(spark, str(inbox), numbered=True)
     (inbox / "7_first.csv").write_text("Affected Targets\nSQL02\nROGUE01\n")
     (inbox / "8_other.csv").write_text("ServerName\nSQL01\n")
-    crash_then_resume(monkeypatch, ingest.INGESTED_FILES, lambda: job.start(ingest.watch_csv_folder(spark, str(inbox))))
+    crash_then_resume(monkeypatch, ingest.INGESTED_FILES, lambda: job.start(files))
     (inbox / "7_sent again.CSV").write_text("Affected Targets\nSQL02\nROGUE01\n")
     (inbox / "3_late.csv").write_text("Affected Targets\nSQL01;sql02;SQL01\n")
-    crash_then_resume(monkeypatch, layers.OBJECT_MAP, lambda: job.start(ingest.watch_csv_folder(spark, str(inbox))))
+    crash_then_resume(monkeypatch, layers.OBJECT_MAP, lambda: job.start(files))
 
     findings = rows_of(job.findings(), "raw_finding_id", "file_id", "record_no", "mapped_hosts")
     assert findings == [(1, 7, 1, 1), (2, 7, 2, 0), (3, 3, 1, 2)]
@@ -75,6 +76,17 @@ def test_a_late_tracking_file_fills_gaps_but_overrides_nothing(spark, store, tmp
     assert quarantine == [(5, "bad_key"), (6, "repeated_key"), (6, "repeated_key")]
 
 
+def test_tracking_files_can_arrive_as_csv(spark, store, tmp_path):
+    inbox, job = tmp_path / "inbox", tracking_state.TrackingState(store)
+    inbox.mkdir()
+    (inbox / "10_newer.csv").write_text("finding_object_id,notes\n1,\n")
+    (inbox / "9_older.csv").write_text("Notes,END_DATE,finding_object_id\nold,3/5/2025,1\n")
+    (inbox / "11_keyless.csv").write_text("notes\nx\n")
+    job.start_on_files(ingest.watch_csv_folder(spark, str(inbox), numbered=True)).awaitTermination()
+    assert rows_of(job.current(), "finding_object_id", "notes", "fixed", "updates") == [(1, None, "Y", 2)]
+    assert rows_of(store.read(tracking_state.UNUSABLE_FILES), "file_id", "problem") == [(11, "missing_headers")]
+
+
 def test_an_issue_is_announced_once(spark, store, tmp_path, monkeypatch):
     inbox = Inbox(spark, tmp_path / "inbox", schemas.RAW)
     job = issue_register.IssueRegister(store, table(spark, schemas.OBJECT_MAP, [(2, "SQL01")]), None)
