@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fixledger.operators import constraints, object_map, ranking, staging, tracking
+from fixledger.operators import constraints, host_audits, object_map, ranking, staging, tracking
 from fixledger.plans import report
 from fixledger.queries.defaults import HOME_DOMAIN, output_store
 from fixledger.sources.inputs import load_allowlist
@@ -53,27 +53,27 @@ def discover_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 def allowlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hosts are tracked, still to be registered, unapproved or never assessed."""
     lists = (read_table(spark, data_dir, name) for name in ("allowlist", "object_map"))
-    return object_map.allowlist_coverage(discover_hosts(spark, data_dir), *lists)
+    return host_audits.allowlist_coverage(discover_hosts(spark, data_dir), *lists)
 
 
 def allowlist_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allow-list as the jobs read it, showing repeated names and names that can never be linked."""
-    return object_map.audit_allowlist(load_allowlist(spark, table_path(data_dir, "allowlist")))
+    return host_audits.audit_allowlist(load_allowlist(spark, table_path(data_dir, "allowlist")))
 
 
 def host_rule_conflicts(spark: SparkSession, data_dir: str, domain_suffix: str = HOME_DOMAIN) -> DataFrame:
     """The hosts whose targets discovery and linking read differently, which can lose findings."""
-    return object_map.host_rule_conflicts(read_table(spark, data_dir, "raw_findings", spread=True), domain_suffix)
+    return host_audits.host_rule_conflicts(read_table(spark, data_dir, "raw_findings", spread=True), domain_suffix)
 
 
 def suggest_host_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved names for the discovered hosts that miss the allow-list by one character."""
-    return object_map.suggest_host_matches(discover_hosts(spark, data_dir), read_table(spark, data_dir, "allowlist"))
+    return host_audits.suggest_host_matches(discover_hosts(spark, data_dir), read_table(spark, data_dir, "allowlist"))
 
 
 def approx_hosts_per_issue(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different hosts each issue name touches, before any linking."""
-    return object_map.approx_hosts_per_issue(read_table(spark, data_dir, "raw_findings", spread=True))
+    return host_audits.approx_hosts_per_issue(read_table(spark, data_dir, "raw_findings", spread=True))
 
 
 def severity_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

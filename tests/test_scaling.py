@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fixledger.operators import sequences, staging
 from fixledger.operators.graph import connected_components
+from fixledger.operators.host_audits import approx_hosts_per_issue
 from fixledger.operators.keys import join_lookup
-from fixledger.operators.object_map import approx_hosts_per_issue
 from fixledger.operators.ordering import sort_rows
 from fixledger.queries import sql
 from fixledger.queries.catalog import all_queries
