@@ -216,8 +216,8 @@ def publish_all_or_nothing(spark: SparkSession, data_dir: str, out: str | None =
 
 def report_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the dashboards' view over the folder's production table, and return its rows."""
-    database = f"{layers.default_prefix(data_dir)}reports"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {layers.sql_text(work_folder(spark, 'views'))}")
     production = table_path(data_dir, "prod_findings")
+    database = f"{layers.default_prefix(production)}reports"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {layers.sql_text(work_folder(spark, 'views'))}")
     layers.create_report_view(spark, f"{database}.vw_findings", f"parquet.{quoted(production)}")
     return spark.table(f"{database}.vw_findings")

@@ -66,7 +66,7 @@ class FileIngest:
         count = report.agg(F.sum("records")).first()[0]
         if count and not store.holds(layers.RAW, label):
             records = steps.numbered_records(parsed, report)
-            steps.load_table(store, records, count, True, label, ["file_id", "record_no"])
+            steps.load_table(store, records, count, append=True, label=label, extra_columns=["file_id", "record_no"])
         if count and not store.holds(layers.OBJECT_MAP, label):
             loaded = store.spark.read.schema(schemas.RAW).parquet(store.loads(layers.RAW)[-1])
             steps.extend_map(store, loaded, self.allowlist, self.ignore_words, label)

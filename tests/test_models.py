@@ -3,6 +3,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from fixledger import schemas
+from fixledger.models import host_clusters
 from fixledger.models.fix_time import FEATURES, FixTimeModel
 from fixledger.models.host_clusters import cluster_hosts
 from fixledger.models.severity import SeverityModel
@@ -64,3 +65,14 @@ def test_few_distinct_profiles_give_a_cluster_each(spark):
     hosts, centres = cluster_hosts(table(spark, "object_map_id long, finding_category string", rows))
     assert rows_of(hosts) == [(2, 2, 1, 0.0), (4, 6, 2, 0.0), (5, 1, 1, 0.0), (9, 3, 2, 0.0)]
     assert rows_of(centres, "cluster_no", "hosts", "centre.C") == [(1, 2, 1.0), (2, 2, 0.0)]
+
+
+def test_a_cluster_that_runs_empty_is_seeded_again(spark, monkeypatch):
+    seeded = host_clusters._seeded
+
+    def start_with_twins(profiles, centres, k, axes):
+        return seeded(profiles, centres, k, axes) if centres else [[1.0, 0.0], [1.0, 0.0]]
+
+    monkeypatch.setattr(host_clusters, "_seeded", start_with_twins)
+    production = table(spark, "object_map_id long, finding_category string", [(1, "a"), (2, "b"), (3, "a")])
+    assert rows_of(cluster_hosts(production, k=2).hosts) == [(1, 1, 1, 0.0), (2, 1, 2, 0.0), (3, 1, 1, 0.0)]
