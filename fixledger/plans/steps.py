@@ -100,23 +100,29 @@ def load_clean_csv(store: Store, append: bool = False, label: str = "load") -> O
 def load_csv_files(store: Store, files: DataFrame, append: bool = False, label: str = "load") -> Outcome:
     """Step 2 for findings delivered as CSV: load each file by its own header, and list the rejected."""
     parsed = csv_files.parse_csv_files(files, any_of=FINDING_HEADERS.values())
-    report, seen = _observed(
-        csv_files.csv_report(parsed),
-        rejected_files=F.count("problem"),
-        records=F.coalesce(F.sum("records"), F.lit(0)),
-    )
-    numbered = numbered_records(parsed, store.replace(layers.CSV_INTAKE, report, label))
-    return _outcome("load", load_table(store, numbered, seen.get["records"], append, label), seen.get)
+    report, seen = _observed(csv_files.csv_report(parsed), **delivery_counts())
+    report, counts = store.replace(layers.CSV_INTAKE, report, label), seen.get
+    numbered = numbered_records(parsed, report, counts["largest_file"])
+    return _outcome("load", load_table(store, numbered, counts["records"], append, label), counts)
+
+
+def delivery_counts() -> dict[str, Column]:
+    """Aggregates over a CSV report: the rejected files, all records, and those of the largest file."""
+    return {
+        "rejected_files": F.count("problem"),
+        "records": F.coalesce(F.sum("records"), F.lit(0)),
+        "largest_file": F.coalesce(F.max("records"), F.lit(0)),
+    }
 
 
-def numbered_records(parsed: DataFrame, report: DataFrame) -> DataFrame:
+def numbered_records(parsed: DataFrame, report: DataFrame, largest_file: int) -> DataFrame:
     """The findings of parsed CSV files with a ``finding_no`` from 1, by file and then record.
 
     Only the per-file counts are accumulated; the records are not sorted.
     """
     offsets = totals_before(report.select("file_id", "records"), {"offset": "records"}, ["file_id"])
-    records = join_lookup(csv_files.csv_records(parsed, FINDING_HEADERS), offsets, ["file_id"])
-    return records.withColumn("finding_no", F.col("offset") + F.col("record_no"))
+    records = csv_files.csv_records(parsed, FINDING_HEADERS, spread=largest_file > csv_files.LARGE_FILE_RECORDS)
+    return join_lookup(records, offsets, ["file_id"]).withColumn("finding_no", F.col("offset") + F.col("record_no"))
 
 
 def load_table(

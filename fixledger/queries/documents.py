@@ -10,6 +10,7 @@ from fixledger.operators.ordering import sort_rows
 from fixledger.queries.defaults import output_store
 from fixledger.session import checkpoint, materialize, work_folder
 from fixledger.sources import csv_files, exports, workbooks
+from fixledger.sources.files import has_large_file
 from fixledger.sources.html_tables import html_tables
 from fixledger.sources.inputs import load_workbook_files
 from fixledger.sources.tables import read_table, table_path
@@ -93,9 +94,11 @@ def sheets_to_csv(
 
 def union_csv_by_name(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store all CSV files as one wide table that loses no column, and return that table cell by cell."""
-    parsed = csv_files.parse_csv_files(read_table(spark, data_dir, "csv_files", spread=True))
+    files = read_table(spark, data_dir, "csv_files", spread=True)
+    parsed = csv_files.parse_csv_files(files)
     columns = csv_files.union_headers(parsed)
-    wide = output_store(spark, out).replace(CSV_UNION, csv_files.csv_records(parsed, columns))
+    records = csv_files.csv_records(parsed, columns, spread=has_large_file(files))
+    wide = output_store(spark, out).replace(CSV_UNION, records)
     values = F.array(*map(quoted, columns)).cast("array<string>")
     cells = F.arrays_zip(constant(list(columns.values()), "array<string>"), values)
     return wide.select("file_id", "record_no", F.inline(cells).alias("column_name", "cell_text"))

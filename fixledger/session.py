@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fixledger.errors import InputError
-from fixledger.functions.expressions import constant
+from fixledger.functions.expressions import ColumnOrName, constant
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -67,11 +67,11 @@ def input_bytes(df: DataFrame) -> int:
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
-def distribute(df: DataFrame, key: str) -> DataFrame:
-    """Shuffle by a key into at least one task per core, for work that costs more than its size shows."""
+def distribute(df: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Shuffle by the keys into at least one task per core, for work that costs more than its size shows."""
     spark = df.sparkSession
     by_size = min(input_bytes(df) // _BYTES_PER_HEAVY_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(max(by_size, spark.sparkContext.defaultParallelism), key)
+    return df.repartition(max(by_size, spark.sparkContext.defaultParallelism), *keys)
 
 
 def shared_folder(spark: SparkSession) -> str:

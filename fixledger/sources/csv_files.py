@@ -1,8 +1,8 @@
 """CSV files that each bring their own header.
 
 Spark's CSV reader lays one schema over all files by position, and cannot refuse a single file.
-Delivered files differ in their columns, so they are split here, by expressions that run in the JVM
-and need no shuffle. The dialect is RFC 4180 in UTF-8, with LF or CRLF and an optional byte-order mark.
+Delivered files differ in their columns, so they are split here, by expressions that run in the JVM.
+The dialect is RFC 4180 in UTF-8, with LF or CRLF and an optional byte-order mark.
 Empty lines are not records, and a backslash means nothing.
 """
 
@@ -15,6 +15,11 @@ from pyspark.sql.types import StructType
 from fixledger.functions.expressions import ColumnOrName, aliased, constant, first_label
 from fixledger.functions.text import matches
 from fixledger.operators.columns import columns_for
+from fixledger.session import distribute
+
+# A file with more records than this is worth spreading over tasks, in stretches of neighbouring records.
+LARGE_FILE_RECORDS = 50_000
+_RECORDS_PER_STRETCH = 5_000
 
 # Quoted runs and other text, up to a line ending outside quotes.
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
@@ -83,30 +88,34 @@ def csv_report(parsed: DataFrame) -> DataFrame:
     return parsed.select("file_id", "file_name", "problem", records.alias("records"))
 
 
-def _data_records(parsed: DataFrame, per_file: Column) -> DataFrame:
-    records = parsed.select("file_id", per_file, _sound_records().alias("records"))
-    return (
-        records.select("*", F.posexplode_outer("records").alias("record_no", "record"))
+def _data_records(parsed: DataFrame, per_file: Column, spread: bool) -> DataFrame:
+    records = (
+        parsed.select("file_id", per_file, _sound_records().alias("records"))
+        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumn("fields", _split_fields("record"))
+        .drop("records")
     )
+    if spread:
+        records = distribute(records, "file_id", F.floor(F.col("record_no") / _RECORDS_PER_STRETCH))
+    return records.withColumn("fields", _split_fields("record"))
 
 
-def csv_records(parsed: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def csv_records(parsed: DataFrame, headers: Mapping[str, str], spread: bool = False) -> DataFrame:
     """The records of the sound files by ``file_id`` and ``record_no``; ``headers`` maps columns to headers.
 
-    Fields are unchanged, so empty stays empty. A missing column or field is null.
+    Fields are unchanged, so empty stays empty. A missing column or field is null. Ask to ``spread`` the
+    work if some file is large: one task then only cuts it into records, and many do the rest.
     """
     wanted = constant([header.upper() for header in headers.values()], "array<string>")
     places = F.transform(wanted, lambda header: F.array_position("headers", header).cast("int") - 1)
     values = {name: _undoubled(F.get("fields", F.col("places")[index])) for index, name in enumerate(headers)}
-    return _data_records(parsed, places.alias("places")).select("file_id", "record_no", *aliased(values))
+    return _data_records(parsed, places.alias("places"), spread).select("file_id", "record_no", *aliased(values))
 
 
-def csv_cells(parsed: DataFrame) -> DataFrame:
+def csv_cells(parsed: DataFrame, spread: bool = False) -> DataFrame:
     """The sound files in long form: one row per record and ``column_name`` of its own file."""
     return (
-        _data_records(parsed, F.col("headers"))
+        _data_records(parsed, F.col("headers"), spread)
         .select("*", F.posexplode_outer("headers").alias("place", "column_name"))
         .where(F.col("column_name") != "")
         .select("file_id", "record_no", "column_name", _undoubled(F.get("fields", "place")).alias("cell_text"))

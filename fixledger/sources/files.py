@@ -23,6 +23,8 @@ from fixledger.sources.filesystem import FileSystem
 
 Encoder = Callable[[BinaryIO, Iterable[bytes]], None]
 
+_LARGE_FILE_BYTES = 2 << 20
+
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The files of a folder or glob, numbered from 1 in path order. Spark does not list empty files."""
@@ -32,6 +34,11 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return files.join(ids, "path").select("file_id", name.alias("file_name"), F.col("content").alias("file_bytes"))
 
 
+def has_large_file(df: DataFrame, content: str = "file_bytes") -> bool:
+    """Whether some file or page is so large that the one task working on it would hold up all others."""
+    return not df.where(F.octet_length(content) > _LARGE_FILE_BYTES).isEmpty()
+
+
 def safe_file_name(label: ColumnOrName) -> Column:
     """A readable file name for any text. A digest keeps different texts apart, even if only by case."""
     readable = F.substring(F.regexp_replace(label, "[^A-Za-z0-9]+", "-"), 1, 60)

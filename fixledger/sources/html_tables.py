@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from fixledger.functions.expressions import ColumnOrName
 from fixledger.functions.text import strip
+from fixledger.session import distribute
+from fixledger.sources.files import has_large_file
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _ANY_TAG = rf"<[A-Za-z/!?]{_ATTRIBUTES}>"
@@ -52,6 +54,7 @@ def html_tables(
     ``index`` counts a page's tables from 0. Headers come from the ``th`` cells of the first row after
     ``skip_rows``, made into identifiers; without any they are P0, P1 and so on. Rows without a ``td``
     are not data. Cells go by position: surplus ones are dropped and missing ones are null.
+    If some page is large, rows are shared out over the tasks before their cells are read.
     """
     table = F.get(_contents(F.regexp_replace(column, _NOT_MARKUP, "<!>"), "table"), index)
     first_row = F.get("rows", skip_rows)
@@ -65,13 +68,17 @@ def html_tables(
     numbered = F.concat(F.lit("P"), F.col("place").cast("string"))
     header = F.when(F.col("title").isNotNull(), F.rtrim(identifier, F.lit("_"))).otherwise(numbered)
     text = F.replace(F.array_join(F.transform(_texts("cell"), strip), " "), F.lit(_MINUS_SIGN), F.lit("-"))
-    return (
+    rows = (
         pages.select(*key, _contents(table, "tr").alias("rows"))
         .withColumn("titles", _contents(first_row, "th"))
         .withColumn("rows", F.filter("rows", is_data))
         .withColumn("titles", F.when(has_headers, F.col("titles")).otherwise(untitled))
         .select(*key, "titles", F.posexplode_outer("rows").alias("row_index", "row"))
-        .withColumn("cells", _contents("row", "t[dh]"))
+    )
+    if has_large_file(pages, column):
+        rows = distribute(rows, *key, "row_index")
+    return (
+        rows.withColumn("cells", _contents("row", "t[dh]"))
         .select(*key, "row_index", "cells", F.posexplode_outer("titles").alias("place", "title"))
         .dropna(subset=["row_index", "place"])
         .withColumn("cell", F.get("cells", "place"))

@@ -63,9 +63,9 @@ class FileIngest:
         unseen = dedup_first(files, ["file_id"], ["file_name"]).join(self.files(), "file_id", "left_anti")
         parsed = checkpoint(parse_csv_files(unseen, any_of=steps.FINDING_HEADERS.values()))
         report = checkpoint(csv_report(parsed))
-        count = report.agg(F.sum("records")).first()[0]
+        _, count, largest_file = report.agg(*steps.delivery_counts().values()).first()
         if count and not store.holds(layers.RAW, label):
-            records = steps.numbered_records(parsed, report)
+            records = steps.numbered_records(parsed, report, largest_file)
             steps.load_table(store, records, count, append=True, label=label, extra_columns=["file_id", "record_no"])
         if count and not store.holds(layers.OBJECT_MAP, label):
             loaded = store.spark.read.schema(schemas.RAW).parquet(store.loads(layers.RAW)[-1])

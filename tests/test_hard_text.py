@@ -37,7 +37,7 @@ def folder(tmp_path_factory) -> str:
     raw.append({"affected_targets": ";".join(f"h{n % 20_000}" for n in range(LONG))})
 
     lines = io.StringIO()
-    fields = [[text([*'a,""\r\n\\ é']) for _ in range(rng.randrange(4))] for _ in range(LONG)]
+    fields = [[text([*'a,""\r\n\\ é']) for _ in range(rng.randrange(4))] for _ in range(3 * LONG)]
     csv.writer(lines).writerows([["Notes", "Owner"], *fields, ['a"\n' * LONG]])
     rows = "<tr><td>a<br>b</td><td x='>'>&amp;</td></tr>" * 5_000 + f"<tr><td>{'<b>x</b>' * LONG}</td></tr>"
     book = build_workbook(Tab("Long", grid([[f"text {n}", n] for n in range(5_000)])))
@@ -48,7 +48,7 @@ def folder(tmp_path_factory) -> str:
         "object_map": [{"object_map_id": id, "object_name": name} for id, name in enumerate(["abc", "H77", "ABCA"])],
         "allowlist": [{"server_name": name} for name in ("abc", "A", "H77")],
         "csv_files": [{"file_id": 1, "file_name": "long.csv", "file_bytes": lines.getvalue().encode()}],
-        "report_pages": [{"page_id": 1, "html": f"<table>{rows}</table>"}],
+        "report_pages": [{"page_id": 1, "html": f"<!-- {'filler ' * 400_000} --><table>{rows}</table>"}],
         "workbooks": [{"workbook_id": 1, "file_name": "long.xlsx", "file_bytes": book}],
     }
     return write_data_folder(tmp_path_factory.mktemp("hard-text"), tables)
