@@ -20,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """Text as a Spark SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def aliased(columns: Mapping[str, ColumnOrName]) -> list[Column]:
     """The expressions of a mapping, each named by its key."""
     return [as_column(column).alias(name) for name, column in columns.items()]
@@ -27,7 +32,7 @@ def aliased(columns: Mapping[str, ColumnOrName]) -> list[Column]:
 
 def record(**fields: ColumnOrName) -> Column:
     """A struct with the given field names."""
-    return F.struct(*aliased(fields))
+    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
 
 
 def constant(value: Any, data_type: str) -> Column:

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fixledger.functions.expressions import ColumnOrName, as_column
+from fixledger.functions.expressions import ColumnOrName
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -57,7 +57,7 @@ def position_among(text: ColumnOrName, words: Iterable[str]) -> Column:
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether the whole text matches a regular expression. A final line break is not forgiven."""
-    return as_column(text).rlike(rf"\A(?:{pattern})\z")
+    return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
 def matches_wildcard(text: ColumnOrName, pattern: str) -> Column:

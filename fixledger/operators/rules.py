@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixledger.functions.dates import ISO_DATE
-from fixledger.functions.expressions import present, record
+from fixledger.functions.expressions import present, quoted, sql_text
 from fixledger.functions.text import is_one_of, matches
 
 
@@ -50,12 +50,12 @@ class Rule:
 def custom(name: str, column: str, holds: Column | str) -> Rule:
     """A value must meet a condition, given as a column or as Spark SQL. An unknown outcome breaks it."""
     holds = F.expr(holds) if isinstance(holds, str) else holds
-    return Rule(name, column, F.col(column).isNotNull() & ~F.coalesce(holds, F.lit(False)))
+    return Rule(name, column, F.isnotnull(column) & ~F.coalesce(holds, F.lit(False)))
 
 
 def not_null(column: str) -> Rule:
     """There must be a value; the empty string is one."""
-    return Rule("not_null", column, F.col(column).isNull())
+    return Rule("not_null", column, F.isnull(column))
 
 
 def required(column: str) -> Rule:
@@ -70,7 +70,8 @@ def allowed_values(column: str, values: Iterable[str]) -> Rule:
 
 def max_length(column: str, limit: int) -> Rule:
     """Text may have ``limit`` code points at most."""
-    return custom("max_length", column, (F.octet_length(column) <= limit) | (F.length(column) <= limit))
+    text = quoted(column)
+    return custom("max_length", column, f"octet_length({text}) <= {limit} OR length({text}) <= {limit}")
 
 
 def whole_number(column: str, low: int | None = None, high: int | None = None) -> Rule:
@@ -115,8 +116,8 @@ def validate_rules(df: DataFrame, rules: Iterable[Rule], key: Sequence[str]) ->
 
 
 def _violation(rule: Rule) -> Column:
-    value = F.col(rule.column).cast("string")
-    return record(column_name=F.lit(rule.column), rule_name=F.lit(rule.name), bad_value=value)
+    names = f"{sql_text(rule.column)} AS column_name, {sql_text(rule.name)} AS rule_name"
+    return F.expr(f"struct({names}, string({quoted(rule.column)}) AS bad_value)")
 
 
 def _is_empty(column: str) -> Column:

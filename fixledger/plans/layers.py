@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fixledger import schemas
 from fixledger.errors import InputError
-from fixledger.functions.expressions import quoted
+from fixledger.functions.expressions import quoted, sql_text
 from fixledger.operators.columns import Stamp, conform_to_schema
 from fixledger.operators.issues import report_columns
 from fixledger.operators.object_map import map_ids, unknown_row
@@ -28,11 +28,6 @@ REJECTED_TRACKING = "stg.rejected_tracking_files"
 QUARANTINE = "stg.quarantine"
 
 
-def sql_text(text: str) -> str:
-    """Text as a Spark SQL literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def default_prefix(root: str) -> str:
     """A catalog prefix that is the same for one folder in every session, and differs between folders."""
     return f"fixledger_{hashlib.sha256(root.encode()).hexdigest()[:10]}_"

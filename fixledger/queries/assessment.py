@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fixledger import schemas
 from fixledger.errors import PublishRefused
-from fixledger.functions.expressions import quoted
+from fixledger.functions.expressions import quoted, sql_text
 from fixledger.operators import staging, tracking
 from fixledger.operators.object_map import map_ids, seed_unknown
 from fixledger.plans import layers, report, steps
@@ -218,6 +218,6 @@ def report_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the dashboards' view over the folder's production table, and return its rows."""
     production = table_path(data_dir, "prod_findings")
     database = f"{layers.default_prefix(production)}reports"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {layers.sql_text(work_folder(spark, 'views'))}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(work_folder(spark, 'views'))}")
     layers.create_report_view(spark, f"{database}.vw_findings", f"parquet.{quoted(production)}")
     return spark.table(f"{database}.vw_findings")
