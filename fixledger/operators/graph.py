@@ -60,16 +60,19 @@ def _collapsed(edges: DataFrame) -> DataFrame:
 
 
 def _collapse_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each chunk of edges by links to the lowest node that they reach within the chunk."""
     for chunk in batched(batches, _BATCHES_PER_CHUNK):
-        ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
-        nodes, ends = np.unique(ends, return_inverse=True)
-        left, right = ends.reshape(2, -1)
-        roots = np.arange(len(nodes))
-        while (left != right).any():
-            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-            while (roots[roots] != roots).any():
-                roots = roots[roots]
-            left, right = roots[left], roots[right]
-        moved = nodes != nodes[roots]
-        yield pa.record_batch([nodes[moved], nodes[roots[moved]]], names=["node", "root"])
+        yield lowest_reachable(np.stack([column.to_numpy() for column in pa.Table.from_batches(chunk).columns]))
+
+
+def lowest_reachable(ends: np.ndarray) -> pa.RecordBatch:
+    """Replace the edges that one task holds, as two rows of ends, by links to the lowest node that they reach."""
+    nodes, ends = np.unique(ends, return_inverse=True)
+    left, right = ends.reshape(2, -1)
+    roots = np.arange(len(nodes))
+    while (left != right).any():
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        left, right = roots[left], roots[right]
+    moved = nodes != nodes[roots]
+    return pa.record_batch([nodes[moved], nodes[roots[moved]]], names=["node", "root"])
