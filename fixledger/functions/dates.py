@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fixledger.functions.expressions import ColumnOrName, as_column
-from fixledger.functions.text import matches, strip
+from fixledger.functions.text import matches, strip, upper
 
 # What tracking files write for "no date yet".
 NULL_DATES = ("1900-01-01",)
@@ -31,7 +31,7 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     Any other text, and any impossible date, gives null.
     """
     text = as_column(text)
-    month = F.array_position(F.lit(list(MONTHS)), F.upper(F.substring(text, 1, 3))).cast("string")
+    month = F.array_position(F.lit(list(MONTHS)), upper(F.substring(text, 1, 3))).cast("string")
     by_name = F.concat_ws("-", F.substring(text, -4, 4), month, F.regexp_extract(text, _MONTH_NAME, 1))
     year_first = (
         F.when(matches(text, _ISO), text)

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fixledger.functions.expressions import ColumnOrName, as_column, first_label
-from fixledger.functions.text import is_one_of, matches, strip
+from fixledger.functions.text import is_one_of, matches, strip, upper
 
 # Words that assessment tools write where a host is expected.
 IGNORE_WORDS = ("none", "file", "errorlog", "transactionlogfile")
@@ -41,7 +41,7 @@ def extract_host(
 
 def _discover(targets: Column, ignore_words: Sequence[str], domain_suffix: str | None) -> Column:
     def is_candidate(target: Column) -> Column:
-        is_noise = is_one_of(target, ignore_words) | F.upper(target).contains(":FILE:")
+        is_noise = is_one_of(target, ignore_words) | upper(target).contains(":FILE:")
         return (F.length(target) >= MIN_NAME_LENGTH) & ~is_noise
 
     def first_part(name: Column) -> Column:
@@ -49,12 +49,12 @@ def _discover(targets: Column, ignore_words: Sequence[str], domain_suffix: str |
         if not domain_suffix:
             return part
         rest = F.rtrim(F.left(name, F.length(name) - len(domain_suffix)), F.lit("."))
-        return F.when(F.upper(name).endswith(domain_suffix.upper()), rest).otherwise(part)
+        return F.when(upper(name).endswith(domain_suffix.upper()), rest).otherwise(part)
 
     names = F.transform(targets, _unquote)
     names = F.transform(names, lambda name: F.when(is_candidate(name), _before_drive_path(name)))
     names = F.transform(names, lambda name: first_part(_before_database(name)))
-    names = F.transform(names, lambda name: F.when(matches(name, HOST_CHARACTERS), F.upper(name)))
+    names = F.transform(names, lambda name: F.when(matches(name, HOST_CHARACTERS), upper(name)))
     return F.filter(names, lambda name: ~name.endswith(DATABASE_ENDING))
 
 
@@ -82,7 +82,7 @@ def qualified_host(target: ColumnOrName) -> Column:
     """A target upper-cased and without its database, instance or path, but still with its domain."""
     target = F.trim(target)
     server = F.when(F.substring(target, 2, 1) == ":", target).otherwise(F.substring_index(target, ":", 1))
-    return F.upper(F.trim(F.substring_index(server, "\\", 1)))
+    return upper(F.trim(F.substring_index(server, "\\", 1)))
 
 
 def in_domain(name: Column, domain_suffix: str | None) -> Column:

@@ -20,6 +20,11 @@ WHITE_SPACE = (
 )
 
 
+def upper(text: ColumnOrName) -> Column:
+    """Text in upper case by Unicode's default rules. Spark's own ``upper`` follows the JVM's language."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def strip(text: ColumnOrName) -> Column:
     """Text without Unicode white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -47,12 +52,12 @@ def is_blank(text: ColumnOrName) -> Column:
 
 def is_one_of(text: ColumnOrName, words: Iterable[str]) -> Column:
     """Whether text equals one of the words, ignoring case but not white space."""
-    return F.upper(text).isin([word.upper() for word in words])
+    return upper(text).isin([word.upper() for word in words])
 
 
 def position_among(text: ColumnOrName, words: Iterable[str]) -> Column:
     """The 1-based place of text among the words, ignoring case; null if it is none of them."""
-    return F.nullifzero(F.array_position(F.lit([word.upper() for word in words]), F.upper(text))).cast("int")
+    return F.nullifzero(F.array_position(F.lit([word.upper() for word in words]), upper(text))).cast("int")
 
 
 def matches(text: ColumnOrName, pattern: str) -> Column:
@@ -63,7 +68,7 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
 def matches_wildcard(text: ColumnOrName, pattern: str) -> Column:
     """Whether text fits a pattern of ``*`` (any run) and ``?`` (one character), ignoring case."""
     like = re.sub(r"[%_\\]", r"\\\g<0>", pattern.upper()).replace("*", "%").replace("?", "_")
-    return F.upper(text).like(like)
+    return upper(text).like(like)
 
 
 def enclose(text: ColumnOrName, quote: str) -> Column:

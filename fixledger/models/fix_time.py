@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixledger.functions.expressions import overall, record
+from fixledger.functions.text import upper
 from fixledger.operators.keys import join_lookup
 from fixledger.sources.store import Store
 
@@ -26,7 +27,7 @@ _HALF_TRUST = 30
 
 
 def _kind() -> Column:
-    return F.to_json(record(severity=F.upper("risk_level"), effort=F.upper("level_of_effort")))
+    return F.to_json(record(severity=upper("risk_level"), effort=upper("level_of_effort")))
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,7 @@ class FixTimeModel:
         kinds = finished.select(F.explode(F.array(_kind(), F.lit(_ANY_KIND))).alias("kind"), "fix_days")
         self.store.replace(MEDIANS, kinds.groupBy("kind").agg(F.median("fix_days").alias("median")))
 
-        values = F.array(*(record(feature=F.lit(name), value=F.upper(name)) for name in _PACE_FEATURES))
+        values = F.array(*(record(feature=F.lit(name), value=upper(name)) for name in _PACE_FEATURES))
         pace = F.round(F.log1p("fix_days") - F.log1p("baseline_days"), 2)
         paces = self._with_baseline(finished).select(F.inline(values), pace.alias("pace")).dropna()
         trust = F.count("*") / (F.count("*") + _HALF_TRUST)
@@ -55,7 +56,7 @@ class FixTimeModel:
         rows, paces = self._with_baseline(issues), self.store.read(PACES)
         for name in _PACE_FEATURES:
             table = paces.where(F.col("feature") == name).select("value", F.struct("pace", "trust").alias(f"_{name}"))
-            rows = join_lookup(rows, table, {"value": F.upper(name)})
+            rows = join_lookup(rows, table, {"value": upper(name)})
 
         def refined(pace: Column, name: str) -> Column:
             return F.coalesce(pace + F.col(f"_{name}.trust") * (F.col(f"_{name}.pace") - pace), pace)

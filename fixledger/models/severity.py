@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fixledger.functions.expressions import record
 from fixledger.functions.numbers import parse_number
-from fixledger.functions.text import position_among
+from fixledger.functions.text import position_among, upper
 from fixledger.operators.keys import join_lookup
 from fixledger.schemas import SEVERITIES
 from fixledger.sources.store import Store
@@ -25,13 +25,13 @@ _PRIORITY_STEP = 5
 
 
 def _features() -> dict[str, Column]:
-    labels = {name: F.upper(name) for name in ("issue_name", "category", "impact", "urgency")}
+    labels = {name: upper(name) for name in ("issue_name", "category", "impact", "urgency")}
     return labels | {"issue_priority": F.rint(parse_number("issue_priority") / _PRIORITY_STEP).cast("string")}
 
 
 def known_severity() -> Column:
     """A raw finding's upper-cased severity if it is one of the five, else null."""
-    return F.when(F.upper("severity").isin(LABELS), F.upper("severity"))
+    return F.when(upper("severity").isin(LABELS), upper("severity"))
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixledger.functions.expressions import aliased, first_label, present, record
+from fixledger.functions.text import upper
 from fixledger.operators.sequences import totals_before
 
 
@@ -106,7 +107,7 @@ def _spread(
 
 
 def _comparable(source: DataFrame, name: str, value: Column) -> Column:
-    return F.upper(value) if dict(source.dtypes)[name] == "string" else value
+    return upper(value) if dict(source.dtypes)[name] == "string" else value
 
 
 def _differ(source: DataFrame, columns: Sequence[str], old: str, new: str) -> Column:

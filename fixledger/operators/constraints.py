@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fixledger.functions.expressions import aliased
-from fixledger.functions.text import strip
+from fixledger.functions.text import strip, upper
 from fixledger.operators.keys import duplicate_keys, join_lookup, orphan_keys
 from fixledger.operators.reshape import union_by_name
 from fixledger.operators.rules import Rule, allowed_values, max_length, not_null, validate_rules
@@ -77,7 +77,7 @@ def key_violations(object_map: DataFrame, **children: DataFrame) -> DataFrame:
         labels = aliased({"table_name": F.lit(table), "column_name": F.lit(column), "rule_name": F.lit(rule)})
         return keys.toDF("key", "row_count").select(*labels, F.col("key").cast("string"), "row_count")
 
-    unique = {"object_map_id": "object_map_id", "object_name": F.upper(strip("object_name"))}
+    unique = {"object_map_id": "object_map_id", "object_name": upper(strip("object_name"))}
     parts = [listed(duplicate_keys(object_map, [key]), "object_map", name, "unique") for name, key in unique.items()]
     for table, child in children.items():
         orphans = orphan_keys(child.groupBy("object_map_id").count(), object_map, "object_map_id")

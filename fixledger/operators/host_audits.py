@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fixledger.functions.expressions import first_label, overall, record
 from fixledger.functions.hosts import IGNORE_WORDS, discovered_hosts, extract_host, name_defect, normalize_host
+from fixledger.functions.text import upper
 from fixledger.operators.columns import explode_delimited
 from fixledger.operators.keys import join_lookup
 from fixledger.operators.object_map import listed_hosts
@@ -111,7 +112,7 @@ def approx_hosts_per_issue(raw: DataFrame, ignore_words: Sequence[str] = IGNORE_
     Only one sketch per name and task is shuffled, and it takes a few bytes for names with few hosts.
     """
     mentions = raw.where(F.col("issue_name").isNotNull()).select(
-        F.upper("issue_name").alias("finding_key"),
+        upper("issue_name").alias("finding_key"),
         F.posexplode_outer(discovered_hosts("affected_targets", ignore_words)).alias("place", "host"),
     )
     # A sketch that was never merged estimates by the order of its input, so each is merged with itself.

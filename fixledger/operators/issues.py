@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixledger.functions.dates import days_between
-from fixledger.functions.text import value_or_default
+from fixledger.functions.text import upper, value_or_default
 from fixledger.operators.keys import dedup_first
 from fixledger.operators.summaries import MISSING_LABEL
 from fixledger.schemas import REPORT
@@ -25,7 +25,7 @@ def report_view(production: DataFrame) -> DataFrame:
 
 def is_fixed() -> Column:
     """Whether a row's flag says Y, in any case. A missing flag means open."""
-    return F.upper("fixed").eqNullSafe("Y")
+    return upper("fixed").eqNullSafe("Y")
 
 
 def with_progress(production: DataFrame) -> DataFrame:
@@ -40,9 +40,9 @@ def with_progress(production: DataFrame) -> DataFrame:
             "is_open": ~is_fixed(),
             "span_days": span,
             "fix_days": F.when(span >= 0, span),
-            "severity": F.upper("risk_level"),
-            "category": F.upper("finding_category"),
-            "assignee": value_or_default(F.upper(F.trim("assigned_to")), MISSING_LABEL),
+            "severity": upper("risk_level"),
+            "category": upper("finding_category"),
+            "assignee": value_or_default(upper(F.trim("assigned_to")), MISSING_LABEL),
         }
     )
 

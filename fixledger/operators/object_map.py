@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fixledger.errors import InputError
 from fixledger.functions.expressions import is_marked, repeat_marks
 from fixledger.functions.hosts import IGNORE_WORDS, discovered_hosts
-from fixledger.functions.text import is_one_of, strip
+from fixledger.functions.text import is_one_of, strip, upper
 from fixledger.operators.columns import Stamp, conform_to_schema, with_audit_columns
 from fixledger.operators.ordering import sort_rows
 from fixledger.schemas import OBJECT_MAP, UNKNOWN_HOST
@@ -37,7 +37,7 @@ def discover_objects(raw: DataFrame, ignore_words: Sequence[str] = IGNORE_WORDS)
 
 def listed_hosts(df: DataFrame, column: str) -> DataFrame:
     """Hand-kept names as comparable ``host`` values. Blanks are dropped, repeats are not."""
-    return df.select(F.upper(strip(column)).alias("host")).where(F.col("host") != "")
+    return df.select(upper(strip(column)).alias("host")).where(F.col("host") != "")
 
 
 def require_approved_hosts(allowlist: DataFrame) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixledger.functions.expressions import aliased, overall, record
-from fixledger.functions.text import position_among
+from fixledger.functions.text import position_among, upper
 from fixledger.operators.keys import dedup_first, join_lookup
 from fixledger.operators.sequences import totals_before
 from fixledger.schemas import SEVERITIES
@@ -18,12 +18,12 @@ UNKNOWN_SEVERITY_GAP = 100_000
 
 def issue_key() -> dict[str, Column]:
     """The ``host`` and ``finding_key`` that identify a staged row's issue."""
-    return {"host": F.upper("normalized_object"), "finding_key": F.upper("finding_name")}
+    return {"host": upper("normalized_object"), "finding_key": upper("finding_name")}
 
 
 def _issue_rows(staged: DataFrame, order: Sequence[str]) -> DataFrame:
     named = staged.dropna(subset=["normalized_object", "finding_name"])
-    return named.select(*aliased(issue_key()), F.upper("risk_level").alias("severity"), *order)
+    return named.select(*aliased(issue_key()), upper("risk_level").alias("severity"), *order)
 
 
 def issue_groups(staged: DataFrame, order: Sequence[str] = ("stg_finding_id",)) -> DataFrame:

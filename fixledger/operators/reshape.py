@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixledger.functions.expressions import aliased, record
-from fixledger.functions.text import empty_to_null
+from fixledger.functions.text import empty_to_null, upper
 from fixledger.operators.sequences import BLOCK_BITS, in_large_group
 
 
@@ -21,7 +21,7 @@ def consolidate_multiline(
     merged block by block in many tasks, so the last step handles only the text it has to return.
     """
     types = dict(df.dtypes)
-    group = {f"_key_{name}": F.upper(name) if types[name] == "string" else F.col(name) for name in keys}
+    group = {f"_key_{name}": upper(name) if types[name] == "string" else F.col(name) for name in keys}
 
     def merged(name: str) -> Column:
         if name not in separators:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fixledger.functions.expressions import first_label, is_marked, repeat_marks
 from fixledger.functions.hosts import name_defect, normalize_host, qualified_host, without_domain
-from fixledger.functions.text import count_pieces, is_blank
+from fixledger.functions.text import count_pieces, is_blank, upper
 from fixledger.operators.columns import Stamp, conform_to_schema, explode_delimited, with_audit_columns
 from fixledger.operators.keys import join_lookup
 from fixledger.operators.sequences import assign_ids
@@ -38,7 +38,7 @@ def linkable_hosts(object_map: DataFrame) -> DataFrame:
     Checking names here, once per host, spares the check on every target. It clears the id rather than
     filtering on the name, because Spark would copy such a filter to the other side of the join.
     """
-    names = object_map.withColumn("normalized_object", F.upper("object_name"))
+    names = object_map.withColumn("normalized_object", upper("object_name"))
     valid_id = F.when(name_defect("normalized_object").isNull(), F.col("object_map_id"))
     return names.groupBy("normalized_object").agg(F.min(valid_id).alias("object_map_id")).dropna(subset="object_map_id")
 
@@ -75,7 +75,7 @@ def explode_findings(raw: DataFrame, domain_suffix: str | None) -> DataFrame:
     """
     names = F.transform(F.split("affected_targets", ";"), lambda piece: F.when(~is_blank(piece), qualified_host(piece)))
     names = F.transform(names, lambda name: without_domain(name, domain_suffix))
-    categories = F.transform(F.split(F.upper("category"), ";"), lambda piece: F.trim(piece))
+    categories = F.transform(F.split(upper("category"), ";"), lambda piece: F.trim(piece))
     findings = raw.select(
         *SOURCE_COLUMNS,
         F.when(F.col("affected_targets").contains(";"), repeat_marks(names)).alias("host_repeats"),

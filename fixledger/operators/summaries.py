@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from fixledger.errors import InputError
 from fixledger.functions.expressions import ColumnOrName, aliased, as_column, first_label, overall
-from fixledger.functions.text import empty_to_null
+from fixledger.functions.text import empty_to_null, upper
 from fixledger.operators.sequences import number_runs
 from fixledger.session import checkpoint
 
@@ -84,7 +84,7 @@ def group_sum(df: DataFrame, dimension: str, sums: Mapping[str, str], order: str
     totals = aliased({name: total(column) for name, column in sums.items()})
     spellings = df.groupBy(label.alias(dimension)).agg(F.min(order).alias("_first"), *totals)
     return (
-        spellings.groupBy(F.upper(dimension))
+        spellings.groupBy(upper(dimension))
         .agg(F.min_by(dimension, "_first").alias(dimension), *(F.sum(name).alias(name) for name in sums))
         .select(dimension, *sums)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fixledger.errors import InputError
 from fixledger.functions.dates import NULL_DATES, safe_date, states_date
 from fixledger.functions.expressions import aliased
-from fixledger.functions.text import matches, safe_string
+from fixledger.functions.text import matches, safe_string, upper
 from fixledger.operators.columns import conform_to_schema, require_columns
 from fixledger.operators.keys import dedup_first, duplicate_keys, join_lookup
 from fixledger.schemas import TRACKING_COLUMNS, TRACKING_DATES, TRACKING_FEED, TRACKING_TEXTS
@@ -107,7 +107,7 @@ def carry_tracking_forward(staged: DataFrame, production: DataFrame) -> DataFram
 
     An issue's first production row is its source, and is named in ``source_prod_finding_id``.
     """
-    key = {"object_map_id": F.col("object_map_id"), "finding_key": F.upper("finding_name")}
+    key = {"object_map_id": F.col("object_map_id"), "finding_key": upper("finding_name")}
     source = "source_prod_finding_id"
     earlier = production.select(
         aliased(key | {source: F.col("prod_finding_id"), "_carried": F.struct(*TRACKING_COLUMNS)})

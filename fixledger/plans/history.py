@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fixledger.functions.expressions import aliased, constant, first_label, record
+from fixledger.functions.text import upper
 from fixledger.operators import compare
 from fixledger.operators.issues import is_fixed
 from fixledger.operators.keys import dedup_first, duplicate_keys, join_lookup
@@ -27,7 +28,7 @@ class ReportHistory:
     """
 
     def __init__(self, snapshots: DataFrame):
-        self.rows = snapshots.withColumn("finding_key", F.upper("finding_name"))
+        self.rows = snapshots.withColumn("finding_key", upper("finding_name"))
         self.dates: list[date] = snapshots.agg(F.sort_array(F.collect_set("snapshot_date"))).first()[0]
 
     def repeated_keys(self) -> DataFrame:

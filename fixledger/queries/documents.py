@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fixledger import schemas
 from fixledger.functions.expressions import constant, quoted
+from fixledger.functions.text import upper
 from fixledger.operators.issues import issues_of, report_columns, with_progress
 from fixledger.operators.ordering import sort_rows
 from fixledger.queries.defaults import output_store
@@ -121,7 +122,7 @@ def assignee_workbooks(spark: SparkSession, data_dir: str, out: str | None = Non
 def sorted_report_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the whole report as CSV in one order by assignee, host and rank; return each row's position."""
     rows = read_table(spark, data_dir, "prod_findings").selectExpr("prod_finding_id", *report_columns())
-    order = [F.upper("assigned_to"), F.upper("normalized_object"), "priority_rank", "prod_finding_id"]
+    order = [upper("assigned_to"), upper("normalized_object"), "priority_rank", "prod_finding_id"]
     ordered = sort_rows(rows, order, "sort_position")
     csv_files.write_clean_csv(ordered, out or work_folder(spark, "report"))
     keys = ["assigned_to", "normalized_object", "priority_rank"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fixledger.functions.expressions import ColumnOrName, aliased, constant, first_label
-from fixledger.functions.text import matches
+from fixledger.functions.text import matches, upper
 from fixledger.operators.columns import columns_for
 from fixledger.session import distribute
 
@@ -72,7 +72,7 @@ def parse_csv_files(files: DataFrame, required: Sequence[str] = (), any_of: Iter
         problems["no_known_column"] = shared_with(any_of) == 0
     return (
         files.withColumn("text", F.when(F.is_valid_utf8(raw_text), unmarked))
-        .withColumn("headers", F.transform(_split_fields(first_record), lambda name: F.upper(_undoubled(name))))
+        .withColumn("headers", F.transform(_split_fields(first_record), lambda name: upper(_undoubled(name))))
         .withColumn("problem", first_label(problems))
         .drop("file_bytes")
     )

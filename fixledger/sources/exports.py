@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from fixledger.functions.dates import SERIAL_EPOCH
 from fixledger.functions.expressions import ColumnOrName, aliased, quoted
-from fixledger.functions.text import empty_to_null, enclose, matches_wildcard
+from fixledger.functions.text import empty_to_null, enclose, matches_wildcard, upper
 from fixledger.operators.keys import join_lookup
 from fixledger.operators.ordering import sort_rows
 from fixledger.operators.summaries import MISSING_LABEL
@@ -108,7 +108,7 @@ def sheets_to_csv(rows: DataFrame, folder: str, delimiter: str = ",", columns: S
         return F.array_contains(F.array(*(matches_wildcard(cell["value"], name) for name in columns)), True)
 
     sheet = Window.partitionBy("file_id", "sheet_index")
-    titles = F.transform("header.value", lambda title: F.upper(title))
+    titles = F.transform("header.value", upper)
     fields = F.transform("picked", lambda column: enclose(F.col("cells")[column], '"'))
     name = _joined(F.col("file_id"), "-", F.col("sheet_index"), "-", safe_file_name("sheet_name"), ".csv")
     lines = checkpoint(

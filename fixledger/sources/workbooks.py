@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fixledger.errors import InputError
 from fixledger.functions.dates import serial_to_timestamp
 from fixledger.functions.expressions import aliased, constant, first_label
-from fixledger.functions.text import empty_to_null
+from fixledger.functions.text import empty_to_null, upper
 from fixledger.operators.columns import ARROW_BATCH_ROWS, columns_for, names_like
 from fixledger.operators.keys import join_lookup
 from fixledger.sources.xlsx import MAX_COLUMNS, MAX_ROWS, Sheet, Workbook, column_letters, column_number
@@ -170,8 +170,8 @@ def intake_report(rows: DataFrame, layout: SheetLayout) -> DataFrame:
     )
     headers, absent, verdict = F.col("headers"), F.col("absent"), F.col("verdict")
     required = constant(list(layout.required), "array<string>")
-    files = files.withColumn("headers", F.transform("header.value", lambda text: F.upper(text)))
-    files = files.withColumn("absent", F.filter(required, lambda name: ~F.array_contains(headers, F.upper(name))))
+    files = files.withColumn("headers", F.transform("header.value", upper))
+    files = files.withColumn("absent", F.filter(required, lambda name: ~F.array_contains(headers, upper(name))))
     faults = {
         "no_headers": F.coalesce(F.array_size(headers), F.lit(0)) == 0,
         "repeated_headers": F.size(F.array_distinct(headers)) < F.size(headers),
@@ -258,7 +258,7 @@ def transpose_records(rows: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     is_last = F.col("sheet_row") == F.max("sheet_row").over(same_label)
     fields = {name: F.max(F.when(F.col("label") == label.upper(), F.col("text"))) for name, label in labels.items()}
     return (
-        rows.select("file_id", "sheet_index", "sheet_row", "cells", F.upper(F.col("cells")[1]).alias("label"))
+        rows.select("file_id", "sheet_index", "sheet_row", "cells", upper(F.col("cells")[1]).alias("label"))
         .repartition("file_id")
         .withColumn("label", F.when(is_last, F.col("label")))
         .select("*", F.explode("cells").alias("sheet_col", "text"))
@@ -280,7 +280,7 @@ def read_named_table(
         return any(table is None or name.upper() == table.upper() for name, _ in sheet.tables)
 
     def column_of(title: str) -> Column:
-        return F.get(F.filter("header", lambda cell: F.upper(cell["value"]) == title.upper()), 0)["key"]
+        return F.get(F.filter("header", lambda cell: upper(cell["value"]) == title.upper()), 0)["key"]
 
     def number_at(column: Column) -> Column:
         return F.when(F.col("cell_types")[column] == "number", F.col("cells")[column].try_cast("double"))
@@ -294,7 +294,7 @@ def read_named_table(
 def _table_rows(rows: DataFrame, table: str | None) -> DataFrame:
     """The rows of one sheet per file that lie in a table's range, with their ``row_no`` and its ``header``."""
     sheet, row = Window.partitionBy("file_id"), F.col("sheet_row")
-    named = F.filter("tables", lambda entry: F.upper(entry["name"]) == table.upper()) if table else "tables"
+    named = F.filter("tables", lambda entry: upper(entry["name"]) == table.upper()) if table else "tables"
     (left, top), (right, bottom) = (_corner(F.substring_index("range", ":", end)) for end in (1, -1))
     inside = F.map_filter("cells", lambda column, _: column.between(F.col("left"), F.col("right")))
     header = F.max(F.when(row == F.col("top"), F.map_entries(inside))).over(sheet)
@@ -313,6 +313,6 @@ def _table_rows(rows: DataFrame, table: str | None) -> DataFrame:
 
 def _corner(address: Column) -> tuple[Column, Column]:
     """The column and row number of an address like ``AA40``."""
-    letters = F.lpad(F.regexp_extract(F.upper(address), "[A-Z]+", 0), 3, "@")
+    letters = F.lpad(F.regexp_extract(upper(address), "[A-Z]+", 0), 3, "@")
     column = sum((F.ascii(F.substring(letters, 3 - place, 1)) - ord("@")) * 26**place for place in range(3))
     return column, empty_to_null(F.regexp_extract(address, r"\d+", 0)).try_cast("int")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fixledger.functions.text import count_pieces, is_one_of
+from fixledger.functions.text import count_pieces, is_one_of, upper
 from fixledger.schemas import SEVERITIES
 from fixledger.session import session_settings
 from fixledger.sources.store import Store
@@ -21,7 +21,7 @@ _STATE_PARTITIONS = 2
 
 def daily_intake(raw: DataFrame) -> DataFrame:
     """Findings and targets per load day and severity, of a table or a stream. Odd severities are OTHER."""
-    severity = F.when(is_one_of("severity", SEVERITIES), F.upper("severity")).otherwise("OTHER")
+    severity = F.when(is_one_of("severity", SEVERITIES), upper("severity")).otherwise("OTHER")
     return (
         raw.where(F.col("raw_load_time").isNotNull())
         .groupBy(F.col("raw_load_time").cast("date").alias("load_day"), severity.alias("severity"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fixledger.functions.expressions import aliased
+from fixledger.functions.text import upper
 from fixledger.operators import staging
 from fixledger.session import materialize
 from fixledger.sources.store import Store
@@ -49,7 +50,7 @@ class IssueRegister:
         """Register one batch of raw findings, and announce the issues that were never announced."""
         named = raw.where(F.col("issue_name").isNotNull())
         entry = {
-            "finding_key": F.upper("issue_name"),
+            "finding_key": upper("issue_name"),
             "reports": F.lit(1),
             "first_raw_finding_id": "raw_finding_id",
             "first_severity": "severity",
