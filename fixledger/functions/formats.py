@@ -12,7 +12,7 @@ from fixledger.functions.expressions import ColumnOrName, as_column
 def format_value(value: ColumnOrName, name: str) -> Column:
     """A number or timestamp as text in one of ``FORMATS``. Null stays null.
 
-    Numbers get two decimals, halves going away from zero. Times are cut to the unit shown.
+    Numbers of any size get two decimals, halves going away from zero. Times are cut to the unit shown.
     """
     if name not in FORMATS:
         raise InputError(f"unknown format {name!r}; choose from {', '.join(FORMATS)}")
@@ -20,13 +20,19 @@ def format_value(value: ColumnOrName, name: str) -> Column:
     return F.when(value.isNotNull(), FORMATS[name](value))
 
 
-def _cents(number: Column, factor: int = 1) -> Column:
-    return F.round(number.cast("decimal(34, 12)") * factor, 2)
+def _two_decimals(number: Column, shift: int = 0) -> Column:
+    """The number times ``10**shift`` as plain digits. One that is too large for a decimal has no fraction."""
+    rounded = [
+        F.try_multiply(number.try_cast(f"decimal{exact}"), F.lit(10**shift)).try_cast("decimal(38, 2)").cast("string")
+        for exact in ((34, 12), (38, 2 + shift))
+    ]
+    whole = F.coalesce(number.try_cast("decimal(38, 0)").cast("string"), F.format_string("%.0f", number.cast("double")))
+    return F.coalesce(*rounded, F.regexp_replace(whole, r"(?<=\d)$", "0" * shift + ".00"))
 
 
 def _currency(number: Column) -> Column:
-    amount = F.concat(F.lit("$"), F.format_number(F.abs(_cents(number)), 2))
-    return F.when(_cents(number) < 0, F.concat(F.lit("("), amount, F.lit(")"))).otherwise(amount)
+    grouped = F.regexp_replace(_two_decimals(number), r"(?<=\d)(?=(?:\d{3})+\.)", ",")
+    return F.regexp_replace(F.concat(F.lit("$"), grouped), r"^\$-(.*)", r"(\$$1)")
 
 
 def _two_digits(part: Column) -> Column:
@@ -48,9 +54,9 @@ def _date_time(time: Column) -> Column:
 
 
 FORMATS: dict[str, Callable[[Column], Column]] = {
-    "number": lambda number: _cents(number).cast("string"),
+    "number": _two_decimals,
     "currency": _currency,
-    "percentage": lambda number: F.concat(_cents(number, 100).cast("string"), F.lit("%")),
+    "percentage": lambda number: F.concat(_two_decimals(number, 2), F.lit("%")),
     "scientific": lambda number: F.format_string("%.2E", number.cast("double")),
     "short_date": lambda time: _joined("-", *(_two_digits(part(time)) for part in (F.month, F.day, F.year))),
     "short_time": _short_time,

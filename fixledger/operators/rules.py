@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixledger.functions.dates import ISO_DATE
-from fixledger.functions.expressions import present, quoted, sql_text
+from fixledger.functions.expressions import present, quoted, record, sql_text
 from fixledger.functions.text import is_one_of, matches
 
 
@@ -130,8 +130,24 @@ def _within(value: Column, low: Any, high: Any) -> Column:
 
 
 def _number_rule(name: str, column: str, digits: str, low: float | None, high: float | None) -> Rule:
-    sign = "-?" if low is None or low < 0 else ""
-    # Decimals beyond the 17th shrink to a single 1, so a value just past a bound stays past it.
-    number = F.regexp_replace(column, r"(?<=\.\d{17})0*[1-9]\d*", "1").try_cast("decimal(38, 18)")
-    low, high = (None if bound is None else Decimal(str(bound)) for bound in (low, high))
-    return custom(name, column, matches(column, sign + digits) & _within(number, low, high))
+    holds = matches(column, ("-?" if low is None or low < 0 else "") + digits)
+    if low is not None:
+        holds &= _compared(column, low) >= 0
+    if high is not None:
+        holds &= _compared(column, high) <= 0
+    return custom(name, column, holds)
+
+
+def _compared(column: str, bound: float) -> Column:
+    """-1, 0 or 1 as a numeral is below, at or above the bound. Digits are compared as text, so any length will do."""
+
+    def magnitude(numeral: Column) -> Column:
+        whole = F.regexp_extract(numeral, r"^-?0*(\d*)", 1)
+        fraction = F.rtrim(F.regexp_extract(numeral, r"\.(\d*)", 1), F.lit("0"))
+        return record(width=F.length(whole), whole=whole, fraction=fraction)
+
+    numeral, bound_sign = F.col(column).cast("string"), (bound > 0) - (bound < 0)
+    sign = F.when(~numeral.rlike("[1-9]"), 0).when(numeral.startswith("-"), -1).otherwise(1)
+    ours, theirs = magnitude(numeral), magnitude(F.lit(f"{Decimal(str(bound)):f}"))
+    by_sign = F.when(sign != bound_sign, F.signum(sign - bound_sign))
+    return by_sign.when(ours > theirs, sign).when(ours < theirs, -sign).otherwise(0)

@@ -1,6 +1,7 @@
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from fixledger.functions.dates import safe_date, serial_to_timestamp
 from fixledger.functions.formats import format_value
 from fixledger.functions.hosts import discovered_hosts, extract_host, name_defect, normalize_host
 from fixledger.functions.numbers import parse_number
+from fixledger.operators.rules import decimal_number
 from tests.support import table
 
 # A target, what discovery finds in it, the name it is linked under, and what is wrong with that name.
@@ -117,3 +119,27 @@ def test_number_formats_take_halves_away_from_zero(spark, numbers):
 
     texts = F.array(*(format_value("x", name) for name in ("number", "currency", "scientific")))
     assert evaluate(spark, texts, numbers, "decimal(15, 6)") == list(map(shown, numbers))
+
+
+def test_numbers_of_any_size_are_formatted(spark):
+    texts = F.array(*(format_value("x", name) for name in ("number", "percentage", "currency")))
+    assert evaluate(spark, texts, [1e22, -1e60, float("inf")], "double") == [
+        [f"{10**22}.00", f"{10**24}.00%", f"${10**22:,}.00"],
+        [f"-{10**60}.00", f"-{10**62}.00%", f"(${10**60:,}.00)"],
+        ["Infinity", "Infinity%", "$Infinity"],
+    ]
+    wide = int("123456789" * 3 + "123")
+    [shown] = evaluate(spark, texts, [Decimal(f"{wide}.125")], "decimal(33, 3)")
+    assert shown == [f"{wide}.13", f"{wide}12.50%", f"${wide:,}.13"]
+
+
+@pytest.mark.parametrize(("low", "high"), [(0, None), (None, 7), (-(10**29), 10**29), (-2.5, -0.25), (0.1, 10**45)])
+def test_rules_judge_numbers_of_any_length(spark, low, high):
+    sizes = ["0", "0.000", "0.1", "0.09" + "9" * 40, "0.25", "002.50", "7", "7." + "0" * 40 + "1", "9" * 30, "9" * 50]
+    numerals = [sign + size for sign in ("", "-") for size in (*sizes, str(10**29), str(10**29 + 1))]
+
+    def is_allowed(numeral: str) -> bool:
+        is_above = low is None or (Decimal(numeral) >= Decimal(str(low)) and (low < 0 or numeral[0] != "-"))
+        return is_above and (high is None or Decimal(numeral) <= Decimal(str(high)))
+
+    assert_maps(spark, ~decimal_number("x", low, high).broken, {numeral: is_allowed(numeral) for numeral in numerals})
