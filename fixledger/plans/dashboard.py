@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from fixledger.functions.dates import days_between
 from fixledger.functions.expressions import aliased, first_label, record
-from fixledger.functions.text import is_blank, is_one_of, position_among
+from fixledger.functions.text import is_blank, is_one_of, upper
 from fixledger.operators.graph import connected_components
-from fixledger.operators.issues import issues_of, with_progress
+from fixledger.operators.issues import issues_of, report_columns, with_progress
 from fixledger.operators.keys import dedup_first, join_lookup
 from fixledger.operators.ordering import top_k, top_k_per_group
 from fixledger.operators.staging import finding_hosts
-from fixledger.schemas import SEVERITIES, UNKNOWN_HOST
+from fixledger.schemas import UNKNOWN_HOST
 from fixledger.session import checkpoint
 
 # How many days an issue may take from its start.
@@ -39,9 +39,9 @@ def remediation_summary(production: DataFrame) -> DataFrame:
     rows = _per_dimension(
         with_progress(production).withColumn("is_excepted", F.col("exception").isNotNull()),
         severity=F.col("severity"),
-        host=F.upper("normalized_object"),
+        host=upper("normalized_object"),
         category=F.col("category"),
-        assignee=F.upper("assigned_to"),
+        assignee=upper("assigned_to"),
     )
     issues = dedup_first(rows, ["dimension", "member", "finding_object_id"], ["prod_finding_id"])
     return issues.groupBy("dimension", "member").agg(
@@ -53,18 +53,34 @@ def remediation_summary(production: DataFrame) -> DataFrame:
     )
 
 
-def dashboard(report: DataFrame, as_of: date) -> DataFrame:
-    """Every panel of the remediation dashboard, from the report view: a row per ``dimension`` and ``member``.
+def dashboard(production: DataFrame, as_of: date) -> DataFrame:
+    """Every panel of the remediation dashboard: a row per ``dimension`` and ``member``.
 
-    'overall' has the headline figures. The other dimensions add up to them, but for 'category', under
-    which an issue counts in each of its categories.
+    As in the other reports, an issue has the values of its first row. If not fixed, it is waived if it has an
+    exception, else in progress if it has a start, else not started. 'overall' has the headline figures. The other
+    dimensions add up to them, but for 'category', under which an issue counts in each of its categories.
     """
-    rows = with_progress(report).dropna(subset="finding_object_id")
-    issues = checkpoint(_issue_states(rows, as_of))
-    members = {name: F.col("labels")[name] for name in _dashboard_labels()}
-    months = F.trunc("end_date", "month").cast("string")
+    members = {
+        "month_finished": F.trunc("end_date", "month").cast("string"),
+        "severity": F.col("severity"),
+        "host": upper("normalized_object"),
+        "finding": upper("finding_name"),
+        "assignee": F.col("assignee"),
+        "effort": upper("level_of_effort"),
+        "exception": upper("exception"),
+    }
+    states = {"fixed": ~F.col("is_open"), "waived": ~is_blank("exception"), "in_progress": F.isnotnull("start_date")}
+    progress = {
+        "state": first_label(states, "not_started"),
+        "age_days": days_between("start_date", F.lit(as_of)),
+        "allowed_days": allowed_days(),
+    }
+    shown = production.selectExpr("prod_finding_id", *report_columns())
+    kept = ["finding_object_id", "object_map_id", "priority_rank", "fix_days"]
+    issues = checkpoint(issues_of(shown).select(*kept, *aliased(members | progress)))
+    rows = with_progress(shown).dropna(subset="finding_object_id")
     categories = rows.selectExpr("finding_object_id", "'category' AS dimension", "category AS member")
-    panels = _per_dimension(issues, overall=F.lit("ALL"), month_finished=months, **members).unionByName(
+    panels = _per_dimension(issues, overall=F.lit("ALL"), **{name: F.col(name) for name in members}).unionByName(
         join_lookup(categories.distinct(), issues, ["finding_object_id"])
     )
     state = F.col("state")
@@ -84,41 +100,6 @@ def dashboard(report: DataFrame, as_of: date) -> DataFrame:
     return panels.groupBy("dimension", "member").agg(*aliased(measures))
 
 
-def _dashboard_labels() -> dict[str, Column]:
-    return {
-        "severity": F.col("severity"),
-        "host": F.upper("normalized_object"),
-        "finding": F.upper("finding_name"),
-        "assignee": F.col("assignee"),
-        "effort": F.upper("level_of_effort"),
-        "exception": F.upper("exception"),
-    }
-
-
-def _issue_states(rows: DataFrame, as_of: date) -> DataFrame:
-    """One row per issue, with the labels of its most severe row.
-
-    An issue is fixed if all its rows are. Otherwise it is waived if any has an exception, else in
-    progress if any has a start, else not started.
-    """
-    level = F.coalesce(position_among("risk_level", SEVERITIES), F.lit(len(SEVERITIES) + 1))
-    states = {
-        "fixed": ~F.bool_or("is_open"),
-        "waived": F.bool_or(~is_blank("exception")),
-        "in_progress": F.count("start_date") > 0,
-    }
-    return rows.groupBy("finding_object_id").agg(
-        F.min(record(level=level, **_dashboard_labels())).alias("labels"),
-        first_label(states, "not_started").alias("state"),
-        days_between(F.min("start_date"), F.lit(as_of)).alias("age_days"),
-        F.min(allowed_days()).alias("allowed_days"),
-        F.max("fix_days").alias("fix_days"),
-        F.max("end_date").alias("end_date"),
-        F.min("priority_rank").alias("priority_rank"),
-        F.min("object_map_id").alias("object_map_id"),
-    )
-
-
 def backlog_burndown(production: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Per severity and calendar day, the issues started, finished and still in progress.
 
@@ -165,7 +146,7 @@ def exception_register(production: DataFrame) -> DataFrame:
     """Waived issues by kind of exception and severity, counting those that lack notes or proof."""
     gaps = {"no_notes": is_blank("exception_notes"), "no_proof": is_blank("exception_proof")}
     waived = issues_of(production.withColumns(gaps)).where(~is_blank("exception"))
-    return waived.groupBy(F.upper("exception").alias("exception_kind"), "severity").agg(
+    return waived.groupBy(upper("exception").alias("exception_kind"), "severity").agg(
         F.count("*").alias("issues"),
         F.count_if("is_open").alias("open_issues"),
         F.count_distinct("object_map_id").alias("hosts"),
@@ -180,7 +161,7 @@ def top_open_findings(production: DataFrame, length: int = 25) -> DataFrame:
     findings = (
         with_progress(production)
         .where("is_open")
-        .groupBy(F.upper("finding_name").alias("finding_key"))
+        .groupBy(upper("finding_name").alias("finding_key"))
         .agg(F.count_distinct("object_map_id").alias("open_hosts"), F.min("priority_rank").alias("best_rank"))
     )
     widest = top_k(findings, [F.desc("open_hosts"), "finding_key"], length, "list_position")

@@ -1,24 +1,18 @@
 WITH issues AS (
-    SELECT first(
-               [severity, upper(normalized_object), upper(finding_name), assignee, upper(level_of_effort),
-                upper(exception)]
-               ORDER BY list_position(@severity_levels, severity) NULLS LAST, severity,
-                        upper(normalized_object) NULLS FIRST, upper(finding_name), assignee,
-                        upper(level_of_effort) NULLS FIRST, upper(exception) NULLS FIRST
-           ) AS labels,
-           list(DISTINCT upper(finding_category)) AS categories,
-           strftime(max(end_date), '%Y-%m-01') AS month_finished,
-           CASE WHEN NOT bool_or(is_open) THEN 'fixed'
-                WHEN bool_or(trim(exception, ' ') <> '') THEN 'waived'
-                WHEN count(start_date) > 0 THEN 'started'
+    SELECT [severity, upper(normalized_object), upper(finding_name), assignee, upper(level_of_effort),
+            upper(exception)] AS labels,
+           (SELECT list(DISTINCT upper(finding_category)) FROM prod_findings p
+            WHERE p.finding_object_id = i.finding_object_id) AS categories,
+           strftime(end_date, '%Y-%m-01') AS month_finished,
+           CASE WHEN NOT is_open THEN 'fixed'
+                WHEN trim(exception, ' ') <> '' THEN 'waived'
+                WHEN start_date IS NOT NULL THEN 'started'
                 ELSE 'waiting'
            END AS state,
-           DATE '2025-12-31' - min(start_date)::DATE AS age,
-           if(bool_or(severity IN ('CRITICAL', 'HIGH')), 30, 90) AS allowed,
-           max(fix_days) AS days, min(priority_rank) AS place, min(object_map_id) AS host
-    FROM @production_rows
-    WHERE finding_object_id IS NOT NULL
-    GROUP BY finding_object_id
+           DATE '2025-12-31' - start_date::DATE AS age,
+           if(severity IN ('CRITICAL', 'HIGH'), 30, 90) AS allowed,
+           fix_days AS days, priority_rank AS place, object_map_id AS host
+    FROM @production_issues i
 ), states AS (
     SELECT *,
            unnest(['overall', 'month_finished', 'severity', 'host', 'finding', 'assignee', 'effort', 'exception'])
