@@ -7,11 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fixledger.functions.expressions import first_label, overall, present
-from fixledger.functions.text import empty_to_null
-from fixledger.operators.keys import duplicate_keys, join_lookup
+from fixledger.functions.expressions import aliased, first_label, overall, present
+from fixledger.functions.text import empty_to_null, upper
+from fixledger.operators.keys import join_lookup, with_group_figures
 from fixledger.operators.sequences import totals_before
-from fixledger.session import checkpoint
+from fixledger.session import checkpoint, materialize
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,23 +39,22 @@ def flag_rows(df: DataFrame, flags: Iterable[Flag]) -> DataFrame:
     return df.withColumns({"flags": empty_to_null(F.array_join(names, ",")), "first_flag": F.get(names, 0)})
 
 
-def flag_duplicates(df: DataFrame, **columns: str) -> DataFrame:
-    """For each ``prefix=column``, add ``<prefix>_copies`` and a ``<prefix>_flag`` of unique or duplicate.
+def flag_duplicates(df: DataFrame, row_id: str, **columns: str) -> DataFrame:
+    """Each unique ``row_id`` with, for each ``prefix=column``, ``<prefix>_copies`` and a ``<prefix>_flag``.
 
-    Copies are the rows with the same value in any case. Null and empty values get neither column.
+    Copies are the rows with the same value in any case, and the flag is 'unique' or 'duplicate'. Null and empty
+    values get neither. Values are read once and reduced to their SHA-256, so no text is shuffled.
     """
-    flagged = df
-    for prefix, column in columns.items():
-        value = F.upper(empty_to_null(F.col(column).cast("string")))
-        repeated = duplicate_keys(df, [value]).toDF("_value", "_copies")
-        copies = F.when(F.col("_value").isNotNull(), F.coalesce("_copies", F.lit(1)))
-        label = first_label({"unique": copies == 1, "duplicate": copies > 1})
-        flagged = (
-            join_lookup(flagged.withColumn("_value", value), repeated, ["_value"])
-            .withColumns({f"{prefix}_copies": copies, f"{prefix}_flag": label})
-            .drop("_value", "_copies")
-        )
-    return flagged
+    values = (upper(empty_to_null(F.col(column).cast("string"))) for column in columns.values())
+    digests = F.array(*(F.unhex(F.sha2(value, 256)) for value in values))
+    cells = materialize(df.select(row_id, F.posexplode(digests).alias("_place", "_digest")), "digests")
+    counted = with_group_figures(cells, ["_place", "_digest"], [row_id], F.col("_n") > 1, "left", _n=F.count("*"))
+    marks = {}
+    for place, prefix in enumerate(columns):
+        copies = F.max(F.when((F.col("_place") == place) & F.isnotnull("_digest"), F.coalesce("_n", F.lit(1))))
+        marks[f"{prefix}_copies"] = copies
+        marks[f"{prefix}_flag"] = first_label({"unique": copies == 1, "duplicate": copies > 1})
+    return counted.groupBy(row_id).agg(*aliased(marks))
 
 
 def flag_vs_average(df: DataFrame, column: str, **deviations: float) -> DataFrame:

@@ -1,14 +1,20 @@
 """Joins, lookups and duplicate handling that stay balanced when one key holds much of the table."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fixledger.functions.expressions import ColumnOrName, as_column, quoted
+from fixledger.functions.expressions import ColumnOrName, aliased, as_column, constant, quoted
+from fixledger.functions.text import upper
 
 JoinKeys = Sequence[str] | Mapping[str, ColumnOrName]
 
+# The salts that a group uses are kept as the bits of one long.
+_SALTS = 64
+
 
 def join_lookup(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to a ``table`` with few rows per key.
@@ -19,7 +25,7 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "lef
     Spark broadcasts the table while it is small. Beyond that, adaptive execution splits a hot key over
     many tasks, but only if both sides come straight from a shuffle. That is not so for a table that was
     just grouped by the key, so the join also asks for a hash of the key, which neither side is
-    partitioned by.
+    partitioned by. Rows with a null key match nothing; they are spread by their first long column instead.
     """
     keys = on if isinstance(on, Mapping) else {name: name for name in on}
     ours = [as_column(key) for key in keys.values()]
@@ -27,7 +33,32 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "lef
     alike = [key.try_cast(table.schema[name].dataType) for key, name in zip(ours, keys)]
     equal = [key == F.col(name) for key, name in zip(ours, theirs)]
     table = table.withColumnsRenamed(dict(zip(keys, theirs)))
-    return rows.join(table, [F.xxhash64(*alike) == F.xxhash64(*theirs), *equal], how).drop(*theirs)
+    is_unkeyed = reduce(or_, (key.isNull() for key in ours))
+    row_ids = [quoted(name) for name, data_type in rows.dtypes if data_type == "bigint" and name not in table.columns]
+    # A null leaves a hash as it is.
+    spread = [F.when(is_unkeyed, F.col(name)) for name in row_ids[:1] if how in ("left", "left_anti")]
+    return rows.join(table, [F.xxhash64(*alike, *spread) == F.xxhash64(*theirs), *equal], how).drop(*theirs)
+
+
+def with_group_figures(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    keep: Column | None = None,
+    how: str = "inner",
+    **figures: Column,
+) -> DataFrame:
+    """Give each row the aggregates of its group, for the groups whose aggregates meet ``keep``.
+
+    This is a window over ``keys`` that never gathers a group in one task. Groups are reduced before the
+    shuffle and joined back on a salt of ``spread_by``; a group is copied only to the salts that it uses.
+    A null key is in no group. Rows without a kept group stay, with nulls, only if ``how`` is 'left'.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), _SALTS).cast("int"))
+    used = F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts")
+    groups = salted.groupBy(*keys).agg(used, *aliased(figures)).where(F.lit(True) if keep is None else keep)
+    salts = F.filter(constant(list(range(_SALTS)), "array<int>"), lambda salt: F.bit_get("_salts", salt) == 1)
+    return salted.join(groups.withColumn("_salt", F.explode(salts)), [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
 def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -46,7 +77,7 @@ def lookup(
     df: DataFrame, key: str, table: DataFrame, table_key: str, order: Sequence[str], ignore_case: bool = True
 ) -> DataFrame:
     """Add the other columns of the first ``table`` row whose key equals the row's; null without one."""
-    comparable = F.upper if ignore_case else F.col
+    comparable = upper if ignore_case else F.col
     keyed = table.withColumn(table_key, comparable(table_key)).where(F.col(table_key).isNotNull())
     return join_lookup(df, dedup_first(keyed, [table_key], order), {table_key: comparable(key)})
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fixledger.functions.dates import safe_date, serial_to_timestamp
 from fixledger.functions.formats import format_value
 from fixledger.functions.numbers import parse_number
-from fixledger.functions.text import count_pieces, is_one_of, matches, strip, value_or_default
+from fixledger.functions.text import count_pieces, is_one_of, matches, strip, upper, value_or_default
 from fixledger.operators import flags, reshape, rules
 from fixledger.operators.columns import map_rows
 from fixledger.operators.profiling import infer_types
@@ -57,9 +57,8 @@ def validate_rules(spark: SparkSession, data_dir: str, checks: Sequence[rules.Ru
 
 def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the raw findings whose name, or whose whole target list, is repeated or unique."""
-    raw = _raw(spark, data_dir).select("raw_finding_id", "issue_name", "affected_targets")
-    flagged = flags.flag_duplicates(raw, name="issue_name", targets="affected_targets")
-    return flagged.drop("issue_name", "affected_targets")
+    raw = _raw(spark, data_dir)
+    return flags.flag_duplicates(raw, "raw_finding_id", name="issue_name", targets="affected_targets")
 
 
 def forward_fill_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +80,7 @@ def severity_run_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _raw(spark, data_dir).select(
         "raw_finding_id",
         "assessment_id",
-        F.upper("severity").alias("severity"),
+        upper("severity").alias("severity"),
         F.lit(1).alias("finding_count"),
         count_pieces("affected_targets").alias("target_count"),
     )
@@ -127,7 +126,7 @@ def tickets_in(finding: dict[str, Any]) -> Iterator[dict[str, Any]]:
 
 
 def map_rows_ticket_refs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tickets in the findings' notes, found by running a plain Python function on every record."""
-    noted = _raw(spark, data_dir).select("raw_finding_id", "issue_name", "notes").dropna(subset="notes")
+    """The tickets in the findings' notes, found by running a plain Python function on those that may have one."""
+    noted = _raw(spark, data_dir).select("raw_finding_id", "issue_name", "notes").where("notes RLIKE '-[0-9]'")
     schema = "raw_finding_id long, ref_no int, ticket string, ticket_kind string, issue_name string"
     return map_rows(noted, tickets_in, schema)
