@@ -1,133 +1,109 @@
 """Grouping hosts by their mix of finding categories, so that each group can share a remediation plan.
 
-This is k-means with k-means++ seeding. It is written out, rather than taken from MLlib, for two
-guarantees: no cluster comes out empty, and the result does not depend on how rows are partitioned,
-since draws come from hashes of the ids and sums are exact. Each pass is one aggregate over the hosts.
+This is k-means with k-means++ seeding. It is written out, rather than taken from MLlib, for three guarantees. No
+cluster comes out empty. The result does not depend on how rows are partitioned, since draws come from hashes of
+the ids and sums are exact. And there may be any number of categories: profiles and centres are long tables that
+are joined on the category, and only a few figures per cluster leave the executors.
 """
 
-from functools import reduce
+from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fixledger.errors import InputError
 from fixledger.functions.expressions import constant
+from fixledger.functions.text import upper
 from fixledger.operators.keys import join_lookup
-from fixledger.session import checkpoint, distribute, small_table
+from fixledger.session import materialize, small_table
 
-# As in MLlib, the centres are sent to every task. They have a coordinate per category, which bounds those.
-MAX_CATEGORIES = 100_000
-
-Centre = list[float]
-
-# The squared distances from a sparse ``profile`` to all ``centres``: over the host's own categories,
-# plus the part of each centre's squared ``norm`` that lies outside them.
-_SQUARED_DISTANCES = """
-    transform(centres, centre ->
-        aggregate(profile, 0D, (total, own) -> total + pow(own.share - centre.at[own.axis], 2))
-        + (centre.norm - aggregate(profile, 0D, (total, own) -> total + centre.at[own.axis] * centre.at[own.axis]))
-    )
-"""
+_MEMBERS = "object_map_id long, cluster int"
 
 
 class HostClusters(NamedTuple):
-    """Each host's ``cluster_no`` and ``distance`` to its centre, and each cluster's size and centre."""
+    """Each host's ``cluster_no`` and ``distance`` to its centre, and the centres.
+
+    Those have a row per cluster and ``category`` in it, with its mean ``share`` and the cluster's ``hosts``.
+    """
 
     hosts: DataFrame
     centres: DataFrame
 
 
-class _Cluster(NamedTuple):
-    centre: Centre
-    hosts: int
-    newcomers: int
-    lowest_id: int
-
-
-def cluster_hosts(production: DataFrame, k: int = 5, unsettled_share: float = 0.01) -> HostClusters:
+def cluster_hosts(production: DataFrame, k: int = 5, unsettled_share: float = 0.015) -> HostClusters:
     """Divide the hosts into ``k`` clusters, or one per distinct profile if there are fewer.
 
     Passes go on until at most ``unsettled_share`` of the hosts have a centre nearer than their own.
     Clusters are numbered from 1 by their lowest map id.
     """
-    categories, profiles = _profiles(production)
-    # The clusters are the hosts nearest to each anchor. Their means become the next pass's anchors.
-    anchors = _seeded(profiles, [], k, len(categories))
-    clusters = _clusters(profiles, anchors, anchors)
-    allowed_moves = unsettled_share * sum(cluster.hosts for cluster in clusters)
+    profiles = _profiles(production)
+    members, sizes = small_table(production.sparkSession, [], _MEMBERS), [0] * k
+    measured = profiles.select("object_map_id", F.array(F.lit(1.0)).alias("gaps"))
     while True:
-        centres = _seeded(profiles, [cluster.centre for cluster in clusters], len(anchors), len(categories))
-        regrouped = _clusters(profiles, centres, anchors)
-        if len(clusters) == len(anchors) and sum(cluster.newcomers for cluster in regrouped) <= allowed_moves:
-            break
-        anchors, clusters = centres, regrouped
-
-    lowest_ids = sorted(cluster.lowest_id for cluster in clusters)
-    numbers = [lowest_ids.index(cluster.lowest_id) + 1 for cluster in clusters]
-    hosts = _compared(profiles, centres, anchors).select(
-        "object_map_id",
-        "finding_rows",
-        constant(numbers, "array<int>")[F.col("earlier")].alias("cluster_no"),
-        F.expr("sqrt(greatest(gaps[earlier], 0D)) AS distance"),
-    )
-    summary = [(no, cluster.hosts, dict(zip(categories, cluster.centre))) for no, cluster in zip(numbers, clusters)]
-    schema = "cluster_no int, hosts long, centre map<string, double>"
-    return HostClusters(hosts, small_table(production.sparkSession, summary, schema))
-
-
-def _profiles(production: DataFrame) -> tuple[list[str], DataFrame]:
-    """The categories in axis order, and per host its share of rows along each axis on which it has any."""
-    counts = checkpoint(production.groupBy("object_map_id", F.upper("finding_category").alias("category")).count())
-    categories = sorted(row.category for row in counts.select("category").distinct().take(MAX_CATEGORIES + 1))
-    if len(categories) > MAX_CATEGORIES:
-        raise InputError(f"host profiles take {MAX_CATEGORIES} categories at most")
-    axes = small_table(production.sparkSession, enumerate(categories), "axis int, category string")
-    hosts = distribute(join_lookup(counts, axes, ["category"]), "object_map_id").groupBy("object_map_id")
-    totals = hosts.agg(F.sum("count").alias("finding_rows"), F.expr("collect_list((axis, count)) AS counts"))
-    shares = "transform(sort_array(counts), own -> (own.axis AS axis, own.count / finding_rows AS share))"
-    return categories, checkpoint(totals.selectExpr("object_map_id", "finding_rows", f"{shares} AS profile"))
-
-
-def _measured(profiles: DataFrame, centres: list[Centre]) -> DataFrame:
-    """Add the squared ``gaps`` to the centres, and the index of the ``nearest``."""
-    # Adding up in the same order as Spark does makes the gap between equal profiles exactly 0.
-    described = [{"at": at, "norm": reduce(lambda total, x: total + x * x, at, 0.0)} for at in centres]
-    return (
-        profiles.withColumn("centres", constant(described, "array<struct<at: array<double>, norm: double>>"))
-        .withColumn("gaps", F.expr(_SQUARED_DISTANCES))
-        .withColumn("nearest", F.expr("int(array_position(gaps, array_min(gaps))) - 1"))
-    )
-
-
-def _compared(profiles: DataFrame, centres: list[Centre], earlier: list[Centre]) -> DataFrame:
-    """Like ``_measured``, and with the index of the nearest of the ``earlier`` centres."""
-    return _measured(_measured(profiles, earlier).withColumnRenamed("nearest", "earlier"), centres)
-
-
-def _seeded(profiles: DataFrame, centres: list[Centre], k: int, axes: int) -> list[Centre]:
-    """Add profiles until there are ``k`` centres, drawing each by its squared distance from the others."""
-    while len(centres) < k:
-        uniform = f"(shiftrightunsigned(xxhash64(object_map_id, {len(centres)}), 12) + 0.5D) / pow(2, 52)"
-        draw = f"max_by(profile, if(gap > 0, (gap / -ln({uniform}), object_map_id), NULL))"
-        gaps = _measured(profiles, centres).withColumn("gap", F.expr("coalesce(array_min(gaps), 1D)"))
-        shares = dict(gaps.selectExpr(draw).first()[0] or [])
-        if not shares:
-            break
-        centres = [*centres, [shares.get(axis, 0.0) for axis in range(axes)]]
-    return centres
-
-
-def _clusters(profiles: DataFrame, anchors: list[Centre], earlier: list[Centre]) -> list[_Cluster]:
-    """The non-empty clusters around ``anchors``. Newcomers are hosts that ``earlier`` placed elsewhere."""
-    # Every host also counts under axis -1, whose row therefore describes the whole cluster.
-    entries = "inline(array_prepend(profile, (-1 AS axis, 0D AS share)))"
-    figures = ("sum(CAST(share AS DECIMAL(22, 20)))", "count(*)", "count_if(nearest <> earlier)", "min(object_map_id)")
-    shares = _compared(profiles, anchors, earlier).selectExpr("object_map_id", "nearest", "earlier", entries)
-    clusters = []
-    for _, axis, total, *whole in sorted(shares.groupBy("nearest", "axis").agg(*map(F.expr, figures)).collect()):
-        if axis == -1:
-            clusters.append(_Cluster([0.0] * len(anchors[0]), *whole))
+        # An empty cluster starts from one host, which counts in its old cluster too until all are placed anew.
+        is_seeded = False
+        while 0 in sizes and (seed := _drawn(measured, sizes.index(0))) is not None:
+            members = members.union(small_table(production.sparkSession, [(seed, sizes.index(0))], _MEMBERS))
+            sizes[sizes.index(0)], is_seeded = 1, True
+            measured = _measured(profiles, _centres(profiles, members, sizes), sizes)
+        if is_seeded:
+            placed = measured.withColumn("cluster", F.col("nearest"))
         else:
-            clusters[-1].centre[axis] = float(total / clusters[-1].hosts)
-    return clusters
+            centres = _centres(profiles, members, sizes)
+            measured = _measured(profiles, centres, sizes)
+            placed = measured.join(members, "object_map_id")
+        figures = placed.groupBy("cluster", "nearest").agg(F.count("*"), F.min("object_map_id")).collect()
+        if not is_seeded and sum(n for old, new, n, _ in figures if old != new) <= unsettled_share * sum(sizes):
+            break
+        members = measured.selectExpr("object_map_id", "nearest AS cluster")
+        sizes = [sum(n for _, new, n, _ in figures if new == cluster) for cluster in range(k)]
+
+    by_lowest_id = dict.fromkeys(row.cluster for row in sorted(figures, key=lambda row: row[3]))
+    in_order = constant(list(by_lowest_id), "array<int>")
+    cluster_no = F.array_position(in_order, F.col("cluster")).cast("int").alias("cluster_no")
+    hosts = placed.select("object_map_id", "finding_rows", cluster_no, F.expr("sqrt(gaps[cluster]) AS distance"))
+    size = constant(sizes, "array<long>")[F.col("cluster")].alias("hosts")
+    shares = centres.select("category", F.posexplode("at").alias("cluster", "share")).where("share > 0")
+    return HostClusters(hosts, shares.select(cluster_no, size, "category", "share"))
+
+
+def _exact_sum(value: Column) -> Column:
+    return F.sum(value.cast("decimal(25, 24)"))
+
+
+def _profiles(production: DataFrame) -> DataFrame:
+    """Each host's number of rows, and its ``share`` of them in each ``category`` in which it has any."""
+    counts = production.groupBy("object_map_id", upper("finding_category").alias("category")).count()
+    totals = production.groupBy("object_map_id").agg(F.count("*").alias("finding_rows"))
+    profiles = join_lookup(counts, totals, ["object_map_id"]).withColumn("share", F.expr("count / finding_rows"))
+    return materialize(profiles.drop("count"), "host-profiles")
+
+
+def _centres(profiles: DataFrame, members: DataFrame, sizes: list[int]) -> DataFrame:
+    """For each category, the array ``at`` of its mean shares in the clusters."""
+    totals = (_exact_sum(F.when(F.col("cluster") == cluster, F.col("share"))) for cluster in range(len(sizes)))
+    means = [F.coalesce(total.cast("double") / max(size, 1), F.lit(0.0)) for total, size in zip(totals, sizes)]
+    placed = join_lookup(profiles, members, ["object_map_id"], "inner")
+    return materialize(placed.groupBy("category").agg(F.array(*means).alias("at")), "centres")
+
+
+def _measured(profiles: DataFrame, centres: DataFrame, sizes: list[int]) -> DataFrame:
+    """Each host's squared ``gaps`` to the centres (null for an empty cluster), and the index of the ``nearest``."""
+    coordinates = [F.coalesce(F.col("at")[cluster], F.lit(0.0)) for cluster in range(len(sizes))]
+    norms = centres.agg(*(_exact_sum(at * at) for at in coordinates)).first()
+
+    def gap(at: Column, norm: Decimal | None, size: int) -> Column:
+        """Over the host's own categories, plus the part of the centre's squared norm that lies outside them."""
+        outside = F.lit(norm) - _exact_sum(at * at)
+        return F.when(F.lit(size > 0), (_exact_sum((F.col("share") - at) ** 2) + outside).cast("double"))
+
+    hosts = join_lookup(profiles, centres, ["category"]).groupBy("object_map_id", "finding_rows")
+    gaps = hosts.agg(F.array(*map(gap, coordinates, norms, sizes)).alias("gaps"))
+    return materialize(gaps.withColumn("nearest", F.expr("int(array_position(gaps, array_min(gaps))) - 1")), "gaps")
+
+
+def _drawn(measured: DataFrame, salt: int) -> int | None:
+    """A host drawn by its squared distance from the nearest centre; None if every host lies on one."""
+    uniform = f"(shiftrightunsigned(xxhash64(object_map_id, {salt}), 12) + 0.5D) / pow(2, 52)"
+    weight = f"if(array_min(gaps) > 0, (array_min(gaps) / -ln({uniform}), object_map_id), NULL)"
+    return measured.selectExpr(f"max_by(object_map_id, {weight})").first()[0]

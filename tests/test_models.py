@@ -64,15 +64,18 @@ def test_few_distinct_profiles_give_a_cluster_each(spark):
     rows = [(host, category) for host, found in categories.items() for category in found]
     hosts, centres = cluster_hosts(table(spark, "object_map_id long, finding_category string", rows))
     assert rows_of(hosts) == [(2, 2, 1, 0.0), (4, 6, 2, 0.0), (5, 1, 1, 0.0), (9, 3, 2, 0.0)]
-    assert rows_of(centres, "cluster_no", "hosts", "centre.C") == [(1, 2, 1.0), (2, 2, 0.0)]
+    assert rows_of(centres) == [(1, 2, "C", 1.0), (2, 2, "A", 1 / 3), (2, 2, "B", 2 / 3)]
 
 
-def test_a_cluster_that_runs_empty_is_seeded_again(spark, monkeypatch):
-    seeded = host_clusters._seeded
+def test_any_number_of_categories_can_be_clustered(spark):
+    production = spark.range(120_000).selectExpr("id % 2 AS object_map_id", "string(id) AS finding_category")
+    hosts, centres = cluster_hosts(production, k=2)
+    assert rows_of(hosts) == [(0, 60_000, 1, 0.0), (1, 60_000, 2, 0.0)]
+    assert centres.count() == 120_000
 
-    def start_with_twins(profiles, centres, k, axes):
-        return seeded(profiles, centres, k, axes) if centres else [[1.0, 0.0], [1.0, 0.0]]
 
-    monkeypatch.setattr(host_clusters, "_seeded", start_with_twins)
+def test_a_cluster_that_runs_empty_is_seeded_again(spark, monkeypatch):
+    drawn, twins = host_clusters._drawn, [3, 1]
+    monkeypatch.setattr(host_clusters, "_drawn", lambda measured, salt: twins.pop() if twins else drawn(measured, salt))
     production = table(spark, "object_map_id long, finding_category string", [(1, "a"), (2, "b"), (3, "a")])
     assert rows_of(cluster_hosts(production, k=2).hosts) == [(1, 1, 1, 0.0), (2, 1, 2, 0.0), (3, 1, 1, 0.0)]
