@@ -7,7 +7,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from fixledger.errors import InputError, PublishRefused
+from fixledger.errors import InputError
 from fixledger.operators.issues import report_view
 from fixledger.plans.layers import PRODUCTION, Layers
 from fixledger.plans.run import STEPS, AssessmentRun
@@ -26,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("fixledger").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (InputError, PublishRefused) as error:
+    except InputError as error:
         print(f"fixledger: {error}", file=sys.stderr)
         return 1
     return 0
@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
 
     resume = commands.add_parser("resume", parents=[source], help="finish the source's last run")
+    resume.add_argument("--withdraw", action="store_true", help="leave out the files or rows that stopped it")
     resume.set_defaults(command=_resume)
 
     ingest = commands.add_parser("ingest", parents=[source], help="append newly arrived CSV files to the raw table")
@@ -80,7 +81,10 @@ def _run(options: argparse.Namespace) -> None:
 
 def _resume(options: argparse.Namespace) -> None:
     settings = load_settings(options.settings, options.source)
-    _proceed(AssessmentRun.latest(build_session(), settings), STEPS[-1])
+    run = AssessmentRun.latest(build_session(), settings)
+    if options.withdraw:
+        run.withdraw_offenders()
+    _proceed(run, STEPS[-1])
 
 
 def _proceed(run: AssessmentRun, stop_after: str) -> None:
@@ -94,7 +98,7 @@ def _ingest(options: argparse.Namespace) -> None:
         raise InputError(f"source {options.source!r} names no csv_files folder to watch")
     spark = build_session()
     store = Layers(spark, settings.store, settings.catalog_prefix)
-    job = FileIngest(store, load_allowlist(spark, settings.allowlist), settings.ignore_words)
+    job = FileIngest(store, load_allowlist(spark, settings.allowlist), settings.ignore_words, settings.columns)
     with bundled_listing(spark):
         job.start(watch_csv_folder(spark, settings.csv_files), options.every).awaitTermination()
 

@@ -7,11 +7,32 @@ class InputError(ValueError):
     """An input or a setting cannot be used as it is."""
 
 
-class PublishRefused(Exception):
+class InputRefused(InputError):
+    """A step met ``count`` files or rows that it must not skip, so it left its table as it was.
+
+    ``offenders`` lists every one of them with its own fault, and ``reason`` says what kind they are.
+    """
+
+    def __init__(self, reason: str, offenders: DataFrame, count: int, detail: str):
+        super().__init__(f"{reason}: {detail}")
+        self.reason = reason
+        self.offenders = offenders
+        self.count = count
+
+    @classmethod
+    def raise_if_any(cls, reason: str, offenders: DataFrame, count: int, fault: str = "cannot be used") -> None:
+        """Refuse ``count`` files, unless that is 0."""
+        if count:
+            example = offenders.orderBy(offenders.columns[0]).first().asDict()
+            raise cls(reason, offenders, count, f"{count} of the files {fault}, such as {example}")
+
+
+class PublishRefused(InputRefused):
     """Strict publishing met rows that break a constraint, so production was left as it was."""
 
     def __init__(self, offered_rows: int, bad_rows: int, quarantine: DataFrame):
-        super().__init__(f"{bad_rows} of {offered_rows} staged rows break a constraint; see the quarantine")
+        detail = f"{bad_rows} of {offered_rows} staged rows break a constraint; see the quarantine"
+        super().__init__("bad_row", quarantine, bad_rows, detail)
         self.offered_rows = offered_rows
         self.bad_rows = bad_rows
         self.quarantine = quarantine

@@ -19,7 +19,6 @@ from fixledger.functions.expressions import quoted
 from fixledger.functions.text import strip
 
 ARROW_BATCH_ROWS = 10_000
-MAX_WIDE_COLUMNS = 10_000
 
 
 @dataclass(frozen=True)
@@ -91,12 +90,12 @@ def select_like(
 
 
 def columns_for(headers: DataFrame, taken: Sequence[str] = ()) -> dict[str, str]:
-    """A plain, unique column name for every distinct header in a one-column table, mapped to that header."""
-    found = headers.distinct().take(MAX_WIDE_COLUMNS + 1)
-    if len(found) > MAX_WIDE_COLUMNS:
-        raise InputError(f"over {MAX_WIDE_COLUMNS} different headers do not fit a table; read the files cell by cell")
+    """A plain, unique column name for every distinct header in a one-column table, mapped to that header.
+
+    They make up a schema, which Spark has to hold whole; cell-by-cell readers need none.
+    """
     columns: dict[str, str] = {}
-    for (header,) in sorted(found):
+    for (header,) in sorted(headers.distinct().collect()):
         name = re.sub(r"\W", "_", header.lower())
         while name in columns or name in taken:
             name += "_"

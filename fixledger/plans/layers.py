@@ -24,6 +24,7 @@ TABLES = {RAW: schemas.RAW, STAGING: schemas.STAGING, OBJECT_MAP: schemas.OBJECT
 CLEAN_CSV = "raw.clean_csv"
 WORKBOOK_INTAKE = "raw.workbook_intake"
 CSV_INTAKE = "raw.csv_intake"
+UNUSABLE_TRACKING = "stg.unusable_tracking_files"
 REJECTED_TRACKING = "stg.rejected_tracking_files"
 QUARANTINE = "stg.quarantine"
 

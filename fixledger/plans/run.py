@@ -5,7 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fixledger.errors import InputError
+from fixledger.errors import InputError, InputRefused
+from fixledger.operators.keys import join_lookup
 from fixledger.operators.tracking import carry_tracking_forward
 from fixledger.plans import layers, steps
 from fixledger.settings import SourceSettings
@@ -23,6 +24,15 @@ STEP_TABLES = {
 }
 STEPS = tuple(STEP_TABLES)
 
+# For each reason to stop: the table that lists the offenders, their key, and which of its rows they are.
+OFFENDERS = {
+    "bad_workbook": (layers.WORKBOOK_INTAKE, "file_id", "verdict <> 'ok'"),
+    "bad_csv_file": (layers.CSV_INTAKE, "file_id", "problem IS NOT NULL"),
+    "bad_tracking_file": (layers.UNUSABLE_TRACKING, "file_id", "true"),
+    "repeated_key": (layers.REJECTED_TRACKING, "feed_id", "true"),
+    "bad_row": (layers.QUARANTINE, "stg_finding_id", "true"),
+}
+
 
 class AssessmentRun:
     """One pass over some or all steps. Its journal in the store holds all that a restart needs."""
@@ -76,25 +86,57 @@ class AssessmentRun:
             label = f"{self.name}_{step}"
             # A stop can fall between a step's last write and its journal entry.
             is_stored = self.store.holds(STEP_TABLES[step], label)
-            self._record(step, {} if is_stored else self._perform(step, label).counts)
+            try:
+                self._record(step, {} if is_stored else self._perform(step, label).counts)
+            except InputRefused as refusal:
+                self._record(f"stop{len(self.store.files.names(self._journal)):06d}", [step, refusal.reason])
+                raise
         return self.store.report()
 
+    def withdraw_offenders(self) -> None:
+        """Take the files or rows that stopped the run out of its input, so that ``proceed`` gets past that step.
+
+        The run never does this by itself. Delivered files are not touched; the store keeps a list of them.
+        """
+        stops = [name.removesuffix(".json") for name in self.store.files.names(self._journal) if "stop" in name]
+        step, reason = self._recall(stops[-1]) if stops else (None, None)
+        if step not in self.pending():
+            raise InputError(f"{self.name} is not stopped by any file or row")
+        listing, key, is_offender = OFFENDERS[reason]
+        table, offenders = f"withdrawn.{self.name}_{reason}", self.store.read(listing).where(is_offender)
+        self.store.append(table, offenders.select(key))
+        if step == "publish":
+            self.store.replace(layers.STAGING, self._remaining(self.store.read(layers.STAGING), reason), stops[-1])
+
+    def _remaining(self, rows: DataFrame, reason: str) -> DataFrame:
+        """The rows without those that the caller has withdrawn for a reason."""
+        table, (_, key, _) = f"withdrawn.{self.name}_{reason}", OFFENDERS[reason]
+        return join_lookup(rows, self.store.read(table), [key], "left_anti") if self.store.exists(table) else rows
+
+    def _tracking_feed(self, label: str) -> DataFrame:
+        feed, unusable = inputs.read_tracking(self.store.spark, self.settings.tracking, self.settings.columns.tracking_key)
+        if unusable is not None:
+            unusable = self.store.replace(layers.UNUSABLE_TRACKING, self._remaining(unusable, "bad_tracking_file"), label)
+            InputRefused.raise_if_any("bad_tracking_file", unusable, unusable.count())
+        return self._remaining(feed, "repeated_key")
+
     def _perform(self, step: str, label: str) -> steps.Outcome:
         store, spark, settings = self.store, self.store.spark, self.settings
+        headers = settings.columns.finding_headers()
         match step:
             case "clean":
-                files = inputs.load_workbook_files(spark, settings.workbooks)
-                return steps.clean_workbooks(
-                    store, files, settings.layout, settings.merge_keys, settings.merge_columns, label
-                )
+                files = self._remaining(inputs.load_workbook_files(spark, settings.workbooks), "bad_workbook")
+                merging = settings.merge_keys, settings.merge_columns
+                return steps.clean_workbooks(store, files, settings.layout, headers, *merging, settings.strict, label)
             case "load" if settings.csv_files:
-                files = inputs.load_csv_files(spark, settings.csv_files)
-                return steps.load_csv_files(store, files, settings.append_raw, label)
+                files = self._remaining(inputs.load_csv_files(spark, settings.csv_files), "bad_csv_file")
+                return steps.load_csv_files(store, files, settings.append_raw, headers, settings.strict, label)
             case "load":
                 return steps.load_clean_csv(store, settings.append_raw, label)
             case "map":
                 allowlist = inputs.load_allowlist(spark, settings.allowlist)
-                return steps.extend_map(store, store.read(layers.RAW), allowlist, settings.ignore_words, label)
+                cells = settings.columns.host_cells(store.read(layers.RAW))
+                return steps.extend_map(store, cells, allowlist, settings.ignore_words, label)
             case "stage":
                 raw, hosts = store.read(layers.RAW), store.read(layers.OBJECT_MAP)
                 return steps.stage(
@@ -106,7 +148,7 @@ class AssessmentRun:
                 staged = store.read(layers.STAGING)
                 if settings.carry_tracking:
                     staged = carry_tracking_forward(staged, store.read(layers.PRODUCTION)).select(staged.columns)
-                feed = inputs.load_tracking_feed(spark, settings.tracking) if settings.tracking else None
+                feed = self._tracking_feed(label) if settings.tracking else None
                 return steps.track(store, staged, feed, settings.null_dates, settings.strict, label)
             case _:
                 staged, hosts = store.read(layers.STAGING), store.read(layers.OBJECT_MAP)
@@ -118,7 +160,7 @@ class AssessmentRun:
         return store, store.files.names(f"{store.root}/runs")
 
     def _record(self, entry: str, value: object) -> None:
-        self.store.files.write_text(f"{self._journal}/{entry}.json", json.dumps(value))
+        self.store.files.write_text(f"{self._journal}/{entry}.json", [json.dumps(value)])
 
     def _recall(self, entry: str) -> dict[str, int] | list[str]:
         return json.loads(self.store.files.read_text(f"{self._journal}/{entry}.json"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fixledger import schemas
-from fixledger.errors import InputError, PublishRefused
+from fixledger.errors import InputError, InputRefused, PublishRefused
 from fixledger.functions.dates import NULL_DATES
 from fixledger.functions.expressions import aliased
 from fixledger.functions.hosts import IGNORE_WORDS
@@ -22,21 +22,21 @@ from fixledger.operators.columns import require_columns, trim_all, with_audit_co
 from fixledger.operators.constraints import production_rules, with_host_check
 from fixledger.operators.keys import join_lookup
 from fixledger.operators.object_map import map_additions, map_ids
-from fixledger.operators.ordering import sort_rows
 from fixledger.operators.ranking import priority_rank
 from fixledger.operators.reshape import consolidate_multiline
 from fixledger.operators.rules import breaks_any, broken_rules
 from fixledger.operators.sequences import assign_ids, totals_before
 from fixledger.plans import layers
 from fixledger.session import materialize
+from fixledger.settings import SourceColumns
 from fixledger.sources import csv_files, workbooks
 from fixledger.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-FINDING_HEADERS = {name: schemas.header_of(name) for name in schemas.FINDING_COLUMNS}
+FINDING_HEADERS = SourceColumns().finding_headers()
 
-_CLEAN_CSV = "workbook_id long, sheet_row int, " + ", ".join(f"{name} string" for name in FINDING_HEADERS)
+_CLEAN_CSV = f"workbook_id long, sheet_row int, {' string, '.join(FINDING_HEADERS)} string, finding_no long"
 
 
 class Outcome(NamedTuple):
@@ -64,13 +64,16 @@ def clean_workbooks(
     store: Store,
     files: DataFrame,
     layout: workbooks.SheetLayout,
+    headers: Mapping[str, str] = FINDING_HEADERS,
     merge_keys: Sequence[str] = (),
     merge_columns: Mapping[str, str] | None = None,
+    strict: bool = False,
     label: str = "clean",
 ) -> Outcome:
     """Step 1: write the trimmed findings of every sound workbook as CSV, and a verdict for each file.
 
-    With ``merge_columns``, a workbook's rows that share ``merge_keys`` become one finding.
+    Findings get a ``finding_no`` by workbook and sheet row. With ``merge_columns``, a workbook's rows that share
+    ``merge_keys`` become one finding. A strict run stops at a rejected workbook.
     """
     rows = materialize(workbooks.sheet_rows(files, layout.sheet, first_only=True), "sheets")
     is_ok = F.col("verdict") == "ok"
@@ -78,32 +81,57 @@ def clean_workbooks(
         workbooks.intake_report(rows, layout), accepted_files=F.count_if(is_ok), rejected_files=F.count_if(~is_ok)
     )
     report = store.replace(layers.WORKBOOK_INTAKE, report, label)
-    findings = workbooks.read_workbooks(rows, report, layout, FINDING_HEADERS)
+    if strict:
+        InputRefused.raise_if_any("bad_workbook", report.where(~is_ok), seen.get["rejected_files"])
+    report = totals_before(report.where(is_ok), {"finding_no": "data_rows"}, ["file_id"])
+    findings = workbooks.read_workbooks(rows, report, layout, headers, carried=["finding_no"])
     findings = trim_all(findings, schemas.FINDING_COLUMNS).withColumnRenamed("file_id", "workbook_id")
     if merge_columns:
-        findings = consolidate_multiline(findings, ["workbook_id", *merge_keys], merge_columns, "sheet_row")
-        findings = findings.drop("merged_rows")
+        merged = consolidate_multiline(findings, ["workbook_id", *merge_keys], merge_columns, "sheet_row")
+        findings = assign_ids(merged.drop("merged_rows", "finding_no"), "finding_no", ["workbook_id", "sheet_row"])
+    else:
+        findings = findings.withColumn("finding_no", F.col("finding_no") + F.col("sheet_row") - layout.header_row)
     with store.replacing(layers.CLEAN_CSV, label) as folder:
         csv_files.write_clean_csv(findings, folder)
-    return _outcome("clean", findings, seen.get)
+    return _outcome("clean", findings.drop("finding_no"), seen.get)
 
 
-def load_clean_csv(store: Store, append: bool = False, label: str = "load") -> Outcome:
-    """Step 2: load what step 1 wrote into the raw table, numbering rows by workbook and sheet row."""
+def read_clean_csv(store: Store) -> DataFrame:
+    """What step 1 wrote."""
     [folder] = store.loads(layers.CLEAN_CSV)
-    findings = csv_files.read_csv(store.spark, folder, _CLEAN_CSV)
-    numbered = sort_rows(findings, ["workbook_id", "sheet_row"], "finding_no")
-    count = numbered.count()
-    return _outcome("load", load_table(store, numbered, count, append, label), {"records": count})
+    return csv_files.read_csv(store.spark, folder, _CLEAN_CSV)
+
+
+def load_clean_csv(store: Store, append: bool = False, label: str = "load") -> Outcome:
+    """Step 2: load what step 1 wrote into the raw table. The rows are numbered already, so none is shuffled."""
+    findings = read_clean_csv(store)
+    if findings.isEmpty():
+        return _outcome("load", _unchanged_raw(store), {"records": 0})
+    findings, seen = _observed(findings, records=F.count("*"))
+    return _outcome("load", load_table(store, findings, append, label), seen.get)
 
 
-def load_csv_files(store: Store, files: DataFrame, append: bool = False, label: str = "load") -> Outcome:
-    """Step 2 for findings delivered as CSV: load each file by its own header, and list the rejected."""
-    parsed = csv_files.parse_csv_files(files, any_of=FINDING_HEADERS.values())
+def load_csv_files(
+    store: Store,
+    files: DataFrame,
+    append: bool = False,
+    headers: Mapping[str, str] = FINDING_HEADERS,
+    strict: bool = False,
+    label: str = "load",
+) -> Outcome:
+    """Step 2 for findings delivered as CSV: load each file by its own header, and list the rejected.
+
+    A strict run stops at those.
+    """
+    parsed = csv_files.parse_csv_files(files, any_of=headers.values())
     report, seen = _observed(csv_files.csv_report(parsed), **delivery_counts())
     report, counts = store.replace(layers.CSV_INTAKE, report, label), seen.get
-    numbered = numbered_records(parsed, report, counts["largest_file"])
-    return _outcome("load", load_table(store, numbered, counts["records"], append, label), counts)
+    if strict:
+        InputRefused.raise_if_any("bad_csv_file", report.dropna(subset="problem"), counts["rejected_files"])
+    if counts["records"] == 0:
+        return _outcome("load", _unchanged_raw(store), counts)
+    numbered = numbered_records(parsed, report, headers, counts["largest_file"])
+    return _outcome("load", load_table(store, numbered, append, label), counts)
 
 
 def delivery_counts() -> dict[str, Column]:
@@ -115,27 +143,31 @@ def delivery_counts() -> dict[str, Column]:
     }
 
 
-def numbered_records(parsed: DataFrame, report: DataFrame, largest_file: int) -> DataFrame:
-    """The findings of parsed CSV files with a ``finding_no`` from 1, by file and then record.
+def numbered_records(
+    parsed: DataFrame, report: DataFrame, headers: Mapping[str, str], largest_file: int, key: str = "file_id"
+) -> DataFrame:
+    """The findings of the parsed CSV files that the report accepts, with a ``finding_no`` by file and record.
 
-    Only the per-file counts are accumulated; the records are not sorted.
+    Only the per-file counts are accumulated; the records are not sorted. ``key`` tells the files apart.
     """
-    offsets = totals_before(report.select("file_id", "records"), {"offset": "records"}, ["file_id"])
-    records = csv_files.csv_records(parsed, FINDING_HEADERS, spread=largest_file > csv_files.LARGE_FILE_RECORDS)
-    return join_lookup(records, offsets, ["file_id"]).withColumn("finding_no", F.col("offset") + F.col("record_no"))
+    accepted = report.where(F.isnull("problem")).select(*dict.fromkeys([key, "file_id"]), "records")
+    offsets = totals_before(accepted, {"offset": "records"}, ["file_id"])
+    records = csv_files.csv_records(parsed, headers, largest_file > csv_files.LARGE_FILE_RECORDS, [key])
+    return join_lookup(records, offsets, [key], "inner").withColumn("finding_no", F.col("offset") + F.col("record_no"))
+
+
+def _unchanged_raw(store: Store) -> DataFrame:
+    """An empty delivery leaves the table alone, since it is more likely a mistake than a clean fleet."""
+    log.warning("there are no findings to load; the raw table is unchanged")
+    store.create(layers.RAW)
+    return store.read(layers.RAW, schemas.RAW)
 
 
 def load_table(
-    store: Store, findings: DataFrame, count: int, append: bool, label: str, extra_columns: Sequence[str] = ()
+    store: Store, findings: DataFrame, append: bool, label: str, extra_columns: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace the raw table by ``count`` numbered findings, or append them after its highest id.
-
-    An empty delivery leaves the table alone, since it is more likely a mistake than a clean fleet.
-    """
+    """Replace the raw table by numbered findings, or append them after its highest id."""
     store.create(layers.RAW)
-    if count == 0:
-        log.warning("there are no findings to load; the raw table is unchanged")
-        return store.read(layers.RAW, schemas.RAW)
     last_id = _last_raw_id(store) if append else 0
     values = {name: empty_to_null(name) for name in schemas.FINDING_COLUMNS}
     rows = findings.withColumns({**values, "raw_finding_id": F.col("finding_no") + last_id})
@@ -216,8 +248,8 @@ def track(
         rejected, refused = _observed(tracking.rejected_feeds(feed), rejected_files=F.count("*"))
         rejected = store.replace(layers.REJECTED_TRACKING, rejected, label)
         counts = {**refused.get, **tracking.cleaning_losses(feed, null_dates)}
-        if strict and counts["rejected_files"]:
-            raise InputError(f"some tracking files name an issue twice; see {layers.REJECTED_TRACKING}")
+        if strict:
+            InputRefused.raise_if_any("repeated_key", rejected, counts["rejected_files"], "name an issue twice")
         staged = tracking.apply_tracking(staged, tracking.tracking_state(feed, rejected, null_dates))
     tracked, seen = _observed(tracking.sync_fixed(staged), fixed_rows=F.count("end_date"))
     rows = store.replace(layers.STAGING, tracked, label)
@@ -233,16 +265,17 @@ def publish(
     """
     checked = with_host_check(staged, object_map)
     rules = production_rules(checked.columns)
-    is_bad = breaks_any(rules)
-    bad = checked.where(is_bad).select(*staged.columns, broken_rules(rules).alias("broken_rules"))
-    bad, refused = _observed(bad, bad_rows=F.count("*"))
-    quarantine = store.replace(layers.QUARANTINE, bad, label)
-    if strict and refused.get["bad_rows"]:
-        raise PublishRefused(staged.count(), refused.get["bad_rows"], quarantine)
-    good = assign_ids(checked.where(~is_bad), "prod_finding_id", ["stg_finding_id"])
+    judged = checked.select(*staged.columns, F.when(breaks_any(rules), broken_rules(rules)).alias("broken_rules"))
+    judged, verdicts = _observed(judged, offered_rows=F.count("*"), bad_rows=F.count("broken_rules"))
+    judged = materialize(judged.withColumn("is_bad", F.isnotnull("broken_rules")), "judged")
+    quarantine = store.replace(layers.QUARANTINE, judged.where("is_bad").drop("is_bad"), label)
+    bad_rows = verdicts.get["bad_rows"]
+    if strict and bad_rows:
+        raise PublishRefused(verdicts.get["offered_rows"], bad_rows, quarantine)
+    good = assign_ids(judged.where("NOT is_bad"), "prod_finding_id", ["stg_finding_id"])
     good = with_audit_columns(
         good, ["prod_created_date", "prod_modified_date"], ["prod_created_by", "prod_modified_by"]
     )
     good, seen = _observed(good.select(schemas.PRODUCTION.names), published_rows=F.count("*"))
     rows = store.replace(layers.PRODUCTION, good, label)
-    return _outcome("publish", rows, {**seen.get, **refused.get})
+    return _outcome("publish", rows, {**seen.get, "bad_rows": bad_rows})

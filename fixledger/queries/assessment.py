@@ -1,18 +1,19 @@
 """The assessment run, whole and step by step."""
 
 import logging
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixledger import schemas
-from fixledger.errors import PublishRefused
+from fixledger.errors import InputRefused, PublishRefused
 from fixledger.functions.expressions import quoted, sql_text
 from fixledger.operators import staging, tracking
 from fixledger.operators.object_map import map_ids, seed_unknown
 from fixledger.plans import layers, report, steps
-from fixledger.plans.run import STEPS, AssessmentRun, run_assessment
+from fixledger.plans.run import STEP_TABLES, STEPS, AssessmentRun, run_assessment
 from fixledger.queries.defaults import HOME_DOMAIN, output_store
 from fixledger.session import small_table, work_folder
 from fixledger.settings import SourceSettings
@@ -61,6 +62,40 @@ def assessment_full_run(
     return run_assessment(spark, settings)
 
 
+def strict_full_run(
+    spark: SparkSession, data_dir: str, domain_suffix: str = HOME_DOMAIN, out: str | None = None
+) -> DataFrame:
+    """All seven steps in strict mode. After each stop the offenders are withdrawn, and a new attempt goes on.
+
+    Tells how each step of each attempt ended, and what its table and the report view held afterwards.
+    """
+    settings = replace(_settings(spark, data_dir, domain_suffix, out), strict=True)
+    _take_over(output_store(spark, settings.store), data_dir, layers.OBJECT_MAP, layers.PRODUCTION)
+    run, attempt, history = AssessmentRun.start(spark, settings), 1, []
+    while pending := run.pending():
+        try:
+            run.proceed(pending[0])
+            outcome = "done", None, 0
+        except InputRefused as refusal:
+            outcome = "stopped", refusal.reason, refusal.count
+        history.append((attempt, STEPS.index(pending[0]) + 1, *outcome, *_read_back(run.store, pending[0])))
+        if outcome[0] == "stopped":
+            run.withdraw_offenders()
+            attempt += 1
+    counts = "offenders long, target_rows long, issues long, fixed_rows long, production_rows long"
+    return small_table(spark, history, f"attempt int, step_no int, outcome string, reason string, {counts}")
+
+
+def _read_back(store: layers.Layers, step: str) -> tuple[int | None, ...]:
+    """The rows of a step's table, its issues and fixed rows once it has those, and the rows of the report view."""
+    table, is_ranked = STEP_TABLES[step], STEPS.index(step) >= STEPS.index("rank")
+    if not store.exists(table):
+        return 0, None, None, store.report().count()
+    rows = steps.read_clean_csv(store) if table == layers.CLEAN_CSV else store.read(table)
+    progress = ["count(DISTINCT finding_object_id)", "count_if(fixed = 'Y')"] if is_ranked else ["NULL", "NULL"]
+    return *rows.selectExpr("count(*)", *progress).first(), store.report().count()
+
+
 def resume_stopped_run(
     spark: SparkSession,
     data_dir: str,

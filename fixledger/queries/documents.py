@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixledger import schemas
-from fixledger.functions.expressions import constant, quoted
 from fixledger.functions.text import upper
 from fixledger.operators.issues import issues_of, report_columns, with_progress
 from fixledger.operators.ordering import sort_rows
 from fixledger.queries.defaults import output_store
-from fixledger.session import checkpoint, materialize, work_folder
+from fixledger.session import materialize, work_folder
 from fixledger.sources import csv_files, exports, workbooks
-from fixledger.sources.files import has_large_file
 from fixledger.sources.html_tables import html_tables
 from fixledger.sources.inputs import load_workbook_files
 from fixledger.sources.tables import read_table, table_path
@@ -94,15 +92,11 @@ def sheets_to_csv(
 
 
 def union_csv_by_name(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store all CSV files as one wide table that loses no column, and return that table cell by cell."""
-    files = read_table(spark, data_dir, "csv_files", spread=True)
-    parsed = csv_files.parse_csv_files(files)
-    columns = csv_files.union_headers(parsed)
-    records = csv_files.csv_records(parsed, columns, spread=has_large_file(files))
-    wide = output_store(spark, out).replace(CSV_UNION, records)
-    values = F.array(*map(quoted, columns)).cast("array<string>")
-    cells = F.arrays_zip(constant(list(columns.values()), "array<string>"), values)
-    return wide.select("file_id", "record_no", F.inline(cells).alias("column_name", "cell_text"))
+    """Store all CSV files as one wide table that loses no column, and return the same cell by cell."""
+    parsed = csv_files.parse_csv_files(read_table(spark, data_dir, "csv_files", spread=True))
+    spread = not parsed.where(F.col("records") > csv_files.LARGE_FILE_RECORDS).isEmpty()
+    output_store(spark, out).replace(CSV_UNION, csv_files.csv_records(parsed, csv_files.union_headers(parsed), spread))
+    return csv_files.csv_cells(parsed, spread, all_columns=True)
 
 
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,19 +118,19 @@ def sorted_report_export(spark: SparkSession, data_dir: str, out: str | None = N
     rows = read_table(spark, data_dir, "prod_findings").selectExpr("prod_finding_id", *report_columns())
     order = [upper("assigned_to"), upper("normalized_object"), "priority_rank", "prod_finding_id"]
     ordered = sort_rows(rows, order, "sort_position")
-    csv_files.write_clean_csv(ordered, out or work_folder(spark, "report"))
+    csv_files.write_sorted_csv(ordered, out or work_folder(spark, "report"), "sort_position")
     keys = ["assigned_to", "normalized_object", "priority_rank"]
     finding = ["finding_name", "finding_category", "risk_level", "fixed"]
     return ordered.select("prod_finding_id", "sort_position", *keys, *finding)
 
 
 def tracking_template(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write a tracking file with a row per issue and its current values, for teams to edit and send back."""
+    """Write tracking files with a row per issue and its current values, for teams to edit and send back."""
     about = ["finding_object_id", "normalized_object", "finding_name", "risk_level"]
-    dates = (F.substring(F.col(name).cast("string"), 1, 19).alias(name) for name in schemas.TRACKING_DATES)
+    dates = (F.col(name).cast("string") for name in schemas.TRACKING_DATES)
     issues = issues_of(read_table(spark, data_dir, "prod_findings"))
-    template = checkpoint(issues.select(*about, *schemas.TRACKING_TEXTS, *dates))
-    csv_files.write_clean_csv(template, out or work_folder(spark, "tracking"))
+    template = materialize(issues.select(*about, *schemas.TRACKING_TEXTS, *dates), "template")
+    exports.write_tracking_template(template, out or work_folder(spark, "tracking"))
     return template
 
 

@@ -1,5 +1,4 @@
 SELECT finding_object_id, normalized_object, finding_name, risk_level,
        level_of_effort, assigned_to, notes, exception, exception_notes, exception_proof,
-       strftime(start_date, '%Y-%m-%d %H:%M:%S') AS start_date,
-       strftime(end_date, '%Y-%m-%d %H:%M:%S') AS end_date
+       start_date::VARCHAR AS start_date, end_date::VARCHAR AS end_date
 FROM @production_issues

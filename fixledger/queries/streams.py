@@ -31,7 +31,9 @@ def stream_tracking_upserts(spark: SparkSession, data_dir: str, out: str | None
 def stream_daily_intake(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Findings and targets per load day and severity, after all raw findings have arrived."""
     job = daily_intake.DailyIntake(output_store(spark, out))
-    raw = read_table(spark, data_dir, "raw_findings").select(*daily_intake.SOURCE_COLUMNS)
+    own_session = spark.newSession()
+    own_session.conf.set("spark.sql.shuffle.partitions", daily_intake.STATE_PARTITIONS)
+    raw = read_table(own_session, data_dir, "raw_findings").select(*daily_intake.SOURCE_COLUMNS)
     replay_rows(raw, "raw_finding_id", job.start)
     return job.current()
 

@@ -6,11 +6,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from fixledger.errors import InputError
 from fixledger.functions.dates import NULL_DATES
 from fixledger.functions.hosts import IGNORE_WORDS
+from fixledger.schemas import FINDING_COLUMNS, header_of
 from fixledger.sources.workbooks import SheetLayout
 
+_TARGETS = "affected_targets"
+
 
 @dataclass(frozen=True)
 class ExportSettings:
@@ -32,6 +37,29 @@ class ExportSettings:
         return {**self.options, "password": os.environ[self.password_variable]}
 
 
+@dataclass(frozen=True)
+class SourceColumns:
+    """What a source's files call the column in which hosts are discovered, and the tracking key.
+
+    If ``hosts`` is the header of another findings column, such as Notes, hosts are discovered there. Any other
+    header is the source's own name for Affected Targets.
+    """
+
+    hosts: str = header_of(_TARGETS)
+    tracking_key: str = "finding_object_id"
+
+    def finding_headers(self) -> dict[str, str]:
+        """The header that each column of the raw table is loaded from."""
+        return {name: self.hosts if name == self._host_column() else header_of(name) for name in FINDING_COLUMNS}
+
+    def host_cells(self, raw: DataFrame) -> DataFrame:
+        """The cells of the raw findings in which hosts are discovered, as ``affected_targets``."""
+        return raw.select(raw[self._host_column()].alias(_TARGETS))
+
+    def _host_column(self) -> str:
+        return next((name for name in FINDING_COLUMNS if header_of(name).upper() == self.hosts.upper()), _TARGETS)
+
+
 @dataclass(frozen=True)
 class SourceSettings:
     """Where a source's inputs and tables are, and how its run behaves.
@@ -48,6 +76,7 @@ class SourceSettings:
     export: ExportSettings | None = None
 
     layout: SheetLayout = field(default_factory=SheetLayout)
+    columns: SourceColumns = field(default_factory=SourceColumns)
     merge_keys: Sequence[str] = ("category", "issue_name")
     merge_columns: Mapping[str, str] = field(default_factory=dict)
     domain_suffix: str | None = None
@@ -68,7 +97,7 @@ def load_settings(path: str, source: str) -> SourceSettings:
         raise InputError(f"{path} has no source {source!r}; it has: {', '.join(sources) or 'none'}")
     values = {**document.get("defaults", {}), **sources[source]}
     try:
-        for name, section in {"layout": SheetLayout, "export": ExportSettings}.items():
+        for name, section in {"layout": SheetLayout, "columns": SourceColumns, "export": ExportSettings}.items():
             if name in values:
                 values[name] = section(**values[name])
         return SourceSettings(**values)

@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fixledger.functions.expressions import ColumnOrName, aliased, constant, first_label
+from fixledger.functions.expressions import ColumnOrName, constant, first_label, overall, quoted
 from fixledger.functions.text import matches, upper
 from fixledger.operators.columns import columns_for
-from fixledger.session import distribute
+from fixledger.session import distribute, materialize
 
 # A file with more records than this is worth spreading over tasks, in stretches of neighbouring records.
 LARGE_FILE_RECORDS = 50_000
 _RECORDS_PER_STRETCH = 5_000
+_FILES_PER_FOLDER = 10_000
 
 # Quoted runs and other text, up to a line ending outside quotes.
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
@@ -38,7 +39,7 @@ def split_records(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def _split_fields(record: ColumnOrName) -> Column:
+def split_fields(record: ColumnOrName) -> Column:
     """A record's fields without their enclosing quotes; inner quotes are still doubled."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
 
@@ -48,21 +49,24 @@ def _undoubled(field: Column) -> Column:
 
 
 def parse_csv_files(files: DataFrame, required: Sequence[str] = (), any_of: Iterable[str] = ()) -> DataFrame:
-    """Add each file's ``text``, its upper-cased ``headers`` and its ``problem``, which is null if sound.
+    """Read a files table once, and store it with each file cut into ``record_texts``, the header first.
 
-    A file needs all ``required`` headers and at least one of ``any_of``, in any case.
+    A file also gets its ``written_headers`` and upper-cased ``headers``, its ``problem``, which is null if it is
+    sound, and the number of ``records`` that it gives. It needs all ``required`` headers and at least one of
+    ``any_of``, in any case.
     """
     raw_text = F.col("file_bytes").cast("string")
     unmarked = F.when(raw_text.startswith("\ufeff"), F.substr(raw_text, F.lit(2))).otherwise(raw_text)
-    first_record = F.regexp_extract("text", _RECORD, 0)
     headers, named = F.col("headers"), F.array_remove("headers", "")
 
     def shared_with(names: Iterable[str]) -> Column:
         return F.size(F.array_intersect(headers, constant([name.upper() for name in names], "array<string>")))
 
     problems = {
-        "broken_encoding": F.col("text").isNull(),
-        "broken_quoting": ~matches("text", _WELL_QUOTED),
+        "unreadable": F.isnull("file_bytes"),
+        "broken_encoding": F.isnull("text"),
+        "broken_quoting": F.isnull("record_texts"),
+        "empty": F.size("record_texts") == 0,
         "no_headers": F.size(named) == 0,
         "repeated_headers": F.size(F.array_distinct(named)) < F.size(named),
     }
@@ -70,67 +74,87 @@ def parse_csv_files(files: DataFrame, required: Sequence[str] = (), any_of: Iter
         problems["missing_headers"] = shared_with(required) < len(required)
     if any_of:
         problems["no_known_column"] = shared_with(any_of) == 0
-    return (
+    parsed = (
         files.withColumn("text", F.when(F.is_valid_utf8(raw_text), unmarked))
-        .withColumn("headers", F.transform(_split_fields(first_record), lambda name: upper(_undoubled(name))))
+        .withColumn("record_texts", F.when(matches("text", _WELL_QUOTED), split_records("text")))
+        .withColumn("written_headers", F.transform(split_fields(F.get("record_texts", 0)), _undoubled))
+        .withColumn("headers", F.transform("written_headers", upper))
         .withColumn("problem", first_label(problems))
-        .drop("file_bytes")
+        .withColumn("records", F.when(F.isnull("problem"), F.size("record_texts") - 1).otherwise(0))
     )
-
-
-def _sound_records() -> Column:
-    return F.when(F.col("problem").isNull(), split_records("text"))
+    return materialize(parsed.drop("file_bytes", "text"), "csv-records")
 
 
 def csv_report(parsed: DataFrame) -> DataFrame:
     """One row per parsed file: its ``problem``, if any, and the number of ``records`` that it gives."""
-    records = F.coalesce(F.array_size(_sound_records()) - 1, F.lit(0))
-    return parsed.select("file_id", "file_name", "problem", records.alias("records"))
+    return parsed.select("file_id", "file_name", "problem", "records")
 
 
-def _data_records(parsed: DataFrame, per_file: Column, spread: bool) -> DataFrame:
-    records = (
-        parsed.select("file_id", per_file, _sound_records().alias("records"))
-        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .drop("records")
-    )
+def _data_records(parsed: DataFrame, key: Sequence[str], per_file: Sequence[Column], spread: bool) -> DataFrame:
+    records = parsed.where(F.col("records") > 0).select(*key, *per_file, "record_texts")
+    records = records.select("*", F.posexplode_outer("record_texts").alias("record_no", "record"))
+    records = records.where(F.col("record_no") > 0).drop("record_texts")
     if spread:
-        records = distribute(records, "file_id", F.floor(F.col("record_no") / _RECORDS_PER_STRETCH))
-    return records.withColumn("fields", _split_fields("record"))
+        records = distribute(records, *key, F.floor(F.col("record_no") / _RECORDS_PER_STRETCH))
+    return records.withColumn("fields", split_fields("record"))
 
 
-def csv_records(parsed: DataFrame, headers: Mapping[str, str], spread: bool = False) -> DataFrame:
-    """The records of the sound files by ``file_id`` and ``record_no``; ``headers`` maps columns to headers.
+def csv_records(
+    parsed: DataFrame, headers: Mapping[str, str], spread: bool = False, key: Sequence[str] = ("file_id",)
+) -> DataFrame:
+    """The records of the sound files by their ``key`` and ``record_no``; ``headers`` maps columns to headers.
 
     Fields are unchanged, so empty stays empty. A missing column or field is null. Ask to ``spread`` the
     work if some file is large: one task then only cuts it into records, and many do the rest.
     """
     wanted = constant([header.upper() for header in headers.values()], "array<string>")
     places = F.transform(wanted, lambda header: F.array_position("headers", header).cast("int") - 1)
-    values = {name: _undoubled(F.get("fields", F.col("places")[index])) for index, name in enumerate(headers)}
-    return _data_records(parsed, places.alias("places"), spread).select("file_id", "record_no", *aliased(values))
+    values = (f"""replace(get(fields, places[{at}]), '""', '"') AS {quoted(name)}""" for at, name in enumerate(headers))
+    return _data_records(parsed, key, [places.alias("places")], spread).selectExpr(*key, "record_no", *values)
 
 
-def csv_cells(parsed: DataFrame, spread: bool = False) -> DataFrame:
-    """The sound files in long form: one row per record and ``column_name`` of its own file."""
+def csv_cells(parsed: DataFrame, spread: bool = False, all_columns: bool = False) -> DataFrame:
+    """The sound files in long form: one row per record and ``column_name`` of its own file.
+
+    With ``all_columns`` a record also has a null cell for each header that only other files have.
+    """
+    names = F.col("headers")
+    if all_columns:
+        every = overall(_used_headers(parsed), headers=F.collect_set("header"))["headers"]
+        names = F.concat(names, F.array_except(every, names))
+    text = F.when(F.col("place") < F.col("own"), _undoubled(F.get("fields", "place")))
     return (
-        _data_records(parsed, F.col("headers"), spread)
-        .select("*", F.posexplode_outer("headers").alias("place", "column_name"))
+        _data_records(parsed, ["file_id"], [names.alias("names"), F.size("headers").alias("own")], spread)
+        .select("*", F.posexplode_outer("names").alias("place", "column_name"))
         .where(F.col("column_name") != "")
-        .select("file_id", "record_no", "column_name", _undoubled(F.get("fields", "place")).alias("cell_text"))
+        .select("file_id", "record_no", "column_name", text.alias("cell_text"))
     )
 
 
 def union_headers(parsed: DataFrame) -> dict[str, str]:
     """A column for every header of the files that have records, ready for ``csv_records``."""
-    used = F.explode(F.when(F.array_size(_sound_records()) > 1, F.array_remove("headers", "")))
-    return columns_for(parsed.select(used), taken=["file_id", "record_no"])
+    return columns_for(_used_headers(parsed), taken=["file_id", "record_no"])
+
 
+def _used_headers(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("records") > 0).select(F.explode(F.array_remove("headers", "")).alias("header"))
 
-def write_clean_csv(df: DataFrame, folder: str) -> None:
-    """Write fully quoted UTF-8 CSV into a new folder, a file per partition. No rows give just the header."""
-    df.write.options(**_DIALECT, **_UNTRIMMED, quoteAll=True).csv(folder)
+
+def write_clean_csv(df: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:
+    """Write fully quoted UTF-8 CSV into a new folder, a file per partition. No rows give just the header.
+
+    The columns in ``subfolders`` divide the files among folders and are not written into them.
+    """
+    df.write.options(**_DIALECT, **_UNTRIMMED, quoteAll=True).partitionBy(*subfolders).csv(folder)
+
+
+def write_sorted_csv(ordered: DataFrame, folder: str, position: str) -> None:
+    """Write a result of ``sort_rows`` as files that keep its order when they are read in path order.
+
+    Spark pads a file's number to five digits only, so each subfolder holds numbers of one length.
+    """
+    subfolder = F.format_string("%010d", F.floor(F.spark_partition_id() / _FILES_PER_FOLDER))
+    write_clean_csv(ordered.withColumn("part", subfolder).sortWithinPartitions("part", position), folder, ["part"])
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

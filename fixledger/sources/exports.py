@@ -13,8 +13,10 @@ from fixledger.functions.text import empty_to_null, enclose, matches_wildcard, u
 from fixledger.operators.keys import join_lookup
 from fixledger.operators.ordering import sort_rows
 from fixledger.operators.summaries import MISSING_LABEL
+from fixledger.schemas import TRACKING_DATES
 from fixledger.session import checkpoint
-from fixledger.sources.files import safe_file_name, write_files
+from fixledger.sources.csv_files import write_clean_csv
+from fixledger.sources.files import name_of, safe_file_name, write_files
 from fixledger.sources.xlsx import DATE_STYLE, MAX_ROWS, TIME_STYLE, column_letters, write_workbook
 
 MANIFEST = "manifest"
@@ -133,11 +135,21 @@ def read_sheet_exports(manifest: DataFrame, folder: str) -> DataFrame:
     """The records that ``sheets_to_csv`` wrote, empty ones included, numbered from 1 in each file."""
     files = manifest.sparkSession.read.load(folder, format="binaryFile", pathGlobFilter="*.csv")
     records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(r'((?:"[^"]*+"|[^"\n]++)*+)\n'), 1)
-    return (
-        files.join(manifest, F.substring_index("path", "/", -1) == F.col("file_name"))
-        .select("file_id", "sheet_name", F.posexplode(records).alias("record_no", "record_text"))
-        .withColumn("record_no", F.col("record_no") + 1)
-    )
+    lines = files.select(name_of("path").alias("file_name"), F.posexplode(records).alias("index", "record_text"))
+    placed = join_lookup(lines, manifest, ["file_name"], "inner")
+    return placed.select("file_id", "sheet_name", (F.col("index") + 1).alias("record_no"), "record_text")
+
+
+def write_tracking_template(issues: DataFrame, folder: str) -> None:
+    """Write issues, whose dates are text, as tracking files that change nothing if they come back unedited.
+
+    A tracking file cannot state a fraction of a second. Issues with such a time go into a subfolder whose files
+    lack that column, which leaves the stored time alone.
+    """
+    inexact = F.concat_ws(" ", *(F.when(F.col(name).contains("."), name) for name in TRACKING_DATES))
+    write_clean_csv(issues.where(inexact == ""), folder)
+    for (names,) in issues.where(inexact != "").select(inexact).distinct().collect():
+        write_clean_csv(issues.where(inexact == names).drop(*names.split()), f"{folder}/without {names}")
 
 
 def to_insert_statements(

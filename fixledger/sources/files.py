@@ -1,14 +1,18 @@
 """Whole files as rows, and rows as whole files.
 
 A *files* table has one row per file: ``file_id`` (the order of processing), ``file_name`` and
-``file_bytes``. The workbook and CSV readers take one, whether it comes from a folder or from Parquet.
+``file_bytes``, which is null if the file could not be read. The workbook and CSV readers take one,
+whether it comes from a folder or from Parquet.
 """
 
+import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem as ArrowFileSystem
@@ -17,21 +21,81 @@ from pyspark.sql import functions as F
 
 from fixledger.errors import InputError
 from fixledger.functions.expressions import ColumnOrName
+from fixledger.functions.text import matches
 from fixledger.operators.ordering import sort_rows
-from fixledger.session import distribute, materialize
+from fixledger.session import distribute, materialize, work_folder
 from fixledger.sources.filesystem import FileSystem
 
 Encoder = Callable[[BinaryIO, Iterable[bytes]], None]
 
+# No row can hold a larger file.
+MAX_FILE_BYTES = (1 << 31) - (1 << 20)
 _LARGE_FILE_BYTES = 2 << 20
+# File ids are broadcast in tranches of about this many, so that no file's contents are ever shuffled.
+_IDS_PER_BROADCAST = 1_000_000
+# What writers and file systems keep beside the data, or call a file that they have not finished.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_draft-.*|\.DS_Store|\..*\.crc|.*\._COPYING_")
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a folder or glob, numbered from 1 in path order. Spark does not list empty files."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    ids = materialize(sort_rows(files.select("path"), ["path"], "file_id"), "file-ids")
-    name = F.substring_index("path", "/", -1)
-    return files.join(ids, "path").select("file_id", name.alias("file_name"), F.col("content").alias("file_bytes"))
+    """Every file of a folder or glob, whatever its name, age or size, numbered from 1 in path order."""
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    scan = scan.where(F.col("length").between(1, MAX_FILE_BYTES))
+    listed = sort_rows(list_files(spark, path), ["path"], "file_id")
+    tranches = listed.count() // _IDS_PER_BROADCAST + 1
+    # A filter on file metadata is applied before any file is opened.
+    scan = scan.withColumn("tranche", F.pmod(F.xxhash64("_metadata.file_path"), tranches))
+    ids = materialize(listed.join(scan.select("path", "tranche"), "path", "left"), "file-ids")
+
+    files = read_overlooked(ids.where(F.isnull("tranche")).select("path", "length", "file_id")).drop("length")
+    for tranche in range(tranches):
+        contents, numbers = (side.where(F.col("tranche") == tranche) for side in (scan, ids))
+        files = files.union(contents.join(F.broadcast(numbers.select("path", "file_id")), "path").select(files.columns))
+    return files.select("file_id", name_of("path").alias("file_name"), F.col("content").alias("file_bytes"))
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` and ``length`` of every file of a folder or glob.
+
+    Spark's file sources overlook empty files and names that start with '_' or '.', so the file system is asked
+    directly. The entries stream into the shared folder and are not held in memory.
+    """
+    listing = f"{work_folder(spark, 'listing')}/files.json"
+    entries = FileSystem(spark, path).walk(path, _BOOKKEEPING.fullmatch)
+    lines = (json.dumps({"path": found, "length": length}) + "\n" for found, length in entries)
+    FileSystem(spark, listing).write_text(listing, lines)
+    files = spark.read.schema("path string, length long").json(listing)
+    return files.where(~matches(name_of("path"), _BOOKKEEPING.pattern))
+
+
+def read_overlooked(listed: DataFrame) -> DataFrame:
+    """Add the ``content`` of listed files that Spark will not read; null if too large or out of pyarrow's reach."""
+
+    def content(path: str, length: int) -> bytes | None:
+        if length == 0 or length > MAX_FILE_BYTES:
+            return None if length else b""
+        try:
+            filesystem, place = _arrow_location(quote(path, safe=":/@"))
+            with filesystem.open_input_stream(place, compression=None) as file:
+                return file.read()
+        except (OSError, pa.ArrowInvalid):
+            return None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+            data = content(row["path"][0].as_py(), row["length"][0].as_py())
+            yield row.append_column("content", pa.array([data], pa.binary()))
+
+    return listed.mapInArrow(read, f"{listed.schema.toDDL()}, content binary")
+
+
+def name_of(path: ColumnOrName) -> Column:
+    """The last part of a path."""
+    return F.substring_index(path, "/", -1)
+
+
+def _arrow_location(uri: str) -> tuple[ArrowFileSystem, str]:
+    return ArrowFileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 def has_large_file(df: DataFrame, content: str = "file_bytes") -> bool:
@@ -60,10 +124,10 @@ def write_files(parts: DataFrame, content: Column, folder: str, encode: Encoder
     if files.exists(folder):
         raise InputError(f"{folder} already exists")
     files.make_folder(folder)
-    uri = files.uri(folder).replace("s3a://", "s3://", 1)
+    uri = files.uri(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = ArrowFileSystem.from_uri(uri)
+        filesystem, root = _arrow_location(uri)
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for name, group in groupby(rows, key=itemgetter(0)):
             draft, target = f"{root}/_draft-{uuid.uuid4().hex}", f"{root}/{name}"

@@ -1,6 +1,8 @@
 """Folder listings, renames and small text files on whichever file system Spark is set up for."""
 
 import uuid
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,8 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._paths_of = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
+        self._as_sequence = spark._jvm.scala.runtime.ScalaRunTime.genericWrapArray
         self._hadoop = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self, path: str) -> str:
@@ -28,10 +32,27 @@ class FileSystem:
         """The sorted names in a folder, without hidden ones; none if the folder is missing."""
         if not self.exists(folder):
             return []
-        statuses = self._hadoop.listStatus(self._path(folder))
-        names = (statuses[index].getPath().getName() for index in range(len(statuses)))
+        # All names leave the JVM in one call.
+        paths = self._as_sequence(self._paths_of(self._hadoop.listStatus(self._path(folder)))).mkString("\0")
+        names = (path.rpartition("/")[2] for path in paths.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def walk(self, pattern: str, skip: Callable[[str], object]) -> Iterator[tuple[str, int]]:
+        """The path and size of every file at or under a glob, hidden or not, but for names to ``skip`` below it."""
+
+        def below(status, path: str) -> Iterator[tuple[str, int]]:
+            if not status.isDirectory():
+                yield path, status.getLen()
+                return
+            children = self._hadoop.listStatusIterator(status.getPath())
+            while children.hasNext():
+                child = children.next()
+                if not skip((path := child.getPath().toString()).rpartition("/")[2]):
+                    yield from below(child, path)
+
+        for match in self._hadoop.globStatus(self._path(pattern)) or ():
+            yield from below(match, match.getPath().toString())
+
     def make_folder(self, folder: str) -> None:
         """Create a folder with its parents."""
         self._hadoop.mkdirs(self._path(folder))
@@ -52,12 +73,13 @@ class FileSystem:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all."""
+    def write_text(self, path: str, parts: Iterable[str]) -> None:
+        """Create a UTF-8 file of the parts, which appears whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         stream = self._hadoop.create(self._path(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            for chunk in batched(parts, 10_000):
+                stream.write(bytearray("".join(chunk).encode()))
         finally:
             stream.close()
         self.rename(draft, path)

@@ -1,12 +1,13 @@
 """The inputs of a run. Each path names delivered files, or a Parquet table if it ends in ``.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
-from fixledger.errors import InputError
+from fixledger.errors import InputError, InputRefused
+from fixledger.operators.keys import join_lookup
 from fixledger.operators.object_map import require_approved_hosts
 from fixledger.operators.tracking import KEY
-from fixledger.schemas import TRACKING_COLUMNS
-from fixledger.session import checkpoint
+from fixledger.schemas import TRACKING_COLUMNS, TRACKING_FEED
 from fixledger.sources.csv_files import csv_records, csv_report, parse_csv_files
 from fixledger.sources.files import read_files
 from fixledger.sources.tables import read_parquet
@@ -43,23 +44,36 @@ def load_allowlist(spark: SparkSession, path: str) -> DataFrame:
     return allowlist
 
 
-def load_tracking_feed(spark: SparkSession, path: str) -> DataFrame:
+def load_tracking_feed(spark: SparkSession, path: str, key: str = KEY) -> DataFrame:
     """Tracking rows as text. CSV files apply in name order, and may have any of the tracking columns.
 
-    A file that is damaged, or lacks the key or every tracking column, stops the job.
+    ``key`` is what the source calls the issue number. A file that is damaged, or lacks the key or every
+    tracking column, stops the job; the error lists all such files.
     """
+    feed, unusable = read_tracking(spark, path, key)
+    if unusable is not None:
+        InputRefused.raise_if_any("bad_tracking_file", unusable, unusable.count())
+    return feed
+
+
+def read_tracking(spark: SparkSession, path: str, key: str = KEY) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the usable tracking files and, unless they come from a table, the others with their ``problem``."""
     if _is_table(path):
-        return read_parquet(spark, path, "tracking_feed")
-    feed, unusable = read_tracking_files(read_files(spark, path))
-    if examples := unusable.orderBy("file_id").take(10):
-        listed = ", ".join(f"{file.file_name} ({file.problem})" for file in examples)
-        raise InputError(f"some tracking files cannot be used, among them {listed}")
-    return checkpoint(feed)
-
-
-def read_tracking_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of the usable tracking files as a feed, and the other files with their ``problem``."""
-    parsed = parse_csv_files(files, required=[KEY], any_of=TRACKING_COLUMNS)
-    records = csv_records(parsed, {name: name for name in (KEY, *TRACKING_COLUMNS)})
-    feed = records.withColumnRenamed("file_id", "feed_id").drop("record_no")
-    return feed, csv_report(parsed).dropna(subset="problem")
+        fields = [StructField(key, field.dataType) if field.name == KEY else field for field in TRACKING_FEED]
+        return spark.read.schema(StructType(fields)).parquet(path).withColumnRenamed(key, KEY), None
+    parsed = parse_tracking_files(read_files(spark, path), key)
+    return tracking_rows(parsed, key), csv_report(parsed).dropna(subset="problem")
+
+
+def parse_tracking_files(files: DataFrame, key: str = KEY) -> DataFrame:
+    """``parse_csv_files`` for files that need the key and at least one tracking column."""
+    return parse_csv_files(files, required=[key], any_of=TRACKING_COLUMNS)
+
+
+def tracking_rows(parsed: DataFrame, key: str = KEY, only: DataFrame | None = None) -> DataFrame:
+    """The records of the sound tracking files as a feed, or ``only`` of the files that another table names."""
+    names = ["file_id", *(only.columns if only is not None else ())]
+    records = csv_records(parsed, {KEY: key} | {name: name for name in TRACKING_COLUMNS}, key=names)
+    if only is not None:
+        records = join_lookup(records, only, only.columns, "left_semi").drop(*only.columns)
+    return records.withColumnRenamed("file_id", "feed_id").drop("record_no")

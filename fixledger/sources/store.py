@@ -11,10 +11,13 @@ its files. This needs one writer per table, and a file system on which renaming
 
 A load carries a *label*. A job that may be repeated gives its writes a fixed one and asks ``holds``
 whether they already happened.
+
+Many small loads can be merged. The copy goes into the version's hidden folder ``_merged``, named by the
+numbers of the first and last load that it holds, and is then read in their place.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,7 @@ from fixledger.errors import InputError
 from fixledger.sources.filesystem import FileSystem
 
 _UNLABELLED = "load"
+_MERGED = "_merged"
 
 
 class Store:
@@ -53,13 +57,12 @@ class Store:
 
     def loads(self, table: str) -> list[str]:
         """The folders that make up the table now, oldest first."""
-        location = self.location(table)
-        return [f"{location}/{name}" for name in self.files.names(location)]
+        return [folder for _, folder in self._spans(table)]
 
     def holds(self, table: str, label: str) -> bool:
         """Whether a write with this label is part of the table now."""
-        loads = self.loads(table) if self.exists(table) else []
-        return any(load.rpartition("/")[2].partition("-")[2] == label for load in loads)
+        names = self.files.names(self.location(table)) if self.exists(table) else []
+        return any(name.partition("-")[2] == label for name in names)
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """The table as it is now; later writes do not show in the result."""
@@ -89,9 +92,25 @@ class Store:
             return
         draft = self._draft(table)
         rows.write.parquet(draft)
-        self.files.rename(draft, f"{self.location(table)}/{len(self.loads(table)) + 1:06d}-{label}")
+        location = self.location(table)
+        self.files.rename(draft, f"{location}/{len(self.files.names(location)) + 1:06d}-{label}")
         self._changed(table)
 
+    def compact(self, table: str, schema: StructType | str, max_loads: int, order: Sequence[str] = ()) -> None:
+        """If the table is read from ``max_loads`` folders or more, merge the newest into one, sorted by ``order``.
+
+        An older folder joins them only if it holds no more loads than they do, so a row is seldom copied again.
+        """
+        spans = self._spans(table) if self.exists(table) else []
+        if len(spans) < max(max_loads, 2):
+            return
+        merged = [spans.pop(), spans.pop()]
+        while spans and len(spans[-1][0]) <= sum(len(numbers) for numbers, _ in merged):
+            merged.append(spans.pop())
+        rows, draft = self.spark.read.schema(schema).parquet(*(folder for _, folder in merged)), self._draft(table)
+        (rows.orderBy(*order) if order else rows.hint("rebalance")).write.parquet(draft)
+        self.files.rename(draft, f"{self.location(table)}/{_MERGED}/{merged[-1][0][0]}-{merged[0][0][-1]}")
+
     def create(self, table: str) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists(table):
@@ -106,6 +125,23 @@ class Store:
     def _changed(self, table: str) -> None:
         """Called after every write that became visible."""
 
+    def _spans(self, table: str) -> list[tuple[range, str]]:
+        """The fewest folders that hold all loads, oldest first, each with the numbers of its loads."""
+        location = self.location(table)
+        ending_at = {}
+        for name in self.files.names(location):
+            number = int(name.partition("-")[0])
+            ending_at[number] = range(number, number + 1), f"{location}/{name}"
+        for name in self.files.names(f"{location}/{_MERGED}"):
+            first, last = map(int, name.split("-"))
+            if first < ending_at[last][0].start:
+                ending_at[last] = range(first, last + 1), f"{location}/{_MERGED}/{name}"
+        spans, last = [], len(ending_at)
+        while last:
+            spans.append(ending_at[last])
+            last = spans[-1][0].start - 1
+        return spans[::-1]
+
     def _folder(self, table: str) -> str:
         return f"{self.root}/{table.replace('.', '/')}"
 

@@ -187,16 +187,19 @@ def intake_report(rows: DataFrame, layout: SheetLayout) -> DataFrame:
     )
 
 
-def read_workbooks(rows: DataFrame, report: DataFrame, layout: SheetLayout, headers: Mapping[str, str]) -> DataFrame:
+def read_workbooks(
+    rows: DataFrame, report: DataFrame, layout: SheetLayout, headers: Mapping[str, str], carried: Sequence[str] = ()
+) -> DataFrame:
     """The rows below the header of every file that the intake report accepts, blank ones included.
 
-    ``headers`` maps each output column to its header, wherever that stands in a file.
+    ``headers`` maps each output column to its header, wherever that stands in a file. The report's ``carried``
+    columns are added to each of a file's rows.
     """
     places = F.array(*(F.col("header_columns")[header.upper()] for header in headers.values()))
-    accepted = report.where(F.col("verdict") == "ok").select("file_id", places.alias("places"))
+    accepted = report.where(F.col("verdict") == "ok").select("file_id", places.alias("places"), *carried)
     values = {name: F.col("cells")[F.col("places")[index]] for index, name in enumerate(headers)}
-    data = rows.where(F.col("sheet_row") > layout.header_row)
-    return join_lookup(data, accepted, ["file_id"], "inner").select("file_id", "sheet_row", *aliased(values))
+    data = join_lookup(rows.where(F.col("sheet_row") > layout.header_row), accepted, ["file_id"], "inner")
+    return data.select("file_id", "sheet_row", *aliased(values), *carried)
 
 
 def union_headers(report: DataFrame) -> dict[str, str]:

@@ -1,10 +1,12 @@
 """What the streaming jobs share: starting and resuming, and writing each batch exactly once.
 
 Spark may hand over a batch again after a failure. Every write is labelled with its batch, and is
-skipped when the table already holds that label.
+skipped when the table already holds that label. Batches count from 0 again under a new checkpoint, so
+a label also names the checkpoint.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fixledger.sources.store import Store
 
+# A table that a stream writes is never read from more folders than this.
+MAX_LOADS = 32
+PROGRESS_FOLDER = "streams"
+
 
 def start_stream(
     rows: DataFrame,
@@ -26,18 +32,25 @@ def start_stream(
     The stream looks for new input ``every`` so often, like '5 minutes'. Without that it stops when it
     has caught up, which suits a scheduled job.
     """
+    progress = f"{store.root}/{PROGRESS_FOLDER}/{name}"
+
+    def store_labelled(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads(store.files.read_text(f"{progress}/metadata"))["id"]
+        store_batch(batch, f"{name}_{stream_id}_{number}")
+
     return (
         rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/streams/{name}")
+        .option("checkpointLocation", progress)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(lambda batch, number: store_batch(batch, f"{name}_{number}"))
+        .foreachBatch(store_labelled)
         .start()
     )
 
 
-def append_once(store: Store, table: str, rows: DataFrame, label: str) -> None:
-    """Append a batch's rows, unless an earlier try already did."""
+def append_once(store: Store, table: str, rows: DataFrame, label: str, order: Sequence[str] = ()) -> None:
+    """Append a batch's rows, unless an earlier try already did. Earlier batches are merged by ``order``."""
     if not store.holds(table, label):
+        store.compact(table, rows.schema, MAX_LOADS, order)
         store.append(table, rows, label)
 
 
@@ -54,7 +67,7 @@ class UpsertTable:
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    max_loads: int = 32
+    max_loads: int = MAX_LOADS
 
     def holds(self, label: str) -> bool:
         """Whether the batch under way has been stored already."""

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fixledger.functions.text import count_pieces, is_one_of, upper
 from fixledger.schemas import SEVERITIES
-from fixledger.session import session_settings
 from fixledger.sources.store import Store
 from fixledger.streaming.batches import start_stream
 
@@ -16,7 +15,7 @@ COUNTS = "raw.daily_intake"
 SOURCE_COLUMNS = ("raw_finding_id", "raw_load_time", "severity", "affected_targets")
 
 # The state is six rows per day at any volume of input, so a few partitions are enough for it.
-_STATE_PARTITIONS = 2
+STATE_PARTITIONS = 2
 
 
 def daily_intake(raw: DataFrame) -> DataFrame:
@@ -37,9 +36,7 @@ class DailyIntake:
 
     def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw findings; see ``start_stream``."""
-        # A stream keeps a copy of the settings that it starts with.
-        with session_settings(raw.sparkSession, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
-            return start_stream(daily_intake(raw), self.store, "intake", self._store_counts, every, "complete")
+        return start_stream(daily_intake(raw), self.store, "intake", self._store_counts, every, "complete")
 
     def current(self) -> DataFrame:
         """The counts as of the last batch."""

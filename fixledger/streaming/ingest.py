@@ -2,85 +2,76 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fixledger import schemas
 from fixledger.functions.hosts import IGNORE_WORDS, discovered_hosts
-from fixledger.operators.keys import dedup_first, join_lookup
+from fixledger.operators.keys import join_lookup
 from fixledger.operators.object_map import listed_hosts, require_approved_hosts
 from fixledger.plans import layers, steps
-from fixledger.session import checkpoint
-from fixledger.sources.csv_files import csv_report, parse_csv_files
+from fixledger.settings import SourceColumns
+from fixledger.sources.csv_files import parse_csv_files
 from fixledger.sources.store import Store
-from fixledger.streaming.batches import UpsertTable, start_stream
+from fixledger.streaming.batches import MAX_LOADS
+from fixledger.streaming.folders import FileLog, WatchedFolder, watch_csv_folder
 
-# Every file that was ever taken in, with its number of records or the reason it was rejected.
-INGESTED_FILES = "raw.ingested_files"
-
-_INGESTED = "file_id long, file_name string, problem string, records int"
+__all__ = ["INGESTED_FILES", "FileIngest", "watch_csv_folder"]
 
+INGESTED_FILES = "raw.ingested_files"
 
-def watch_csv_folder(
-    spark: SparkSession, folder: str, numbered: bool = False, max_files: int | None = None
-) -> DataFrame:
-    """A stream of the CSV files that appear under a folder, as a files table, ``max_files`` per batch.
-
-    A file is identified by its path. If the files are ``numbered``, a name like ``1042_findings.csv``
-    gives the id instead, so that a second copy is recognised under any name.
-    """
-    reader = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    files = reader.schema("path string, modificationTime timestamp, length long, content binary").load(folder)
-    name = F.substring_index("path", "/", -1)
-    file_id = F.xxhash64("path")
-    if numbered:
-        file_id = F.coalesce(F.regexp_extract(name, r"^(-?\d+)_", 1).try_cast("long"), file_id)
-    return files.select(file_id.alias("file_id"), name.alias("file_name"), F.col("content").alias("file_bytes"))
+_TRACED_RAW = StructType([*schemas.RAW]).add("file_id", "long").add("record_no", "integer")
 
 
 class FileIngest:
     """Loads each ``file_id`` once, across batches and restarts. Raw rows remember their file and record."""
 
-    def __init__(self, store: Store, allowlist: DataFrame, ignore_words: Sequence[str] = IGNORE_WORDS):
+    def __init__(
+        self,
+        store: Store,
+        allowlist: DataFrame,
+        ignore_words: Sequence[str] = IGNORE_WORDS,
+        columns: SourceColumns = SourceColumns(),
+    ):
         self.store = store
         self.allowlist = allowlist
         self.ignore_words = ignore_words
-        self._ingested = UpsertTable(store, INGESTED_FILES, _INGESTED)
+        self.columns = columns
+        self._log = FileLog(store, INGESTED_FILES)
 
-    def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume on a stream of files; see ``start_stream``."""
+    def start(self, folder: WatchedFolder, every: str | None = None) -> StreamingQuery:
+        """Start or resume on a watched folder; see ``start_stream``."""
         require_approved_hosts(self.allowlist)
-        return start_stream(files, self.store, "ingest", self.store_batch, every)
+        return folder.start(self.store, "finding_files", self.store_batch, every)
 
     def store_batch(self, files: DataFrame, label: str) -> None:
         """Load one batch. The list of files is written last, so a second try sees the same new files."""
-        store = self.store
-        if self._ingested.holds(label):
+        store, headers = self.store, self.columns.finding_headers()
+        if self._log.table.holds(label):
             return
-        unseen = dedup_first(files, ["file_id"], ["file_name"]).join(self.files(), "file_id", "left_anti")
-        parsed = checkpoint(parse_csv_files(unseen, any_of=steps.FINDING_HEADERS.values()))
-        report = checkpoint(csv_report(parsed))
+        parsed = parse_csv_files(files, any_of=headers.values())
+        report = self._log.judge(parsed)
         _, count, largest_file = report.agg(*steps.delivery_counts().values()).first()
         if count and not store.holds(layers.RAW, label):
-            records = steps.numbered_records(parsed, report, largest_file)
-            steps.load_table(store, records, count, append=True, label=label, extra_columns=["file_id", "record_no"])
+            store.compact(layers.RAW, _TRACED_RAW, MAX_LOADS)
+            records = steps.numbered_records(parsed, report, headers, largest_file, key="file_path")
+            steps.load_table(store, records, append=True, label=label, extra_columns=["file_id", "record_no"])
         if count and not store.holds(layers.OBJECT_MAP, label):
             loaded = store.spark.read.schema(schemas.RAW).parquet(store.loads(layers.RAW)[-1])
-            steps.extend_map(store, loaded, self.allowlist, self.ignore_words, label)
-        self._ingested.upsert(report, label)
+            steps.extend_map(store, self.columns.host_cells(loaded), self.allowlist, self.ignore_words, label)
+        self._log.table.upsert(report, label)
 
     def files(self) -> DataFrame:
-        """The files taken in so far. Rejected ones have a ``problem``."""
-        return self._ingested.read()
+        """Every file met so far. Those that were not loaded have a ``problem``."""
+        return self._log.table.read()
 
     def findings(self) -> DataFrame:
         """The raw table with each row's ``file_id``, ``record_no`` and number of registered hosts."""
         self.store.create(layers.RAW)
         self.store.create(layers.OBJECT_MAP)
-        raw = self.store.read(layers.RAW, f"file_id long, record_no int, {schemas.RAW.toDDL()}")
+        raw = self.store.read(layers.RAW, _TRACED_RAW)
         hosts = F.array_distinct(discovered_hosts("affected_targets", self.ignore_words))
         mentions = raw.select("raw_finding_id", F.explode(hosts).alias("host"))
         registered = listed_hosts(self.store.read(layers.OBJECT_MAP, schemas.OBJECT_MAP), "object_name")

@@ -60,9 +60,10 @@ class IssueRegister:
         reports = staging.finding_hosts(named, self.object_map, self.domain_suffix)
         changes = materialize(merge_entries(reports.select("object_map_id", *aliased(entry))), "issue-changes")
         # Going through the batch's own issues lets Spark scan the announcements without shuffling them,
-        # whenever the batch is small enough to broadcast.
-        known = self.announced().join(changes, _ISSUE, "left_semi")
-        append_once(self.store, NEW_ISSUES, changes.join(known, _ISSUE, "left_anti"), label)
+        # whenever the batch is small enough to broadcast. They are kept by host, so those of others are skipped.
+        hosts = F.col("object_map_id").between(*changes.agg(F.min("object_map_id"), F.max("object_map_id")).first())
+        known = self.announced().where(hosts).join(changes, _ISSUE, "left_semi")
+        append_once(self.store, NEW_ISSUES, changes.join(known, _ISSUE, "left_anti"), label, order=_ISSUE)
         self._register.upsert(changes, label)
 
     def current(self) -> DataFrame:

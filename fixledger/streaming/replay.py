@@ -14,9 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from fixledger.session import bundled_listing, work_folder
 from fixledger.sources.files import safe_file_name, write_files
 from fixledger.sources.filesystem import FileSystem
-from fixledger.streaming.ingest import watch_csv_folder
+from fixledger.streaming.folders import EVERY_FILE, WatchedFolder, watch_csv_folder
 
-StartJob = Callable[[DataFrame], StreamingQuery]
+Source = DataFrame | WatchedFolder
+StartJob = Callable[[Source], StreamingQuery]
 
 DELIVERIES = 3
 
@@ -26,7 +27,7 @@ def replay_rows(rows: DataFrame, key: str, start_job: StartJob, deliveries: int
     spark = rows.sparkSession
     waiting = work_folder(spark, "deliveries")
     rows.withColumn("delivery", _delivery(key, deliveries)).write.partitionBy("delivery").parquet(waiting)
-    _deliver(spark, waiting, spark.readStream.schema(rows.schema).options(recursiveFileLookup=True).parquet, start_job)
+    _deliver(spark, waiting, spark.readStream.schema(rows.schema).options(**EVERY_FILE).parquet, start_job)
 
 
 def replay_csv_files(csv_files: DataFrame, start_job: StartJob, deliveries: int = DELIVERIES) -> None:
@@ -42,7 +43,7 @@ def _delivery(key: str, deliveries: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(deliveries))
 
 
-def _deliver(spark: SparkSession, waiting: str, watch: Callable[[str], DataFrame], start_job: StartJob) -> None:
+def _deliver(spark: SparkSession, waiting: str, watch: Callable[[str], Source], start_job: StartJob) -> None:
     files, watched = FileSystem(spark, waiting), work_folder(spark, "watched")
     with bundled_listing(spark):
         for delivery in files.names(waiting):

@@ -9,17 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from fixledger.functions.dates import NULL_DATES
 from fixledger.functions.expressions import first_label
 from fixledger.operators import tracking
-from fixledger.operators.keys import dedup_first, join_lookup
+from fixledger.operators.keys import join_lookup
 from fixledger.schemas import STAGING, TRACKING_COLUMNS
 from fixledger.session import checkpoint
-from fixledger.sources.inputs import read_tracking_files
+from fixledger.sources.inputs import parse_tracking_files, tracking_rows
 from fixledger.sources.store import Store
 from fixledger.streaming.batches import UpsertTable, append_once, start_stream
+from fixledger.streaming.folders import FileLog, WatchedFolder
 
 STATE = "tracking.state"
 QUARANTINE = "tracking.quarantine"
 SEEN_FILES = "tracking.seen_files"
-UNUSABLE_FILES = "tracking.unusable_files"
+DELIVERED_FILES = "tracking.delivered_files"
 
 _STATE = ", ".join(
     [
@@ -42,20 +43,30 @@ class TrackingState:
         self.null_dates = null_dates
         self._state = UpsertTable(store, STATE, _STATE, tracking.merge_states)
         self._seen = UpsertTable(store, SEEN_FILES, "feed_id long")
+        self._log = FileLog(store, DELIVERED_FILES)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of tracking rows; see ``start_stream``."""
         return start_stream(feed, self.store, "tracking", self.store_batch, every)
 
-    def start_on_files(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Like ``start``, on a stream of numbered tracking CSV files; see ``watch_csv_folder``."""
+    def start_on_files(
+        self, folder: WatchedFolder, every: str | None = None, key: str = tracking.KEY
+    ) -> StreamingQuery:
+        """Like ``start``, on a watched folder of numbered tracking files whose issues are in the column ``key``."""
 
         def store_files(batch: DataFrame, label: str) -> None:
-            feed, unusable = read_tracking_files(checkpoint(dedup_first(batch, ["file_id"], ["file_name"])))
-            append_once(self.store, UNUSABLE_FILES, unusable, label)
-            self.store_batch(feed, label)
+            if not self._log.table.holds(label):
+                parsed = parse_tracking_files(batch, key)
+                report = self._log.judge(parsed)
+                usable = report.where(F.isnull("problem")).select("file_path")
+                self.store_batch(tracking_rows(parsed, key, usable), label)
+                self._log.table.upsert(report, label)
 
-        return start_stream(files, self.store, "tracking_files", store_files, every)
+        return folder.start(self.store, "tracking_folder", store_files, every)
+
+    def files(self) -> DataFrame:
+        """Every file that ``start_on_files`` has met. Those that could not be used have a ``problem``."""
+        return self._log.table.read()
 
     def store_batch(self, feed: DataFrame, label: str) -> None:
         """Apply one batch. Its files are marked as seen last, so a second try sees the same new files."""

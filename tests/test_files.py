@@ -5,12 +5,13 @@ import os
 from datetime import date, datetime
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from fixledger.errors import InputError
-from fixledger.operators.tracking import clean_tracking
+from fixledger.operators.tracking import apply_tracking, clean_tracking, rejected_feeds, tracking_state
 from fixledger.queries import documents
 from fixledger.schemas import TRACKING_COLUMNS
 from fixledger.session import session_settings
@@ -18,6 +19,7 @@ from fixledger.sources import csv_files, exports, workbooks
 from fixledger.sources.files import read_files, write_files
 from fixledger.sources.html_tables import html_tables
 from fixledger.sources.inputs import load_tracking_feed
+from fixledger.sources.tables import read_table
 from fixledger.sources.xlsx import column_letters, column_number
 from tests.awkward_data import write_data_folder
 from tests.support import rows_of, table
@@ -46,14 +48,15 @@ def test_clean_csv_of_no_rows_is_its_header(spark, tmp_path):
     assert [file.read_text() for file in (tmp_path / "csv").glob("*.csv")] == ['"a","b"\n']
 
 
-def test_the_sorted_export_is_in_order_across_its_files(spark, data_dir, tmp_path):
+def test_the_sorted_export_is_in_order_across_its_files(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_FILES_PER_FOLDER", 3)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         count = documents.sorted_report_export(spark, data_dir, str(tmp_path / "report")).count()
-    files, positions = sorted((tmp_path / "report").glob("*.csv")), []
+    files, positions = sorted((tmp_path / "report").glob("*/*.csv")), []
     for file in files:
         with file.open(newline="", encoding="utf-8") as text:
             positions += [int(row["sort_position"]) for row in csv.DictReader(text)]
-    assert len(files) > 1 and positions == list(range(1, count + 1))
+    assert len(files) > len({file.parent for file in files}) > 1 and positions == list(range(1, count + 1))
 
 
 def test_workbooks_keep_every_character_and_split_at_the_row_limit(spark, tmp_path):
@@ -130,10 +133,39 @@ def test_a_task_that_dies_midway_leaves_no_partial_file(spark, tmp_path):
 def test_a_tracking_template_applies_unchanged(spark, tmp_path):
     values = ("Low", "ann", 'say "hi",\nbye', "STIG", "why", None, datetime(2025, 3, 9, 2, 30), datetime(1900, 1, 1))
     issue = {"finding_object_id": 7, **dict(zip(TRACKING_COLUMNS, values))}
-    folder = write_data_folder(tmp_path, {"prod_findings": [{"prod_finding_id": id, **issue} for id in (1, 2)]})
+    finer = {**issue, "finding_object_id": 8, "end_date": datetime(2025, 4, 1, 12, 0, 0, 250_000)}
+    rows = [{"prod_finding_id": id, **row} for id, row in enumerate([issue, issue, finer])]
+    folder = write_data_folder(tmp_path, {"prod_findings": rows})
     documents.tracking_template(spark, folder, str(tmp_path / "template"))
     feed = load_tracking_feed(spark, str(tmp_path / "template"))
-    assert rows_of(clean_tracking(feed).drop("feed_id")) == [(7, *values)]
+    assert rows_of(clean_tracking(feed).drop("feed_id")) == [(7, *values), (8, *values[:-1], None)]
+    production = read_table(spark, folder, "prod_findings")
+    applied = apply_tracking(production, tracking_state(feed, rejected_feeds(feed)))
+    assert rows_of(applied, *TRACKING_COLUMNS) == rows_of(production, *TRACKING_COLUMNS)
+
+
+@pytest.mark.parametrize("ids_per_broadcast", [1_000_000, 3])
+def test_a_folder_loses_no_file(spark, tmp_path, monkeypatch, ids_per_broadcast):
+    monkeypatch.setattr("fixledger.sources.files._IDS_PER_BROADCAST", ids_per_broadcast)
+    monkeypatch.setattr("fixledger.sources.files.MAX_FILE_BYTES", 50_000)
+    book = build_workbook(Tab("Findings", grid([["Category", "Severity", "Issue Name"]], 2)))
+    contents = {".a.xlsx": book, "_old/b é%20.xlsx": book, "_x.xlsx": book, "c.xlsx": b"", "d é%20.xlsx": book}
+    for name, content in {**contents, "e.xlsx": bytes(50_001), "f.xlsx": book, "_SUCCESS": b""}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    report = workbooks.intake_report(workbooks.sheet_rows(read_files(spark, str(tmp_path))), workbooks.SheetLayout())
+    verdicts = ["ok", "ok", "ok", "unreadable", "ok", "unreadable", "ok"]
+    assert rows_of(report, "file_id", "verdict") == list(enumerate(verdicts, 1))
+
+
+def test_a_union_takes_any_number_of_headers(spark, store, tmp_path):
+    wide = ",".join(f"h{number}" for number in range(10_000))
+    files = [{"file_id": 1, "file_bytes": f"{wide}\n{wide}".encode()}, {"file_id": 2, "file_bytes": b"h7,x\na,b"}]
+    cells = documents.union_csv_by_name(spark, write_data_folder(tmp_path, {"csv_files": files}), store.root)
+    assert cells.count() == 2 * 10_001
+    assert rows_of(cells.where("file_id = 2").dropna(), "column_name", "cell_text") == [("H7", "a"), ("X", "b")]
+    stored = pq.read_table(store.loads(documents.CSV_UNION)[0].removeprefix("file:")).sort_by("file_id")
+    assert (stored.num_columns, stored["h7"].to_pylist()) == (10_003, ["h7", "a"])
 
 
 def test_insert_statements_recreate_their_rows(spark):

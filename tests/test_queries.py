@@ -93,6 +93,37 @@ def test_assessment_full_run_chains_the_steps(run):
     assert_same_rows(run["assessment_full_run"].rows, connection.sql(sql.statement("resume_stopped_run")).fetchall())
 
 
+def test_strict_full_run_stops_once_for_each_kind_of_offender(run):
+    findings = list(brute_force.clean_workbooks(run.folder))
+    connection = _with_raw_findings(run.folder, findings)
+
+    def figures(text: str) -> tuple:
+        return connection.sql(sql.expand(text)).fetchone()
+
+    connection.sql(f"CREATE TABLE extended AS {sql.statement('extend_object_map')}")
+    connection.sql("FROM extended").create_view("object_map")
+    progress = "count(*), count(DISTINCT finding_object_id), count(*) FILTER (fixed = 'Y')"
+    published = figures(f"SELECT {progress} FROM @resume_stopped_run")
+    staged, hosts, old, repeats = figures("""
+        SELECT (SELECT count(*) FROM @stage_findings), (SELECT count(*) FROM extended),
+               (SELECT count(*) FROM prod_findings), (SELECT count(*) FROM @tracking_file_audit WHERE NOT accepted)
+    """)
+    bad_books = sum(row[2] != "ok" for row in brute_force.workbook_intake_audit(run.folder))
+    stops = {1: ("bad_workbook", bad_books, 0), 6: ("repeated_key", repeats, staged)}
+    stops[7] = "bad_row", staged - published[0], old
+
+    expected, attempt = [], 1
+    for step, rows in enumerate([len(findings), len(findings), hosts, staged, staged, staged, published[0]], 1):
+        if step in stops and stops[step][1]:
+            expected.append((attempt, step, "stopped", *stops[step], old))
+            attempt += 1
+        expected.append((attempt, step, "done", None, 0, rows, rows if step == 7 else old))
+    result = run["strict_full_run"].rows
+    assert [(*row[:6], row[8]) for row in result] == expected
+    assert result[-1][5:8] == published
+    assert all((row[6] is None) == (row[7] is None) == (row[1] < 5) for row in result)
+
+
 def test_stream_ingest_files_equals_one_batch(run):
     findings, rows = brute_force.csv_findings(run.folder), run["stream_ingest_files"].rows
     mapped = """

@@ -2,17 +2,17 @@
 
 import json
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
 
 from fixledger.cli import main
-from fixledger.errors import InputError, PublishRefused
+from fixledger.errors import InputError, InputRefused, PublishRefused
 from fixledger.plans import layers
 from fixledger.plans.report import findings_report
 from fixledger.plans.run import STEPS, AssessmentRun, run_assessment
-from fixledger.settings import SourceSettings, load_settings
+from fixledger.settings import SourceColumns, SourceSettings, load_settings
 from fixledger.sources.workbooks import SheetLayout
 from tests.support import assert_same_rows, embedded_database, rows_of, table
 from tests.workbook_builder import Tab, build_workbook, grid
@@ -201,6 +201,58 @@ def test_a_strict_run_stops_at_unusable_input(spark, settings, tmp_path, step, s
     assert not any(run.store.loads(name) for name in layers.TABLES)
 
 
+def test_a_strict_run_keeps_production_until_every_offender_is_withdrawn(spark, settings, tmp_path):
+    deliver(tmp_path / "inbox", "d.xlsx", build_workbook(Tab("One", grid([HEADERS, ["Ops", "Odd", "X", "SQL01"]], 2))))
+    deliver(tmp_path / "tracking", "week2.csv", "finding_object_id,assigned_to\n1,a\n1,b\n")
+    for number in range(12):
+        deliver(tmp_path / "tracking", f"week3-{number}.csv", "")
+    run = AssessmentRun.start(spark, replace(settings, strict=True))
+    run.store.take_over(layers.PRODUCTION, table(spark, "finding_name string", [("old",)]))
+    with pytest.raises(InputError, match="not stopped"):
+        run.withdraw_offenders()
+    stops = [("clean", "bad_workbook", 1), ("track", "bad_tracking_file", 12), ("track", "repeated_key", 1)]
+    for step, reason, count in [*stops, ("publish", "bad_row", 1)]:
+        with pytest.raises(InputRefused) as stop:
+            run.proceed()
+        assert (run.pending()[0], stop.value.reason, stop.value.offenders.count()) == (step, reason, count)
+        assert rows_of(run.store.report(), "finding_name") == [("old",)]
+        run.withdraw_offenders()
+    assert rows_of(run.proceed(), *SHOWN) == REPORT
+
+
+def test_a_strict_run_stops_at_a_rejected_csv_file(spark, settings, tmp_path):
+    deliver(tmp_path / "csv", "other.csv", "ServerName\nSQL01")
+    run = AssessmentRun.start(spark, from_csv(settings, tmp_path / "csv", "Ops,Low,Old build,SQL02", strict=True))
+    with pytest.raises(InputRefused, match="bad_csv_file"):
+        run.proceed()
+    assert not run.store.loads(layers.RAW)
+    assert rows_of(run.store.read(layers.CSV_INTAKE), "problem", "records") == [("no_known_column", 0), (None, 1)]
+
+
+def test_a_source_can_name_its_own_columns_and_rows_are_stamped(spark, settings, tmp_path):
+    began = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+    own = replace(
+        settings,
+        workbooks=None,
+        csv_files=deliver(tmp_path / "csv", "a.csv", "Category,Severity,Issue Name,Servers\nOps,Low,Old,SQL02"),
+        tracking=deliver(tmp_path / "own", "a.csv", "Ticket No,assigned_to\n1,ann"),
+        columns=SourceColumns(hosts="Servers", tracking_key="ticket no"),
+    )
+    assert rows_of(run_assessment(spark, own), "normalized_object", "assigned_to") == [("SQL02", "ann")]
+
+    store, [(user,)] = layers.Layers(spark, own.store), spark.sql("SELECT current_user()").collect()
+    stamps = {
+        layers.RAW: ["raw_load_time"],
+        layers.STAGING: ["stg_load_date", "stg_created_by"],
+        layers.PRODUCTION: ["prod_created_date", "prod_created_by", "prod_modified_date", "prod_modified_by"],
+    }
+    for name, columns in stamps.items():
+        for column, value in zip(columns, *rows_of(store.read(name), *columns)):
+            assert value == user if column.endswith("_by") else began <= value <= datetime.now(UTC).replace(tzinfo=None)
+    raw = table(spark, "affected_targets string, notes string", [("a", "b")])
+    assert rows_of(SourceColumns(hosts="notes").host_cells(raw), "affected_targets") == [("b",)]
+
+
 def test_the_report_needs_neither_store_nor_tracking(spark):
     schema = "raw_finding_id long, category string, severity string, issue_name string, affected_targets string"
     raw = table(spark, schema, [(number, *finding) for number, finding in enumerate(FINDINGS)][::-1])

@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fixledger.operators import sequences, staging
@@ -14,10 +15,13 @@ from fixledger.operators.graph import connected_components
 from fixledger.operators.host_audits import approx_hosts_per_issue
 from fixledger.operators.keys import join_lookup
 from fixledger.operators.ordering import sort_rows
+from fixledger.plans import steps
 from fixledger.queries import sql
 from fixledger.queries.catalog import all_queries
 from fixledger.schemas import FINDING_COLUMNS
 from fixledger.session import session_settings
+from fixledger.sources.files import read_files
+from fixledger.streaming.ingest import FileIngest, watch_csv_folder
 from tests.awkward_data import write_data_folder
 from tests.support import assert_same_rows, duck, rows_of, table
 
@@ -129,5 +133,29 @@ def test_staging_checks_names_per_host_and_shuffles_no_findings(spark):
     assert not re.search(r"Condition : .*RLIKE", plan)
 
 
+def shuffled_columns(df) -> set[str]:
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(df))
+    return set(re.findall(r"(\w+)#", ", ".join(inputs)))
+
+
+def test_no_file_contents_or_target_texts_are_shuffled(spark, store, data_dir, tmp_path, monkeypatch):
+    def note_shuffles(writer, *arguments, **options):
+        shuffled.update(shuffled_columns(writer._df))
+        write(writer, *arguments, **options)
+
+    shuffled, write = set(), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_shuffles)
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "1_a.csv").write_text("Category\nOps")
+    with session_settings(spark, AS_IF_LARGE):
+        shuffled |= shuffled_columns(all_queries()["flag_duplicates"](spark, data_dir))
+        assert "_digest" in shuffled and not shuffled & {"affected_targets", "issue_name"}
+        steps.load_csv_files(store, read_files(spark, str(inbox)))
+        job = FileIngest(store, table(spark, "server_name string", [("SQL01",)]))
+        job.start(watch_csv_folder(spark, str(inbox))).awaitTermination()
+        shuffled |= shuffled_columns(all_queries()["sheets_to_csv"](spark, data_dir))
+    assert "file_path" in shuffled and not shuffled & {"content", "file_bytes", "text", "record_texts"}
+
+
 def test_work_queues_are_cut_before_the_shuffle(spark, data_dir):
     assert "10, Partial" in plan_of(all_queries()["assignee_work_queue"](spark, data_dir))

@@ -1,5 +1,7 @@
 """Streaming jobs store every input once, whatever the batches, repeats and restarts."""
 
+import os
+import time
 from datetime import date, datetime
 
 import pytest
@@ -9,8 +11,8 @@ from pyspark.sql import functions as F
 from fixledger import schemas
 from fixledger.plans import layers
 from fixledger.sources.store import Store
-from fixledger.streaming import ingest, issue_register, tracking_state
-from fixledger.streaming.batches import UpsertTable, start_stream
+from fixledger.streaming import batches, ingest, issue_register, tracking_state
+from fixledger.streaming.batches import UpsertTable, append_once, start_stream
 from fixledger.streaming.daily_intake import DailyIntake
 from tests.support import rows_of, table
 
@@ -60,7 +62,44 @@ def test_files_are_ingested_once(spark, store, tmp_path, monkeypatch):
     assert findings == [(1, 7, 1, 1), (2, 7, 2, 0), (3, 3, 1, 2)]
     hosts = rows_of(store.read(layers.OBJECT_MAP), "object_map_id", "object_name")
     assert hosts == [(1, "Unknown"), (2, "SQL02"), (3, "SQL01")]
-    assert rows_of(job.files(), "file_id", "problem") == [(3, None), (7, None), (8, "no_known_column")]
+    verdicts = [(3, None), (7, "repeated_file"), (7, None), (8, "no_known_column")]
+    assert rows_of(job.files(), "file_id", "problem") == verdicts
+
+
+@pytest.mark.parametrize("kind", ["findings", "tracking"])
+def test_every_delivered_file_is_loaded_or_listed(spark, store, tmp_path, monkeypatch, kind):
+    def deliver(name: str, *numbers: int) -> None:
+        (inbox / name).write_text("".join(f"finding_object_id,notes\n{number},{number}\n" for number in numbers))
+
+    (inbox := tmp_path / "in box").mkdir()
+    folder = ingest.watch_csv_folder(spark, str(inbox), numbered=True)
+    if kind == "findings":
+        job = ingest.FileIngest(store, table(spark, "server_name string", [("SQL01",)]))
+        start, loaded = job.start, job.findings
+    else:
+        job = tracking_state.TrackingState(store)
+        start, loaded = job.start_on_files, job.current
+
+    for name, *numbers in [("2025_q1.csv", 1), ("2025_q2.csv", 2), ("3_empty.csv",), ("_100% hidden.csv", 4)]:
+        deliver(name, *numbers)
+    start(folder).awaitTermination()
+    deliver("3_old.csv", 3)
+    os.utime(inbox / "3_old.csv", (time.time() - 30 * 86_400,) * 2)
+    start(folder).awaitTermination()
+    deliver("5_new checkpoint.csv", 5)
+    with monkeypatch.context() as patch:
+        patch.setattr(batches, "PROGRESS_FOLDER", "other-streams")
+        start(folder).awaitTermination()
+
+    assert rows_of(loaded(), "notes") == [("1",), ("3",), ("4",), ("5",)]
+    assert rows_of(job.files(), "file_name", "problem", "records") == [
+        ("2025_q1.csv", None, 1),
+        ("2025_q2.csv", "number_taken", 0),
+        ("3_empty.csv", "empty", 0),
+        ("3_old.csv", None, 1),
+        ("5_new checkpoint.csv", None, 1),
+        ("_100% hidden.csv", None, 1),
+    ]
 
 
 def test_a_late_tracking_file_fills_gaps_but_overrides_nothing(spark, store, tmp_path, monkeypatch):
@@ -84,7 +123,7 @@ def test_tracking_files_can_arrive_as_csv(spark, store, tmp_path):
     (inbox / "11_keyless.csv").write_text("notes\nx\n")
     job.start_on_files(ingest.watch_csv_folder(spark, str(inbox), numbered=True)).awaitTermination()
     assert rows_of(job.current(), "finding_object_id", "notes", "fixed", "updates") == [(1, None, "Y", 2)]
-    assert rows_of(store.read(tracking_state.UNUSABLE_FILES), "file_id", "problem") == [(11, "missing_headers")]
+    assert rows_of(job.files(), "file_id", "problem") == [(9, None), (10, None), (11, "missing_headers")]
 
 
 def test_an_issue_is_announced_once(spark, store, tmp_path, monkeypatch):
@@ -119,6 +158,13 @@ def test_upserts_are_compacted_without_changing_the_table(spark, store):
     assert rows_of(counts.read()) == [(0, 3), (1, 2), (2, 1)]
 
 
+def test_a_hundred_batches_are_read_from_a_few_folders(spark, store):
+    for batch in (*range(100), 7):
+        append_once(store, "test.log", spark.range(batch, batch + 1, numPartitions=1), f"batch_{batch}", order=["id"])
+        assert len(store.loads("test.log")) <= batches.MAX_LOADS
+    assert rows_of(store.read("test.log")) == [(batch,) for batch in range(100)]
+
+
 def test_batches_can_split_hot_keys(spark, store, tmp_path):
     inbox, seen = Inbox(spark, tmp_path / "inbox", "id long"), []
     inbox.deliver((1,))
