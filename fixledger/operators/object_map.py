@@ -85,14 +85,13 @@ def map_additions(
     stamp: Stamp | None = None,
 ) -> DataFrame:
     """The rows to insert into the map: Unknown if it is missing, then new approved hosts by name."""
-    require_approved_hosts(allowlist)
-    hosts = raw.select(F.explode(discovered_hosts("affected_targets", ignore_words)).alias("host")).distinct()
-    newcomers = new_objects(keep_allowlisted(hosts, allowlist), object_map)
-    newcomers = sort_rows(newcomers.where(~is_one_of("host", [UNKNOWN_HOST])), ["host"], "place")
-    unknown_id, last_id = map_ids(object_map)
-    ids = F.col("place") + (last_id + 1 if unknown_id is None else last_id)
-    rows = _as_map_rows(newcomers.withColumns({"object_map_id": ids, "object_name": F.col("host")}), stamp)
-    return unknown_row(raw.sparkSession, last_id + 1, stamp).union(rows) if unknown_id is None else rows
+    newcomers = new_objects(_approved_hosts(raw, allowlist, ignore_words), object_map)
+    return _registered(newcomers, *map_ids(object_map), stamp)
+
+
+def new_object_map(raw: DataFrame, allowlist: DataFrame, ignore_words: Sequence[str] = IGNORE_WORDS) -> DataFrame:
+    """A map of Unknown and the approved hosts that the findings name."""
+    return _registered(_approved_hosts(raw, allowlist, ignore_words), unknown_id=None, last_id=0, stamp=None)
 
 
 def extend_object_map(
@@ -107,6 +106,19 @@ def extend_object_map(
     return object_map.unionByName(additions, allowMissingColumns=True)
 
 
+def _approved_hosts(raw: DataFrame, allowlist: DataFrame, ignore_words: Sequence[str]) -> DataFrame:
+    require_approved_hosts(allowlist)
+    hosts = raw.select(F.explode(discovered_hosts("affected_targets", ignore_words)).alias("host")).distinct()
+    return keep_allowlisted(hosts, allowlist).where(F.col("host") != UNKNOWN_HOST.upper())
+
+
+def _registered(newcomers: DataFrame, unknown_id: int | None, last_id: int, stamp: Stamp | None) -> DataFrame:
+    ids = F.col("place") + (last_id + 1 if unknown_id is None else last_id)
+    placed = sort_rows(newcomers, ["host"], "place")
+    rows = _as_map_rows(placed.withColumns({"object_map_id": ids, "object_name": F.col("host")}), stamp)
+    return unknown_row(newcomers.sparkSession, last_id + 1, stamp).union(rows) if unknown_id is None else rows
+
+
 def _as_map_rows(rows: DataFrame, stamp: Stamp | None) -> DataFrame:
     stamped = with_audit_columns(rows, ["created_date", "modified_date"], ["created_by", "modified_by"], stamp)
     return conform_to_schema(stamped, OBJECT_MAP, keep_empty=True)

@@ -68,47 +68,63 @@ def finding_hosts(raw: DataFrame, object_map: DataFrame, domain_suffix: str | No
     return keep_mapped(hosts.drop("affected_targets"), object_map)
 
 
-def explode_findings(raw: DataFrame, domain_suffix: str | None) -> DataFrame:
-    """Pair every target of a finding with every one of its categories.
+def linked_targets(
+    raw: DataFrame, object_map: DataFrame, domain_suffix: str | None, fallback_id: int | None = None
+) -> DataFrame:
+    """Every target of each finding, normalised once and with its ``object_map_id``, which is null if rejected.
 
-    ``is_repeat`` marks pairs whose host and category the finding has already named, in any case.
+    With ``fallback_id``, valid but unregistered names get that id and are marked ``is_fallback``.
     """
-    names = F.transform(F.split("affected_targets", ";"), lambda piece: F.when(~is_blank(piece), qualified_host(piece)))
-    names = F.transform(names, lambda name: without_domain(name, domain_suffix))
+    names = F.transform("targets", lambda piece: F.when(~is_blank(piece), qualified_host(piece)))
     categories = F.transform(F.split(upper("category"), ";"), lambda piece: F.trim(piece))
-    findings = raw.select(
-        *SOURCE_COLUMNS,
-        F.when(F.col("affected_targets").contains(";"), repeat_marks(names)).alias("host_repeats"),
-        F.when(F.col("category").contains(";"), repeat_marks(categories)).alias("category_repeats"),
-    )
-    repeats_host = is_marked("host_repeats", F.col("target_pos") - 1)
-    repeats_category = is_marked("category_repeats", F.col("finding_category_pos") - 1)
-    return explode_delimited(explode_targets(findings, domain_suffix), "category", "finding_category").select(
-        "raw_finding_id",
-        "target_pos",
-        F.col("finding_category_pos").alias("category_pos"),
-        "normalized_object",
-        F.col("issue_name").alias("finding_name"),
-        "finding_category",
-        F.col("severity").alias("risk_level"),
-        F.col("target").alias("impacted_objects"),
-        (repeats_host | repeats_category).alias("is_repeat"),
+    repeats = {
+        "host_repeats": F.when(F.size("names") > 1, repeat_marks(F.col("names"))),
+        "category_repeats": F.when(F.col("category").contains(";"), repeat_marks(categories)),
+    }
+    targets = (
+        raw.select(*SOURCE_COLUMNS, F.split("affected_targets", ";").alias("targets"))
+        .withColumn("names", F.transform(names, lambda name: without_domain(name, domain_suffix)))
+        .withColumns(repeats)
+        .select("*", F.posexplode_outer("names").alias("index", "normalized_object"))
+        .dropna(subset="normalized_object")
+        .select(
+            "raw_finding_id",
+            (F.col("index") + 1).alias("target_pos"),
+            "normalized_object",
+            F.col("issue_name").alias("finding_name"),
+            F.col("severity").alias("risk_level"),
+            F.trim(F.get("targets", "index")).alias("impacted_objects"),
+            is_marked("host_repeats", F.col("index")).alias("is_repeat"),
+            "category",
+            "category_repeats",
+        )
     )
+    linked = link_objects(targets, object_map)
+    if fallback_id is None:
+        return linked
+    falls_back = F.col("object_map_id").isNull() & name_defect("normalized_object").isNull()
+    map_id = F.when(falls_back, F.lit(fallback_id)).otherwise(F.col("object_map_id"))
+    return linked.withColumns({"is_fallback": falls_back, "object_map_id": map_id})
 
 
 def linked_pairs(
     raw: DataFrame, object_map: DataFrame, domain_suffix: str | None, fallback_id: int | None = None
 ) -> DataFrame:
-    """All pairs of target and category with their ``object_map_id``, which is null for rejected ones.
+    """Pair each of the ``linked_targets`` with every category of its finding.
 
-    With ``fallback_id``, valid but unregistered names get that id and are marked ``is_fallback``.
+    ``is_repeat`` marks pairs whose host and category the finding has already named, in any case.
     """
-    pairs = link_objects(explode_findings(raw, domain_suffix), object_map)
-    if fallback_id is None:
-        return pairs
-    falls_back = F.col("object_map_id").isNull() & name_defect("normalized_object").isNull()
-    map_id = F.when(falls_back, F.lit(fallback_id)).otherwise(F.col("object_map_id"))
-    return pairs.withColumns({"is_fallback": falls_back, "object_map_id": map_id})
+    targets = linked_targets(raw, object_map, domain_suffix, fallback_id)
+    pairs = explode_delimited(targets, "category", "finding_category")
+    repeats_category = is_marked("category_repeats", F.col("finding_category_pos") - 1)
+    return pairs.select(
+        "raw_finding_id",
+        "target_pos",
+        F.col("finding_category_pos").alias("category_pos"),
+        *(name for name in STAGED_VALUES if name != "object_map_id"),
+        (F.col("is_repeat") | repeats_category).alias("is_repeat"),
+        *(name for name in ("object_map_id", "is_fallback") if name in targets.columns),
+    )
 
 
 def is_staged() -> Column:

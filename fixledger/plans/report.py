@@ -12,7 +12,7 @@ from fixledger.operators.columns import require_columns
 from fixledger.operators.constraints import production_rules
 from fixledger.operators.issues import report_view
 from fixledger.operators.keys import join_lookup
-from fixledger.operators.object_map import extend_object_map, unknown_row
+from fixledger.operators.object_map import extend_object_map, new_object_map
 from fixledger.operators.ranking import issue_key, issue_ranks
 from fixledger.operators.rules import breaks_any
 from fixledger.schemas import STAGING, TRACKING_COLUMNS
@@ -35,10 +35,13 @@ def findings_report(
     require_columns(raw, staging.SOURCE_COLUMNS, "the raw findings")
     require_columns(allowlist, ["server_name"], "the allow-list")
     state = None if feed is None else tracking.tracking_state(feed, tracking.rejected_feeds(feed))
-    hosts = unknown_row(raw.sparkSession) if object_map is None else object_map
-    require_columns(hosts, ["object_map_id", "object_name"], "the object map")
+    if object_map is None:
+        hosts = new_object_map(raw, allowlist, ignore_words)
+    else:
+        require_columns(object_map, ["object_map_id", "object_name"], "the object map")
+        hosts = extend_object_map(object_map, raw, allowlist, ignore_words)
 
-    hosts = materialize(extend_object_map(hosts, raw, allowlist, ignore_words), "object-map")
+    hosts = materialize(hosts, "object-map")
     staged = materialize(staging.staged_pairs(staging.linked_pairs(raw, hosts, domain_suffix)), "staged")
     # Tracking is attached to the issues, so the much longer table of rows is joined only once.
     untracked = {name: F.lit(None).cast(STAGING[name].dataType) for name in TRACKING_COLUMNS}
