@@ -67,5 +67,5 @@ def with_group_figures(
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), _SALTS).cast("int"))
     used = F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
     groups = salted.groupBy(*keys).agg(used, *aliased(figures)).where(F.lit(True) if keep is None else keep)
-    copies = groups.withColumn("salt", F.explode(constant(list(range(_SALTS)), "array<int>")))
-    return salted.join(copies.where(F.bit_get("salts", "salt") == 1), [*keys, "salt"]).drop("salt", "salts")
+    salts = F.filter(constant(list(range(_SALTS)), "array<int>"), lambda salt: F.bit_get("salts", salt) == 1)
+    return salted.join(groups.withColumn("salt", F.explode(salts)), [*keys, "salt"]).drop("salt", "salts")
