@@ -45,26 +45,23 @@ def remove_repeated_substrings(
         raise InputError("length must be at least 2, and bucket_pieces positive")
     key, data = digest(doc_id, text), as_bytes(text)
     texts = docs.select(key.alias("key"), data.alias("data"), F.lit(1).cast("long").alias("copies"))
-    runs = _repeated_windows(texts, length, bucket_pieces)
-    by_text = runs.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("runs"))
-    spans = by_text.select("key", _covered_spans(F.col("runs"), length).alias("spans"))
 
     def result(found: Column) -> Column:
         removed = F.coalesce(found["spans"], F.array())
         return record(removed_spans=removed, kept=let(data, lambda whole: _outside(whole, removed)))
 
-    return attach(docs, key, spans, result)
+    return attach(docs, key, _repeated_spans(texts, length, bucket_pieces), result)
 
 
-def _repeated_windows(texts: DataFrame, length: int, bucket_pieces: int) -> DataFrame:
-    """The runs of window starts, ``first`` to ``last``, whose windows occur more than once, by ``key``."""
+def _repeated_spans(texts: DataFrame, length: int, bucket_pieces: int) -> DataFrame:
+    """The ``spans`` that repeated windows cover, for each ``key`` that has any."""
     levels, settled = [], []
     for anchor_length in sorted({max(1, length // 4), max(1, length * 4 // 5), length}):
         places = _shared_pieces(texts, length, anchor_length, bucket_pieces)
         distinct = places.groupBy("anchor", "crowded", "piece", "data").agg(F.sum("copies").alias("copies"))
         pieces = stage(distinct.withColumnRenamed("piece", "key"), "distinct-pieces")
         settled.append(pieces.where(~F.col("crowded")).withColumn("level", F.lit(len(levels))))
-        levels.append(places.select(F.col("key").alias("whole"), "start", "piece"))
+        levels.append(places.selectExpr("key AS whole", "start AS offset", "piece"))
         texts = pieces.where("crowded").select("key", "data", "copies")
         if texts.count() == 0:
             break
@@ -76,15 +73,15 @@ def _repeated_windows(texts: DataFrame, length: int, bucket_pieces: int) -> Data
     )
     # Buckets of like size take like numbers of steps when they are sorted side by side.
     search = partial(_search_buckets, length=length)
-    found = buckets.sortWithinPartitions("size").mapInArrow(search, "level int, key binary, first long, last long")
+    found = buckets.sortWithinPartitions("size").mapInArrow(search, "level int, key binary, start long, end long")
     found = stage(found, "repeats")
 
-    runs = found.drop("level").limit(0)
+    spans = found.drop("level").limit(0)
     for level, places in reversed(list(enumerate(levels))):
-        in_pieces = runs.union(found.where(F.col("level") == level).drop("level"))
-        placed = join_lookup(places, in_pieces, {"key": "piece"}, "inner")
-        runs = placed.selectExpr("whole AS key", "start + first AS first", "start + last AS last")
-    return runs
+        in_pieces = _merged(spans.union(found.where(F.col("level") == level).drop("level")))
+        placed = join_lookup(places, in_pieces, {"key": "piece"}, "inner").select("whole", "offset", F.inline("spans"))
+        spans = placed.selectExpr("whole AS key", "offset + start AS start", "offset + end AS end")
+    return _merged(spans)
 
 
 def _shared_pieces(texts: DataFrame, length: int, anchor_length: int, bucket_pieces: int) -> DataFrame:
@@ -103,7 +100,8 @@ def _shared_pieces(texts: DataFrame, length: int, anchor_length: int, bucket_pie
     def pieces(data: Column) -> Column:
         return F.transform("cuts", lambda at: at.withField("data", F.substring(data, at["start"] + 1, at["size"])))
 
-    places = texts.join(stage(wanted, "shared-cuts"), "key").select("key", "copies", F.inline(let(F.col("data"), pieces)))
+    concerned = texts.join(stage(wanted, "shared-cuts"), "key")
+    places = concerned.select("key", "copies", F.inline(let(F.col("data"), pieces)))
     return stage(places.withColumn("piece", digest("data")).drop("size"), "pieces")
 
 
@@ -151,7 +149,7 @@ def _anchors(data: np.ndarray, length: int, anchor_length: int) -> tuple[np.ndar
 
 
 def _search_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Find the runs of repeated windows in the pieces of each bucket."""
+    """For each run of repeated windows in the pieces of each bucket, the span that it covers."""
     for batch in batches:
         sizes = batch["size"].to_numpy()
         for part in bounded_slices(sizes, _BYTES_SORTED_AT_ONCE):
@@ -166,8 +164,8 @@ def _search_buckets(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
             repeated[windows + 1] = np.bincount(kinds, copies.to_numpy()[owners[windows]])[kinds] > 1
             firsts, ends = np.flatnonzero(np.diff(repeated)).reshape(-1, 2).T
             piece = owners[firsts]
-            columns = [levels.take(piece), keys.take(piece), firsts - offsets[piece], ends - 1 - offsets[piece]]
-            yield pa.record_batch(columns, ["level", "key", "first", "last"])
+            span = firsts - offsets[piece], ends - offsets[piece] + length - 1
+            yield pa.record_batch([levels.take(piece), keys.take(piece), *span], ["level", "key", "start", "end"])
 
 
 def _differs_from_previous(data: np.ndarray, windows: np.ndarray, length: int) -> np.ndarray:
@@ -177,15 +175,18 @@ def _differs_from_previous(data: np.ndarray, windows: np.ndarray, length: int) -
     return np.concatenate([(rows[1:] != rows[:-1]).any(axis=1) for rows in contents])
 
 
-def _covered_spans(runs: Column, length: int) -> Column:
-    """Merge sorted, disjoint runs of window starts into the maximal spans that their windows cover."""
+def _merged(spans: DataFrame) -> DataFrame:
+    """The maximal ``spans`` of each ``key``, from rows of spans of which none lies inside another."""
+    ordered = F.col("spans")
 
     def is_gap_before(index: Column) -> Column:
-        return F.coalesce(F.get(runs, index)["first"] > F.get(runs, index - 1)["last"] + length, F.lit(True))
+        return F.coalesce(F.get(ordered, index)["start"] > F.get(ordered, index - 1)["end"], F.lit(True))
 
-    opening = F.filter(runs, lambda _, index: is_gap_before(index))
-    closing = F.filter(runs, lambda _, index: is_gap_before(index + 1))
-    return F.zip_with(opening, closing, lambda one, other: record(start=one["first"], end=other["last"] + length))
+    opening = F.filter(ordered, lambda _, index: is_gap_before(index))
+    closing = F.filter(ordered, lambda _, index: is_gap_before(index + 1))
+    maximal = F.zip_with(opening, closing, lambda one, other: record(start=one["start"], end=other["end"]))
+    gathered = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return gathered.withColumn("spans", maximal)
 
 
 def _outside(data: Column, spans: Column) -> Column:
