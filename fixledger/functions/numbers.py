@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fixledger.functions.expressions import ColumnOrName
-from fixledger.functions.text import strip
+from fixledger.functions.text import matches, strip
 
 # Digits with optional grouping commas, fraction and exponent.
 UNSIGNED_NUMBER = r"\d[\d,]*(?:\.\d+)?(?:[eE][+-]?\d+)?"
@@ -21,3 +21,10 @@ def parse_number(text: ColumnOrName) -> Column:
     amount = F.regexp_extract(strip(text), _AMOUNT, 0)
     number = F.when(amount != "", F.translate(amount, "($,)", "-").try_cast("double"))
     return F.when(F.abs(number) < math.inf, number)
+
+
+def plain_number(text: ColumnOrName) -> Column:
+    """A sign, digits with grouping commas, a point and an exponent as a double; null for anything else or too large."""
+    is_number = matches(F.trim(text), r"[+-]?(?:\d[\d,]*+(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?")
+    number = F.replace(text, F.lit(",")).try_cast("double")
+    return F.when(is_number & (F.abs(number) < float("inf")), number)

@@ -79,6 +79,11 @@ def forward_fill(df: DataFrame, columns: Sequence[str], position: str, by: Seque
     return rows.withColumns({**filled, "filled_cells": received}).drop(*offers)
 
 
+def previous_position(df: DataFrame, name: str, position: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add the position of the group's row before; null for its first."""
+    return _fold_earlier(df.withColumn(name, F.col(position)), [name], F.max, by, [position], in_large_group(df, by))
+
+
 def number_runs(df: DataFrame, name: str, key: str, position: str, by: Sequence[str] = ()) -> DataFrame:
     """Number each group's stretches of consecutive rows with equal ``key`` from 1. Null equals null."""
     split = in_large_group(df, by)

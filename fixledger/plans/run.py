@@ -114,9 +114,10 @@ class AssessmentRun:
         return join_lookup(rows, self.store.read(table), [key], "left_anti") if self.store.exists(table) else rows
 
     def _tracking_feed(self, label: str) -> DataFrame:
-        feed, unusable = inputs.read_tracking(self.store.spark, self.settings.tracking, self.settings.columns.tracking_key)
+        store, settings = self.store, self.settings
+        feed, unusable = inputs.read_tracking(store.spark, settings.tracking, settings.columns.tracking_key)
         if unusable is not None:
-            unusable = self.store.replace(layers.UNUSABLE_TRACKING, self._remaining(unusable, "bad_tracking_file"), label)
+            unusable = store.replace(layers.UNUSABLE_TRACKING, self._remaining(unusable, "bad_tracking_file"), label)
             InputRefused.raise_if_any("bad_tracking_file", unusable, unusable.count())
         return self._remaining(feed, "repeated_key")
 

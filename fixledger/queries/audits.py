@@ -1,16 +1,14 @@
 """What gets lost between the inputs and the report, and why."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fixledger.operators import constraints, host_audits, object_map, ranking, staging, tracking
 from fixledger.plans import report
-from fixledger.queries.defaults import HOME_DOMAIN, output_store
+from fixledger.queries.defaults import HOME_DOMAIN, output_store, store_counts
 from fixledger.sources.inputs import load_allowlist
 from fixledger.sources.tables import read_table, table_path
 
-log = logging.getLogger(__name__)
+TRACKING_LOSSES = "stg.tracking_losses"
 
 REJECTED_TARGETS = "stg.rejected_targets"
 
@@ -86,10 +84,10 @@ def severity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.severity_conflicts(read_table(spark, data_dir, "staged_findings"))
 
 
-def clean_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tracking rows with numeric keys, trimmed text and typed dates. What is lost on the way is logged."""
+def clean_tracking(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Tracking rows with numeric keys, trimmed text and typed dates. What is lost is counted in the store."""
     feed = read_table(spark, data_dir, "tracking_feed")
-    log.info("cleaning the tracking feed: %s", tracking.cleaning_losses(feed))
+    store_counts(output_store(spark, out), TRACKING_LOSSES, tracking.cleaning_losses(feed))
     return tracking.clean_tracking(feed)
 
 

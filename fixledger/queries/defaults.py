@@ -1,11 +1,12 @@
 """What the queries assume unless they are told otherwise."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from fixledger.plans.layers import Layers
-from fixledger.session import work_folder
+from fixledger.session import small_table, work_folder
 
 HOME_DOMAIN = ".corp.example"
 
@@ -17,3 +18,9 @@ PERIOD_END = date(2025, 12, 31)
 def output_store(spark: SparkSession, out: str | None) -> Layers:
     """The store for a query's tables: the one at ``out``, or a new one."""
     return Layers(spark, out or work_folder(spark, "store"))
+
+
+def store_counts(store: Layers, table: str, counts: Mapping[str, int]) -> None:
+    """Keep a job's counts as a table of one row."""
+    schema = ", ".join(f"{name} long" for name in counts)
+    store.replace(table, small_table(store.spark, [tuple(counts.values())], schema))

@@ -1,5 +1,8 @@
 """Reading workbooks, CSV files and web pages, and exporting files."""
 
+from collections.abc import Sequence
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,16 +10,23 @@ from fixledger import schemas
 from fixledger.functions.text import upper
 from fixledger.operators.issues import issues_of, report_columns, with_progress
 from fixledger.operators.ordering import sort_rows
-from fixledger.queries.defaults import output_store
+from fixledger.plans import deliveries
+from fixledger.plans.layers import WORKBOOK_INTAKE
+from fixledger.plans.steps import FINDING_HEADERS
+from fixledger.plans.tracking_sheets import apply_tracking_sheets
+from fixledger.queries.defaults import output_store, store_counts
 from fixledger.session import materialize, work_folder
 from fixledger.sources import csv_files, exports, workbooks
-from fixledger.sources.html_tables import html_tables
-from fixledger.sources.inputs import load_workbook_files
+from fixledger.sources.html_tables import html_records, html_tables
+from fixledger.sources.inputs import load_csv_files, load_workbook_files
 from fixledger.sources.tables import read_table, table_path
 
 TRACKING_SHEETS = "Tracking*"
 UNREADABLE_WORKBOOKS = "raw.unreadable_workbooks"
 CSV_UNION = "raw.csv_union"
+PAGE_FINDINGS = "raw.page_findings"
+TRACKING_CSV = "stg.tracking_sheet_csv"
+TRACKING_SHEET_COUNTS = "stg.tracking_sheet_counts"
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +92,53 @@ def stack_tracking_sheets(spark: SparkSession, data_dir: str, sheets: str = TRAC
     return _by_workbook(workbooks.stack_sheets(rows, ["A", "B", "C", "D", "E"], names))
 
 
+def collect_tracking_sheets(spark: SparkSession, data_dir: str, out: str | None = None, **options: Any) -> DataFrame:
+    """Export the workbooks' tracking sheets as CSV and apply them to staging, naming each row's last source.
+
+    The ``options`` are those of ``apply_tracking_sheets``.
+    """
+    store, staged = output_store(spark, out), read_table(spark, data_dir, "staged_findings")
+    with store.replacing(TRACKING_CSV) as folder:
+        tracked = apply_tracking_sheets(store, staged, _files(spark, data_dir), folder, **options)
+    store_counts(store, TRACKING_SHEET_COUNTS, tracked.counts)
+    source = ["source_workbook_id", "source_sheet"]
+    return tracked.rows.select("stg_finding_id", "finding_object_id", "fixed", *schemas.TRACKING_COLUMNS, *source)
+
+
+def workbook_delivery_diff(
+    spark: SparkSession,
+    data_dir: str,
+    layout: workbooks.SheetLayout = workbooks.SheetLayout(),
+    key: Sequence[str] = ("category", "issue_name"),
+    columns: Sequence[str] | None = None,
+    inbox: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """What each workbook adds, removes and changes since its site's previous one. An ``inbox`` replaces the table."""
+    files = load_workbook_files(spark, inbox or table_path(data_dir, "workbooks"))
+    rows = materialize(workbooks.sheet_rows(files, layout.sheet, first_only=True), "sheets")
+    report = output_store(spark, out).replace(WORKBOOK_INTAKE, workbooks.intake_report(rows, layout))
+    columns = columns or [name for name in schemas.FINDING_COLUMNS if name not in key]
+    return deliveries.workbook_changes(rows, report, layout, key, columns)
+
+
+def csv_intake_audit(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
+    """Whether each CSV file loads, what it lacks or loses, and if it is a copy. An ``inbox`` replaces the table."""
+    files = load_csv_files(spark, inbox or table_path(data_dir, "csv_files"))
+    return deliveries.audit_csv_files(files, FINDING_HEADERS)
+
+
 def sheets_to_csv(
-    spark: SparkSession, data_dir: str, sheets: str = TRACKING_SHEETS, delimiter: str = ";", out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    sheets: str = TRACKING_SHEETS,
+    delimiter: str = ";",
+    columns: Sequence[str] = ("*",),
+    out: str | None = None,
 ) -> DataFrame:
     """Export every matching sheet as a delimited file of its own, and return the records as read back."""
-    folder = out or work_folder(spark, "sheets")
-    manifest = exports.sheets_to_csv(workbooks.sheet_rows(_files(spark, data_dir), sheets), folder, delimiter)
+    folder, rows = out or work_folder(spark, "sheets"), workbooks.sheet_rows(_files(spark, data_dir), sheets)
+    manifest = exports.sheets_to_csv(rows, folder, delimiter, columns)
     return _by_workbook(exports.read_sheet_exports(manifest, folder))
 
 
@@ -104,6 +155,16 @@ def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_tables(read_table(spark, data_dir, "report_pages", spread=True), ["page_id"])
 
 
+def load_page_findings(spark: SparkSession, data_dir: str, out: str | None = None, **options: Any) -> DataFrame:
+    """Store the findings that the report pages list as a typed table. The ``options`` are those of ``html_records``."""
+    layout = {
+        "headers": ("severity", "issue_name", "affected_targets", "owner", "change_text"),
+        "numbers": {"change_value": "change_text"},
+    }
+    pages = read_table(spark, data_dir, "report_pages", spread=True)
+    return output_store(spark, out).replace(PAGE_FINDINGS, html_records(pages, ["page_id"], **(layout | options)))
+
+
 def assignee_workbooks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write each assignee a workbook of their findings, most urgent first, and return the manifest."""
     rows = with_progress(read_table(spark, data_dir, "prod_findings"))

@@ -1,6 +1,5 @@
 """Comparisons over the dated exports of the report."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,7 @@ from fixledger.plans.history import ISSUE, ReportHistory
 from fixledger.queries.defaults import output_store
 from fixledger.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
+REPEATED_KEYS = "history.repeated_keys"
 AGAINST_BASELINE = "history.against_baseline"
 
 
@@ -20,12 +18,14 @@ def _history(spark: SparkSession, data_dir: str) -> ReportHistory:
 
 
 def snapshot_merge_diff(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("risk_level", "fixed", "assigned_to", "end_date")
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = ("risk_level", "fixed", "assigned_to", "end_date"),
+    out: str | None = None,
 ) -> DataFrame:
-    """Each export beside the next, issue by issue. Issues with several rows in an export are logged."""
+    """Each export beside the next, by each issue's first row. The store keeps how many issues have several."""
     history = _history(spark, data_dir)
-    for day, count in sorted(history.repeated_keys().collect()):
-        log.info("the export of %s repeats %d issues; their first rows are compared", day, count)
+    output_store(spark, out).replace(REPEATED_KEYS, history.repeated_keys())
     sides = [f"{side}_{name}" for side in ("old", "new") for name in columns]
     return history.issue_changes(columns).select("new_date", *ISSUE, "old_date", "diff_status", *sides)
 

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fixledger.functions.dates import SERIAL_EPOCH
 from fixledger.functions.expressions import ColumnOrName, aliased, quoted
-from fixledger.functions.text import empty_to_null, enclose, matches_wildcard, upper
+from fixledger.functions.text import empty_to_null, enclose
 from fixledger.operators.keys import join_lookup
 from fixledger.operators.ordering import sort_rows
 from fixledger.operators.summaries import MISSING_LABEL
@@ -17,6 +17,7 @@ from fixledger.schemas import TRACKING_DATES
 from fixledger.session import checkpoint
 from fixledger.sources.csv_files import write_clean_csv
 from fixledger.sources.files import name_of, safe_file_name, write_files
+from fixledger.sources.workbooks import headed_rows
 from fixledger.sources.xlsx import DATE_STYLE, MAX_ROWS, TIME_STYLE, column_letters, write_workbook
 
 MANIFEST = "manifest"
@@ -99,26 +100,27 @@ def _cell_xml(value: Column, data_type: T.DataType) -> tuple[str, Column, str]:
     return ' t="inlineStr"><is><t xml:space="preserve">', text, "</t></is>"
 
 
-def sheets_to_csv(rows: DataFrame, folder: str, delimiter: str = ",", columns: Sequence[str] = ("*",)) -> DataFrame:
-    """Write every decoded sheet as a UTF-8 file of its own, header first, and return their manifest.
+def sheets_to_csv(
+    rows: DataFrame,
+    folder: str,
+    delimiter: str = ",",
+    columns: Sequence[str] = ("*",),
+    exclude: Sequence[str] = (),
+    as_date: Sequence[str] = (),
+) -> DataFrame:
+    """Write every decoded sheet as a file of its own, and return their manifest; see ``headed_rows``."""
+    return write_sheets(headed_rows(rows, columns, exclude, as_date), folder, delimiter)
 
-    Only columns whose header on row 1 fits a wildcard in ``columns`` are written. Cells are quoted and
-    missing ones left empty. A sheet without such headers, or with a repeated header, is skipped.
-    """
 
-    def is_wanted(cell: Column) -> Column:
-        return F.array_contains(F.array(*(matches_wildcard(cell["value"], name) for name in columns)), True)
+def write_sheets(headed: DataFrame, folder: str, delimiter: str = ",") -> DataFrame:
+    """Write each sheet of ``headed_rows`` that has no problem as a UTF-8 file, header first; return the manifest.
 
-    sheet = Window.partitionBy("file_id", "sheet_index")
-    titles = F.transform("header.value", upper)
-    fields = F.transform("picked", lambda column: enclose(F.col("cells")[column], '"'))
+    Cells are quoted and missing ones left empty.
+    """
+    fields = F.transform("values", lambda value: enclose(value, '"'))
     name = _joined(F.col("file_id"), "-", F.col("sheet_index"), "-", safe_file_name("sheet_name"), ".csv")
     lines = checkpoint(
-        rows.where(F.col("sheet_row") > 0)
-        .withColumn("header", F.max(F.when(F.col("sheet_row") == 1, F.map_entries("cells"))).over(sheet))
-        .withColumn("picked", F.filter("header", is_wanted)["key"])
-        .where((F.size("picked") > 0) & (F.size(F.array_distinct(titles)) == F.size(titles)))
-        .select(
+        headed.where(F.isnull("problem") & (F.col("sheet_row") > 0)).select(
             "file_id",
             "sheet_name",
             name.alias("file_name"),

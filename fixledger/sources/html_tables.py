@@ -6,14 +6,15 @@ to nest.
 """
 
 import html
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fixledger.functions.expressions import ColumnOrName
+from fixledger.functions.expressions import ColumnOrName, quoted
+from fixledger.functions.numbers import plain_number
 from fixledger.functions.text import strip
 from fixledger.session import distribute
 from fixledger.sources.files import has_large_file
@@ -46,6 +47,43 @@ def _texts(cell: ColumnOrName) -> Column:
     return F.arrow_udf(_decode_entities, "array<string>")(F.array_remove(F.split(cell, _ANY_TAG), ""))
 
 
+def _cell_text(cell: Column) -> Column:
+    text = F.array_join(F.transform(_texts(cell), strip), " ")
+    return F.when(cell.isNotNull(), F.replace(text, F.lit(_MINUS_SIGN), F.lit("-")))
+
+
+def _table_rows(page: ColumnOrName, index: int) -> Column:
+    return _contents(F.get(_contents(F.regexp_replace(page, _NOT_MARKUP, "<!>"), "table"), index), "tr")
+
+
+def html_records(
+    pages: DataFrame,
+    key: Sequence[str],
+    headers: Sequence[str],
+    numbers: Mapping[str, str] | None = None,
+    column: str = "html",
+    index: int = 0,
+    skip_rows: int = 0,
+) -> DataFrame:
+    """The rows of one table on each page, numbered by ``row_no``, with their cells under the caller's ``headers``.
+
+    After ``skip_rows``, every row is data that has a ``td`` and some text. Cells go by position: surplus ones are
+    dropped and missing ones are null. ``numbers`` maps further columns to the headers that they read as numbers.
+    """
+
+    def is_data(row: Column, place: Column) -> Column:
+        has_text = F.exists(_contents(row, "t[dh]"), lambda cell: F.regexp_replace(cell, _ANY_TAG, "") != "")
+        return (place >= skip_rows) & row.rlike(_start_tag("td")) & has_text
+
+    rows = pages.select(*key, F.posexplode(F.filter(_table_rows(column, index), is_data)).alias("row_index", "row"))
+    if has_large_file(pages, column):
+        rows = distribute(rows, *key, "row_index")
+    texts = (_cell_text(F.get("cells", place)).alias(header) for place, header in enumerate(headers))
+    records = rows.withColumn("cells", _contents("row", "t[dh]"))
+    records = records.select(*key, (F.col("row_index") + 1).alias("row_no"), *texts)
+    return records.withColumns({name: plain_number(quoted(header)) for name, header in (numbers or {}).items()})
+
+
 def html_tables(
     pages: DataFrame, key: Sequence[str], column: str = "html", index: int = 0, skip_rows: int = 0
 ) -> DataFrame:
@@ -56,7 +94,6 @@ def html_tables(
     are not data. Cells go by position: surplus ones are dropped and missing ones are null.
     If some page is large, rows are shared out over the tasks before their cells are read.
     """
-    table = F.get(_contents(F.regexp_replace(column, _NOT_MARKUP, "<!>"), "table"), index)
     first_row = F.get("rows", skip_rows)
     has_headers = F.size("titles") > 0
 
@@ -67,9 +104,8 @@ def html_tables(
     identifier = F.regexp_replace(F.array_join(_texts("title"), ""), r"[^\p{L}\p{Nd}_]+", "_")
     numbered = F.concat(F.lit("P"), F.col("place").cast("string"))
     header = F.when(F.col("title").isNotNull(), F.rtrim(identifier, F.lit("_"))).otherwise(numbered)
-    text = F.replace(F.array_join(F.transform(_texts("cell"), strip), " "), F.lit(_MINUS_SIGN), F.lit("-"))
     rows = (
-        pages.select(*key, _contents(table, "tr").alias("rows"))
+        pages.select(*key, _table_rows(column, index).alias("rows"))
         .withColumn("titles", _contents(first_row, "th"))
         .withColumn("rows", F.filter("rows", is_data))
         .withColumn("titles", F.when(has_headers, F.col("titles")).otherwise(untitled))
@@ -87,6 +123,6 @@ def html_tables(
             (F.col("row_index") + 1).alias("row_no"),
             (F.col("place") + 1).alias("col_no"),
             header.alias("header"),
-            F.when(F.col("cell").isNotNull(), text).alias("cell_text"),
+            _cell_text(F.col("cell")).alias("cell_text"),
         )
     )

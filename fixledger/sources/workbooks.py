@@ -9,7 +9,9 @@ import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
+from functools import reduce
 from itertools import batched
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fixledger.errors import InputError
 from fixledger.functions.dates import serial_to_timestamp
 from fixledger.functions.expressions import aliased, constant, first_label
-from fixledger.functions.text import empty_to_null, upper
+from fixledger.functions.text import empty_to_null, matches_wildcard, upper
 from fixledger.operators.columns import ARROW_BATCH_ROWS, columns_for, names_like
 from fixledger.operators.keys import join_lookup
 from fixledger.sources.xlsx import MAX_COLUMNS, MAX_ROWS, Sheet, Workbook, column_letters, column_number
@@ -245,6 +247,44 @@ def read_sheets(
     return rows.where(wanted).select("file_id", "sheet_index", "sheet_name", "sheet_row", *aliased(values))
 
 
+def headed_rows(
+    rows: DataFrame, include: Sequence[str] = ("*",), exclude: Sequence[str] = (), as_date: Sequence[str] = ()
+) -> DataFrame:
+    """Each row of each sheet with the ``titles`` on the sheet's row 1 and its own ``values`` under them.
+
+    Titles are chosen by wildcards, ignoring case. Under those that fit ``as_date`` every number is written as a
+    date. All rows of a sheet, row 0 included, have its ``problem``: 'no_headers', 'repeated_headers' or null.
+    """
+
+    def fits(cell: Column, patterns: Sequence[str]) -> Column:
+        return reduce(or_, (matches_wildcard(cell["value"], pattern) for pattern in patterns), F.lit(False))
+
+    def value_under(cell: Column) -> Column:
+        text, is_number = F.col("cells")[cell["key"]], F.col("cell_types")[cell["key"]] == "number"
+        is_day = is_number & (F.col("sheet_row") > 1) & fits(cell, as_date)
+        return F.when(is_day, serial_to_timestamp(text).cast("string")).otherwise(text)
+
+    sheet, names = Window.partitionBy("file_id", "sheet_index"), F.transform("header.value", upper)
+    faults = {
+        "repeated_headers": F.size(F.array_distinct(names)) < F.size(names),
+        "no_headers": F.coalesce(F.array_size("picked"), F.lit(0)) == 0,
+    }
+    return (
+        rows.dropna(subset="sheet_index")
+        .withColumn("header", F.max(F.when(F.col("sheet_row") == 1, F.map_entries("cells"))).over(sheet))
+        .withColumn("picked", F.filter("header", lambda cell: fits(cell, include) & ~fits(cell, exclude)))
+        .select(
+            "file_id",
+            "sheet_index",
+            "sheet_name",
+            "sheet_row",
+            first_label(faults).alias("problem"),
+            F.col("picked.value").alias("titles"),
+            F.transform("picked", value_under).alias("values"),
+        )
+    )
+
+
 def stack_sheets(rows: DataFrame, columns: Sequence[str], names: Sequence[str], header_rows: int = 1) -> DataFrame:
     """Stack each workbook's sheets by column position, numbering ``stack_row`` by tab and then row."""
     place = F.row_number().over(Window.partitionBy("file_id").orderBy("sheet_index", "sheet_row"))

@@ -104,7 +104,8 @@ class FileLog:
 
         is_later = F.col("first.file_path") != F.col("file_path")
         repeats = {"repeated_file": is_later & (F.col("first.sha256") == F.col("sha256")), "number_taken": is_later}
-        judged = join_lookup(new, owners, ["file_id"]).withColumn("problem", F.coalesce("problem", first_label(repeats)))
+        problem = F.coalesce("problem", first_label(repeats))
+        judged = join_lookup(new, owners, ["file_id"]).withColumn("problem", problem)
         records = F.when(F.isnull("problem"), F.col("records")).otherwise(0)
         return materialize(judged.withColumn("records", records).select(logged.columns), "file-verdicts")
 

@@ -2,8 +2,10 @@
 
 import csv
 import io
+import math
 import re
 import zipfile
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -16,7 +18,7 @@ from xml.parsers.expat import ExpatError
 
 import pyarrow.parquet as pq
 
-from fixledger.schemas import FINDING_COLUMNS
+from fixledger.schemas import FINDING_COLUMNS, TRACKING_COLUMNS
 
 HEADERS = [name.replace("_", " ").upper() for name in FINDING_COLUMNS]
 LETTERS = ["".join(letters) for length in range(4) for letters in product(ascii_uppercase, repeat=length)]
@@ -158,6 +160,42 @@ def clean_workbooks(data_dir: str) -> Iterator[tuple]:
                 yield sheet.book, row, *(text and text.strip() for text in texts)
 
 
+def workbook_delivery_diff(data_dir: str) -> Iterator[tuple]:
+    def folded(text: str | None) -> str | None:
+        return text and text.upper()
+
+    books, repeats, previous = defaultdict(dict), Counter(), {}
+    for book, row, category, severity, name, *rest in clean_workbooks(data_dir):
+        key = folded(category or None), folded(name or None)
+        repeats[book, key] += 1
+        books[book][key, repeats[book, key]] = row, [text or None for text in (severity, *rest)]
+    compared, absent = [name for name in FINDING_COLUMNS if name not in ("category", "issue_name")], (None, [None] * 10)
+    for new, name, *_ in (row for row in workbook_intake_audit(data_dir) if row[2] == "ok"):
+        site = re.split("[_ .]", name)[0].upper()
+        old, previous[site] = previous.get(site), new
+        for match in {*books[old], *books[new]}:
+            (old_row, before), (new_row, after) = (books[book].get(match, absent) for book in (old, new))
+            changed = ",".join(name for name, *pair in zip(compared, before, after) if len(set(map(folded, pair))) > 1)
+            status = "Added" if not old_row else "Removed" if not new_row else "Changed" if changed else "Same"
+            verdict = status, changed if status == "Changed" else None
+            yield new, old_row, new_row, old, site, *match[0], *verdict, *before, *after
+
+
+def tracking_sheet_feed(data_dir: str) -> Iterator[dict]:
+    """The rows of the usable tracking sheets as a feed, each with its ``book`` and ``sheet``."""
+    for feed_id, sheet in enumerate(_tracking_sheets(data_dir)):
+        columns = {text.lower(): column for column, text in sheet.row(1).items()}
+        names = [name for name in TRACKING_COLUMNS if name in columns]
+        if len(columns) == len(sheet.row(1)) and "finding_object_id" in columns and names:
+            for row in range(2, sheet.last_row + 1):
+                cells = {name: sheet.cell(row, columns[name]) for name in ("finding_object_id", *names)}
+                texts = {
+                    name: str(_moment(text)) if kind == "number" and name.endswith("_date") else text or ""
+                    for name, (kind, text) in cells.items()
+                }
+                yield {"feed_id": feed_id, **texts, "book": sheet.book, "sheet": sheet.name}
+
+
 def workbook_catalog(data_dir: str) -> Iterator[tuple]:
     for sheet in _sheets(data_dir):
         state = sheet.state or "visible"
@@ -230,6 +268,33 @@ def csv_records(data_dir: str) -> Iterator[tuple[int, int, dict[str, str | None]
                 yield file["file_id"], number, {name: dict(enumerate(fields)).get(at) for name, at in places.items()}
 
 
+def csv_intake_audit(data_dir: str) -> Iterator[tuple]:
+    def judge(content: bytes) -> str | tuple:
+        try:
+            rows = list(filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True)))
+        except (ValueError, csv.Error) as error:
+            return "bad_quoting" if isinstance(error, csv.Error) else "bad_encoding"
+        if not rows:
+            return "empty"
+        first, *rest = rows
+        named = [header.upper() for header in first if header]
+        if len(set(named)) < len(named):
+            return "repeated_headers"
+        if not rest or not set(named) & set(HEADERS):
+            return "no_matching_columns" if rest else "no_records"
+        missing = [name for name, header in zip(FINDING_COLUMNS, HEADERS) if header not in named]
+        ignored = [header for header in first if header.upper() not in HEADERS]
+        uneven = sum(len(row) < len(first) for row in rest), sum(len(row) > len(first) for row in rest)
+        return "ok", len(rest), *(",".join(names) if names else None for names in (missing, ignored)), *uneven
+
+    firsts = {}
+    for file in records(data_dir, "csv_files"):
+        verdict = judge(file["file_bytes"])
+        details = (verdict, 0, None, None, None, None) if isinstance(verdict, str) else verdict
+        yield file["file_id"], file["file_name"], *details, firsts.get(file["file_bytes"])
+        firsts.setdefault(file["file_bytes"], file["file_id"])
+
+
 def csv_findings(data_dir: str) -> list[tuple]:
     usable = [record for record in csv_records(data_dir) if set(record[2]) & set(HEADERS)]
     return [(file, number, *(fields.get(name) or None for name in HEADERS)) for file, number, fields in usable]
@@ -283,3 +348,17 @@ def html_table_cells(data_dir: str) -> Iterator[tuple]:
             texts = [" ".join(piece.strip() for piece in pieces).replace("\u2212", "-") for _, pieces in row]
             for column, (header, text) in enumerate(zip(headers, texts + [None] * len(headers)), 1):
                 yield page["page_id"], number, column, header, text
+
+
+def load_page_findings(data_dir: str) -> Iterator[tuple]:
+    def number(text: str | None) -> float | None:
+        is_number = re.fullmatch(r" *[+-]?([0-9][0-9,]*\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", text or "")
+        return value if is_number and math.isfinite(value := float(text.replace(",", ""))) else None
+
+    for page in records(data_dir, "report_pages"):
+        rows = _FirstTable(page["html"] or "").rows
+        data = [row for row in rows if any(tag == "td" for tag, _ in row) and any(pieces for _, pieces in row)]
+        for row_no, row in enumerate(data, 1):
+            texts = [" ".join(piece.strip() for piece in pieces).replace("\u2212", "-") for _, pieces in row]
+            texts = (texts + [None] * 5)[:5]
+            yield page["page_id"], row_no, *texts, number(texts[4])

@@ -11,10 +11,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fixledger.queries import sql
 from fixledger.queries.catalog import all_queries
-from fixledger.schemas import FINDING_COLUMNS
+from fixledger.schemas import FINDING_COLUMNS, TRACKING_FEED
 from tests import brute_force
 from tests.awkward_data import awkward_tables, write_data_folder
 from tests.support import assert_same_rows, duck, rows_of
@@ -98,7 +99,7 @@ def test_strict_full_run_stops_once_for_each_kind_of_offender(run):
     connection = _with_raw_findings(run.folder, findings)
 
     def figures(text: str) -> tuple:
-        return connection.sql(sql.expand(text)).fetchone()
+        return connection.sql(sql.expand(text)).fetchall()[0]
 
     connection.sql(f"CREATE TABLE extended AS {sql.statement('extend_object_map')}")
     connection.sql("FROM extended").create_view("object_map")
@@ -124,6 +125,21 @@ def test_strict_full_run_stops_once_for_each_kind_of_offender(run):
     assert all((row[6] is None) == (row[7] is None) == (row[1] < 5) for row in result)
 
 
+def test_collect_tracking_sheets_applies_them_like_tracking_files(run):
+    schema = to_arrow_schema(TRACKING_FEED).append(pa.field("book", pa.int64())).append(pa.field("sheet", pa.string()))
+    connection, feed = duck(run.folder), list(brute_force.tracking_sheet_feed(run.folder))
+    connection.from_arrow(pa.Table.from_pylist(feed, schema)).create_view("tracking_feed")
+    expected = """
+        WITH sources AS (
+            SELECT finding_object_id::BIGINT AS finding_object_id, max_by(book, feed_id), max_by(sheet, feed_id)
+            FROM tracking_feed JOIN @tracking_file_audit USING (feed_id)
+            WHERE accepted AND regexp_full_match(finding_object_id, '[0-9]{1,18}') GROUP BY ALL
+        )
+        SELECT * FROM @apply_tracking LEFT JOIN sources USING (finding_object_id)
+    """
+    assert_same_rows(run["collect_tracking_sheets"].rows, connection.sql(sql.expand(expected)).fetchall())
+
+
 def test_stream_ingest_files_equals_one_batch(run):
     findings, rows = brute_force.csv_findings(run.folder), run["stream_ingest_files"].rows
     mapped = """
