@@ -156,7 +156,8 @@ def _windows(texts: DataFrame, known: DataFrame, width: int, threshold: float) -
     """The ``start`` and ``shingles`` of every window that has enough ``known`` shingles to be a leak."""
     all_shingles = let(words_of("text"), lambda words: shingle_hashes(words, width)).alias("all_shingles")
     # The outer form keeps the optimizer from computing the shingles a second time just to see if there are any.
-    shingles = texts.select("key", all_shingles).select("key", F.posexplode_outer("all_shingles").alias("at", "shingle"))
+    each = F.posexplode_outer("all_shingles").alias("at", "shingle")
+    shingles = texts.select("key", all_shingles).select("key", each)
     hits = shingles.withColumn("width", F.lit(width)).join(known, ["width", "shingle"])
     by_size = hits.groupBy("key", "size").agg(F.sort_array(F.collect_set("at")).alias("hits"))
 

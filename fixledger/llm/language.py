@@ -61,7 +61,7 @@ def train_language_model(
 
 
 def identify_language(docs: DataFrame, model: Sequence[SuffixAutomaton], text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the winner's share when each further phrase makes a language e times less likely.
+    """Add ``lang_pred`` and its ``score``: its probability, if each further phrase divides a language's odds by e.
 
     Only the text decides, and ties go to the first language by name. Null texts and texts without a letter get
     ``und`` and score 0, as do all texts if the model has no language.

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fixledger.errors import InputError
 from fixledger.functions.expressions import ColumnOrName, let, record
-from fixledger.llm.frames import attach, digest, stage, with_group_figures
+from fixledger.llm.frames import attach, digest, stage
+from fixledger.operators.keys import with_group_figures
 
 
 def remove_repeated_chunks(

@@ -27,7 +27,9 @@ PATTERNS = {
     "token": r"(?<![\w+/-])([\w+/-]{20,}(?:\.[\w-]{10,}){0,2}={0,2})",
 }
 # Words that commonly announce a credential, and words that announce a harmless random-looking value.
-SECRET_WORDS = frozenset("token key apikey secret password passwd pwd pass auth authorization bearer credentials".split())
+SECRET_WORDS = frozenset(
+    "token key apikey secret password passwd pwd pass auth authorization bearer credentials".split()
+)
 HARMLESS_WORDS = frozenset("commit revision sha md checksum hash digest etag integrity uuid guid id version".split())
 # Words of placeholders and identifiers, which belong to every dictionary.
 PLACEHOLDER_WORDS = frozenset(
@@ -63,7 +65,8 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     arrow_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), *strings]))
 
     def kernel(texts: pa.Array) -> pa.Array:
-        return pa.array([_candidates(data.decode(errors="replace"), patterns) for data in texts.to_pylist()], arrow_type)
+        decoded = (data.decode(errors="replace") for data in texts.to_pylist())
+        return pa.array([_candidates(whole, patterns) for whole in decoded], arrow_type)
 
     found = docs.select(doc_id, path, over_texts(kernel, _CANDIDATES, text)).toDF("doc_id", "path", "found")
     return found.select("doc_id", "path", F.inline("found"))
@@ -136,8 +139,7 @@ def _features(model: SecretModel) -> Column:
 
     def describe(candidate: str, path: str, before: str, after: str) -> list[float]:
         size, cues, leading = max(len(candidate), 1), _cues(path, before, after), _words(before)[:-5:-1]
-        kinds = ("a" if char.islower() else "A" if char.isupper() else "0" if char.isdigit() else "." for char in candidate)
-        transitions = Counter(pairwise(kinds))
+        transitions = Counter(pairwise(map(_kind_of, candidate)))
         return [
             size,
             sum(count / size * math.log2(size / count) for count in Counter(candidate).values()),
@@ -154,6 +156,10 @@ def _features(model: SecretModel) -> Column:
     return array_to_vector(F.arrow_udf(kernel, "array<double>").asNondeterministic()(finding))
 
 
+def _kind_of(char: str) -> str:
+    return "a" if char.islower() else "A" if char.isupper() else "0" if char.isdigit() else "."
+
+
 def _words(text: str) -> list[str]:
     return [word.lower() for word in _WORD.findall(text)]
 

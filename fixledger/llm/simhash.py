@@ -19,9 +19,9 @@ from xxhash import xxh64_intdigest
 from fixledger.errors import InputError
 from fixledger.functions.expressions import ColumnOrName, constant, let, record
 from fixledger.llm.batches import bounded_slices, over_texts, ranges
-from fixledger.llm.frames import digest, spare_name, stage, with_group_figures
+from fixledger.llm.frames import digest, spare_name, stage
 from fixledger.operators.graph import connected_components, lowest_reachable
-from fixledger.operators.keys import join_lookup
+from fixledger.operators.keys import join_lookup, with_group_figures
 
 SHINGLE_SEED = 42
 _BITS = [1 << place for place in range(63)] + [-(1 << 63)]
@@ -99,8 +99,9 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, bucket_rows: int) ->
         sized = stage(sized, "buckets")
         settled.append(sized.where(~is_crowded))
         crowded = sized.where(is_crowded)
-    buckets = reduce(DataFrame.union, settled).groupBy("mask", "value").agg(F.collect_set("fingerprint").alias("prints"))
-    return buckets.select("prints").mapInArrow(partial(_link_buckets, radius=radius), "node long, root long")
+    buckets = reduce(DataFrame.union, settled).groupBy("mask", "value")
+    prints = buckets.agg(F.collect_set("fingerprint").alias("prints")).select("prints")
+    return prints.mapInArrow(partial(_link_buckets, radius=radius), "node long, root long")
 
 
 def close_pairs(prints: np.ndarray, sizes: np.ndarray, radius: int) -> np.ndarray:

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from fixledger.errors import InputError
 from fixledger.functions.expressions import let, record
 from fixledger.llm.batches import bounded_slices, flat_bytes, list_array, over_texts, ranges, struct_array
-from fixledger.llm.frames import as_bytes, attach, digest, stage, with_group_figures
+from fixledger.llm.frames import as_bytes, attach, digest, stage
 from fixledger.llm.suffix_sort import suffix_arrays
-from fixledger.operators.keys import join_lookup
+from fixledger.operators.keys import join_lookup, with_group_figures
 
 _HASH_BASE = 0x9E3779B97F4A7C15
 _WINDOWS_AT_ONCE = 1 << 15

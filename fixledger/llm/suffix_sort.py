@@ -60,8 +60,8 @@ def _lyndon_groups(symbols: np.ndarray, offsets: np.ndarray) -> list[_Step]:
         right[parents], left[remainders] = remainders, parents
         groups.promote(parents, repeats)
 
-        further = lasts.repeat(repeats) - np.arange(len(members))
-        steps.append(_Step(ranges(current, sizes), members, current.repeat(sizes) + further, remainders.repeat(repeats)))
+        tiers = current.repeat(sizes) + lasts.repeat(repeats) - np.arange(len(members))
+        steps.append(_Step(ranges(current, sizes), members, tiers, remainders.repeat(repeats)))
         tops = current
     return steps
 

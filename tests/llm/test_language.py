@@ -14,8 +14,8 @@ SYLLABLES = {"aa": "ka lo mi ren tu".split(), "bb": "ak ol im ner ut".split(), "
 
 
 def examples(first: int, count: int) -> list[tuple]:
-    names = ["aa", "aa", "aa", "bb", "cc"]
-    return [(seed, prose(seed, 12, SYLLABLES[names[seed % 5]]), names[seed % 5]) for seed in range(first, first + count)]
+    names = {seed: ["aa", "aa", "aa", "bb", "cc"][seed % 5] for seed in range(first, first + count)}
+    return [(seed, prose(seed, 12, SYLLABLES[name]), name) for seed, name in names.items()]
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,8 @@ def test_phrases_are_the_longest_matches(reference, texts):
 
 def test_unseen_texts_get_their_language(spark, model):
     assert [automaton.language for automaton in model] == ["aa", "bb", "cc"]
-    result = rows_of(identify_language(table(spark, LABELLED, examples(1000, 200)), model), "lang", "lang_pred", "score")
+    unseen = table(spark, LABELLED, examples(1000, 200))
+    result = rows_of(identify_language(unseen, model), "lang", "lang_pred", "score")
     assert all(lang == predicted and 0.5 < score <= 1 for lang, predicted, score in result)
 
 

@@ -64,7 +64,8 @@ def test_marginals_equal_those_of_trying_all_states():
 
 def test_unseen_and_odd_pages(spark, model):
     html, text = page(500)
-    odd = [(None, ""), ("", ""), ("<footer>only</footer>", ""), page(501, 5000), (html + "<div>" * 3000, text), page(100)]
+    odd = [(None, ""), ("", ""), ("<footer>only</footer>", ""), page(100)]
+    odd += [page(501, 5000), (html + "<div>" * 3000, text)]
     pages = with_clashing_columns(table(spark, LABELLED, [*map(page, range(100, 200)), *odd]))
     result = rows_of(pages.select("main_text", extract_main_text(model)))
     assert len(result) == 106

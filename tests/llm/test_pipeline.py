@@ -54,7 +54,8 @@ def test_only_repeated_lines_are_cut(result):
 
 
 def test_extra_columns_pass_through(result):
-    assert set(rows_of(result, "key", "_key", "score", "n_removed_chunks", "fingerprint", "item_id")) == {("extra",) * 6}
+    names = ("key", "_key", "score", "n_removed_chunks", "fingerprint", "item_id")
+    assert set(rows_of(result, *names)) == {("extra",) * len(names)}
 
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):

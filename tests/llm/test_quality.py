@@ -17,8 +17,8 @@ def junk(seed: int, n_words: int) -> str:
 
 
 def examples(first: int, count: int) -> list[tuple]:
-    kinds = [(junk, 0), (prose, 1), (prose, 1)]
-    return [(seed, kinds[seed % 3][0](seed, 20 + seed % 90), kinds[seed % 3][1]) for seed in range(first, first + count)]
+    labels = {seed: int(seed % 3 > 0) for seed in range(first, first + count)}
+    return [(seed, (prose if label else junk)(seed, 20 + seed % 90), label) for seed, label in labels.items()]
 
 
 @pytest.fixture(scope="module")

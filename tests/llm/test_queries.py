@@ -45,7 +45,8 @@ def test_leaks_are_the_documents_that_quote_an_item(spark, data_dir, docs):
 
 
 def test_held_out_quality(spark, data_dir, docs):
-    labels, result = dict(read(data_dir, "labels", "doc_id", "quality")), rows_of(queries.quality_scores(spark, data_dir))
+    labels = dict(read(data_dir, "labels", "doc_id", "quality"))
+    result = rows_of(queries.quality_scores(spark, data_dir))
     assert [row[:2] for row in result] == [(doc_id, is_held_out(doc_id)) for doc_id, _ in docs]
     assert all(0 <= score <= 1 and predicted == (score >= 0.7) for _, _, score, predicted in result)
     judged = [row[3] == labels[row[0]] for row in result if row[1] and labels.get(row[0]) is not None]
@@ -53,7 +54,8 @@ def test_held_out_quality(spark, data_dir, docs):
 
 
 def test_held_out_languages(spark, data_dir):
-    truth = {doc_id: lang for doc_id, lang, text in read(data_dir, "documents", "doc_id", "lang", "text") if text and lang}
+    rows = read(data_dir, "documents", "doc_id", "lang", "text")
+    truth = {doc_id: lang for doc_id, lang, text in rows if text and lang}
     result = rows_of(queries.document_languages(spark, data_dir), "doc_id", "held_out", "lang_pred")
     assert np.mean([lang == truth[doc_id] for doc_id, held_out, lang in result if held_out and doc_id in truth]) >= 0.98
 
@@ -61,7 +63,8 @@ def test_held_out_languages(spark, data_dir):
 def test_neighbour_recall(spark, data_dir):
     ids, vectors = map(np.array, zip(*(row for row in read(data_dir, "embeddings", "vec_id", "embedding") if row[1])))
     scores = np.where(ids[:, None] == ids, -np.inf, vectors @ vectors.T)
-    expected = {(ids[row], other) for row in np.flatnonzero(ids % 20 == 0) for other in ids[scores[row].argsort()[-20:]]}
+    best = ids[scores.argsort()[:, -20:]]
+    expected = {(query, other) for query, others in zip(ids, best) if query % 20 == 0 for other in others}
     found = rows_of(queries.nearest_embeddings(spark, data_dir), "query_id", "vec_id")
     assert len(found) == len(expected) and len(expected.intersection(found)) >= 0.98 * len(expected)
 

@@ -45,7 +45,8 @@ def classes_of(nodes, links) -> dict:
 
 
 def linked_classes(prints, radius: int) -> dict:
-    return classes_of(prints, (pair for pair in combinations(set(prints), 2) if (pair[0] ^ pair[1]).bit_count() <= radius))
+    pairs = combinations(set(prints), 2)
+    return classes_of(prints, ((one, other) for one, other in pairs if (one ^ other).bit_count() <= radius))
 
 
 def brute_force(rows) -> list[tuple]:

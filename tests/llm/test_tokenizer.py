@@ -60,7 +60,8 @@ def test_every_text_comes_back(spark, model_path):
     result = encode_texts(documents(spark, rows), model).withColumn("decoded", decode_ids(model)).collect()
     assert len(result) == len(rows)
     for row in result:
-        assert (row.decoded, row.round_trip, row.n_tokens, row.key) == (row.text or "", True, len(row.token_ids), "extra")
+        assert row.decoded == (row.text or "") and row.round_trip
+        assert (row.n_tokens, row.key) == (len(row.token_ids), "extra")
 
 
 def test_odd_ids_decode(spark, model_path):
