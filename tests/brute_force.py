@@ -217,10 +217,11 @@ def read_sheet_columns(data_dir: str) -> Iterator[tuple]:
             yield sheet.book, sheet.index, row, sheet.text(row, 1), *dates, *texts
 
 
-def read_named_table(data_dir: str) -> Iterator[tuple]:
+def read_named_table(data_dir: str, name: str | None = "CATEGORYSCORES") -> Iterator[tuple]:
+    chosen = {}
     for sheet in _sheets(data_dir):
-        if "CATEGORYSCORES" in sheet.tables:
-            (top, left), (bottom, right) = map(_place, sheet.tables["CATEGORYSCORES"].split(":"))
+        if sheet.tables and (table := chosen.setdefault(sheet.book, name or next(iter(sheet.tables)))) in sheet.tables:
+            (top, left), (bottom, right) = map(_place, sheet.tables[table].split(":"))
             columns = {text: column for column, text in sheet.row(top).items() if left <= column <= right}
             for row in range(top + 1, bottom + 1):
                 cells = [sheet.cell(row, columns.get(name)) for name in ("Checks", "Failed", "Pass Rate")]

@@ -82,7 +82,7 @@ def test_tracking_sheets_are_exported_or_listed(spark, store, tmp_path):
 
 def test_without_a_name_the_first_table_is_read(spark, data_dir):
     files = spark.read.parquet(f"{data_dir}/workbooks.parquet").withColumnRenamed("workbook_id", "file_id")
-    expected = [(*row[:3], row[4]) for row in brute_force.read_named_table(data_dir)]
+    expected = [(*row[:3], row[4]) for row in brute_force.read_named_table(data_dir, name=None)]
     assert rows_of(workbooks.read_named_table(files, {"category": "Category"}, {"failed": "Failed"})) == expected != []
 
 
