@@ -48,8 +48,11 @@ class Node(NamedTuple):
 
 
 def parse_blocks(html: str) -> list[Node]:
-    """The nodes in page order. References are decoded, and white space or a ``br`` in a block is one space."""
-    tree, parts = _Tree(), _MARKUP.split(_HUGE_REFERENCE.sub("�", html.removeprefix("﻿")))
+    """The nodes in page order. References are decoded, and white space in a block is one space.
+
+    So is a single ``br``, while two in a row end the block.
+    """
+    tree, parts = _Tree(), _MARKUP.split(_HUGE_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     tree.add_text(parts[0])
     for _, is_end, tag, attributes, text in batched(parts[1:], 5):
         if is_end:
@@ -65,6 +68,7 @@ def parse_blocks(html: str) -> list[Node]:
 class _Tree:
     def __init__(self):
         self.nodes, self.pieces, self.link_chars = [Node(-1, PAGE)], [], 0
+        self.is_after_break = False
         # For each open element: its tag, the node that takes its text, and how that text counts.
         self.stack, self.open = [(PAGE, 0, _PLAIN)], Counter()
 
@@ -72,6 +76,7 @@ class _Tree:
         mode = self.stack[-1][2]
         if mode != _UNREAD:
             self.pieces.append(unescape(text))
+            self.is_after_break &= text.isspace()
             self.link_chars += len(text.strip()) if mode == _LINKED else 0
 
     def end_block(self) -> None:
@@ -82,10 +87,11 @@ class _Tree:
 
     def start(self, tag: str, attributes: str) -> None:
         _, node, mode = self.stack[-1]
-        if tag == "br":
-            self.add_text(" ")
-        elif tag == "hr":
+        if tag == "hr" or (tag == "br" and self.is_after_break):
             self.end_block()
+        elif tag == "br":
+            self.add_text(" ")
+            self.is_after_break = True
         elif tag in BLOCKS and mode != _UNREAD:
             self.end_block()
             while tag in ENDED_BY.get(innermost := self.nodes[self.stack[-1][1]].tag, ()):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fixledger.functions.expressions import ColumnOrName
 from fixledger.llm.batches import over_texts
 from fixledger.llm.dom import parse_blocks
-from fixledger.llm.page_features import TraitReader, Traits
+from fixledger.llm.page_features import TraitReader
 from fixledger.llm.training import Adam
 
 WRAPPER, ARTICLE, FURNITURE = range(3)
@@ -40,7 +40,7 @@ def train_page_model(
     main_text: str = "main_text",
     max_pages: int = 1000,
     max_bytes: int = 32 << 20,
-    steps: int = 300,
+    steps: int = 400,
 ) -> PageModel:
     """Fit the model by maximum likelihood to a sample of pages within the two bounds.
 
@@ -84,7 +84,7 @@ class Forest:
                 depths.append(depths[parents[-1]] + 1 if node.parent >= 0 else 0)
                 self.texts.append(node.text)
             self.offsets.append(len(parents))
-        self.kinds = [Traits(*traits) for traits in kinds]
+        self.kinds = list(kinds)
         self.kind_of, self.parents, depths = (np.array(column, np.intp) for column in (kind_of, parents, depths))
         self.levels = np.split(depths.argsort(kind="stable"), np.bincount(depths).cumsum())[:-1]
 

@@ -2,10 +2,11 @@
 
 import re
 from bisect import bisect
+from collections.abc import Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
-from fixledger.llm.dom import BOXES, LISTS, PARAGRAPHS, Node
+from fixledger.llm.dom import BOXES, HEADINGS, LISTS, PARAGRAPHS, Node
 
 # Tags, and words in class, id or role, that authors commonly give to page furniture and to articles.
 FURNITURE_WORDS = frozenset(
@@ -24,6 +25,7 @@ _HIDING = re.compile(r"""display\s*:\s*none|aria-hidden\s*=\s*["']?true|\shidden
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # How much the text inside what is named as furniture counts towards finding the bulk of the prose.
 _FURNITURE_WEIGHT = 0.002
+_LABEL_CHARS = 32
 
 
 class Traits(NamedTuple):
@@ -39,10 +41,13 @@ class Traits(NamedTuple):
     links: int
     share: int
     parent_share: int
-    # How much of the parent's prose lies in its largest child.
-    leader_share: int
+    # How much of the parent's prose lies in its largest child, and whether that has several blocks.
+    leader: tuple[int, bool]
     paragraphs: int
     sibling_paragraphs: int
+    opening: str
+    entries: int
+    is_among_entries: bool
     has_title: bool
     has_article: bool
 
@@ -59,53 +64,85 @@ class Traits(NamedTuple):
             f"{kind} hint={self.hint} share={self.share} article={self.has_article}",
             f"{kind} hint={self.hint} place={self.place} siblings={self.sibling_paragraphs > 0}",
             f"{kind} hint={self.hint} context={self.context}",
+            f"{kind} place={self.place} opening={self.opening} leader={self.leader} title={self.has_title}",
             f"tag={self.tag} title={self.has_title} context={self.context}",
             f"tag={self.tag} hint={self.hint} bulk={self.share > 2}",
-            f"{kind} hint={self.hint} leader={self.leader_share} siblings={self.sibling_paragraphs > 0}",
+            f"{kind} hint={self.hint} leader={self.leader} siblings={self.sibling_paragraphs > 0}",
         ]
 
 
+class _Subtree:
+    """What lies below a node. ``opening`` is the kind of its first block, and ``leader`` its child with most prose."""
+
+    def __init__(self, node: Node, weight: float, is_heading: bool):
+        self.chars, self.links, self.blocks = len(node.text), node.link_chars, int(bool(node.text))
+        self.prose = weight * (self.chars - self.links)
+        self.opening = "heading" if is_heading else "label" if self.chars < _LABEL_CHARS or not self.prose else "prose"
+        self.has_title, self.has_article = node.tag == "h1", False
+        self.paragraphs = self.entries = self.leader = 0
+
+    def is_entry(self) -> bool:
+        """Whether it is a label with text under it, as comments and teasers are."""
+        return self.opening == "label" and 1 < self.blocks < 6 and self.chars > 2 * _LABEL_CHARS
+
+
 class TraitReader:
     """Describes pages. It remembers the markup that it has seen, so one serves a bounded batch of pages."""
 
     def __init__(self):
         self.naming = cache(_naming)
 
-    def traits(self, nodes: list[Node]) -> list[tuple]:
-        """The fields of ``Traits`` for each node."""
-        count = len(nodes)
+    def traits(self, nodes: list[Node]) -> Iterator[Traits]:
+        """The traits of each node."""
         words, hints = zip(*(self.naming(node.tag, node.attributes) for node in nodes))
-        chars, links = [len(node.text) for node in nodes], [node.link_chars for node in nodes]
-        weights = [1.0] * count
-        for at in range(1, count):
-            weights[at] = weights[nodes[at].parent] * (_FURNITURE_WEIGHT if "furniture" in hints[at] else 1)
-        prose = [weight * (total - linked) for weight, total, linked in zip(weights, chars, links)]
-
-        paragraphs, leaders = [0] * count, [0] * count
-        titles, articles = [node.tag == "h1" for node in nodes], [False] * count
-        for at in range(count - 1, 0, -1):
-            parent = nodes[at].parent
-            chars[parent] += chars[at]
-            links[parent] += links[at]
-            prose[parent] += prose[at]
-            paragraphs[parent] += nodes[at].tag in ("p", "h1")
-            titles[parent] |= titles[at]
-            articles[parent] |= hints[at] == "article" or (articles[at] and "furniture" not in hints[at])
-            if not leaders[parent] or prose[at] >= prose[leaders[parent]]:
-                leaders[parent] = at
-
-        shares = [bisect((0.02, 0.2, 0.5, 0.9), part / (prose[0] or 1)) for part in prose]
-        contexts, traits = [("", False)] * count, []
-        for at, node in enumerate(nodes):
-            parent = max(node.parent, 0)
+        trees = _subtrees(nodes, hints)
+        shares = [bisect((0.02, 0.2, 0.5, 0.9), tree.prose / (trees[0].prose or 1)) for tree in trees]
+        contexts = [("", False)] * len(nodes)
+        for at, (node, own) in enumerate(zip(nodes, trees)):
+            above = trees[parent := max(node.parent, 0)]
             is_settled = "furniture" in contexts[parent][0] and not contexts[parent][1]
             contexts[at] = (hints[parent], shares[parent] > 2) if hints[parent] and not is_settled else contexts[parent]
-            place = "before" if at < leaders[parent] else "after" if at > leaders[parent] else "leader"
-            size = min(chars[at].bit_length() // 2, 6), bisect((0.01, 0.3, 0.6, 0.9), links[at] / (chars[at] or 1))
-            spread = shares[at], shares[parent], bisect((0.4, 0.7), prose[leaders[parent]] / (prose[parent] or 1))
-            holds = min(paragraphs[at], 3), min(paragraphs[parent], 3), titles[at], articles[at]
-            traits.append((node.tag, words[at], hints[at], contexts[at], place, *size, *spread, *holds))
-        return traits
+            yield Traits(
+                node.tag,
+                words[at],
+                hints[at],
+                contexts[at],
+                "before" if at < above.leader else "after" if at > above.leader else "leader",
+                min(own.chars.bit_length() // 2, 6),
+                bisect((0.01, 0.3, 0.6, 0.9), own.links / (own.chars or 1)),
+                shares[at],
+                shares[parent],
+                (bisect((0.4, 0.7), trees[above.leader].prose / (above.prose or 1)), trees[above.leader].blocks > 1),
+                min(own.paragraphs, 3),
+                min(above.paragraphs, 3),
+                own.opening if own.blocks > 1 else "single",
+                min(own.entries, 3),
+                own.is_entry() and above.entries > 1,
+                own.has_title,
+                own.has_article,
+            )
+
+
+def _subtrees(nodes: list[Node], hints: Sequence[str]) -> list[_Subtree]:
+    weights = [1.0] * len(nodes)
+    for at in range(1, len(nodes)):
+        weights[at] = weights[nodes[at].parent] * (_FURNITURE_WEIGHT if "furniture" in hints[at] else 1)
+    trees = [_Subtree(node, weight, nodes[node.parent].tag in HEADINGS) for node, weight in zip(nodes, weights)]
+    for at in range(len(nodes) - 1, 0, -1):
+        child, parent = trees[at], trees[nodes[at].parent]
+        parent.chars += child.chars
+        parent.links += child.links
+        parent.prose += child.prose
+        parent.blocks += child.blocks
+        parent.paragraphs += nodes[at].tag in ("p", "h1")
+        parent.entries += child.is_entry()
+        parent.has_title |= child.has_title
+        parent.has_article |= hints[at] == "article" or (child.has_article and "furniture" not in hints[at])
+        if child.blocks:
+            parent.opening = child.opening
+        if not parent.leader or child.prose >= trees[parent.leader].prose:
+            parent.leader = at
+    return trees
 
 
 def _naming(tag: str, attributes: str) -> tuple[frozenset[str], str]:

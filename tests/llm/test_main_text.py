@@ -37,7 +37,7 @@ def model(spark):
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
-        ("<P>one <b>t</b>wo<br>three\n\t four<p>five", ["one two three four", "five"]),
+        ("<P>one <b>t</b>wo<br>three\n\t four<p>five<br>\n<BR/>six", ["one two three four", "five", "six"]),
         ("a &amp;amp; &lt;b&gt;&nbsp;&#x20AC; 1 < 2", ["a &amp; <b> € 1 < 2"]),
         ('<title>t</title><script>s="</p>"</script><style>p{}</style>a<!-- <p>c -->b', ["ab"]),
         ('<div title="a>b" lang=it\'s>one<div>two</div>three</span></div></div>', ["one", "two", "three"]),
