@@ -44,10 +44,11 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
 def attach(docs: DataFrame, key: Column, table: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
     """Add the struct ``fields(found)`` as columns, where ``found`` is the row of ``table`` with that ``key``.
 
-    ``found`` is null without such a row. The table is staged, so adaptive execution can split a hot key.
+    ``found`` is null without such a row. The table grows with the corpus, so it is never broadcast. It is joined
+    by hash, which spares sorting the texts, and staged first, so that adaptive execution can split a hot key.
     """
     ours, found = spare_name(docs, "_key"), spare_name(docs, "_found")
     table = stage(table, "verdicts")
     packed = table.select(F.col("key").alias(ours), F.struct(*table.drop("key").columns).alias(found))
-    joined = docs.withColumn(ours, key).join(packed, ours, "left")
+    joined = docs.withColumn(ours, key).join(packed.hint("shuffle_hash"), ours, "left")
     return with_fields(joined, fields(F.col(found))).drop(ours, found)

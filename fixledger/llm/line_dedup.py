@@ -98,7 +98,8 @@ def _later_occurrences(keyed: DataFrame, chunks: Column, min_lines: int) -> Data
     hashes = hashed.select("key", F.posexplode("hashes").alias("position", "hash")).dropna()
     suspects = with_group_figures(hashes, ["hash"], place, repeated, copies=F.count("*")).groupBy("key").agg(positions)
 
-    texts = stage(keyed.join(suspects, "key").select("key", "id", F.inline(let(chunks, suspect_chunks))), "chunks")
+    concerned = keyed.join(suspects.hint("shuffle_hash"), "key")
+    texts = stage(concerned.select("key", "id", F.inline(let(chunks, suspect_chunks))), "chunks")
     order = record(unnamed=F.isnull("id"), id="id", key="key", position="position")
     equal = with_group_figures(texts, ["chunk"], place, repeated, copies=F.count("*"), first=F.min(order))
     return equal.where(order != F.col("first")).groupBy("key").agg(positions)
