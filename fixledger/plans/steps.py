@@ -191,10 +191,12 @@ def extend_map(
     require_columns(raw, ["affected_targets"], "the raw findings")
     store.create(layers.OBJECT_MAP)
     additions = map_additions(store.read(layers.OBJECT_MAP, schemas.OBJECT_MAP), raw, allowlist, ignore_words)
-    count = additions.count()
-    if count:
+    counts = {"added_rows": 0}
+    if not additions.isEmpty():
+        additions, seen = _observed(additions, added_rows=F.count("*"))
         store.append(layers.OBJECT_MAP, additions, label)
-    return _outcome("map", store.read(layers.OBJECT_MAP, schemas.OBJECT_MAP), {"added_rows": count})
+        counts = seen.get
+    return _outcome("map", store.read(layers.OBJECT_MAP, schemas.OBJECT_MAP), counts)
 
 
 def stage(

@@ -57,15 +57,16 @@ class WatchedFolder:
             F.coalesce(number, F.xxhash64("path")).alias("file_id"),
             name_of("path").alias("file_name"),
             F.col("path").alias("file_path"),
-            F.sha2("content", 256).alias("sha256"),
+            F.coalesce(F.sha2("content", 256), F.lit("")).alias("sha256"),
             F.col("content").alias("file_bytes"),
         )
         return start_stream(files, store, name, store_and_note, every)
 
     def _note_overlooked(self, overlooked: str) -> None:
+        # Spark looks second, so that a file which arrives meanwhile is not taken for an overlooked one.
+        delivered = list_files(self.spark, self.folder).where(F.col("path").rlike(r"(?i)\.csv\z"))
         seen = self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True).where(_is_readable())
         known = seen.select("path").union(self.spark.read.schema(_LISTED).parquet(overlooked).select("path"))
-        delivered = list_files(self.spark, self.folder).where(F.col("path").rlike(r"(?i)\.csv\z"))
         missing = delivered.join(known, "path", "left_anti")
         if not missing.isEmpty():
             missing.write.mode("append").parquet(overlooked)
@@ -97,13 +98,15 @@ class FileLog:
         logged = self.table.read()
         arrived = parsed.select(logged.columns)
         related = logged.join(arrived.select("file_id"), "file_id", "left_semi")
-        new = arrived.join(related.select("file_path"), "file_path", "left_anti")
+        new = arrived.join(related, ["file_path", "sha256"], "left_anti")
         claims = related.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
         first = F.min(record(is_new="is_new", file_path="file_path", sha256="sha256")).alias("first")
         owners = claims.where(F.isnull("problem")).groupBy("file_id").agg(first)
 
-        is_later = F.col("first.file_path") != F.col("file_path")
-        repeats = {"repeated_file": is_later & (F.col("first.sha256") == F.col("sha256")), "number_taken": is_later}
+        repeats = {
+            "number_taken": F.col("first.sha256") != F.col("sha256"),
+            "repeated_file": F.col("first.file_path") != F.col("file_path"),
+        }
         problem = F.coalesce("problem", first_label(repeats))
         judged = join_lookup(new, owners, ["file_id"]).withColumn("problem", problem)
         records = F.when(F.isnull("problem"), F.col("records")).otherwise(0)

@@ -59,6 +59,7 @@ class FileIngest:
             records = steps.numbered_records(parsed, report, headers, largest_file, key="file_path")
             steps.load_table(store, records, append=True, label=label, extra_columns=["file_id", "record_no"])
         if count and not store.holds(layers.OBJECT_MAP, label):
+            store.compact(layers.OBJECT_MAP, schemas.OBJECT_MAP, MAX_LOADS)
             loaded = store.spark.read.schema(schemas.RAW).parquet(store.loads(layers.RAW)[-1])
             steps.extend_map(store, self.columns.host_cells(loaded), self.allowlist, self.ignore_words, label)
         self._log.table.upsert(report, label)
