@@ -84,7 +84,8 @@ def find_leaks(
     """One row per distinct text (``key`` is its digest) and ``item_id`` in it, with the best window.
 
     The benchmark has ``item_id`` and ``text``. An item shorter than a shingle is one shingle of all its
-    words, an item without words matches nothing, and repeated items count once.
+    words, an item without words matches nothing, and repeated items count once. A document that
+    holds an item costs the square of the item's length, so split items of many thousands of words.
     """
     items = stage(_items(benchmark, search.shingle_words), "benchmark")
     n_items, n_shingles, widths = items.agg(F.count("*"), F.sum("size"), F.collect_set("width")).first()

@@ -33,7 +33,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 # Python refuses to read a number of thousands of digits, and none this long is a character.
-_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_HUGE_ENTITY = re.compile(r"&#[0-9]{100,};?")
 _PLAIN, _LINKED, _UNREAD = range(3)
 
 
@@ -48,11 +48,11 @@ class Node(NamedTuple):
 
 
 def parse_blocks(html: str) -> list[Node]:
-    """The nodes in page order. References are decoded, and white space in a block is one space.
+    """The nodes in page order. Entities are decoded, and white space in a block is one space.
 
     So is a single ``br``, while two in a row end the block.
     """
-    tree, parts = _Tree(), _MARKUP.split(_HUGE_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
+    tree, parts = _Tree(), _MARKUP.split(_HUGE_ENTITY.sub("\ufffd", html.removeprefix("\ufeff")))
     tree.add_text(parts[0])
     for _, is_end, tag, attributes, text in batched(parts[1:], 5):
         if is_end:

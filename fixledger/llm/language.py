@@ -1,7 +1,7 @@
 """Telling a text's language by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text, which a suffix automaton
-finds in one step per byte. The number of phrases, times the logarithm of the reference's length, estimates the
+A text is cut greedily into the longest phrases that occur in a language's sample text, which a suffix automaton
+finds in one step per byte. The number of phrases, times the logarithm of the sample's length, estimates the
 cross-entropy; the language with the lowest wins.
 """
 
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fixledger.llm.batches import flat_bytes, over_texts, ranges, struct_array
+from fixledger.llm.batches import over_texts, struct_array
 from fixledger.llm.frames import with_fields
 from fixledger.llm.training import sample_texts
 
@@ -24,7 +24,7 @@ _BLANK_ASCII_SIGNS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for
 
 
 class SuffixAutomaton(NamedTuple):
-    """The smallest automaton that reads just the substrings of a language's reference text. State 0 is the start."""
+    """The smallest automaton that reads just the substrings of a language's sample text. State 0 is the start."""
 
     language: str
     text_bytes: int
@@ -49,8 +49,8 @@ def train_language_model(
     sample = sample_texts(lettered, doc_id, label, text, rows_per_language, bytes_per_language)
 
     def build(texts: pa.Table) -> pa.Table:
-        reference = b" ".join(_normalized(data) for data in texts.sort_by("position")["data"].to_pylist())
-        row = {"label": texts["label"][0].as_py(), "size": len(reference), "edges": _edges(reference).tobytes()}
+        joined = b" ".join(_normalized(data) for data in texts.sort_by("position")["data"].to_pylist())
+        row = {"label": texts["label"][0].as_py(), "size": len(joined), "edges": _edges(joined).tobytes()}
         return pa.Table.from_pylist([row])
 
     built = sample.groupBy("label").applyInArrow(build, "label string, size long, edges binary").where("size > 1")
@@ -70,24 +70,25 @@ def identify_language(docs: DataFrame, model: Sequence[SuffixAutomaton], text: s
     bits_per_phrase = np.log2([automaton.text_bytes for automaton in model])
 
     def kernel(texts: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(pa.array([_normalized(data) for data in texts.to_pylist()], pa.large_binary()))
-        sizes = np.diff(offsets)
+        spelled = [_normalized(data) for data in texts.to_pylist()]
+        lettered = [row for row, data in enumerate(spelled) if data]
         winners, scores = np.full(len(texts), len(model)), np.zeros(len(texts))
-        if model and len(data):
-            phrases = count_phrases(model, data, sizes[sizes > 0]) * (bits_per_phrase / bits_per_phrase.max())[:, None]
-            winners[sizes > 0] = phrases.argmin(axis=0)
-            scores[sizes > 0] = 1 / np.exp(phrases.min(axis=0) - phrases).sum(axis=0)
+        if model and lettered:
+            phrases = count_phrases(model, [spelled[row] for row in lettered])
+            costs = phrases * (bits_per_phrase / bits_per_phrase.max())[:, None]
+            winners[lettered] = costs.argmin(axis=0)
+            scores[lettered] = 1 / np.exp(costs.min(axis=0) - costs).sum(axis=0)
         return struct_array(lang_pred=names.take(winners), score=scores)
 
     return with_fields(docs, over_texts(kernel, "lang_pred string, score double", text))
 
 
-def count_phrases(model: Sequence[SuffixAutomaton], data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """How many phrases each automaton needs for each of the non-empty texts that lie end to end in ``data``."""
+def count_phrases(model: Sequence[SuffixAutomaton], texts: Sequence[bytes]) -> np.ndarray:
+    """How many phrases each automaton needs for each of the texts, which must not be empty."""
+    sizes = np.array([len(data) for data in texts])
     counts = -(-sizes // _BLOCK_BYTES)
     firsts = counts.cumsum() - counts
-    padded = np.zeros(counts.sum() * _BLOCK_BYTES, np.uint8)
-    padded[ranges(firsts * _BLOCK_BYTES, sizes)] = data
+    padded = np.frombuffer(b"".join(data + bytes(-len(data) % _BLOCK_BYTES) for data in texts), np.uint8)
     columns = np.ascontiguousarray(padded.reshape(-1, _BLOCK_BYTES).T)
 
     totals = []
@@ -97,7 +98,7 @@ def count_phrases(model: Sequence[SuffixAutomaton], data: np.ndarray, sizes: np.
         for column in columns:
             states = table.take(states + codes.take(column))
             phrases += states < width * width
-        # No reference holds the padding, so each byte of it made one phrase.
+        # No sample holds the padding, so each byte of it made one phrase.
         totals.append(np.add.reduceat(phrases, firsts) - (counts * _BLOCK_BYTES - sizes))
     return np.array(totals)
 

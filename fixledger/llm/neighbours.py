@@ -154,10 +154,11 @@ def _rerank(asked: np.ndarray, stored: np.ndarray, ceilings: np.ndarray, k: int)
     rows = np.arange(len(asked)).repeat(width)
     columns = np.argpartition(ceilings, -width, axis=1)[:, -width:].ravel()
     trial = np.where(ceilings[rows, columns] > -np.inf, _inner_products(asked, stored, rows, columns), -np.inf)
-    chosen = ceilings >= np.sort(trial.reshape(-1, width), axis=1)[:, [-min(k, width)]]
-    chosen[rows, columns] = True
+    kth_best = np.sort(trial.reshape(-1, width), axis=1)[:, -min(k, width)]
+    # What was scored stays in, and so do its copies, even if their bound was too low.
+    bar = np.minimum(kth_best, ceilings[rows, columns].reshape(-1, width).min(axis=1))
 
-    rows, columns = np.nonzero(chosen & (ceilings > -np.inf))
+    rows, columns = np.nonzero((ceilings >= bar[:, None]) & (ceilings > -np.inf))
     scores = _inner_products(asked, stored, rows, columns)
     best = np.lexsort((-scores, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
     return rows[best], columns[best], scores[best]

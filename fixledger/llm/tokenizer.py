@@ -35,6 +35,7 @@ _UNKNOWN_PENALTY = 10
 # The more text is encoded together, the more of its words repeat.
 _BYTES_AT_ONCE = 16 << 20
 _REMEMBERED_PAIRS = 1_000_000
+_NO_PATH = ("", None, -math.inf, 0)
 
 
 @dataclass(frozen=True)
@@ -133,6 +134,7 @@ class _Encoder:
     def __init__(self, model: PieceModel):
         self.model, self.merges = model, _MergeRule(model.scores)
         self.unknown_score = min(model.scores.values(), default=0) - _UNKNOWN_PENALTY
+        self.longest = max(map(len, model.ids), default=1)
         self.spans_words = any(" " in piece.lstrip(" ") for piece in model.ids)
         self.moves, self.failures, self.outputs = _automaton(model.scores)
 
@@ -159,10 +161,11 @@ class _Encoder:
     def _best_paths(self, words: Iterable[str]) -> Iterator[tuple]:
         """The best path of each word as (last piece, path before it, score, state).
 
-        A word goes on from the prefix that it shares with the one before, so sorted words save most steps.
+        A word goes on from the prefix that it shares with the one before, so sorted words save most steps. In a
+        very long word, paths that no piece can reach back to are let go.
         """
         moves, failures, outputs, pieces = self.moves, self.failures, self.outputs, self.model.ids
-        allows = self.merges.allows if self.model.follows_merges else None
+        is_free, allows, most_paths = not self.model.follows_merges, self.merges.allows, 64 * self.longest
         paths, previous = [("", None, 0.0, 0)], ""
         for word in words:
             shared = 0
@@ -177,16 +180,17 @@ class _Encoder:
                     state = failures[state]
                 state = moves[state].get(char, 0)
                 output = outputs[state] if char in pieces else (char, 1, self.unknown_score, outputs[state])
-                best = None
+                best = _NO_PATH
                 while output:
                     piece, length, score, output = output
                     before = paths[-length]
-                    if allows is None:
-                        if best is None or before[2] + score > best[2]:
-                            best = piece, before, before[2] + score, state
-                    elif allows(before[0], piece):
-                        best, output = (piece, before, before[2] + score, state), None
+                    score += before[2]
+                    if score > best[2] and (is_free or allows(before[0], piece)):
+                        best = piece, before, score, state
                 paths.append(best)
+                if len(paths) > most_paths:
+                    del paths[1 : -self.longest]
+                    previous = ""
             yield paths[-1]
 
     def _ids_of(self, path: tuple) -> list[int]:

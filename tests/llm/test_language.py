@@ -1,4 +1,3 @@
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -26,18 +25,17 @@ def model(spark):
 
 @settings(deadline=None)
 @given(st.text("abc", min_size=1, max_size=50), st.lists(st.text("abcd", min_size=1, max_size=250), min_size=1))
-def test_phrases_are_the_longest_matches(reference, texts):
+def test_phrases_are_the_longest_matches(sample, texts):
     def greedy(text: str) -> int:
         count, phrase = 0, "\0"
         for char in text:
             phrase += char
-            if phrase not in reference:
+            if phrase not in sample:
                 count, phrase = count + 1, char
         return count
 
-    automaton = SuffixAutomaton("xx", len(reference), *language._edges(reference.encode()).T)
-    data, sizes = np.frombuffer("".join(texts).encode(), np.uint8), np.array([len(text) for text in texts])
-    assert count_phrases([automaton], data, sizes).tolist() == [[greedy(text) for text in texts]]
+    automaton = SuffixAutomaton("xx", len(sample), *language._edges(sample.encode()).T)
+    assert count_phrases([automaton], [text.encode() for text in texts]).tolist() == [[greedy(text) for text in texts]]
 
 
 def test_unseen_texts_get_their_language(spark, model):
