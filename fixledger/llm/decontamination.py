@@ -28,15 +28,20 @@ _SHAPE = ["width", "size"]
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """How alike a window and an item must be. At similarity 0.8, about 99 in 100 pairs are within 17 bits."""
+    """How alike a window and an item must be. At similarity 0.8, about 99 in 100 pairs are within 17 bits.
+
+    An item of more than ``passage_words`` is cut into equal passages, and is found wherever one of them is.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
     radius: int = 17
     blocks: int = 6
+    passage_words: int = 250
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1 or self.radius < 0 or not 1 <= self.blocks <= 64:
+        are_sizes_sound = 1 <= self.shingle_words <= self.passage_words // 2 and 1 <= self.blocks <= 64
+        if not are_sizes_sound or not 0 < self.threshold <= 1 or self.radius < 0:
             raise InputError(f"{self} is out of range")
 
     def block_bits(self) -> list[list[int]]:
@@ -84,10 +89,9 @@ def find_leaks(
     """One row per distinct text (``key`` is its digest) and ``item_id`` in it, with the best window.
 
     The benchmark has ``item_id`` and ``text``. An item shorter than a shingle is one shingle of all its
-    words, an item without words matches nothing, and repeated items count once. A document that
-    holds an item costs the square of the item's length, so split items of many thousands of words.
+    words, an item without words matches nothing, and repeated items count once.
     """
-    items = stage(_items(benchmark, search.shingle_words), "benchmark")
+    items = stage(_items(benchmark, search), "benchmark")
     n_items, n_shingles, widths = items.agg(F.count("*"), F.sum("size"), F.collect_set("width")).first()
     index, probes = _hamming_index(items, search)
 
@@ -133,20 +137,24 @@ def _lookup(table: DataFrame, values: int | None) -> DataFrame:
     return F.broadcast(table) if (values or 0) <= BROADCAST_VALUES else table
 
 
-def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """Each item's shingles, their ``width`` in words and number (``size``), and the counts of repeated ones."""
 
     def repeats(ordered: Column) -> Column:
         again = F.array_distinct(F.filter(ordered, lambda shingle, at: shingle == F.get(ordered, at - 1)))
         return F.transform(again, lambda shingle: record(shingle=shingle, weight=_occurrences(ordered, shingle)))
 
-    worded = benchmark.select("item_id", words_of("text").alias("words")).where(F.size("words") > 0).distinct()
-    widest = F.coalesce(*(shingle_hashes("words", width) for width in range(shingle_words, 0, -1)))
-    return worded.withColumn("item_shingles", widest).select(
+    worded = benchmark.select("item_id", words_of("text").alias("words")).where(F.size("words") > 0)
+    worded = worded.withColumn("parts", F.ceil(F.size("words") / search.passage_words))
+    parts = worded.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+    first, end = "part * size(words) div parts", "(part + 1) * size(words) div parts"
+    passages = parts.selectExpr("item_id", f"slice(words, int({first}) + 1, int({end} - {first})) AS words").distinct()
+    widest = F.coalesce(*(shingle_hashes("words", width) for width in range(search.shingle_words, 0, -1)))
+    return passages.withColumn("item_shingles", widest).select(
         digest("item_id", F.array_join("words", " ")).alias("item"),
         "item_id",
         "item_shingles",
-        F.least(F.size("words"), F.lit(shingle_words)).alias("width"),
+        F.least(F.size("words"), F.lit(search.shingle_words)).alias("width"),
         F.size("item_shingles").alias("size"),
         let(F.sort_array("item_shingles"), repeats).alias("repeats"),
         simhash("item_shingles").alias("item_fingerprint"),

@@ -90,6 +90,13 @@ def test_clean_documents_stay_unchanged(spark):
     assert rows_of(clean, "doc_id") == [(4,), (6,), (8,), (9,), (10,), (99,), (101,)]
 
 
+def test_a_very_long_item_is_found_by_any_of_its_passages(spark):
+    item = prose(17, 20_001)
+    docs = documents(spark, [(1, f"{prose(18, 3000)} {item}"), (2, " ".join(item.split()[-260:])), (3, prose(19, 500))])
+    flagged = flag_contaminated(docs, benchmark(spark, [(7, item)]))
+    assert rows_of(flagged, "doc_id", "n_items", "similarity") == [(1, 1, 1.0), (2, 1, 1.0), (3, 0, None)]
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, ITEMS[:1])).count() == 0
     assert drop_contaminated(documents(spark, ROWS), benchmark(spark, [])).count() == len(ROWS)
