@@ -20,9 +20,12 @@ class InputRefused(InputError):
         self.count = count
 
     @classmethod
-    def raise_if_any(cls, reason: str, offenders: DataFrame, count: int, fault: str = "cannot be used") -> None:
-        """Refuse ``count`` files, unless that is 0."""
-        if count:
+    def raise_if_any(
+        cls, reason: str, files: DataFrame, withdrawn: DataFrame | None = None, fault: str = "cannot be used"
+    ) -> None:
+        """Refuse the faulty files, if there are any besides those that match a row of ``withdrawn``."""
+        offenders = files if withdrawn is None else files.join(withdrawn, withdrawn.columns, "left_anti")
+        if count := offenders.count():
             example = offenders.orderBy(offenders.columns[0]).first().asDict()
             raise cls(reason, offenders, count, f"{count} of the files {fault}, such as {example}")
 

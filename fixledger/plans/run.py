@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fixledger.errors import InputError, InputRefused
-from fixledger.operators.keys import join_lookup
 from fixledger.operators.tracking import carry_tracking_forward
 from fixledger.plans import layers, steps
 from fixledger.settings import SourceSettings
@@ -24,13 +23,13 @@ STEP_TABLES = {
 }
 STEPS = tuple(STEP_TABLES)
 
-# For each reason to stop: the table that lists the offenders, their key, and which of its rows they are.
+# For each reason to stop: the table that lists the offenders, which of its rows they are, and what identifies one.
 OFFENDERS = {
-    "bad_workbook": (layers.WORKBOOK_INTAKE, "file_id", "verdict <> 'ok'"),
-    "bad_csv_file": (layers.CSV_INTAKE, "file_id", "problem IS NOT NULL"),
-    "bad_tracking_file": (layers.UNUSABLE_TRACKING, "file_id", "true"),
-    "repeated_key": (layers.REJECTED_TRACKING, "feed_id", "true"),
-    "bad_row": (layers.QUARANTINE, "stg_finding_id", "true"),
+    "bad_workbook": (layers.WORKBOOK_INTAKE, "verdict <> 'ok'", ["file_id", "file_name"]),
+    "bad_csv_file": (layers.CSV_INTAKE, "problem IS NOT NULL", ["file_id", "file_name"]),
+    "bad_tracking_file": (layers.UNUSABLE_TRACKING, "true", ["file_id", "file_name"]),
+    "repeated_key": (layers.REJECTED_TRACKING, "true", ["feed_id", "lowest_repeated_key"]),
+    "bad_row": (layers.QUARANTINE, "true", ["stg_finding_id"]),
 }
 
 
@@ -94,44 +93,45 @@ class AssessmentRun:
         return self.store.report()
 
     def withdraw_offenders(self) -> None:
-        """Take the files or rows that stopped the run out of its input, so that ``proceed`` gets past that step.
+        """Give up the files or rows that stopped the run, so that ``proceed`` goes on without them.
 
-        The run never does this by itself. Delivered files are not touched; the store keeps a list of them.
+        The run never does this by itself. Bad rows leave staging. Bad files stay where they are and on their
+        lists, but stop this run no more; one that is mended meanwhile is read like any other.
         """
         stops = [name.removesuffix(".json") for name in self.store.files.names(self._journal) if "stop" in name]
         step, reason = self._recall(stops[-1]) if stops else (None, None)
         if step not in self.pending():
             raise InputError(f"{self.name} is not stopped by any file or row")
-        listing, key, is_offender = OFFENDERS[reason]
-        table, offenders = f"withdrawn.{self.name}_{reason}", self.store.read(listing).where(is_offender)
-        self.store.append(table, offenders.select(key))
+        listing, is_offender, key = OFFENDERS[reason]
+        offenders = self.store.read(listing).where(is_offender)
+        self.store.append(f"withdrawn.{self.name}_{reason}", offenders)
         if step == "publish":
-            self.store.replace(layers.STAGING, self._remaining(self.store.read(layers.STAGING), reason), stops[-1])
+            remaining = self.store.read(layers.STAGING).join(offenders, key, "left_anti")
+            self.store.replace(layers.STAGING, remaining, stops[-1])
 
-    def _remaining(self, rows: DataFrame, reason: str) -> DataFrame:
-        """The rows without those that the caller has withdrawn for a reason."""
-        table, (_, key, _) = f"withdrawn.{self.name}_{reason}", OFFENDERS[reason]
-        return join_lookup(rows, self.store.read(table), [key], "left_anti") if self.store.exists(table) else rows
+    def _withdrawn(self, reason: str) -> DataFrame | None:
+        table, (_, _, key) = f"withdrawn.{self.name}_{reason}", OFFENDERS[reason]
+        return self.store.read(table).select(key) if self.store.exists(table) else None
 
     def _tracking_feed(self, label: str) -> DataFrame:
         store, settings = self.store, self.settings
         feed, unusable = inputs.read_tracking(store.spark, settings.tracking, settings.columns.tracking_key)
         if unusable is not None:
-            unusable = store.replace(layers.UNUSABLE_TRACKING, self._remaining(unusable, "bad_tracking_file"), label)
-            InputRefused.raise_if_any("bad_tracking_file", unusable, unusable.count())
-        return self._remaining(feed, "repeated_key")
+            unusable = store.replace(layers.UNUSABLE_TRACKING, unusable, label)
+            InputRefused.raise_if_any("bad_tracking_file", unusable, self._withdrawn("bad_tracking_file"))
+        return feed
 
     def _perform(self, step: str, label: str) -> steps.Outcome:
         store, spark, settings = self.store, self.store.spark, self.settings
-        headers = settings.columns.finding_headers()
+        headers, strict = settings.columns.finding_headers(), settings.strict
         match step:
             case "clean":
-                files = self._remaining(inputs.load_workbook_files(spark, settings.workbooks), "bad_workbook")
-                merging = settings.merge_keys, settings.merge_columns
-                return steps.clean_workbooks(store, files, settings.layout, headers, *merging, settings.strict, label)
+                files = inputs.load_workbook_files(spark, settings.workbooks)
+                reading = settings.layout, headers, settings.merge_keys, settings.merge_columns
+                return steps.clean_workbooks(store, files, *reading, strict, self._withdrawn("bad_workbook"), label)
             case "load" if settings.csv_files:
-                files = self._remaining(inputs.load_csv_files(spark, settings.csv_files), "bad_csv_file")
-                return steps.load_csv_files(store, files, settings.append_raw, headers, settings.strict, label)
+                files, withdrawn = inputs.load_csv_files(spark, settings.csv_files), self._withdrawn("bad_csv_file")
+                return steps.load_csv_files(store, files, settings.append_raw, headers, strict, withdrawn, label)
             case "load":
                 return steps.load_clean_csv(store, settings.append_raw, label)
             case "map":
@@ -140,9 +140,7 @@ class AssessmentRun:
                 return steps.extend_map(store, cells, allowlist, settings.ignore_words, label)
             case "stage":
                 raw, hosts = store.read(layers.RAW), store.read(layers.OBJECT_MAP)
-                return steps.stage(
-                    store, raw, hosts, settings.domain_suffix, settings.keep_unregistered, settings.strict, label
-                )
+                return steps.stage(store, raw, hosts, settings.domain_suffix, settings.keep_unregistered, strict, label)
             case "rank":
                 return steps.rank(store, store.read(layers.STAGING), label)
             case "track":
@@ -150,10 +148,11 @@ class AssessmentRun:
                 if settings.carry_tracking:
                     staged = carry_tracking_forward(staged, store.read(layers.PRODUCTION)).select(staged.columns)
                 feed = self._tracking_feed(label) if settings.tracking else None
-                return steps.track(store, staged, feed, settings.null_dates, settings.strict, label)
+                withdrawn = self._withdrawn("repeated_key")
+                return steps.track(store, staged, feed, settings.null_dates, strict, withdrawn, label)
             case _:
                 staged, hosts = store.read(layers.STAGING), store.read(layers.OBJECT_MAP)
-                return steps.publish(store, staged, hosts, settings.strict, label)
+                return steps.publish(store, staged, hosts, strict, label)
 
     @staticmethod
     def _open(spark: SparkSession, settings: SourceSettings) -> tuple[layers.Layers, list[str]]:

@@ -68,12 +68,13 @@ def clean_workbooks(
     merge_keys: Sequence[str] = (),
     merge_columns: Mapping[str, str] | None = None,
     strict: bool = False,
+    withdrawn: DataFrame | None = None,
     label: str = "clean",
 ) -> Outcome:
     """Step 1: write the trimmed findings of every sound workbook as CSV, and a verdict for each file.
 
     Findings get a ``finding_no`` by workbook and sheet row. With ``merge_columns``, a workbook's rows that share
-    ``merge_keys`` become one finding. A strict run stops at a rejected workbook.
+    ``merge_keys`` become one finding. A strict run stops at a rejected workbook that is not ``withdrawn``.
     """
     rows = materialize(workbooks.sheet_rows(files, layout.sheet, first_only=True), "sheets")
     is_ok = F.col("verdict") == "ok"
@@ -82,7 +83,7 @@ def clean_workbooks(
     )
     report = store.replace(layers.WORKBOOK_INTAKE, report, label)
     if strict:
-        InputRefused.raise_if_any("bad_workbook", report.where(~is_ok), seen.get["rejected_files"])
+        InputRefused.raise_if_any("bad_workbook", report.where(~is_ok), withdrawn)
     report = totals_before(report.where(is_ok), {"finding_no": "data_rows"}, ["file_id"])
     findings = workbooks.read_workbooks(rows, report, layout, headers, carried=["finding_no"])
     findings = trim_all(findings, schemas.FINDING_COLUMNS).withColumnRenamed("file_id", "workbook_id")
@@ -117,17 +118,18 @@ def load_csv_files(
     append: bool = False,
     headers: Mapping[str, str] = FINDING_HEADERS,
     strict: bool = False,
+    withdrawn: DataFrame | None = None,
     label: str = "load",
 ) -> Outcome:
     """Step 2 for findings delivered as CSV: load each file by its own header, and list the rejected.
 
-    A strict run stops at those.
+    A strict run stops at those, unless they are ``withdrawn``.
     """
     parsed = csv_files.parse_csv_files(files, any_of=headers.values())
     report, seen = _observed(csv_files.csv_report(parsed), **delivery_counts())
     report, counts = store.replace(layers.CSV_INTAKE, report, label), seen.get
     if strict:
-        InputRefused.raise_if_any("bad_csv_file", report.dropna(subset="problem"), counts["rejected_files"])
+        InputRefused.raise_if_any("bad_csv_file", report.dropna(subset="problem"), withdrawn)
     if counts["records"] == 0:
         return _outcome("load", _unchanged_raw(store), counts)
     numbered = numbered_records(parsed, report, headers, counts["largest_file"])
@@ -239,11 +241,12 @@ def track(
     feed: DataFrame | None,
     null_dates: Sequence[str] = NULL_DATES,
     strict: bool = False,
+    withdrawn: DataFrame | None = None,
     label: str = "track",
 ) -> Outcome:
     """Step 6: overlay the tracking files, if any, and bring the fixed flag in line with the end date.
 
-    Files that name an issue twice are listed and skipped; a strict run stops at them.
+    Files that name an issue twice are listed and skipped; a strict run stops at any not ``withdrawn``.
     """
     counts = {}
     if feed is not None:
@@ -251,7 +254,7 @@ def track(
         rejected = store.replace(layers.REJECTED_TRACKING, rejected, label)
         counts = {**refused.get, **tracking.cleaning_losses(feed, null_dates)}
         if strict:
-            InputRefused.raise_if_any("repeated_key", rejected, counts["rejected_files"], "name an issue twice")
+            InputRefused.raise_if_any("repeated_key", rejected, withdrawn, "name an issue twice")
         staged = tracking.apply_tracking(staged, tracking.tracking_state(feed, rejected, null_dates))
     tracked, seen = _observed(tracking.sync_fixed(staged), fixed_rows=F.count("end_date"))
     rows = store.replace(layers.STAGING, tracked, label)

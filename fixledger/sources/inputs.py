@@ -52,7 +52,7 @@ def load_tracking_feed(spark: SparkSession, path: str, key: str = KEY) -> DataFr
     """
     feed, unusable = read_tracking(spark, path, key)
     if unusable is not None:
-        InputRefused.raise_if_any("bad_tracking_file", unusable, unusable.count())
+        InputRefused.raise_if_any("bad_tracking_file", unusable)
     return feed
 
 
