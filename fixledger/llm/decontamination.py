@@ -40,7 +40,7 @@ class LeakSearch:
     passage_words: int = 250
 
     def __post_init__(self):
-        are_sizes_sound = 1 <= self.shingle_words <= self.passage_words // 2 and 1 <= self.blocks <= 64
+        are_sizes_sound = 1 <= self.shingle_words <= self.passage_words // 2 < 1 << 14 and 1 <= self.blocks <= 64
         if not are_sizes_sound or not 0 < self.threshold <= 1 or self.radius < 0:
             raise InputError(f"{self} is out of range")
 
@@ -110,13 +110,23 @@ def find_leaks(
 
 
 def simhash(shingles: ColumnOrName) -> Column:
-    """The long whose bits are those set in more than half of the shingle hashes."""
+    """The long whose bits are those set in more than half of the shingle hashes, of which there are under 2**15.
 
-    def add_bit(fingerprint: Column, bit: Column) -> Column:
-        votes = F.size(F.filter(shingles, lambda shingle: F.bit_get(shingle, bit) == 1))
-        return F.shiftleft(fingerprint, 1).bitwiseOR((2 * votes > F.size(shingles)).cast("long"))
+    Each pass over them counts four bits at once, in the 16-bit lanes of a long.
+    """
+    lanes, zero = range(0, 64, 16), F.lit(0).cast("long")
+
+    def majorities(votes: Column) -> Column:
+        counts = {lane: F.shiftright(votes, lane).bitwiseAND(0xFFFF) for lane in lanes}
+        return sum(F.shiftleft((2 * count > F.size(shingles)).cast("long"), lane) for lane, count in counts.items())
+
+    def add_bits(fingerprint: Column, bit: Column) -> Column:
+        def add_vote(votes: Column, shingle: Column) -> Column:
+            return votes + F.call_function("shiftright", shingle, bit).bitwiseAND(sum(1 << lane for lane in lanes))
+
+        return F.shiftleft(fingerprint, 1).bitwiseOR(F.aggregate(shingles, zero, add_vote, majorities))
 
-    return F.aggregate(F.sequence(F.lit(63), F.lit(0)), F.lit(0).cast("long"), add_bit)
+    return F.aggregate(F.sequence(F.lit(15), F.lit(0)), zero, add_bits)
 
 
 def words_of(text: ColumnOrName) -> Column:
