@@ -97,7 +97,9 @@ def train_secret_model(
     if len(labels := {row.label for row in rows}) < 2:
         return model._replace(prior=max(labels, default=1.0))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=seed)
-    return model._replace(forest=forest.fit(sample.select("label", _features(model).alias("features"))))
+    fitted = forest.fit(sample.select("label", _features(model).alias("features")))
+    # A copy has no training summary. That holds the session, which cannot go to a task once it has observed metrics.
+    return model._replace(forest=fitted.copy())
 
 
 def scan_secrets(

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from fixledger.llm.secret_scan import find_candidates, scan_secrets, train_secret_model
@@ -54,6 +55,11 @@ def test_false_positives_of_unseen_files_are_removed(spark, model):
     assert rows_of(found, "doc_id", "secret_sha256") == expected
 
 
+def test_scanning_works_in_a_session_that_has_observed_metrics(spark, model):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert scan_secrets(files(spark, [example(0)]), model).count() == 1
+
+
 def test_odd_rows(spark, model):
     _, text, path = example(2000)
     very_long = f"{prose(1, 100_000)} {'=' * 100_000} {text}"
