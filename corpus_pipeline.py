@@ -24,9 +24,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated chunks of lines and correct ``n_chars``. A document goes only if that leaves it empty."""
+    """Remove repeated runs of lines and correct ``n_chars``. A document goes only if that leaves it empty."""
     cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
-    is_changed = F.col("n_removed_chunks") > 0
+    is_changed = F.col("n_removed_lines") > 0
     new = {"text": F.col("text"), "n_chars": F.when(is_changed, F.length("text")).otherwise(F.col("row.n_chars"))}
     columns = [new.get(name, F.col("row")[name]).alias(name) for name in docs.columns]
     return cleaned.where(~is_changed | (F.col("text") != "")).select(columns)

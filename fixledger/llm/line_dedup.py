@@ -1,7 +1,9 @@
 """Removing runs of lines that the corpus repeats, using built-in Spark functions only.
 
-Texts are cut into chunks of a few lines, at places that depend only on the lines nearby. A passage is
-therefore cut alike wherever it stands, and equal chunks can be found by grouping.
+Texts are cut into chunks of a few lines, at places that depend only on the lines nearby. The inside of a long
+passage is therefore cut alike wherever it stands, and equal chunks can be found by grouping. Its ends, and all of
+a short passage, share their chunks with the lines around them. They are found as *runs* of the least number of
+lines that a chunk has: one starts at every line, so together they cover a passage wherever it is cut.
 """
 
 from functools import reduce
@@ -18,30 +20,34 @@ from fixledger.operators.keys import with_group_figures
 def remove_repeated_chunks(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 2, min_lines: int = 2
 ) -> DataFrame:
-    """Remove every occurrence of a chunk but the corpus's first, and count ``n_removed_chunks`` and lines.
+    """Remove every occurrence but the corpus's first of each chunk and each run of ``min_lines`` lines.
 
-    The first is that of the smallest id (null last), earliest in its text. Chunks are matched by hash and
-    removed only if their bytes are equal. One-line texts and chunks of only white space always stay. A
-    null text stays null, and a text that loses all of its chunks becomes empty. Rows equal in id and text
-    are one document: they do not repeat each other, and all get the same result.
+    ``n_removed_lines`` counts all lines that go, and ``n_removed_chunks`` the chunks that repeat an earlier chunk.
+
+    The first is that of the smallest id (null last), earliest in its text; a run that overlaps it is no repeat.
+    Chunks and runs are matched by hash and removed only if their bytes are equal. Those of only white space
+    never count as repeats, and one-line texts always stay. A null text stays null, and a text that loses all of
+    its lines becomes empty. Rows equal in id and text are one document: they do not repeat each other, and all
+    get the same result.
     """
-    key, chunks = digest(doc_id, text), line_chunks(text, window, min_lines)
+    _check_sizes(window, min_lines)
+    key = digest(doc_id, text)
     keyed = docs.select(key.alias("key"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    repeats = _later_occurrences(keyed, line_chunks("text", window, min_lines), min_lines)
-
-    def without(positions: Column, pieces: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), positions)
-        return record(
-            **{text: F.array_join(F.transform(kept, lambda at: pieces[at]), "\n")},
-            n_removed_chunks=F.size(positions),
-            n_removed_lines=F.aggregate(positions, F.lit(0), lambda total, at: total + _count_lines(pieces[at])),
-        )
 
     def cleaned(found: Column) -> Column:
+        def without_repeats(lines: Column) -> Column:
+            removed = F.flatten(F.transform(found["spans"], _line_numbers))
+            kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+            return record(
+                **{text: _joined(lines, kept)},
+                n_removed_chunks=F.size(F.filter(found["spans"], lambda span: span["is_chunk"])),
+                n_removed_lines=F.size(lines) - F.size(kept),
+            )
+
         untouched = record(**{text: text}, n_removed_chunks=F.lit(0), n_removed_lines=F.lit(0))
-        return F.when(found.isNull(), untouched).otherwise(let(chunks, lambda cut: without(found["positions"], cut)))
+        return F.when(found.isNull(), untouched).otherwise(let(F.split(text, "\n"), without_repeats))
 
-    return attach(docs, key, repeats, cleaned)
+    return attach(docs, key, _later_occurrences(keyed, window, min_lines), cleaned)
 
 
 def line_chunks(text: ColumnOrName, window: int = 2, min_lines: int = 2) -> Column:
@@ -51,16 +57,60 @@ def line_chunks(text: ColumnOrName, window: int = 2, min_lines: int = 2) -> Colu
     that is lower than on the ``min_lines - 1`` lines to either side. So a chunk has at least ``min_lines``
     lines, unless the whole text is shorter, and ``2 * min_lines - 1`` on average.
     """
+    _check_sizes(window, min_lines)
+
+    def chunks(lines: Column) -> Column:
+        spans = let(_line_hashes(lines), lambda hashes: _chunk_spans(hashes, window, min_lines))
+        return F.transform(spans, lambda span: _joined(lines, _line_numbers(span)))
+
+    return F.when(F.isnotnull(text), let(F.split(text, "\n"), chunks))
+
+
+def _check_sizes(window: int, min_lines: int) -> None:
     if not 1 <= window <= 64 or min_lines < 2:
         raise InputError("window must be from 1 to 64, and min_lines at least 2")
 
-    def rolling(hashes: Column) -> Column:
-        def ending_at(_: Column, at: Column) -> Column:
-            terms = [_rotated(F.coalesce(F.get(hashes, at - age), F.lit(0)), age) for age in range(window)]
-            return reduce(lambda one, other: one.bitwiseXOR(other), terms)
 
-        return F.transform(hashes, ending_at)
+def _later_occurrences(keyed: DataFrame, window: int, min_lines: int) -> DataFrame:
+    """The ``spans`` of the chunks and runs to remove, by ``key``. Only those whose hash repeats are compared."""
+
+    def suspect_passages(lines: Column) -> Column:
+        return F.transform("spans", lambda span: record(span=span, passage=_joined(lines, _line_numbers(span))))
+
+    lines, place, repeated = F.split("text", "\n"), ["key", "start"], F.col("copies") > 1
+    spans = F.collect_set(F.struct("start", "end", "is_chunk")).alias("spans")
+
+    of_text = let(_line_hashes(lines), lambda hashes: _hashed_spans(hashes, window, min_lines))
+    hashed = stage(keyed.select("key", of_text.alias("hashes")), "chunk-hashes")
+    hashes = hashed.select("key", F.inline("hashes")).select("key", "span.*", "hash")
+    suspects = with_group_figures(hashes, ["hash"], place, repeated, copies=F.count("*")).groupBy("key").agg(spans)
+
+    concerned = keyed.join(suspects.hint("shuffle_hash"), "key")
+    passages = concerned.select("key", "id", F.inline(let(lines, suspect_passages)))
+    worded = passages.where(F.col("passage").rlike(r"\S"))
+    texts = stage(worded.select("key", "id", "span.*", F.col("passage").cast("binary")), "chunks")
+
+    first = F.min(record(unnamed=F.isnull("id"), id="id", key="key", end="end"))
+    equal = with_group_figures(texts, ["is_chunk", "passage"], place, repeated, copies=F.count("*"), first=first)
+    is_later = (F.col("key") != F.col("first.key")) | (F.col("start") >= F.col("first.end"))
+    return equal.where(is_later).groupBy("key").agg(spans)
+
+
+def _hashed_spans(hashes: Column, window: int, min_lines: int) -> Column:
+    """The ``span`` and ``hash`` of every chunk and every run; null if there are fewer than ``min_lines`` lines."""
+
+    def chunk(span: Column) -> Column:
+        return record(span=span, hash=F.xxhash64(F.transform(_line_numbers(span), lambda at: hashes[at])))
+
+    def run(rolled: Column, at: Column) -> Column:
+        return F.when(at + 1 >= min_lines, record(span=_span(at + 1 - min_lines, at + 1, False), hash=rolled))
+
+    chunks = F.transform(_chunk_spans(hashes, window, min_lines), chunk)
+    runs = F.array_compact(F.transform(_rolling(hashes, min_lines), run))
+    return F.when(F.size(hashes) >= min_lines, F.concat(chunks, runs))
+
 
+def _chunk_spans(hashes: Column, window: int, min_lines: int) -> Column:
     def bounds(rolled: Column) -> Column:
         def starts_chunk(at: Column) -> Column:
             nearby = [F.get(rolled, at + side * step) for step in range(1, min_lines) for side in (-1, 1)]
@@ -69,45 +119,36 @@ def line_chunks(text: ColumnOrName, window: int = 2, min_lines: int = 2) -> Colu
 
         return F.filter(F.sequence(F.lit(0), F.size(rolled)), starts_chunk)
 
-    def chunks(lines: Column) -> Column:
-        def between(edges: Column) -> Column:
-            def chunk(index: Column) -> Column:
-                numbers = F.sequence(edges[index - 1], edges[index] - 1)
-                return F.array_join(F.transform(numbers, lambda at: lines[at]), "\n")
+    def between(edges: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(edges) - 1), lambda at: _span(edges[at - 1], edges[at], True))
 
-            return F.transform(F.sequence(F.lit(1), F.size(edges) - 1), chunk)
+    return let(let(_rolling(hashes, window), bounds), between)
 
-        return let(let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolling), bounds), between)
 
-    return F.when(F.isnotnull(text), let(F.split(text, "\n"), chunks))
+def _rolling(hashes: Column, window: int) -> Column:
+    def ending_at(_: Column, at: Column) -> Column:
+        terms = [_rotated(F.coalesce(F.get(hashes, at - age), F.lit(0)), age) for age in range(window)]
+        return reduce(lambda one, other: one.bitwiseXOR(other), terms)
 
+    return F.transform(hashes, ending_at)
 
-def _later_occurrences(keyed: DataFrame, chunks: Column, min_lines: int) -> DataFrame:
-    """The ``positions`` of the chunks to remove, by ``key``. Only chunks whose hash repeats are compared."""
 
-    def hash_if_removable(chunk: Column) -> Column:
-        return F.when((_count_lines(chunk) >= min_lines) & chunk.rlike(r"\S"), F.xxhash64(chunk))
+def _rotated(value: Column, bits: int) -> Column:
+    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 
-    def suspect_chunks(pieces: Column) -> Column:
-        return F.transform("positions", lambda at: record(position=at, chunk=pieces[at].cast("binary")))
 
-    place, repeated = ["key", "position"], F.col("copies") > 1
-    positions = F.collect_set("position").alias("positions")
+def _line_hashes(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.xxhash64(line))
 
-    hashed = stage(keyed.select("key", F.transform(chunks, hash_if_removable).alias("hashes")), "chunk-hashes")
-    hashes = hashed.select("key", F.posexplode("hashes").alias("position", "hash")).dropna()
-    suspects = with_group_figures(hashes, ["hash"], place, repeated, copies=F.count("*")).groupBy("key").agg(positions)
 
-    concerned = keyed.join(suspects.hint("shuffle_hash"), "key")
-    texts = stage(concerned.select("key", "id", F.inline(let(chunks, suspect_chunks))), "chunks")
-    order = record(unnamed=F.isnull("id"), id="id", key="key", position="position")
-    equal = with_group_figures(texts, ["chunk"], place, repeated, copies=F.count("*"), first=F.min(order))
-    return equal.where(order != F.col("first")).groupBy("key").agg(positions)
+def _span(start: Column, end: Column, is_chunk: bool) -> Column:
+    """The lines from the 0-based ``start`` up to, but without, ``end``."""
+    return record(start=start, end=end, is_chunk=F.lit(is_chunk))
 
 
-def _rotated(value: Column, bits: int) -> Column:
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+def _line_numbers(span: Column) -> Column:
+    return F.sequence(span["start"], span["end"] - 1)
 
 
-def _count_lines(chunk: Column) -> Column:
-    return F.size(F.split(chunk, "\n"))
+def _joined(lines: Column, numbers: Column) -> Column:
+    return F.array_join(F.transform(numbers, lambda at: lines[at]), "\n")

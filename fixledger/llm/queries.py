@@ -50,7 +50,7 @@ def piece_model(folder: str | None = None) -> PieceModel:
 
 
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the chunks of lines that occur earlier in the corpus."""
+    """Each document's text without the runs of lines that occur earlier in the corpus."""
     return remove_repeated_chunks(read_corpus(spark, data_dir).select("doc_id", "text"))
 
 

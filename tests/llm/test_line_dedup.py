@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from fixledger.llm.line_dedup import line_chunks, remove_repeated_chunks
@@ -23,6 +24,29 @@ ROWS = [
 ]
 
 
+def repeated_lines(rows: list[tuple], min_lines: int = 2) -> dict[int | None, set[int]]:
+    """By id, the numbers of the lines in any run that has been read in full before it starts."""
+    seen, repeated = {}, {}
+    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
+        parts, repeated[doc_id] = (text or "").split("\n"), set()
+        for start in range(len(parts) - min_lines + 1):
+            run = "\n".join(parts[start : start + min_lines]).encode()
+            first_id, first_end = seen.setdefault(run, (doc_id, start + min_lines))
+            if run.strip() and (first_id != doc_id or first_end <= start):
+                repeated[doc_id].update(range(start, start + min_lines))
+    return repeated
+
+
+def without(text: str | None, numbers: set[int]) -> str | None:
+    return text and "\n".join(line for number, line in enumerate(text.split("\n")) if number not in numbers)
+
+
+def brute_force(rows: list[tuple], min_lines: int = 2) -> list[tuple]:
+    """Each row's id, cleaned text and number of removed lines, found without chunks or hashes."""
+    repeated = repeated_lines(rows, min_lines)
+    return [(doc_id, without(text, repeated[doc_id]), len(repeated[doc_id])) for doc_id, text in rows]
+
+
 def test_chunks_cover_the_text_and_have_at_least_two_lines(spark):
     for text, chunks in documents(spark, ROWS).select("text", line_chunks("text")).collect():
         if text is None:
@@ -37,17 +61,19 @@ def test_a_passage_is_cut_alike_at_any_offset(spark):
     assert sum(chunk.count("\n") + 1 for chunk in set.intersection(*chunkings)) >= 20
 
 
-def test_only_the_first_occurrence_of_a_chunk_stays(spark):
+def test_only_the_first_occurrence_of_a_chunk_or_run_stays(spark):
     docs = documents(spark, ROWS)
     chunked = dict(docs.select("doc_id", line_chunks("text")).collect())
-    seen, expected = set(), {}
+    seen, expected, repeated = set(), {}, repeated_lines(ROWS)
     for doc_id in sorted(chunked, key=lambda number: (number is None, number)):
-        kept, removed = [], []
+        removed, n_chunks, end = repeated[doc_id], 0, 0
         for chunk in chunked[doc_id] or []:
-            (removed if chunk in seen and "\n" in chunk and chunk.strip() else kept).append(chunk)
+            start, end = end, end + chunk.count("\n") + 1
+            if chunk in seen and "\n" in chunk and chunk.strip():
+                removed.update(range(start, end))
+                n_chunks += 1
             seen.add(chunk)
-        text = None if chunked[doc_id] is None else "\n".join(kept)
-        expected[doc_id] = (doc_id, text, len(removed), sum(chunk.count("\n") + 1 for chunk in removed), "extra")
+        expected[doc_id] = (doc_id, without(dict(ROWS)[doc_id], removed), n_chunks, len(removed), "extra")
 
     result = rows_of(remove_repeated_chunks(docs), "doc_id", "text", "n_removed_chunks", "n_removed_lines", "_key")
     assert_same_rows(result, [expected[doc_id] for doc_id, _ in ROWS])
@@ -55,6 +81,28 @@ def test_only_the_first_occurrence_of_a_chunk_stays(spark):
     assert expected[12][3] >= 20 and expected[13][3] == expected[14][3] == 0
 
 
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_short_passages_go_whatever_their_neighbours(spark, min_lines):
+    rows = []
+    for size in range(1, 8):
+        for offset in range(5):
+            doc_id = 10 * size + offset
+            parts = [lines(100 + doc_id, offset), lines(size, size), lines(200 + doc_id, 4 - offset)]
+            rows.append((doc_id, "\n".join(filter(None, parts))))
+
+    cleaned = remove_repeated_chunks(documents(spark, rows), min_lines=min_lines)
+    result = rows_of(cleaned, "doc_id", "text", "n_removed_lines")
+    assert_same_rows(result, brute_force(rows, min_lines))
+    for doc_id, _, n_removed in result:
+        size, offset = divmod(doc_id, 10)
+        assert n_removed == (size if offset and size >= min_lines else 0)
+
+
+def test_a_run_that_overlaps_its_first_occurrence_stays(spark):
+    docs = documents(spark, [(1, "a\na\na"), (2, "b\nb\nb\nb\nb"), (3, "c\nd\ne\nc\nd")])
+    assert rows_of(remove_repeated_chunks(docs), "doc_id", "text") == [(1, "a\na\na"), (2, "b\nb"), (3, "c\nd\ne")]
+
+
 def test_equal_hashes_do_not_remove_different_bytes(spark, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(7).cast("long"))
     docs = documents(spark, [(1, "a\nb"), (2, "c\nd"), (3, "a\nb")])

@@ -53,6 +53,13 @@ def test_only_repeated_lines_are_cut(result):
     assert result.where((F.col("n_chars") != F.length("text")) | ~F.col("round_trip")).isEmpty()
 
 
+def test_a_cut_of_less_than_a_chunk_corrects_the_length(spark):
+    texts = ["a\nb\nc", "d\na\nb", "b\nc"]
+    docs = table(spark, DOCUMENTS, [(number, text, None, None, len(text)) for number, text in enumerate(texts)])
+    cleaned = corpus_pipeline.dedup_lines(spark, docs, "")
+    assert rows_of(cleaned, "doc_id", "text", "n_chars") == [(0, "a\nb\nc", 5), (1, "d", 1)]
+
+
 def test_extra_columns_pass_through(result):
     names = ("key", "_key", "score", "n_removed_chunks", "fingerprint", "item_id")
     assert set(rows_of(result, *names)) == {("extra",) * len(names)}
