@@ -7,7 +7,9 @@ is a run of a document's shingles that is as long as some item; there is one at
    items of its size together to reach the threshold with any one of them, which cannot change the result.
 2. Multi-index hashing (Norouzi, Punjani and Fleet, 2012) pairs a window with every item of its size whose
    fingerprint is within the radius: such fingerprints are nearly equal in at least one block of bits.
-3. The exact weighted Jaccard similarity decides. A shingle weighs as much as it occurs.
+3. Fingerprints of similar texts are only likely to be near, so a few lie beyond the radius. Those pairs are found
+   by prefix filtering: a window that reaches the threshold cannot lack all of an item's rarest shingles.
+4. The exact weighted Jaccard similarity decides. A shingle weighs as much as it occurs.
 """
 
 from dataclasses import dataclass
@@ -30,6 +32,7 @@ _SHAPE = ["width", "size"]
 class LeakSearch:
     """How alike a window and an item must be. At similarity 0.8, about 99 in 100 pairs are within 17 bits.
 
+    ``radius`` and ``blocks`` decide only which of the two searches finds a pair, never the result.
     An item of more than ``passage_words`` is cut into equal passages, and is found wherever one of them is.
     """
 
@@ -100,7 +103,9 @@ def find_leaks(
     by_width = [_windows(texts, known, width, search.threshold) for width in sorted(widths) or [search.shingle_words]]
     windows = stage(reduce(DataFrame.union, by_width).withColumn("fingerprint", simhash("shingles")), "windows")
 
-    candidates = _within_radius(windows, _lookup(index, n_items * probes), search)
+    near = _within_radius(windows, _lookup(index, n_items * probes), search)
+    far = _beyond_radius(windows, _lookup(_prefix_index(items, search.threshold), n_shingles), search.radius)
+    candidates = near.select(far.columns).union(far)
     pairs = candidates.join(_lookup(items.select("item", "item_id", "item_shingles", "repeats"), n_shingles), "item")
     leaks = pairs.withColumn("similarity", _weighted_jaccard()).where(F.col("similarity") >= search.threshold)
     return leaks.groupBy("key", "item_id").agg(
@@ -171,6 +176,12 @@ def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     )
 
 
+def _least_overlap(threshold: float) -> Column:
+    """How many of their ``size`` shingles a window and an item must share to reach the threshold."""
+    # Two bags of n shingles that share m have similarity m / (2n - m).
+    return F.greatest(F.ceil(F.col("size") * (2 * threshold / (1 + threshold)) - 1e-9).cast("int"), F.lit(1))
+
+
 def _windows(texts: DataFrame, known: DataFrame, width: int, threshold: float) -> DataFrame:
     """The ``start`` and ``shingles`` of every window that has enough ``known`` shingles to be a leak."""
     all_shingles = let(words_of("text"), lambda words: shingle_hashes(words, width)).alias("all_shingles")
@@ -180,9 +191,7 @@ def _windows(texts: DataFrame, known: DataFrame, width: int, threshold: float) -
     hits = shingles.withColumn("width", F.lit(width)).join(known, ["width", "shingle"])
     by_size = hits.groupBy("key", "size").agg(F.sort_array(F.collect_set("at")).alias("hits"))
 
-    # Two bags of n shingles that share m have similarity m / (2n - m).
-    size, places = F.col("size"), F.col("hits")
-    needed = F.greatest(F.ceil(size * (2 * threshold / (1 + threshold)) - 1e-9).cast("int"), F.lit(1))
+    size, places, needed = F.col("size"), F.col("hits"), _least_overlap(threshold)
 
     def starts_with_first_hit(hit: Column, index: Column) -> Column:
         last_hit = F.get(places, index + needed - 1)
@@ -224,6 +233,25 @@ def _within_radius(windows: DataFrame, index: DataFrame, search: LeakSearch) ->
     return pairs.where((F.bit_count(differing) <= search.radius) & (F.get(finders, 0) == F.col("mask")))
 
 
+def _prefix_index(items: DataFrame, threshold: float) -> DataFrame:
+    """Each item under one ``shingle`` more than a leak may lack, choosing those that the fewest items share."""
+    item, entry = [*_SHAPE, "item", "item_fingerprint"], [*_SHAPE, "shingle"]
+    entries = items.select(*item, F.explode(F.array_distinct("item_shingles")).alias("shingle"))
+    counted = entries.join(entries.groupBy(entry).count(), entry)
+    ranked = counted.groupBy(item).agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
+    prefix = F.slice("ranked.shingle", 1, F.col("size") - _least_overlap(threshold) + 1)
+    return ranked.select(*item, F.explode(prefix).alias("shingle"))
+
+
+def _beyond_radius(windows: DataFrame, index: DataFrame, radius: int) -> DataFrame:
+    """Each pair of a window and an item beyond the radius that share a shingle of the prefix index, once."""
+    window = ["key", *_SHAPE, "start"]
+    shingles = windows.select(*window, "fingerprint", F.explode("shingles").alias("shingle"))
+    pairs = shingles.join(index, [*_SHAPE, "shingle"])
+    far = pairs.where(F.bit_count(F.expr("fingerprint ^ item_fingerprint")) > radius)
+    return windows.join(far.select(*window, "item").distinct(), window)
+
+
 def _weighted_jaccard() -> Column:
     """The sum of the smaller weights over the sum of the larger ones, for a window and an item of one size."""
 

@@ -51,7 +51,7 @@ def bits_of(shingles: list[int]) -> np.ndarray:
 
 
 def brute_force(text: str | None, search: LeakSearch) -> tuple:
-    """Compare every window with every item."""
+    """Compare every window with every item, whatever their fingerprints."""
     words, matches = re.findall(r"\w+", (text or "").lower()), []
     for item_id, item in ODD_ITEMS:
         if item_words := re.findall(r"\w+", (item or "").lower()):
@@ -60,7 +60,7 @@ def brute_force(text: str | None, search: LeakSearch) -> tuple:
             for start in range(len(ours) - len(theirs) + 1):
                 window = ours[start : start + len(theirs)]
                 similarity = (Counter(window) & Counter(theirs)).total() / (Counter(window) | Counter(theirs)).total()
-                if (bits_of(window) != bits_of(theirs)).sum() <= search.radius and similarity >= search.threshold:
+                if similarity >= search.threshold:
                     matches.append((-similarity, item_id or 0, start, item_id))
     if not matches:
         return False, 0, None, None, None
@@ -82,6 +82,19 @@ def test_leaks_are_those_of_a_search_of_all_windows(spark, monkeypatch, search,
     assert_same_rows(result, [(doc_id, *brute_force(text, search)) for doc_id, text in ROWS])
 
 
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(radius=0)])
+def test_edited_quotations_are_found_beyond_the_radius(spark, search):
+    # Made-up quotations, each with one word changed, which leaves a similarity of just 0.8.
+    items = [(number, prose(300 + number, 49)) for number in range(25)]
+    quotes = [(item_id, item, edited(item, place)) for item_id, item in items for place in range(4, 45)]
+    bits = {text: bits_of(shingles_of(text.split(), 5)) for _, *texts in quotes for text in texts}
+    assert any((bits[item] != bits[quote]).sum() > search.radius for _, item, quote in quotes)
+
+    docs = documents(spark, [(number, quote) for number, (_, _, quote) in enumerate(quotes)])
+    result = rows_of(flag_contaminated(docs, benchmark(spark, items), search=search), "doc_id", "item_id", "similarity")
+    assert_same_rows(result, [(number, item_id, 0.8) for number, (item_id, _, _) in enumerate(quotes)])
+
+
 def test_clean_documents_stay_unchanged(spark):
     very_long = [(100, f"{prose(15, 100_000)} {ITEMS[0][1]}"), (101, prose(16, 100_000))]
     docs = documents(spark, ROWS + very_long)
