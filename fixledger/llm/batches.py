@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fixledger.functions.expressions import ColumnOrName
+from fixledger.functions.expressions import ColumnOrName, as_column
 from fixledger.llm.frames import as_bytes
 
 
@@ -26,7 +26,25 @@ def over_texts(
                 yield kernel(texts[part])
 
     # The mark keeps the optimizer from running the kernel once for a filter and again for a projection.
-    return F.arrow_udf(apply, returns).asNondeterministic()(as_bytes(text))
+    return F.arrow_udf(apply, returns).asNondeterministic()(_argument(text))
+
+
+def over_texts_with(
+    kernel: Callable[[pa.Array, pa.Array], pa.Array], returns: str, text: ColumnOrName, other: Column, slice_bytes: int
+) -> Column:
+    """Like ``over_texts``, for a kernel that also takes another value of each row."""
+
+    def apply(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, others in batches:
+            for part in bounded_slices(pc.binary_length(texts).to_numpy(), slice_bytes):
+                yield kernel(texts[part], others[part])
+
+    return F.arrow_udf(apply, returns).asNondeterministic()(_argument(text), other)
+
+
+def _argument(text: ColumnOrName) -> Column:
+    # Naming a computed text twice keeps its formula out of the call, where Spark could not evaluate a lambda.
+    return as_bytes(F.when(F.isnotnull(text), as_column(text)))
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -4,12 +4,15 @@
 ``embeddings``: vec_id, embedding. ``pages``: page_id, url, html.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixledger.errors import InputError
+from fixledger.functions.expressions import constant
+from fixledger.llm.clustering import cluster_points, quantize
 from fixledger.llm.decontamination import flag_contaminated
 from fixledger.llm.frames import as_bytes
 from fixledger.llm.language import identify_language, train_language_model
@@ -20,6 +23,7 @@ from fixledger.llm.simhash import near_copy_classes
 from fixledger.llm.substring_dedup import remove_repeated_substrings
 from fixledger.llm.tokenizer import PieceModel, encode_texts, load_piece_model
 from fixledger.llm.training import is_held_out
+from fixledger.llm.window_dedup import remove_seen_windows
 from fixledger.session import input_bytes
 from fixledger.sources.tables import table_path
 
@@ -104,5 +108,34 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster out of 16 and squared distance, with the inertias and a digest of its centroid.
+
+    An inertia that does not fit a long is null.
+    """
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    points = embeddings.select("vec_id", quantize("embedding", dimensions=64, scale=64).alias("point"))
+    clustering = cluster_points(points, k=16, rounds=3)
+    inertias = clustering.inertias()
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clustering.centroids]
+
+    def of_cluster(values: list) -> Column:
+        return constant([str(value) for value in values], "array<string>")[F.col("cluster")]
+
+    return clustering.members.withColumns(
+        {
+            "cluster_inertia": of_cluster(inertias).try_cast("long"),
+            "inertia": F.lit(str(sum(inertias))).try_cast("long"),
+            "centroid_sha256": of_cluster(digests),
+        }
+    )
+
+
+def dedup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses with the 13-word runs of earlier documents, and a digest of the rest."""
+    cleaned = remove_seen_windows(read_corpus(spark, data_dir).select("doc_id", "text"), window=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def _held_out() -> Column:
     return F.coalesce(is_held_out("doc_id"), F.lit(False)).alias("held_out")

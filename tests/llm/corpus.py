@@ -1,6 +1,7 @@
 """Small corpora for the tests. All of their text is made up."""
 
 import random
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from tests.support import table
 SYLLABLES = "ka lo mi ren tu sha vö dil pé on ist gra".split()
 # Names that the operators use for their own columns, inside and in their results.
 CLASHING = """key _key _found _record id data copies salt size hash chunk position start spans fingerprint root score
-    similarity item_id kept token_ids n_removed_chunks label draw vector code features probability""".split()
+    similarity item_id kept token_ids n_removed_chunks label draw vector code features probability variant bucket salts
+    n_words runs collapsed cluster distance dots""".split()
 
 
 def prose(seed: int, n_words: int, syllables: Iterable[str] = SYLLABLES) -> str:
@@ -24,6 +26,11 @@ def lines(seed: int, n_lines: int) -> str:
     return "\n".join(prose(seed * 100_003 + number, 8) for number in range(n_lines))
 
 
+def words_of(text: str | None) -> list[str]:
+    """The runs of anything but ASCII white space."""
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     """``df`` with a column of text under each clashing name."""
     return df.selectExpr("*", *(f"'extra' AS {name}" for name in CLASHING))

@@ -1,6 +1,7 @@
 """The ready-made jobs on a whole data folder, against brute force or held-out labels."""
 
 import hashlib
+import math
 import re
 import zlib
 
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fixledger.llm import queries
-from tests.llm import test_simhash, test_substring_dedup
+from tests.llm import test_clustering, test_simhash, test_substring_dedup, test_window_dedup
 from tests.support import assert_same_rows, rows_of
 
 
@@ -85,3 +86,21 @@ def test_substring_dedup_equals_brute_force(spark, data_dir, docs):
 def test_near_copies_equal_brute_force(spark, data_dir, docs):
     expected = [(doc_id, f"{value:016x}", lowest) for doc_id, value, lowest in test_simhash.brute_force(docs)]
     assert_same_rows(rows_of(queries.near_copies(spark, data_dir)), expected)
+
+
+def test_embedding_clusters_equal_brute_force(spark, data_dir):
+    def is_usable(vector: list | None) -> bool:
+        return len(vector or ()) == 64 and all(value is not None and math.isfinite(value) for value in vector)
+
+    vectors = read(data_dir, "embeddings", "vec_id", "embedding")
+    points = [(vec_id, [math.floor(64 * value) for value in vector]) for vec_id, vector in vectors if is_usable(vector)]
+    members, centroids = test_clustering.brute_force(points, k=16, rounds=3)
+    inertias = [sum(distance for _, cluster, distance in members if cluster == number) for number in range(16)]
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    expected = [(*member, inertias[member[1]], sum(inertias), digests[member[1]]) for member in members]
+    assert_same_rows(rows_of(queries.embedding_clusters(spark, data_dir)), expected)
+
+
+def test_window_dedup_equals_brute_force(spark, data_dir, docs):
+    expected = [(*row[:3], hashlib.sha256(row[4].encode()).hexdigest()) for row in test_window_dedup.brute_force(docs)]
+    assert_same_rows(rows_of(queries.dedup_windows(spark, data_dir)), expected)
