@@ -1,59 +1,23 @@
-"""Tables in stored web pages.
+"""One table of each stored web page, as records or as named cells.
 
-Pages are cut into rows, cells and text by expressions in the JVM. Python is used only to decode
-character entities, for which Spark has no function. Tables are expected to close their tags and not
-to nest.
+Tables count from 0 by their start tags. Missing end tags are supplied as in ``html_cells``, and a table inside a
+cell is part of that cell's text. Only pages with nested tables are shuffled.
 """
 
-import html
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixledger.functions.expressions import ColumnOrName, quoted
 from fixledger.functions.numbers import plain_number
-from fixledger.functions.text import strip
 from fixledger.session import distribute
-from fixledger.sources.files import has_large_file
+from fixledger.sources import html_markup
+from fixledger.sources.html_markup import cell_text, elements, is_header
+from fixledger.sources.nested_tables import isolate_table
 
-_ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
-_ANY_TAG = rf"<[A-Za-z/!?]{_ATTRIBUTES}>"
-_NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s>]).*?(?:</\1\s*>|\z)"
-_MINUS_SIGN = "\u2212"
-
-
-def _start_tag(name: str) -> str:
-    return rf"(?is)<{name}(?=[\s/>])"
-
-
-def _contents(markup: ColumnOrName, name: str) -> Column:
-    """What lies inside each element whose tag fits the pattern ``name``."""
-    inside = rf"(?:[^<]++|<(?!/?{name}[\s/>]))*+"
-    return F.regexp_extract_all(markup, F.lit(f"{_start_tag(name)}{_ATTRIBUTES}>({inside})"), 1)
-
-
-def _decode_entities(pieces: pa.Array) -> pa.Array:
-    texts = pieces.values
-    coded = pc.match_substring(texts, "&")
-    decoded = pa.array(map(html.unescape, texts.filter(coded).to_pylist()), texts.type)
-    return type(pieces).from_arrays(pieces.offsets, pc.replace_with_mask(texts, coded, decoded))
-
-
-def _texts(cell: ColumnOrName) -> Column:
-    """The decoded pieces of text between a cell's tags."""
-    return F.arrow_udf(_decode_entities, "array<string>")(F.array_remove(F.split(cell, _ANY_TAG), ""))
-
-
-def _cell_text(cell: Column) -> Column:
-    text = F.array_join(F.transform(_texts(cell), strip), " ")
-    return F.when(cell.isNotNull(), F.replace(text, F.lit(_MINUS_SIGN), F.lit("-")))
-
-
-def _table_rows(page: ColumnOrName, index: int) -> Column:
-    return _contents(F.get(_contents(F.regexp_replace(page, _NOT_MARKUP, "<!>"), "table"), index), "tr")
+# The rows of a larger page are shared out over the tasks before their texts are read.
+_LARGE_PAGE_BYTES = 2 << 20
 
 
 def html_records(
@@ -72,15 +36,14 @@ def html_records(
     """
 
     def is_data(row: Column, place: Column) -> Column:
-        has_text = F.exists(_contents(row, "t[dh]"), lambda cell: F.regexp_replace(cell, _ANY_TAG, "") != "")
-        return (place >= skip_rows) & row.rlike(_start_tag("td")) & has_text
+        return (place >= skip_rows) & ~F.forall(row, is_header) & F.exists(row, html_markup.has_text)
 
-    rows = pages.select(*key, F.posexplode(F.filter(_table_rows(column, index), is_data)).alias("row_index", "row"))
-    if has_large_file(pages, column):
+    tables, is_any_large = _table_rows(pages, key, column, index)
+    rows = tables.select(*key, F.posexplode(F.filter("rows", is_data)).alias("row_index", "cells"))
+    if is_any_large:
         rows = distribute(rows, *key, "row_index")
-    texts = (_cell_text(F.get("cells", place)).alias(header) for place, header in enumerate(headers))
-    records = rows.withColumn("cells", _contents("row", "t[dh]"))
-    records = records.select(*key, (F.col("row_index") + 1).alias("row_no"), *texts)
+    texts = (cell_text(F.get("cells", place)).alias(header) for place, header in enumerate(headers))
+    records = rows.select(*key, (F.col("row_index") + 1).alias("row_no"), *texts)
     return records.withColumns({name: plain_number(quoted(header)) for name, header in (numbers or {}).items()})
 
 
@@ -89,33 +52,29 @@ def html_tables(
 ) -> DataFrame:
     """The cells of one table on each page, by ``row_no``, ``col_no`` and ``header``.
 
-    ``index`` counts a page's tables from 0. Headers come from the ``th`` cells of the first row after
-    ``skip_rows``, made into identifiers; without any they are P0, P1 and so on. Rows without a ``td``
-    are not data. Cells go by position: surplus ones are dropped and missing ones are null.
-    If some page is large, rows are shared out over the tasks before their cells are read.
+    Headers come from the ``th`` cells of the first row after ``skip_rows``, made into identifiers; without any they
+    are P0, P1 and so on. Rows without a ``td`` are not data. Cells go by position: surplus ones are dropped and
+    missing ones are null.
     """
     first_row = F.get("rows", skip_rows)
     has_headers = F.size("titles") > 0
 
     def is_data(row: Column, place: Column) -> Column:
-        return (place >= has_headers.cast("int") + skip_rows) & row.rlike(_start_tag("td"))
+        return (place >= has_headers.cast("int") + skip_rows) & ~F.forall(row, is_header)
 
-    untitled = F.array_repeat(F.lit(None).cast("string"), F.size(_contents(first_row, "td")))
-    identifier = F.regexp_replace(F.array_join(_texts("title"), ""), r"[^\p{L}\p{Nd}_]+", "_")
+    untitled = F.array_repeat(F.lit(None).cast("string"), F.size(first_row))
+    identifier = F.regexp_replace(F.array_join(html_markup.text_pieces("title"), ""), r"[^\p{L}\p{Nd}_]+", "_")
     numbered = F.concat(F.lit("P"), F.col("place").cast("string"))
     header = F.when(F.col("title").isNotNull(), F.rtrim(identifier, F.lit("_"))).otherwise(numbered)
-    rows = (
-        pages.select(*key, _table_rows(column, index).alias("rows"))
-        .withColumn("titles", _contents(first_row, "th"))
-        .withColumn("rows", F.filter("rows", is_data))
-        .withColumn("titles", F.when(has_headers, F.col("titles")).otherwise(untitled))
-        .select(*key, "titles", F.posexplode_outer("rows").alias("row_index", "row"))
-    )
-    if has_large_file(pages, column):
+
+    tables, is_any_large = _table_rows(pages, key, column, index)
+    tables = tables.withColumn("titles", F.filter(first_row, is_header)).withColumn("rows", F.filter("rows", is_data))
+    tables = tables.withColumn("titles", F.when(has_headers, F.col("titles")).otherwise(untitled))
+    rows = tables.select(*key, "titles", F.posexplode_outer("rows").alias("row_index", "cells"))
+    if is_any_large:
         rows = distribute(rows, *key, "row_index")
     return (
-        rows.withColumn("cells", _contents("row", "t[dh]"))
-        .select(*key, "row_index", "cells", F.posexplode_outer("titles").alias("place", "title"))
+        rows.select(*key, "row_index", "cells", F.posexplode_outer("titles").alias("place", "title"))
         .dropna(subset=["row_index", "place"])
         .withColumn("cell", F.get("cells", "place"))
         .select(
@@ -123,6 +82,24 @@ def html_tables(
             (F.col("row_index") + 1).alias("row_no"),
             (F.col("place") + 1).alias("col_no"),
             header.alias("header"),
-            _cell_text(F.col("cell")).alias("cell_text"),
+            cell_text(F.col("cell")).alias("cell_text"),
         )
     )
+
+
+def _table_rows(pages: DataFrame, key: Sequence[str], column: str, index: int) -> tuple[DataFrame, bool]:
+    """Each page's table as ``rows`` of cells' markup, and whether any page is large."""
+
+    def rows(markup: ColumnOrName, place: int) -> Column:
+        table = F.get(elements(markup, "table", html_markup.TABLE_ENDS), place)
+        row_markups = elements(table, "t[rdh]", html_markup.ROW_ENDS)
+        return F.transform(row_markups, lambda row: elements(row, "t[dh]", html_markup.CELL_ENDS)).alias("rows")
+
+    markup = html_markup.markup_of(column)
+    is_nested = html_markup.has_nested_table(markup)
+    is_any_nested, largest = pages.agg(F.bool_or(is_nested), F.max(F.octet_length(column))).first()
+    tables = (pages.where(~is_nested) if is_any_nested else pages).select(*key, rows(markup, index))
+    if is_any_nested:
+        isolated = isolate_table(pages.where(is_nested), key, column, index + 1)
+        tables = tables.union(isolated.select(*key, rows("markup", 0)))
+    return tables, (largest or 0) > _LARGE_PAGE_BYTES

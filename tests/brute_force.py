@@ -181,6 +181,26 @@ def workbook_delivery_diff(data_dir: str) -> Iterator[tuple]:
             yield new, old_row, new_row, old, site, *match[0], *verdict, *before, *after
 
 
+def merged_order(changes: list[tuple]) -> list[tuple]:
+    """Rows that start with their old and new sheet row, with the added ones inserted one by one."""
+    merged = sorted((row for row in changes if row[0]), key=lambda row: row[0])
+    for added in sorted((row for row in changes if not row[0]), key=lambda row: row[1]):
+        above = [row for row in merged if row[0] and row[1] and row[1] < added[1]]
+        place = merged.index(max(above, key=lambda row: row[1])) + 1 if above else 0
+        while place < len(merged) and (not merged[place][0] or above and not merged[place][1]):
+            place += 1
+        merged.insert(place, added)
+    return merged
+
+
+def delivery_review_workbooks(data_dir: str) -> Iterator[tuple]:
+    deliveries = defaultdict(list)
+    for new, old_row, new_row, old, _, category, name, status, _, *values in workbook_delivery_diff(data_dir):
+        deliveries[new, old].append((old_row, new_row, status, category, name, *values))
+    for (new, old), changes in deliveries.items():
+        yield from ((new, number, old, *row) for number, row in enumerate(merged_order(changes), 1))
+
+
 def tracking_sheet_feed(data_dir: str) -> Iterator[dict]:
     """The rows of the usable tracking sheets as a feed, each with its ``book`` and ``sheet``."""
     for feed_id, sheet in enumerate(_tracking_sheets(data_dir)):
@@ -317,6 +337,61 @@ def union_csv_by_name(data_dir: str) -> list[tuple]:
     return [(file, number, name, fields.get(name)) for file, number, fields in found for name in names]
 
 
+def append_wide_tables(data_dir: str) -> Iterator[tuple]:
+    files, tables, sizes = {file["file_id"]: file for file in records(data_dir, "csv_files")}, {}, Counter()
+    for file_id, _, fields in filter(lambda record: record[2], csv_records(data_dir)):
+        site = re.split("[_ .]", files[file_id]["file_name"])[0].upper()
+        if site not in tables:
+            lines = csv.reader(io.StringIO(files[file_id]["file_bytes"].decode("utf-8-sig"), newline=""))
+            tables[site] = [header for header in next(filter(None, lines)) if header]
+        sizes[site] += 1
+        for column, header in enumerate(tables[site], 1):
+            yield site, sizes[site], column, header, file_id, fields.get(header.upper())
+
+
+class TableTree(HTMLParser):
+    """All cells of a page, found with a stack of open tables."""
+
+    def __init__(self, page: str):
+        super().__init__()
+        self._open, self._tables, self._cells = [], 0, []
+        self.feed(page.replace("< ", "&lt; "))
+        self.close()
+
+    def cells(self) -> list[tuple]:
+        """Each cell's table, row and column, whether it is a header, the same three of its parent, and its text."""
+        return [(*cell, " ".join(pieces).replace("\u2212", "-")) for cell, pieces in self._cells]
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "table":
+            holders = [table["cell"][0][:3] for table in self._open if table["cell"]]
+            self._tables += 1
+            parent = holders[-1] if holders else (None,) * 3
+            self._open.append({"number": self._tables, "parent": parent, "rows": 0, "columns": None, "cell": None})
+        elif self._open:
+            table = self._open[-1]
+            self.handle_endtag(tag)
+            if tag == "tr" or tag in ("td", "th") and table["columns"] is None:
+                table.update(rows=table["rows"] + 1, columns=0)
+            if tag in ("td", "th"):
+                table["columns"] += 1
+                table["cell"] = (table["number"], table["rows"], table["columns"], tag == "th", *table["parent"]), []
+                self._cells.append(table["cell"])
+
+    def handle_endtag(self, tag):
+        if self._open and tag == "table":
+            self._open.pop()
+        elif self._open and tag in ("td", "th"):
+            self._open[-1].update(cell=None)
+        elif self._open and tag in ("tr", "thead", "tbody", "tfoot", "caption"):
+            self._open[-1].update(cell=None, columns=None)
+
+    def handle_data(self, data):
+        for table in self._open:
+            if table["cell"] and not self.cdata_elem:
+                table["cell"][1].append(data.strip())
+
+
 class _FirstTable(HTMLParser):
     def __init__(self, page: str):
         super().__init__()
