@@ -9,7 +9,7 @@ from fixledger.functions.text import is_one_of, matches_wildcard, position_among
 from fixledger.operators import summaries
 from fixledger.operators.issues import issues_of, with_progress
 from fixledger.operators.keys import lookup
-from fixledger.plans import dashboard
+from fixledger.plans import dashboard, work_times
 from fixledger.queries.defaults import HOME_DOMAIN, PERIOD_END, PERIOD_START
 from fixledger.schemas import SEVERITIES
 from fixledger.sources.tables import read_table
@@ -29,6 +29,16 @@ def remediation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.remediation_summary(_production(spark, data_dir))
 
 
+def fix_time_survival(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
+    """Per severity, the share of issues that is unfinished after so many days, and the median time to fix."""
+    return work_times.fix_time_survival(issues_of(_production(spark, data_dir)), as_of).drop("standard_error")
+
+
+def map_groups_work_periods(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
+    """Each host's unbroken periods of remediation work, found by a Python function that SQL calls per host."""
+    return work_times.work_periods(issues_of(_production(spark, data_dir)), as_of)
+
+
 def backlog_burndown(
     spark: SparkSession, data_dir: str, first_day: date = PERIOD_START, last_day: date = PERIOD_END
 ) -> DataFrame:
