@@ -106,19 +106,23 @@ class ReportHistory:
             )
         )
 
-    def backlog_trend(self) -> DataFrame:
-        """A straight line per host through its open issues at every export; the slope is per day."""
+    def open_issue_series(self) -> DataFrame:
+        """Each host's number of ``open_issues`` at every export, none included. ``point_no`` counts those from 1."""
         open_issues = F.count_distinct(F.when(~is_fixed(), F.col("finding_key")))
-        points = (
+        return (
             self.rows.groupBy("object_map_id", "snapshot_date")
             .agg(open_issues.alias("open_issues"))
             .groupBy("object_map_id")
             .agg(F.map_from_entries(F.collect_list(F.struct("snapshot_date", "open_issues"))).alias("by_date"))
-            .withColumn("day", F.explode(self._calendar()))
-            .withColumn("x", F.datediff("day", F.get(self._calendar(), 0)))
-            .withColumn("y", F.coalesce(F.col("by_date")[F.col("day")], F.lit(0)))
+            .select("*", F.posexplode(self._calendar()).alias("place", "snapshot_date"))
+            .withColumn("open_issues", F.coalesce(F.col("by_date")[F.col("snapshot_date")], F.lit(0)))
+            .selectExpr("object_map_id", "snapshot_date", "place + 1 AS point_no", "open_issues")
         )
-        return linear_trend(points, ["object_map_id"], "x", "y").withColumnRenamed("latest", "latest_open")
+
+    def backlog_trend(self) -> DataFrame:
+        """A straight line per host through its open issues at every export; the slope is per day."""
+        points = self.open_issue_series().withColumn("day", F.datediff("snapshot_date", F.get(self._calendar(), 0)))
+        return linear_trend(points, ["object_map_id"], "day", "open_issues").withColumnRenamed("latest", "latest_open")
 
     def _calendar(self) -> Column:
         return constant(self.dates, "array<string>").cast("array<date>")

@@ -1,16 +1,25 @@
 """Comparisons over the dated exports of the report."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fixledger.operators import trends
 from fixledger.operators.columns import select_like
 from fixledger.plans.history import ISSUE, ReportHistory
 from fixledger.queries.defaults import output_store
+from fixledger.session import materialize
 from fixledger.sources.tables import read_table
 
 REPEATED_KEYS = "history.repeated_keys"
 AGAINST_BASELINE = "history.against_baseline"
+BACKLOG_TRENDS = {
+    "polynomial_fit": trends.Curve(order=2),
+    "logarithmic_fit": trends.LOGARITHMIC,
+    "exponential_fit": trends.EXPONENTIAL,
+    "power_fit": trends.POWER,
+    "moving_average": trends.MovingAverage(period=2),
+}
 
 
 def _history(spark: SparkSession, data_dir: str) -> ReportHistory:
@@ -78,3 +87,11 @@ def issue_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def backlog_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A straight line through each host's open issues, to see whose backlog grows."""
     return _history(spark, data_dir).backlog_trend()
+
+
+def backlog_trend_curves(
+    spark: SparkSession, data_dir: str, kinds: Mapping[str, trends.Curve | trends.MovingAverage] = BACKLOG_TRENDS
+) -> DataFrame:
+    """Each host's open issues at every export, beside the value there of each kind of trend over the exports."""
+    series = materialize(_history(spark, data_dir).open_issue_series(), "open-issues")
+    return trends.with_trends(series, ["object_map_id"], "point_no", "open_issues", kinds)

@@ -1,11 +1,5 @@
-WITH grid AS (
-    SELECT object_map_id, unnest((SELECT list(DISTINCT snapshot_date) FROM report_snapshots)) AS snapshot_date
-    FROM (SELECT DISTINCT object_map_id FROM report_snapshots)
-), series AS (
-    SELECT object_map_id, snapshot_date - (SELECT min(snapshot_date) FROM report_snapshots) AS x,
-           count(DISTINCT upper(finding_name)) FILTER (upper(fixed) IS DISTINCT FROM 'Y') AS y
-    FROM grid LEFT JOIN report_snapshots USING (object_map_id, snapshot_date)
-    GROUP BY object_map_id, snapshot_date
+WITH series AS (
+    SELECT object_map_id, snapshot_date - min(snapshot_date) OVER () AS x, open_issues AS y FROM @open_issue_series
 )
 SELECT object_map_id, count(*)::INT AS points, arg_max(y, x) AS latest_open,
        if(points > 1, regr_slope(y, x), NULL) AS slope,

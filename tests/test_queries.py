@@ -19,6 +19,7 @@ from fixledger.schemas import FINDING_COLUMNS, TRACKING_FEED
 from tests import brute_force
 from tests.awkward_data import awkward_tables, write_data_folder
 from tests.support import assert_same_rows, duck, rows_of
+from tests.test_trends import fitted
 
 QUERIES = all_queries()
 STATED_IN_SQL = [name for name in QUERIES if name in sql.names()]
@@ -63,7 +64,8 @@ def run(request, spark, data_dir, tmp_path_factory):
 
 
 def test_every_query_is_checked():
-    by_law = [name for name in QUERIES if any(test.startswith(f"test_{name}_") for test in globals())]
+    named = ([name for name in QUERIES if test.startswith(f"test_{name}_")] for test in globals())
+    by_law = [max(names, key=len) for names in named if names]
     assert sorted(STATED_IN_SQL + BRUTE_FORCED + by_law) == sorted(QUERIES)
 
 
@@ -182,6 +184,20 @@ def test_host_change_groups_are_the_connected_hosts(run):
     assert_same_rows(run["host_change_groups"].rows, expected)
 
 
+def test_backlog_trend_curves_equal_numpy(run):
+    hosts = run.sql("""
+        SELECT object_map_id, list(snapshot_date ORDER BY snapshot_date), list(open_issues ORDER BY snapshot_date)
+        FROM @open_issue_series GROUP BY ALL
+    """)
+    expected = []
+    for host, dates, y in hosts:
+        x = list(range(1, len(y) + 1))
+        fits = [fitted(x, y, 2), fitted(x, y, 1, log_x=True), fitted(x, y, 1, log_y=True), fitted(x, y, 1, True, True)]
+        means = [None, *((before + after) / 2 for before, after in zip(y, y[1:]))]
+        expected += [(host, *point) for point in zip(dates, x, y, *fits, means)]
+    assert_same_rows(run["backlog_trend_curves"].rows, expected)
+
+
 def test_approx_hosts_per_issue_is_close(run):
     exact = run.sql("""
         SELECT upper(issue_name) AS name, count(DISTINCT raw_finding_id), count(DISTINCT host)
