@@ -61,11 +61,16 @@ def explode_targets(raw: DataFrame, domain_suffix: str | None) -> DataFrame:
 
 def finding_hosts(raw: DataFrame, object_map: DataFrame, domain_suffix: str | None) -> DataFrame:
     """One row per finding and host that reaches staging, for jobs to which categories mean nothing."""
+    return keep_mapped(named_hosts(raw, domain_suffix), object_map)
+
+
+def named_hosts(raw: DataFrame, domain_suffix: str | None) -> DataFrame:
+    """One row per finding with a category and distinct ``normalized_object`` among its targets, registered or not."""
     names = F.transform(F.split("affected_targets", ";"), lambda target: normalize_host(target, domain_suffix))
     hosts = raw.where(count_pieces("category") > 0).withColumn(
         "normalized_object", F.explode(F.array_distinct(names))
     )
-    return keep_mapped(hosts.drop("affected_targets"), object_map)
+    return hosts.drop("affected_targets")
 
 
 def linked_targets(

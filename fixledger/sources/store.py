@@ -17,7 +17,7 @@ numbers of the first and last load that it holds, and is then read in their plac
 """
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,8 @@ from pyspark.sql.types import StructType
 from fixledger.errors import InputError
 from fixledger.sources.filesystem import FileSystem
 
+Merge = Callable[[DataFrame], DataFrame]
+
 _UNLABELLED = "load"
 _MERGED = "_merged"
 
@@ -59,10 +61,15 @@ class Store:
         """The folders that make up the table now, oldest first."""
         return [folder for _, folder in self._spans(table)]
 
+    def writes(self, table: str) -> list[tuple[str, str]]:
+        """The label and own folder of every write that is part of the table now, oldest first."""
+        if not (versions := self.versions(table)):
+            return []
+        return [(name.partition("-")[2], f"{versions[-1]}/{name}") for name in self.files.names(versions[-1])]
+
     def holds(self, table: str, label: str) -> bool:
         """Whether a write with this label is part of the table now."""
-        names = self.files.names(self.location(table)) if self.exists(table) else []
-        return any(name.partition("-")[2] == label for name in names)
+        return label in dict(self.writes(table))
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """The table as it is now; later writes do not show in the result."""
@@ -96,10 +103,18 @@ class Store:
         self.files.rename(draft, f"{location}/{len(self.files.names(location)) + 1:06d}-{label}")
         self._changed(table)
 
-    def compact(self, table: str, schema: StructType | str, max_loads: int, order: Sequence[str] = ()) -> None:
+    def compact(
+        self,
+        table: str,
+        schema: StructType | str,
+        max_loads: int,
+        order: Sequence[str] = (),
+        merge: Merge | None = None,
+    ) -> None:
         """If the table is read from ``max_loads`` folders or more, merge the newest into one, sorted by ``order``.
 
         An older folder joins them only if it holds no more loads than they do, so a row is seldom copied again.
+        If readers ``merge`` the rows of a key anyway, the copy is merged in the same way.
         """
         spans = self._spans(table) if self.exists(table) else []
         if len(spans) < max(max_loads, 2):
@@ -108,6 +123,7 @@ class Store:
         while spans and len(spans[-1][0]) <= sum(len(numbers) for numbers, _ in merged):
             merged.append(spans.pop())
         rows, draft = self.spark.read.schema(schema).parquet(*(folder for _, folder in merged)), self._draft(table)
+        rows = merge(rows) if merge else rows
         (rows.orderBy(*order) if order else rows.hint("rebalance")).write.parquet(draft)
         self.files.rename(draft, f"{self.location(table)}/{_MERGED}/{merged[-1][0][0]}-{merged[0][0][-1]}")
 

@@ -12,13 +12,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fixledger.sources.store import Store
+from fixledger.sources.store import Merge, Store
 
 # A table that a stream writes is never read from more folders than this.
 MAX_LOADS = 32
 PROGRESS_FOLDER = "streams"
 
 
+def progress_folder(store: Store, name: str) -> str:
+    """Where a stream keeps its checkpoint."""
+    return f"{store.root}/{PROGRESS_FOLDER}/{name}"
+
+
 def start_stream(
     rows: DataFrame,
     store: Store,
@@ -32,7 +37,7 @@ def start_stream(
     The stream looks for new input ``every`` so often, like '5 minutes'. Without that it stops when it
     has caught up, which suits a scheduled job.
     """
-    progress = f"{store.root}/{PROGRESS_FOLDER}/{name}"
+    progress = progress_folder(store, name)
 
     def store_labelled(batch: DataFrame, number: int) -> None:
         stream_id = json.loads(store.files.read_text(f"{progress}/metadata"))["id"]
@@ -47,10 +52,12 @@ def start_stream(
     )
 
 
-def append_once(store: Store, table: str, rows: DataFrame, label: str, order: Sequence[str] = ()) -> None:
-    """Append a batch's rows, unless an earlier try already did. Earlier batches are merged by ``order``."""
+def append_once(
+    store: Store, table: str, rows: DataFrame, label: str, order: Sequence[str] = (), merge: Merge | None = None
+) -> None:
+    """Append a batch's rows, unless an earlier try already did. See ``Store.compact`` for ``order`` and ``merge``."""
     if not store.holds(table, label):
-        store.compact(table, rows.schema, MAX_LOADS, order)
+        store.compact(table, rows.schema, MAX_LOADS, order, merge)
         store.append(table, rows, label)
 
 
@@ -66,7 +73,7 @@ class UpsertTable:
     store: Store
     name: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    merge: Merge = lambda rows: rows
     max_loads: int = MAX_LOADS
 
     def holds(self, label: str) -> bool:

@@ -1,54 +1,90 @@
-"""A live register of the issues on each host, which announces every new issue once."""
+"""A live register of the issues on each host, which announces every new issue once.
 
-from pyspark.sql import DataFrame
+Each issue's entry is keyed state of the stream, kept in RocksDB. A batch looks up only its own issues there, so its
+cost does not grow with the register, and every task reduces a hot issue to one row before the shuffle.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fixledger.errors import InputError
 from fixledger.functions.expressions import aliased
 from fixledger.functions.text import upper
 from fixledger.operators import staging
-from fixledger.session import materialize
+from fixledger.session import materialize, session_settings
 from fixledger.sources.store import Store
-from fixledger.streaming.batches import UpsertTable, append_once, start_stream
+from fixledger.streaming.batches import append_once, progress_folder, start_stream
 
 REGISTER = "issues.register"
 NEW_ISSUES = "issues.new"
 SOURCE_COLUMNS = (*staging.SOURCE_COLUMNS, "raw_load_time")
 
+# A map of more hosts is joined on salts instead, since a stream with state cannot split a hot key adaptively.
+MAX_BROADCAST_HOSTS = 1_000_000
+_SALTS = 64
+
+_STREAM = "issue_state"
 _ISSUE = ["object_map_id", "finding_key"]
 _ENTRY = (
     "object_map_id long, finding_key string, reports long, first_raw_finding_id long, first_severity string, "
     "first_loaded timestamp_ntz, last_loaded timestamp_ntz"
 )
+# State lives on the executors' disks, and a batch uploads only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
 
 
-def merge_entries(entries: DataFrame) -> DataFrame:
-    """One entry per issue. The order and grouping of merges do not matter, so rows may arrive late."""
+def merge_entries(entries: DataFrame, reports: Callable[[str], Column] = F.max, **others: Column) -> DataFrame:
+    """One entry per issue, from its successive states or, if ``reports`` is the sum, from its findings in any order."""
     return entries.groupBy(_ISSUE).agg(
-        F.sum("reports").alias("reports"),
+        reports("reports").alias("reports"),
         F.min("first_raw_finding_id").alias("first_raw_finding_id"),
         F.min_by("first_severity", "first_raw_finding_id").alias("first_severity"),
         F.min("first_loaded").alias("first_loaded"),
         F.max("last_loaded").alias("last_loaded"),
+        *aliased(others),
     )
 
 
 class IssueRegister:
-    """Issues never expire, so the register lives in a stored table rather than in executors' state."""
+    """Issues never expire. The entries that a batch changes are copied into a stored table, for readers."""
 
     def __init__(self, store: Store, object_map: DataFrame, domain_suffix: str | None):
         self.store = store
-        self.object_map = object_map
         self.domain_suffix = domain_suffix
-        self._register = UpsertTable(store, REGISTER, _ENTRY, merge_entries)
+        self._hosts = materialize(staging.linkable_hosts(object_map), "hosts")
+        self._are_hosts_few = self._hosts.count() <= MAX_BROADCAST_HOSTS
 
     def start(self, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume on a stream in which each raw finding appears once; see ``start_stream``."""
-        return start_stream(raw, self.store, "register", self.store_batch, every)
+        """Start or resume on a stream in which each raw finding appears once; see ``start_stream``.
+
+        The session's shuffle partitions at the first start become the partitions of the state for good.
+        """
+        progress = progress_folder(self.store, _STREAM)
+        if self.store.writes(NEW_ISSUES) and not self.store.files.exists(progress):
+            raise InputError(f"without its state in {progress}, the register would announce its issues again")
+        with session_settings(raw.sparkSession, _STATE_SETTINGS):
+            return start_stream(self._changes(raw), self.store, _STREAM, self._store_changes, every, "update")
+
+    def current(self) -> DataFrame:
+        """Per issue: how many findings reported it, the first of them, and when they were loaded."""
+        self.store.create(REGISTER)
+        return merge_entries(self.store.read(REGISTER, _ENTRY))
+
+    def announced(self) -> DataFrame:
+        """Every issue once, as it looked in the batch that brought it. This table only grows."""
+        self.store.create(NEW_ISSUES)
+        return self.store.read(NEW_ISSUES, _ENTRY)
 
-    def store_batch(self, raw: DataFrame, label: str) -> None:
-        """Register one batch of raw findings, and announce the issues that were never announced."""
-        named = raw.where(F.col("issue_name").isNotNull())
+    def _changes(self, raw: DataFrame) -> DataFrame:
+        """Each batch's changed entries. A batch keeps its time when it is repeated, so it announces the same issues."""
         entry = {
             "finding_key": upper("issue_name"),
             "reports": F.lit(1),
@@ -56,21 +92,21 @@ class IssueRegister:
             "first_severity": "severity",
             "first_loaded": "raw_load_time",
             "last_loaded": "raw_load_time",
+            "batch_time": F.current_timestamp(),
         }
-        reports = staging.finding_hosts(named, self.object_map, self.domain_suffix)
-        changes = materialize(merge_entries(reports.select("object_map_id", *aliased(entry))), "issue-changes")
-        # Going through the batch's own issues lets Spark scan the announcements without shuffling them,
-        # whenever the batch is small enough to broadcast. They are kept by host, so those of others are skipped.
-        hosts = F.col("object_map_id").between(*changes.agg(F.min("object_map_id"), F.max("object_map_id")).first())
-        known = self.announced().where(hosts).join(changes, _ISSUE, "left_semi")
-        append_once(self.store, NEW_ISSUES, changes.join(known, _ISSUE, "left_anti"), label, order=_ISSUE)
-        self._register.upsert(changes, label)
+        reports = self._linked(staging.named_hosts(raw.dropna(subset="issue_name"), self.domain_suffix))
+        is_new = F.min("batch_time") == F.max("batch_time")
+        return merge_entries(reports.select("object_map_id", *aliased(entry)), F.sum, is_new=is_new)
 
-    def current(self) -> DataFrame:
-        """Per issue: how many findings reported it, the first of them, and when they were loaded."""
-        return self._register.read()
+    def _linked(self, reports: DataFrame) -> DataFrame:
+        if self._are_hosts_few:
+            return reports.join(F.broadcast(self._hosts), "normalized_object")
+        copies = self._hosts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        salted = reports.withColumn("salt", F.pmod(F.hash("raw_finding_id"), F.lit(_SALTS)))
+        return salted.join(copies, ["normalized_object", "salt"])
 
-    def announced(self) -> DataFrame:
-        """Every issue once, as it looked in the batch that brought it. This table only grows."""
-        self.store.create(NEW_ISSUES)
-        return self.store.read(NEW_ISSUES, _ENTRY)
+    def _store_changes(self, changes: DataFrame, label: str) -> None:
+        # The state advances only when a batch is computed, so even one that is stored already is computed again.
+        changes = materialize(changes, "issue-changes")
+        append_once(self.store, NEW_ISSUES, changes.where("is_new").drop("is_new"), label, order=_ISSUE)
+        append_once(self.store, REGISTER, changes.drop("is_new"), label, order=_ISSUE, merge=merge_entries)
