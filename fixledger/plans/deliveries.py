@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fixledger.functions.expressions import aliased, constant, first_label, present
+from fixledger.functions.expressions import ColumnOrName, aliased, constant, first_label, present
 from fixledger.functions.text import empty_to_null, safe_string, upper
 from fixledger.operators.compare import side_by_side
 from fixledger.operators.keys import join_lookup, with_group_figures
@@ -15,13 +15,18 @@ from fixledger.session import materialize
 from fixledger.sources import csv_files, workbooks
 
 
+def site_of(file_name: ColumnOrName) -> Column:
+    """Who sent a file: the start of its name up to a '_', space or '.', in upper case."""
+    return upper(F.regexp_extract(file_name, "^[^_ .]*", 0))
+
+
 def audit_csv_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """A ``verdict`` on every file of a files table, and the lowest earlier file with the same bytes (``copy_of``).
 
     A file that is 'ok' also gets the ``missing_columns`` among ``headers``, its ``ignored_headers``, and how
     many of its records are shorter and longer than its header.
     """
-    parsed = csv_files.parse_csv_files(files.withColumn("sha256", F.sha2("file_bytes", 256)), any_of=headers.values())
+    parsed = csv_files.parse_csv_files(files, any_of=headers.values())
     problem, width = F.col("problem"), F.size("headers")
     faults = {
         "unreadable": problem == "unreadable",
@@ -29,7 +34,7 @@ def audit_csv_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
         "bad_quoting": problem == "broken_quoting",
         "empty": problem == "empty",
         "repeated_headers": problem == "repeated_headers",
-        "no_records": F.size("record_texts") == 1,
+        "no_records": F.col("all_records") == 1,
         "no_matching_columns": problem.isNotNull(),
     }
 
@@ -41,15 +46,19 @@ def audit_csv_files(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     details = {
         "missing_columns": listed(missing),
         "ignored_headers": listed(F.filter("written_headers", lambda header: ~F.array_contains(known, upper(header)))),
-        "short_records": F.size(F.filter("widths", lambda fields: fields < width)).cast("long"),
-        "long_records": F.size(F.filter("widths", lambda fields: fields > width)).cast("long"),
+        "short_records": F.col("short_records"),
+        "long_records": F.col("long_records"),
     }
     widths = F.transform("record_texts", lambda text: F.size(csv_files.split_fields(text)))
-    audit = parsed.withColumns({"verdict": first_label(faults, "ok"), "widths": widths}).select(
+    misfits = parsed.blocks.withColumn("widths", widths).groupBy("file_id").agg(
+        F.sum(F.size(F.filter("widths", lambda fields: fields < width))).alias("short_records"),
+        F.sum(F.size(F.filter("widths", lambda fields: fields > width))).alias("long_records"),
+    )
+    audit = parsed.files.join(misfits, "file_id", "left").withColumn("verdict", first_label(faults, "ok")).select(
         "file_id",
         "file_name",
         "verdict",
-        F.col("records").cast("long").alias("loaded_rows"),
+        F.col("records").alias("loaded_rows"),
         *(F.when(F.col("verdict") == "ok", detail).alias(name) for name, detail in details.items()),
         "sha256",
     )
@@ -62,10 +71,10 @@ def workbook_changes(
 ) -> DataFrame:
     """The findings of each accepted workbook beside those of its site's previous one, given ``sheet_rows``.
 
-    The site is the start of the file's name, up to a '_', space or '.'. Rows match on ``key``, ignoring case, and
-    repeats pair up in sheet order. ``diff_status`` is Added, Removed, Changed (see ``changed_columns``) or Same.
+    Rows match on ``key``, ignoring case, and repeats pair up in sheet order. ``diff_status`` is Added, Removed,
+    Changed (see ``changed_columns``) or Same.
     """
-    site = upper(F.regexp_extract("file_name", "^[^_ .]*", 0)).alias("site")
+    site = site_of("file_name").alias("site")
     accepted = report.where(F.col("verdict") == "ok").select(F.col("file_id").alias("new_workbook_id"), site)
     pairs = materialize(previous_position(accepted, "old_workbook_id", "new_workbook_id", ["site"]), "deliveries")
 

@@ -76,7 +76,7 @@ def clean_workbooks(
     Findings get a ``finding_no`` by workbook and sheet row. With ``merge_columns``, a workbook's rows that share
     ``merge_keys`` become one finding. A strict run stops at a rejected workbook that is not ``withdrawn``.
     """
-    rows = materialize(workbooks.sheet_rows(files, layout.sheet, first_only=True), "sheets")
+    rows = workbooks.sheet_rows(files, layout.sheet, first_only=True)
     is_ok = F.col("verdict") == "ok"
     report, seen = _observed(
         workbooks.intake_report(rows, layout), accepted_files=F.count_if(is_ok), rejected_files=F.count_if(~is_ok)
@@ -146,7 +146,7 @@ def delivery_counts() -> dict[str, Column]:
 
 
 def numbered_records(
-    parsed: DataFrame, report: DataFrame, headers: Mapping[str, str], largest_file: int, key: str = "file_id"
+    parsed: csv_files.ParsedCsv, report: DataFrame, headers: Mapping[str, str], largest_file: int, key: str = "file_id"
 ) -> DataFrame:
     """The findings of the parsed CSV files that the report accepts, with a ``finding_no`` by file and record.
 

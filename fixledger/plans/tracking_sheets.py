@@ -37,7 +37,7 @@ def apply_tracking_sheets(
     Columns go by the headers on row 1, and a missing cell under a header clears the value. The returned rows
     also name the last accepted sheet that held their issue, as ``source_workbook_id`` and ``source_sheet``.
     """
-    rows = materialize(workbooks.sheet_rows(files, sheets), "sheets")
+    rows = workbooks.sheet_rows(files, sheets)
     titles = F.transform("titles", upper)
     faults = {
         "missing_headers": ~F.array_contains(titles, key.upper()),

@@ -18,7 +18,8 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, out: str | None = No
     store.take_over(OBJECT_MAP, read_table(spark, data_dir, "object_map"))
     job = FileIngest(store, read_table(spark, data_dir, "allowlist"))
     replay_csv_files(read_table(spark, data_dir, "csv_files"), job.start)
-    return job.findings().select("file_id", "record_no", "raw_finding_id", *FINDING_COLUMNS, "mapped_hosts")
+    place = ["file_id", "CAST(record_no AS INT) AS record_no"]
+    return job.findings().selectExpr(*place, "raw_finding_id", *FINDING_COLUMNS, "mapped_hosts")
 
 
 def stream_tracking_upserts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

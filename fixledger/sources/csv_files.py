@@ -4,9 +4,13 @@ Spark's CSV reader lays one schema over all files by position, and cannot refuse
 Delivered files differ in their columns, so they are split here, by expressions that run in the JVM.
 The dialect is RFC 4180 in UTF-8, with LF or CRLF and an optional byte-order mark.
 Empty lines are not records, and a backslash means nothing.
+
+The unit of work is a *block* of whole records. A small file is one block; a large file in a folder is cut into
+many, which different tasks read.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +19,16 @@ from pyspark.sql.types import StructType
 from fixledger.functions.expressions import ColumnOrName, constant, first_label, overall, quoted
 from fixledger.functions.text import matches, upper
 from fixledger.operators.columns import columns_for
+from fixledger.operators.keys import join_lookup
 from fixledger.session import distribute, materialize
+from fixledger.sources import csv_ranges
+from fixledger.sources.files import holds_contents, read_ranges
 
-# A file with more records than this is worth spreading over tasks, in stretches of neighbouring records.
+# A file that a table holds in one cell is worth spreading over tasks if it has more records than this.
 LARGE_FILE_RECORDS = 50_000
 _RECORDS_PER_STRETCH = 5_000
 _FILES_PER_FOLDER = 10_000
+_SURVEYED = {"fault": "string", "all_records": "long", "sha256": "string"}
 
 # Quoted runs and other text, up to a line ending outside quotes.
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
@@ -34,6 +42,20 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+class ParsedCsv(NamedTuple):
+    """``files`` has a row per file, with the columns of its files table and what reading it showed.
+
+    Those are its ``written_headers`` and upper-cased ``headers``, a ``sha256`` that equal files share, its ``problem``,
+    which is null if it is sound, the number of ``records`` that it gives, and ``all_records`` with the header.
+    ``blocks`` has the same for each block of a sound file, with its ``record_texts`` and their ``first_record``, the
+    header being 0. ``is_cut`` tells whether large files have several blocks.
+    """
+
+    files: DataFrame
+    blocks: DataFrame
+    is_cut: bool
+
+
 def split_records(text: ColumnOrName) -> Column:
     """The records of well-quoted delimited text, without their line endings."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
@@ -48,13 +70,36 @@ def _undoubled(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def parse_csv_files(files: DataFrame, required: Sequence[str] = (), any_of: Iterable[str] = ()) -> DataFrame:
-    """Read a files table once, and store it with each file cut into ``record_texts``, the header first.
+def parse_csv_files(files: DataFrame, required: Sequence[str] = (), any_of: Iterable[str] = ()) -> ParsedCsv:
+    """Judge every file of a files table, whatever its size, and cut it into records.
 
-    A file also gets its ``written_headers`` and upper-cased ``headers``, its ``problem``, which is null if it is
-    sound, and the number of ``records`` that it gives. It needs all ``required`` headers and at least one of
-    ``any_of``, in any case.
+    A file needs all ``required`` headers and at least one of ``any_of``, in any case. Small files are read once and
+    stored as records. Of a large one only the first block is stored, so it must stay in place while the result is used.
     """
+    unsurveyed = {name: F.lit(None).cast(data_type) for name, data_type in _SURVEYED.items()}
+    later = None
+    if holds_contents(files):
+        heads = files.withColumns(unsurveyed)
+    else:
+        large = files.where(F.col("file_size") > csv_ranges.RANGE_BYTES)
+        if large.isEmpty():
+            heads = files.withColumns(unsurveyed | {"end": F.col("file_size")})
+        else:
+            figures, later = csv_ranges.cut_into_blocks(large)
+            heads = files.join(figures, "file_path", "left").withColumn("end", F.coalesce("end", "file_size"))
+        heads = read_ranges(heads.withColumn("start", F.lit(0)), may_be_gone=True)
+
+    judged = materialize(_judged(heads, required, any_of), "csv-records")
+    blocks = judged.where(F.col("records") > 0).withColumn("first_record", F.lit(0).cast("long"))
+    if later is not None:
+        later = read_ranges(join_lookup(later, blocks.drop("record_texts", "first_record"), ["file_path"], "inner"))
+        later = later.withColumn("record_texts", split_records(F.col("file_bytes").cast("string")))
+        blocks = blocks.unionByName(later.drop("file_bytes"))
+    return ParsedCsv(judged.drop("record_texts"), blocks, not holds_contents(files))
+
+
+def _judged(heads: DataFrame, required: Sequence[str], any_of: Iterable[str]) -> DataFrame:
+    """Cut each file's first block into records. What a survey of the whole file found takes precedence."""
     raw_text = F.col("file_bytes").cast("string")
     unmarked = F.when(raw_text.startswith("\ufeff"), F.substr(raw_text, F.lit(2))).otherwise(raw_text)
     headers, named = F.col("headers"), F.array_remove("headers", "")
@@ -74,38 +119,52 @@ def parse_csv_files(files: DataFrame, required: Sequence[str] = (), any_of: Iter
         problems["missing_headers"] = shared_with(required) < len(required)
     if any_of:
         problems["no_known_column"] = shared_with(any_of) == 0
-    parsed = (
-        files.withColumn("text", F.when(F.is_valid_utf8(raw_text), unmarked))
+    return (
+        heads.withColumn("text", F.when(F.is_valid_utf8(raw_text), unmarked))
         .withColumn("record_texts", F.when(matches("text", _WELL_QUOTED), split_records("text")))
         .withColumn("written_headers", F.transform(split_fields(F.get("record_texts", 0)), _undoubled))
         .withColumn("headers", F.transform("written_headers", upper))
-        .withColumn("problem", first_label(problems))
-        .withColumn("records", F.when(F.isnull("problem"), F.size("record_texts") - 1).otherwise(0))
+        .withColumn("problem", F.coalesce("fault", first_label(problems)))
+        .withColumn("all_records", F.coalesce("all_records", F.array_size("record_texts")))
+        .withColumn("records", F.when(F.isnull("problem"), F.col("all_records") - 1).otherwise(0))
+        .withColumn("sha256", F.when(F.isnotnull("file_bytes"), F.coalesce("sha256", F.sha2("file_bytes", 256))))
+        .drop("file_bytes", "text", "fault")
     )
-    return materialize(parsed.drop("file_bytes", "text"), "csv-records")
 
 
-def csv_report(parsed: DataFrame) -> DataFrame:
+def csv_report(parsed: ParsedCsv) -> DataFrame:
     """One row per parsed file: its ``problem``, if any, and the number of ``records`` that it gives."""
-    return parsed.select("file_id", "file_name", "problem", "records")
+    return parsed.files.select("file_id", "file_name", "problem", "records")
+
+
+def needs_spreading(parsed: ParsedCsv) -> bool:
+    """Whether some block is so large that the one task working on it would hold up all others."""
+    return not parsed.is_cut and not parsed.files.where(F.col("records") > LARGE_FILE_RECORDS).isEmpty()
 
 
-def _data_records(parsed: DataFrame, key: Sequence[str], per_file: Sequence[Column], spread: bool) -> DataFrame:
-    records = parsed.where(F.col("records") > 0).select(*key, *per_file, "record_texts")
+def _data_records(parsed: ParsedCsv, key: Sequence[str], per_file: Sequence[Column], spread: bool) -> DataFrame:
+    records = parsed.blocks.select(*key, *per_file, "first_record", "record_texts")
     records = records.select("*", F.posexplode_outer("record_texts").alias("record_no", "record"))
-    records = records.where(F.col("record_no") > 0).drop("record_texts")
-    if spread:
+    records = records.withColumn("record_no", F.col("first_record") + F.col("record_no"))
+    records = records.where(F.col("record_no") > 0).drop("first_record", "record_texts")
+    if spread and not parsed.is_cut:
         records = distribute(records, *key, F.floor(F.col("record_no") / _RECORDS_PER_STRETCH))
     return records.withColumn("fields", split_fields("record"))
 
 
+def csv_fields(parsed: ParsedCsv, spread: bool = False) -> DataFrame:
+    """The records of the sound files by ``file_id`` and ``record_no``, each with the array of its own ``fields``."""
+    records = _data_records(parsed, ["file_id"], [], spread)
+    return records.select("file_id", "record_no", F.transform("fields", _undoubled).alias("fields"))
+
+
 def csv_records(
-    parsed: DataFrame, headers: Mapping[str, str], spread: bool = False, key: Sequence[str] = ("file_id",)
+    parsed: ParsedCsv, headers: Mapping[str, str], spread: bool = False, key: Sequence[str] = ("file_id",)
 ) -> DataFrame:
     """The records of the sound files by their ``key`` and ``record_no``; ``headers`` maps columns to headers.
 
     Fields are unchanged, so empty stays empty. A missing column or field is null. Ask to ``spread`` the
-    work if some file is large: one task then only cuts it into records, and many do the rest.
+    work if a table holds some large file: one task then only cuts it into records, and many do the rest.
     """
     wanted = constant([header.upper() for header in headers.values()], "array<string>")
     places = F.transform(wanted, lambda header: F.array_position("headers", header).cast("int") - 1)
@@ -113,7 +172,7 @@ def csv_records(
     return _data_records(parsed, key, [places.alias("places")], spread).selectExpr(*key, "record_no", *values)
 
 
-def csv_cells(parsed: DataFrame, spread: bool = False, all_columns: bool = False) -> DataFrame:
+def csv_cells(parsed: ParsedCsv, spread: bool = False, all_columns: bool = False) -> DataFrame:
     """The sound files in long form: one row per record and ``column_name`` of its own file.
 
     With ``all_columns`` a record also has a null cell for each header that only other files have.
@@ -131,13 +190,13 @@ def csv_cells(parsed: DataFrame, spread: bool = False, all_columns: bool = False
     )
 
 
-def union_headers(parsed: DataFrame) -> dict[str, str]:
+def union_headers(parsed: ParsedCsv) -> dict[str, str]:
     """A column for every header of the files that have records, ready for ``csv_records``."""
     return columns_for(_used_headers(parsed), taken=["file_id", "record_no"])
 
 
-def _used_headers(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("records") > 0).select(F.explode(F.array_remove("headers", "")).alias("header"))
+def _used_headers(parsed: ParsedCsv) -> DataFrame:
+    return parsed.files.where(F.col("records") > 0).select(F.explode(F.array_remove("headers", "")).alias("header"))
 
 
 def write_clean_csv(df: DataFrame, folder: str, subfolders: Sequence[str] = ()) -> None:

@@ -1,106 +1,106 @@
-"""Whole files as rows, and rows as whole files.
+"""Delivered files as rows, and rows as files.
 
-A *files* table has one row per file: ``file_id`` (the order of processing), ``file_name`` and
-``file_bytes``, which is null if the file could not be read. The workbook and CSV readers take one,
-whether it comes from a folder or from Parquet.
+A *files* table has one row per file, with its ``file_id`` (the order of processing) and ``file_name``. Files in a
+folder have their ``file_path`` and ``file_size``, and are opened by the tasks that work on them. Files kept in a table
+have their ``file_bytes``, which are null if the file could not be read. The workbook and CSV readers take either.
 """
 
 import json
-import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem as ArrowFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fixledger.errors import InputError
 from fixledger.functions.expressions import ColumnOrName
-from fixledger.functions.text import matches
 from fixledger.operators.ordering import sort_rows
-from fixledger.session import distribute, materialize, work_folder
+from fixledger.session import distribute, work_folder
 from fixledger.sources.filesystem import FileSystem
+from fixledger.sources.listing import BOOKKEEPING, list_files
+from fixledger.sources.storage import GONE, Storage
 
 Encoder = Callable[[BinaryIO, Iterable[bytes]], None]
 
-# No row can hold a larger file.
-MAX_FILE_BYTES = (1 << 31) - (1 << 20)
-_LARGE_FILE_BYTES = 2 << 20
-# File ids are broadcast in tranches of about this many, so that no file's contents are ever shuffled.
-_IDS_PER_BROADCAST = 1_000_000
-# What writers and file systems keep beside the data, or call a file that they have not finished.
-_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_draft-.*|\.DS_Store|\..*\.crc|.*\._COPYING_")
+_BATCH_BYTES = 8 << 20
+_TASK_BYTES = 32 << 20
+# Opening a file takes about as long as reading so many bytes of it.
+_OPENING_BYTES = 64 << 10
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Every file of a folder or glob, whatever its name, age or size, numbered from 1 in path order."""
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    scan = scan.where(F.col("length").between(1, MAX_FILE_BYTES))
-    listed = sort_rows(list_files(spark, path), ["path"], "file_id")
-    tranches = listed.count() // _IDS_PER_BROADCAST + 1
-    # A filter on file metadata is applied before any file is opened.
-    scan = scan.withColumn("tranche", F.pmod(F.xxhash64("_metadata.file_path"), tranches))
-    ids = materialize(listed.join(scan.select("path", "tranche"), "path", "left"), "file-ids")
-
-    files = read_overlooked(ids.where(F.isnull("tranche")).select("path", "length", "file_id")).drop("length")
-    for tranche in range(tranches):
-        contents, numbers = (side.where(F.col("tranche") == tranche) for side in (scan, ids))
-        files = files.union(contents.join(F.broadcast(numbers.select("path", "file_id")), "path").select(files.columns))
-    return files.select("file_id", name_of("path").alias("file_name"), F.col("content").alias("file_bytes"))
-
-
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and ``length`` of every file of a folder or glob.
-
-    Spark's file sources overlook empty files and names that start with '_' or '.', so the file system is asked
-    directly. The entries stream into the shared folder and are not held in memory.
-    """
-    listing = f"{work_folder(spark, 'listing')}/files.json"
-    entries = FileSystem(spark, path).walk(path, _BOOKKEEPING.fullmatch)
-    lines = (json.dumps({"path": found, "length": length}) + "\n" for found, length in entries)
-    FileSystem(spark, listing).write_text(listing, lines)
-    files = spark.read.schema("path string, length long").json(listing)
-    return files.where(~matches(name_of("path"), _BOOKKEEPING.pattern))
+    hadoop = FileSystem(spark, path)
+    path = hadoop.qualified(path)
+    if not Storage().reaches(path):
+        return _read_through_hadoop(spark, path)
+    listed = list_files(spark, path)
+    if not hadoop.exists(path) and listed.isEmpty():
+        raise InputError(f"there is nothing at {path}")
+    return _numbered(listed)
+
 
+def holds_contents(files: DataFrame) -> bool:
+    """Whether a files table has the files' bytes rather than their places."""
+    return "file_bytes" in files.columns
 
-def read_overlooked(listed: DataFrame) -> DataFrame:
-    """Add the ``content`` of listed files that Spark will not read; null if too large or out of pyarrow's reach."""
 
-    def content(path: str, length: int) -> bytes | None:
-        if length == 0 or length > MAX_FILE_BYTES:
-            return None if length else b""
+def spread_reads(reads: DataFrame, size: str = "end - start") -> DataFrame:
+    """Deal rows that each stand for a read of ``size`` bytes over as many tasks as the reading needs."""
+    total = reads.selectExpr(f"sum({size} + {_OPENING_BYTES})").first()[0] or 0
+    return reads.repartition(max(total // _TASK_BYTES, reads.sparkSession.sparkContext.defaultParallelism))
+
+
+def read_ranges(ranges: DataFrame, may_be_gone: bool = False) -> DataFrame:
+    """Add the ``file_bytes`` of each ``file_path`` from ``start`` up to ``end``; null if it ``may_be_gone`` and is."""
+
+    def content(storage: Storage, *place: str | int) -> bytes | None:
         try:
-            filesystem, place = _arrow_location(quote(path, safe=":/@"))
-            with filesystem.open_input_stream(place, compression=None) as file:
-                return file.read()
-        except (OSError, pa.ArrowInvalid):
-            return None
+            return storage.read(*place)
+        except GONE:
+            if may_be_gone:
+                return None
+            raise
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
-            data = content(row["path"][0].as_py(), row["length"][0].as_py())
-            yield row.append_column("content", pa.array([data], pa.binary()))
+        storage = Storage()
+        for batch in batches:
+            places, contents, size = zip(*(batch[name].to_pylist() for name in ("file_path", "start", "end"))), [], 0
+            for done, place in enumerate(places, 1):
+                contents.append(content(storage, *place))
+                size += len(contents[-1] or b"")
+                if size >= _BATCH_BYTES or done == len(batch):
+                    rows = batch[done - len(contents) : done]
+                    yield rows.append_column("file_bytes", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
 
-    return listed.mapInArrow(read, f"{listed.schema.toDDL()}, content binary")
+    return spread_reads(ranges).mapInArrow(read, f"{ranges.schema.toDDL()}, file_bytes binary").drop("start", "end")
 
 
-def name_of(path: ColumnOrName) -> Column:
-    """The last part of a path."""
-    return F.substring_index(path, "/", -1)
+def _numbered(listed: DataFrame) -> DataFrame:
+    files = sort_rows(listed, ["file_path"], "file_id")
+    return files.select("file_id", name_of("file_path").alias("file_name"), "file_path", "file_size")
 
 
-def _arrow_location(uri: str) -> tuple[ArrowFileSystem, str]:
-    return ArrowFileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def _read_through_hadoop(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a store that only Spark can open, each read whole. Those that Spark overlooks are unreadable."""
+    listing = f"{work_folder(spark, 'listing')}/files.json"
+    entries = FileSystem(spark, path).walk(path, BOOKKEEPING.fullmatch)
+    lines = (json.dumps({"file_path": found, "file_size": size}) + "\n" for found, size in entries)
+    FileSystem(spark, listing).write_text(listing, lines)
+    files = _numbered(spark.read.schema("file_path string, file_size long").json(listing))
+    scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    content = F.when(F.col("file_size") == 0, F.lit(b"")).otherwise(F.col("content")).alias("file_bytes")
+    return files.join(scan, F.col("file_path") == F.col("path"), "left").select("file_id", "file_name", content)
 
 
-def has_large_file(df: DataFrame, content: str = "file_bytes") -> bool:
-    """Whether some file or page is so large that the one task working on it would hold up all others."""
-    return not df.where(F.octet_length(content) > _LARGE_FILE_BYTES).isEmpty()
+def name_of(path: ColumnOrName) -> Column:
+    """The last part of a path."""
+    return F.substring_index(path, "/", -1)
 
 
 def safe_file_name(label: ColumnOrName) -> Column:
@@ -124,10 +124,10 @@ def write_files(parts: DataFrame, content: Column, folder: str, encode: Encoder
     if files.exists(folder):
         raise InputError(f"{folder} already exists")
     files.make_folder(folder)
-    uri = files.uri(folder)
+    qualified = files.qualified(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _arrow_location(uri)
+        filesystem, root = Storage().locate(qualified)
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for name, group in groupby(rows, key=itemgetter(0)):
             draft, target = f"{root}/_draft-{uuid.uuid4().hex}", f"{root}/{name}"

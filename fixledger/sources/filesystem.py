@@ -20,10 +20,6 @@ class FileSystem:
         """The absolute path with its scheme."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
-    def uri(self, path: str) -> str:
-        """The absolute path as a percent-encoded URI."""
-        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
-
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._hadoop.exists(self._path(path))

@@ -8,7 +8,7 @@ from fixledger.operators.keys import join_lookup
 from fixledger.operators.object_map import require_approved_hosts
 from fixledger.operators.tracking import KEY
 from fixledger.schemas import TRACKING_COLUMNS, TRACKING_FEED
-from fixledger.sources.csv_files import csv_records, csv_report, parse_csv_files
+from fixledger.sources.csv_files import ParsedCsv, csv_records, csv_report, parse_csv_files
 from fixledger.sources.files import read_files
 from fixledger.sources.tables import read_parquet
 
@@ -65,12 +65,12 @@ def read_tracking(spark: SparkSession, path: str, key: str = KEY) -> tuple[DataF
     return tracking_rows(parsed, key), csv_report(parsed).dropna(subset="problem")
 
 
-def parse_tracking_files(files: DataFrame, key: str = KEY) -> DataFrame:
+def parse_tracking_files(files: DataFrame, key: str = KEY) -> ParsedCsv:
     """``parse_csv_files`` for files that need the key and at least one tracking column."""
     return parse_csv_files(files, required=[key], any_of=TRACKING_COLUMNS)
 
 
-def tracking_rows(parsed: DataFrame, key: str = KEY, only: DataFrame | None = None) -> DataFrame:
+def tracking_rows(parsed: ParsedCsv, key: str = KEY, only: DataFrame | None = None) -> DataFrame:
     """The records of the sound tracking files as a feed, or ``only`` of the files that another table names."""
     names = ["file_id", *(only.columns if only is not None else ())]
     records = csv_records(parsed, {KEY: key} | {name: name for name in TRACKING_COLUMNS}, key=names)

@@ -1,50 +1,26 @@
-"""Reading many workbooks at once.
+"""Headers, ranges and layouts of many workbooks at once.
 
-``sheet_rows`` decodes a files table into one row per sheet row, in parallel over the files. Everything
-about headers, ranges and layouts is then ordinary Spark over those rows. Windows and groups here never
-span more than one workbook, which the file format limits in size.
+All of it is ordinary Spark over the rows that ``sheet_rows`` decodes. Windows and groups here never span more than
+one workbook, which the file format limits in size.
 """
 
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fnmatch import fnmatchcase
 from functools import reduce
-from itertools import batched
 from operator import or_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from fixledger.errors import InputError
 from fixledger.functions.dates import serial_to_timestamp
 from fixledger.functions.expressions import aliased, constant, first_label
 from fixledger.functions.text import empty_to_null, matches_wildcard, upper
-from fixledger.operators.columns import ARROW_BATCH_ROWS, columns_for, names_like
+from fixledger.operators.columns import columns_for, names_like
 from fixledger.operators.keys import join_lookup
-from fixledger.sources.xlsx import MAX_COLUMNS, MAX_ROWS, Sheet, Workbook, column_letters, column_number
-
-EXTENSIONS = (".xlsx", ".xlsm")
-
-# A tab's 1-based place, a wildcard for its name in any case, or a test.
-SheetChoice = int | str | Callable[[Sheet], bool]
-
-_TABLES = pa.list_(pa.struct({"name": pa.string(), "range": pa.string()}))
-_DECODED = pa.schema(
-    {
-        "file_id": pa.int64(),
-        "sheet_index": pa.int32(),
-        "sheet_name": pa.string(),
-        "sheet_row": pa.int32(),
-        "columns": pa.list_(pa.int32()),
-        "types": pa.list_(pa.string()),
-        "texts": pa.list_(pa.string()),
-        "tables": _TABLES,
-        **dict.fromkeys(("file_name", "problem", "visibility", "title", "author"), pa.string()),
-    }
-)
+from fixledger.sources.sheet_decoding import sheet_rows
+from fixledger.sources.xlsx import MAX_COLUMNS, MAX_ROWS, Sheet, column_letters, column_number
 
 
 @dataclass(frozen=True)
@@ -64,59 +40,6 @@ class SheetLayout:
         return column_number(ends[1]), column_number(ends[2])
 
 
-def sheet_rows(files: DataFrame, sheets: SheetChoice = "*", first_only: bool = False) -> DataFrame:
-    """Decode the chosen sheets of every file, or only the first that fits. A bad file never fails the job.
-
-    There are three kinds of row. One per file has no ``sheet_index`` and gives its ``file_name`` and
-    ``problem``. One per sheet has ``sheet_row`` 0 and gives its ``visibility``, named ``tables`` and
-    the document's ``title`` and ``author``. The rest run from row 1 to the sheet's last with a value;
-    their maps ``cells`` and ``cell_types`` go by column number and hold only cells with a value.
-    """
-
-    def is_chosen(sheet: Sheet) -> bool:
-        if isinstance(sheets, str):
-            return fnmatchcase(sheet.name.upper(), sheets.upper())
-        return sheets(sheet) if callable(sheets) else sheet.index == sheets
-
-    def records(file_id: int, book: Workbook) -> Iterator[dict]:
-        chosen = [sheet for sheet in book.sheets if is_chosen(sheet)][: 1 if first_only else None]
-        for sheet in book.sheets:
-            if sheet not in chosen:
-                book.verify(sheet)
-                continue
-            place = {"file_id": file_id, "sheet_index": sheet.index, "sheet_name": sheet.name}
-            about = {"visibility": sheet.visibility, "title": book.title, "author": book.author}
-            yield {**place, **about, "sheet_row": 0, "tables": sheet.tables}
-            for number, cells in book.rows(sheet):
-                columns, types, texts = zip(*cells) if cells else ((), (), ())
-                yield {**place, "sheet_row": number, "columns": columns, "types": types, "texts": texts}
-
-    def decode_file(file_id: int, name: str, content: bytes) -> tuple[str | None, list[pa.RecordBatch]]:
-        if not name.lower().endswith(EXTENSIONS):
-            return "wrong_type", []
-        try:
-            chunks = batched(records(file_id, Workbook(content)), ARROW_BATCH_ROWS)
-            return None, [pa.RecordBatch.from_pylist(list(chunk), _DECODED) for chunk in chunks]
-        except MemoryError:
-            raise
-        except Exception:
-            # Damage surfaces as almost any error of the zip, compression and XML layers.
-            return "unreadable", []
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            outcomes = []
-            for file_id, name, content in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
-                problem, decoded = decode_file(file_id, name, content.as_py())
-                outcomes.append({"file_id": file_id, "file_name": name, "problem": problem})
-                yield from decoded
-            yield pa.RecordBatch.from_pylist(outcomes, _DECODED)
-
-    maps = {"cells": F.map_from_arrays("columns", "texts"), "cell_types": F.map_from_arrays("columns", "types")}
-    rows = files.select("file_id", "file_name", "file_bytes").mapInArrow(decode, from_arrow_schema(_DECODED))
-    return rows.withColumns(maps).drop("columns", "types", "texts")
-
-
 def unreadable_files(rows: DataFrame) -> DataFrame:
     """The files that gave no sheets, with their ``problem``: 'wrong_type' or 'unreadable'."""
     return rows.where(F.col("problem").isNotNull()).select("file_id", "file_name", "problem")

@@ -3,7 +3,6 @@
 This runs inside tasks and knows nothing of headers, ranges or findings.
 """
 
-import io
 import math
 import posixpath
 import re
@@ -19,7 +18,10 @@ from xml.sax.saxutils import quoteattr
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
-_LARGE_PART_BYTES = 1 << 16
+# The type of a cell whose text is still the number of a shared string.
+STRING_NUMBER = "string_number"
+
+_CHUNK_BYTES = 1 << 16
 
 # The built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -60,25 +62,39 @@ def column_letters(number: int) -> str:
 
 
 class Workbook:
-    """An opened workbook. Any damage shows as an exception, here or while rows are read."""
+    """A workbook in a seekable file. Any damage shows as an exception, here or while its parts are read."""
 
-    def __init__(self, content: bytes):
-        self._archive = zipfile.ZipFile(io.BytesIO(content))
+    def __init__(self, file: BinaryIO):
+        self._archive = zipfile.ZipFile(file)
         package = dict(self._links("").values())
         book, links = self._xml(package["officeDocument"]), self._links(package["officeDocument"])
         parts = dict(links.values())
         self._ns = book.tag.removesuffix("workbook")
-        self._strings = [self._text(item) for item in self._elements(parts.get("sharedStrings"), "si")]
+        self._string_part = parts.get("sharedStrings")
+        self._strings: list[str] = []
+        self._has_text = bytearray()
         self._date_styles = self._find_date_styles(self._xml(parts.get("styles")))
         properties = self._xml(package.get("core-properties"))
         self.title = properties.findtext("{*}title") or None
         self.author = properties.findtext("{*}creator") or None
         self.sheets = [self._sheet(index, tab, links) for index, tab in enumerate(book.find("{*}sheets"), 1)]
 
+    def strings(self) -> Iterator[str]:
+        """The shared strings, to which cells refer by their number from 0."""
+        return map(self._text, self._children(self._string_part, "*", "si") if self._string_part else ())
+
+    def load_strings(self, max_bytes: int) -> bool:
+        """Prepare for ``rows``, and tell whether the shared strings are held. If not, cells give their numbers."""
+        if self._string_part and self._archive.getinfo(self._string_part).file_size > max_bytes:
+            self._has_text = bytearray(map(bool, self.strings()))
+            return False
+        self._strings = list(self.strings())
+        return True
+
     def rows(self, sheet: Sheet) -> Iterator[tuple[int, list[Cell]]]:
         """Every row from 1 to the last with a value, each with the cells that hold one."""
         number = done = 0
-        for row in self._elements(sheet.part, "row"):
+        for row in self._children(sheet.part, f"*/{self._ns}sheetData", "row"):
             number, column, cells = int(row.get("r", number + 1)), 0, []
             for cell in row.findall(self._ns + "c"):
                 address = cell.get("r")
@@ -103,16 +119,24 @@ class Workbook:
     def _xml(self, part: str | None) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(part) if part else "<absent/>")
 
-    def _elements(self, part: str | None, name: str) -> Iterator[ElementTree.Element]:
-        """A part's elements of one kind. A large part is streamed, which is slower but needs little memory."""
-        tag = self._ns + name
-        if not part or self._archive.getinfo(part).file_size < _LARGE_PART_BYTES:
-            yield from self._xml(part).iter(tag)
-            return
-        for _, element in ElementTree.iterparse(self._archive.open(part)):
-            if element.tag == tag:
-                yield element
-                element.clear()
+    def _children(self, part: str, parent_path: str, name: str) -> Iterator[ElementTree.Element]:
+        """One element's children of one kind. The part is parsed chunk by chunk, and finished children are let go."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+
+        def take(end: int | None) -> list[ElementTree.Element]:
+            if (parent := document.find(parent_path)) is None:
+                return []
+            finished = [child for child in parent[:end] if child.tag == self._ns + name]
+            del parent[:end]
+            return finished
+
+        with self._archive.open(part) as stream:
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                yield from take(-1)
+        parser.close()
+        yield from take(None)
 
     def _links(self, part: str) -> dict[str, tuple[str, str]]:
         """The kind and target of each relationship of a part, by id."""
@@ -153,6 +177,8 @@ class Workbook:
             return "text", "".join(map(self._text, cell.findall(self._ns + "is")))
         if not stored or kind == "str":
             return "text", stored
+        if kind == "s" and self._has_text:
+            return STRING_NUMBER, str(int(stored)) if self._has_text[int(stored)] else None
         if kind == "s":
             return "text", self._strings[int(stored)]
         if kind == "b":

@@ -1,24 +1,24 @@
 """Watching a folder so that every delivered file is either taken in or listed with a reason."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fixledger.functions.expressions import first_label, record
 from fixledger.operators.keys import join_lookup
 from fixledger.session import materialize
-from fixledger.sources.files import MAX_FILE_BYTES, list_files, name_of, read_overlooked
+from fixledger.sources.csv_files import ParsedCsv
+from fixledger.sources.files import name_of
+from fixledger.sources.filesystem import FileSystem
+from fixledger.sources.listing import LISTED, sweep_folder
 from fixledger.sources.store import Store
-from fixledger.streaming.batches import PROGRESS_FOLDER, UpsertTable, start_stream
+from fixledger.streaming.batches import UpsertTable, append_once, start_stream
 
-# Left alone, a file stream ignores files that are a week older than the newest, and moving a file keeps its age.
-EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "365000d"}
-
-_LISTED = "path string, length long"
-_LOGGED = "file_id long, file_name string, file_path string, sha256 string, problem string, records int"
+_LOGGED = "file_id long, file_name string, file_path string, sha256 string, problem string, records long"
 
 
 @dataclass(frozen=True)
@@ -29,58 +29,62 @@ class WatchedFolder:
     folder: str
     numbered: bool
     max_files: int | None
+    sweep_options: Mapping[str, float]
 
     def start(
         self, store: Store, name: str, store_batch: Callable[[DataFrame, str], object], every: str | None
     ) -> StreamingQuery:
-        """Like ``start_stream``, with batches that are files tables and also have ``file_path`` and ``sha256``.
+        """Like ``start_stream``, with batches that are files tables.
 
-        The files that Spark's file source overlooks come in through a second source: a list in the store, which
-        is brought up to date at the start and, if the job keeps watching, after each batch.
+        Every trigger sweeps the folder. A sweep that is repeated after a failure may see more than before, so a
+        batch's files are noted in the store before any is read, and the last noted batch is always finished first.
         """
-        overlooked = f"{store.root}/{PROGRESS_FOLDER}/{name}_overlooked"
-        store.files.make_folder(overlooked)
-        self._note_overlooked(overlooked)
-
-        def store_and_note(batch: DataFrame, label: str) -> None:
-            store_batch(batch, label)
-            if every:
-                self._note_overlooked(overlooked)
-
-        limit = {"maxFilesPerTrigger": self.max_files} if self.max_files else {}
-        reader = self.spark.readStream.format("binaryFile").options(**EVERY_FILE, **limit)
-        reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
-        seen = reader.load(self.folder, pathGlobFilter="*.[cC][sS][vV]").where(_is_readable()).drop("modificationTime")
-        unseen = read_overlooked(self.spark.readStream.schema(_LISTED).options(**EVERY_FILE).parquet(overlooked))
-        number = F.regexp_extract(name_of("path"), r"^(-?\d+)_", 1).try_cast("long") if self.numbered else F.lit(None)
-        files = seen.unionByName(unseen).select(
-            F.coalesce(number, F.xxhash64("path")).alias("file_id"),
-            name_of("path").alias("file_name"),
-            F.col("path").alias("file_path"),
-            F.coalesce(F.sha2("content", 256), F.lit("")).alias("sha256"),
-            F.col("content").alias("file_bytes"),
-        )
-        return start_stream(files, store, name, store_and_note, every)
-
-    def _note_overlooked(self, overlooked: str) -> None:
-        # Spark looks second, so that a file which arrives meanwhile is not taken for an overlooked one.
-        delivered = list_files(self.spark, self.folder).where(F.col("path").rlike(r"(?i)\.csv\z"))
-        seen = self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True).where(_is_readable())
-        known = seen.select("path").union(self.spark.read.schema(_LISTED).parquet(overlooked).select("path"))
-        missing = delivered.join(known, "path", "left_anti")
-        if not missing.isEmpty():
-            missing.write.mode("append").parquet(overlooked)
+        arrivals = f"arrivals.{name}"
+        store.create(arrivals)
+
+        def store_last_noted() -> None:
+            for label, load in store.writes(arrivals)[-1:]:
+                store_batch(self._files(self.spark.read.schema(LISTED).parquet(load)), label)
+
+        def take_in(sweep: DataFrame, _: str) -> None:
+            def new_files() -> DataFrame:
+                return sweep.join(store.read(arrivals, LISTED), LISTED.names, "left_anti")
+
+            store_last_noted()
+            sweep.persist()
+            try:
+                waiting = new_files().count()
+                for left in range(waiting, 0, -(self.max_files or waiting or 1)):
+                    batch = new_files()
+                    if self.max_files and left > self.max_files:
+                        batch = batch.orderBy("modified_ns", "file_path").limit(self.max_files)
+                    append_once(store, arrivals, batch.hint("rebalance"), f"{name}_{uuid.uuid4().hex}")
+                    store_last_noted()
+            finally:
+                sweep.unpersist()
+
+        folder = FileSystem(self.spark, self.folder).qualified(self.folder)
+        sweeps = sweep_folder(self.spark, folder, **self.sweep_options)
+        return start_stream(sweeps.where(F.col("file_path").rlike(r"(?i)\.csv\z")), store, name, take_in, every)
+
+    def _files(self, listed: DataFrame) -> DataFrame:
+        name = name_of("file_path")
+        number = F.regexp_extract(name, r"^(-?\d+)_", 1).try_cast("long") if self.numbered else F.lit(None)
+        file_id = F.coalesce(number, F.xxhash64("file_path"))
+        return listed.select(file_id.alias("file_id"), name.alias("file_name"), "file_path", "file_size")
 
 
 def watch_csv_folder(
-    spark: SparkSession, folder: str, numbered: bool = False, max_files: int | None = None
+    spark: SparkSession, folder: str, numbered: bool = False, max_files: int | None = None, **sweep_options: float
 ) -> WatchedFolder:
-    """Watch a folder for CSV files, ``max_files`` per batch. A file must be complete when it gets its name.
+    """Watch a folder for CSV files of any name, age and size, taking the oldest ``max_files`` per batch.
 
     A file is identified by its path. If the files are ``numbered``, a name like ``1042_findings.csv`` gives the
-    id instead, which orders them and shows a second copy under any name; see ``FileLog``.
+    id instead, which orders them and shows a second copy under any name; see ``FileLog``. A file that changes is
+    judged again, so a rejected one can be mended in place. It must be complete when it gets its name, unless the
+    options of ``sweep_folder`` allow it ``quiet_seconds``.
     """
-    return WatchedFolder(spark, folder, numbered, max_files)
+    return WatchedFolder(spark, folder, numbered, max_files, sweep_options)
 
 
 class FileLog:
@@ -93,10 +97,10 @@ class FileLog:
     def __init__(self, store: Store, name: str):
         self.table = UpsertTable(store, name, _LOGGED)
 
-    def judge(self, parsed: DataFrame) -> DataFrame:
+    def judge(self, parsed: ParsedCsv) -> DataFrame:
         """The entries for those parsed files of a batch that have none yet. No contents are shuffled for this."""
         logged = self.table.read()
-        arrived = parsed.select(logged.columns)
+        arrived = parsed.files.select(logged.columns).fillna("", "sha256")
         related = logged.join(arrived.select("file_id"), "file_id", "left_semi")
         new = arrived.join(related, ["file_path", "sha256"], "left_anti")
         claims = related.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
@@ -111,7 +115,3 @@ class FileLog:
         judged = join_lookup(new, owners, ["file_id"]).withColumn("problem", problem)
         records = F.when(F.isnull("problem"), F.col("records")).otherwise(0)
         return materialize(judged.withColumn("records", records).select(logged.columns), "file-verdicts")
-
-
-def _is_readable() -> Column:
-    return F.col("length").between(1, MAX_FILE_BYTES)

@@ -22,7 +22,7 @@ __all__ = ["INGESTED_FILES", "FileIngest", "watch_csv_folder"]
 
 INGESTED_FILES = "raw.ingested_files"
 
-_TRACED_RAW = StructType([*schemas.RAW]).add("file_id", "long").add("record_no", "integer")
+_TRACED_RAW = StructType([*schemas.RAW]).add("file_id", "long").add("record_no", "long")
 
 
 class FileIngest:

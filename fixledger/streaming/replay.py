@@ -14,12 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from fixledger.session import bundled_listing, work_folder
 from fixledger.sources.files import safe_file_name, write_files
 from fixledger.sources.filesystem import FileSystem
-from fixledger.streaming.folders import EVERY_FILE, WatchedFolder, watch_csv_folder
+from fixledger.streaming.folders import WatchedFolder, watch_csv_folder
 
 Source = DataFrame | WatchedFolder
 StartJob = Callable[[Source], StreamingQuery]
 
 DELIVERIES = 3
+# Left alone, a file stream ignores files that are a week older than the newest, and moving a file keeps its age.
+_EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "365000d"}
 
 
 def replay_rows(rows: DataFrame, key: str, start_job: StartJob, deliveries: int = DELIVERIES) -> None:
@@ -27,7 +29,7 @@ def replay_rows(rows: DataFrame, key: str, start_job: StartJob, deliveries: int
     spark = rows.sparkSession
     waiting = work_folder(spark, "deliveries")
     rows.withColumn("delivery", _delivery(key, deliveries)).write.partitionBy("delivery").parquet(waiting)
-    _deliver(spark, waiting, spark.readStream.schema(rows.schema).options(**EVERY_FILE).parquet, start_job)
+    _deliver(spark, waiting, spark.readStream.schema(rows.schema).options(**_EVERY_FILE).parquet, start_job)
 
 
 def replay_csv_files(csv_files: DataFrame, start_job: StartJob, deliveries: int = DELIVERIES) -> None:

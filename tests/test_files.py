@@ -144,20 +144,6 @@ def test_a_tracking_template_applies_unchanged(spark, tmp_path):
     assert rows_of(applied, *TRACKING_COLUMNS) == rows_of(production, *TRACKING_COLUMNS)
 
 
-@pytest.mark.parametrize("ids_per_broadcast", [1_000_000, 3])
-def test_a_folder_loses_no_file(spark, tmp_path, monkeypatch, ids_per_broadcast):
-    monkeypatch.setattr("fixledger.sources.files._IDS_PER_BROADCAST", ids_per_broadcast)
-    monkeypatch.setattr("fixledger.sources.files.MAX_FILE_BYTES", 50_000)
-    book = build_workbook(Tab("Findings", grid([["Category", "Severity", "Issue Name"]], 2)))
-    contents = {".a.xlsx": book, "_old/b é%20.xlsx": book, "_x.xlsx": book, "c.xlsx": b"", "d é%20.xlsx": book}
-    for name, content in {**contents, "e.xlsx": bytes(50_001), "f.xlsx": book, "_SUCCESS": b""}.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_bytes(content)
-    report = workbooks.intake_report(workbooks.sheet_rows(read_files(spark, str(tmp_path))), workbooks.SheetLayout())
-    verdicts = ["ok", "ok", "ok", "unreadable", "ok", "unreadable", "ok"]
-    assert rows_of(report, "file_id", "verdict") == list(enumerate(verdicts, 1))
-
-
 def test_a_union_takes_any_number_of_headers(spark, store, tmp_path):
     wide = ",".join(f"h{number}" for number in range(10_000))
     files = [{"file_id": 1, "file_bytes": f"{wide}\n{wide}".encode()}, {"file_id": 2, "file_bytes": b"h7,x\na,b"}]

@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fixledger import schemas
+from fixledger.errors import InputError
 from fixledger.plans import layers
+from fixledger.sources import csv_ranges
 from fixledger.sources.store import Store
 from fixledger.streaming import batches, ingest, issue_register, tracking_state
 from fixledger.streaming.batches import UpsertTable, append_once, start_stream
@@ -102,6 +104,49 @@ def test_every_delivered_file_is_loaded_or_listed(spark, store, tmp_path, monkey
     ]
 
 
+def test_a_running_stream_sees_lone_hidden_mended_and_large_files(spark, store, tmp_path, monkeypatch):
+    def deliver(name: str, text: str) -> None:
+        (tmp_path / "draft").write_text(text)
+        (tmp_path / "draft").rename(inbox / name)
+        known, deadline = len(store.writes(tracking_state.DELIVERED_FILES)), time.monotonic() + 120
+        while len(store.writes(tracking_state.DELIVERED_FILES)) == known:
+            assert time.monotonic() < deadline and not query.awaitTermination(0.2)
+
+    monkeypatch.setattr(csv_ranges, "RANGE_BYTES", 100)
+    (inbox := tmp_path / "inbox").mkdir()
+    job = tracking_state.TrackingState(store)
+    query = job.start_on_files(ingest.watch_csv_folder(spark, str(inbox)), every="200 milliseconds")
+    try:
+        deliver("_late.csv", 'finding_object_id,notes\n0,"unclosed')
+        deliver("_late.csv", "finding_object_id,notes\n" + "".join(f'{key},"a\n{key}"\n' for key in range(50)))
+    finally:
+        query.stop()
+    assert rows_of(job.files(), "problem", "records") == [("broken_quoting", 0), (None, 50)]
+    assert rows_of(job.current(), "finding_object_id", "notes") == [(key, f"a\n{key}") for key in range(50)]
+
+
+def test_a_repeated_batch_has_the_same_files_whatever_arrived_since(spark, store, tmp_path):
+    def note(files, label):
+        handed.append((label, [name for (name,) in rows_of(files, "file_name")]))
+        if len(handed) == 1:
+            raise OSError("simulated crash")
+
+    def deliver(*names: str) -> None:
+        for name in names:
+            (tmp_path / "inbox" / name).touch()
+            os.utime(tmp_path / "inbox" / name, (ord(name[0]),) * 2)
+
+    (tmp_path / "inbox").mkdir()
+    folder, handed = ingest.watch_csv_folder(spark, str(tmp_path / "inbox"), max_files=2), []
+    deliver("c.csv", "d.csv", "e.csv", "f.txt")
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        folder.start(store, "probe", note, None).awaitTermination()
+    deliver("a.csv", "b.csv")
+    folder.start(store, "probe", note, None).awaitTermination()
+    assert handed[0] == handed[1]
+    assert [names for _, names in handed[1:]] == [["c.csv", "d.csv"], ["a.csv", "b.csv"], ["e.csv"]]
+
+
 def test_a_late_tracking_file_fills_gaps_but_overrides_nothing(spark, store, tmp_path, monkeypatch):
     inbox, job = Inbox(spark, tmp_path / "inbox", schemas.TRACKING_FEED), tracking_state.TrackingState(store)
     inbox.deliver((5, "1", "", None, "new"), (5, "x", "Low"), (6, "1", "High"), (6, "01", "High"))
@@ -126,17 +171,27 @@ def test_tracking_files_can_arrive_as_csv(spark, store, tmp_path):
     assert rows_of(job.files(), "file_id", "problem") == [(9, None), (10, None), (11, "missing_headers")]
 
 
-def test_an_issue_is_announced_once(spark, store, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("crash_before", "broadcast_hosts"), [(issue_register.REGISTER, 1_000_000), (issue_register.NEW_ISSUES, 0)]
+)
+def test_an_issue_is_announced_once(spark, store, tmp_path, monkeypatch, crash_before, broadcast_hosts):
+    monkeypatch.setattr(issue_register, "MAX_BROADCAST_HOSTS", broadcast_hosts)
     inbox = Inbox(spark, tmp_path / "inbox", schemas.RAW)
     job = issue_register.IssueRegister(store, table(spark, schemas.OBJECT_MAP, [(2, "SQL01")]), None)
     inbox.deliver((9, "a;b", "High", "Weak", "SQL01;sql01"))
-    crash_then_resume(monkeypatch, issue_register.REGISTER, lambda: job.start(inbox.stream()))
+    crash_then_resume(monkeypatch, crash_before, lambda: job.start(inbox.stream()))
     inbox.deliver((4, "a", None, "WEAK", "SQL01"), (5, "a", "Low", "Old", "SQL01"))
-    job.start(inbox.stream()).awaitTermination()
+    with monkeypatch.context() as patch:
+        # A batch reads no stored table, however long the history is.
+        patch.delattr(Store, "read")
+        job.start(inbox.stream()).awaitTermination()
 
     shown = ("finding_key", "reports", "first_raw_finding_id", "first_severity")
     assert rows_of(job.current(), *shown) == [("OLD", 1, 5, "Low"), ("WEAK", 2, 4, None)]
     assert rows_of(job.announced(), *shown) == [("OLD", 1, 5, "Low"), ("WEAK", 1, 9, "High")]
+    monkeypatch.setattr(batches, "PROGRESS_FOLDER", "other-streams")
+    with pytest.raises(InputError, match="announce its issues again"):
+        job.start(inbox.stream())
 
 
 def test_a_late_row_counts_in_its_own_day(spark, store, tmp_path):
@@ -165,6 +220,16 @@ def test_a_hundred_batches_are_read_from_a_few_folders(spark, store):
     assert rows_of(store.read("test.log")) == [(batch,) for batch in range(100)]
 
 
+def test_merged_loads_keep_one_row_per_key(spark, store, monkeypatch):
+    def latest(rows):
+        return rows.groupBy("id").agg(F.max("batch").alias("batch"))
+
+    monkeypatch.setattr(batches, "MAX_LOADS", 2)
+    for batch in range(4):
+        append_once(store, "test.latest", spark.range(2).withColumn("batch", F.lit(batch)), f"b{batch}", merge=latest)
+    assert rows_of(store.read("test.latest")) == [(0, 2), (0, 3), (1, 2), (1, 3)]
+
+
 def test_batches_can_split_hot_keys(spark, store, tmp_path):
     inbox, seen = Inbox(spark, tmp_path / "inbox", "id long"), []
     inbox.deliver((1,))
