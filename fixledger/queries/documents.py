@@ -1,5 +1,6 @@
 """Reading workbooks, CSV files and web pages, and exporting files."""
 
+import uuid
 from collections.abc import Sequence
 from typing import Any
 
@@ -10,10 +11,11 @@ from fixledger import schemas
 from fixledger.functions.text import upper
 from fixledger.operators.issues import issues_of, report_columns, with_progress
 from fixledger.operators.ordering import sort_rows
-from fixledger.plans import deliveries
+from fixledger.plans import deliveries, reviews
 from fixledger.plans.layers import WORKBOOK_INTAKE
 from fixledger.plans.steps import FINDING_HEADERS
 from fixledger.plans.tracking_sheets import apply_tracking_sheets
+from fixledger.plans.wide_tables import WideTables
 from fixledger.queries.defaults import output_store, store_counts
 from fixledger.session import materialize, work_folder
 from fixledger.sources import csv_files, exports, workbooks
@@ -25,6 +27,8 @@ TRACKING_SHEETS = "Tracking*"
 UNREADABLE_WORKBOOKS = "raw.unreadable_workbooks"
 CSV_UNION = "raw.csv_union"
 PAGE_FINDINGS = "raw.page_findings"
+REVIEWS_FOLDER = "reviews/workbooks"
+REVIEW_MANIFEST = "reviews.manifest"
 TRACKING_CSV = "stg.tracking_sheet_csv"
 TRACKING_SHEET_COUNTS = "stg.tracking_sheet_counts"
 
@@ -46,7 +50,7 @@ def workbook_intake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_workbook_cells(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every cell of every sheet as one typed table. The files that cannot be read are listed in the store."""
-    rows = materialize(workbooks.sheet_rows(_files(spark, data_dir)), "sheets")
+    rows = workbooks.sheet_rows(_files(spark, data_dir))
     output_store(spark, out).replace(UNREADABLE_WORKBOOKS, workbooks.unreadable_files(rows))
     return _by_workbook(workbooks.workbook_cells(rows))
 
@@ -116,12 +120,25 @@ def workbook_delivery_diff(
 ) -> DataFrame:
     """What each workbook adds, removes and changes since its site's previous one. An ``inbox`` replaces the table."""
     files = load_workbook_files(spark, inbox or table_path(data_dir, "workbooks"))
-    rows = materialize(workbooks.sheet_rows(files, layout.sheet, first_only=True), "sheets")
+    rows = workbooks.sheet_rows(files, layout.sheet, first_only=True)
     report = output_store(spark, out).replace(WORKBOOK_INTAKE, workbooks.intake_report(rows, layout))
     columns = columns or [name for name in schemas.FINDING_COLUMNS if name not in key]
     return deliveries.workbook_changes(rows, report, layout, key, columns)
 
 
+def delivery_review_workbooks(spark: SparkSession, data_dir: str, out: str | None = None, **options: Any) -> DataFrame:
+    """Write each delivery's changes as a workbook in the sheets' own order, and return the rows as read back.
+
+    The ``options`` are those of ``workbook_delivery_diff``.
+    """
+    store = output_store(spark, out)
+    changes = materialize(workbook_delivery_diff(spark, data_dir, out=store.root, **options), "changes")
+    values = reviews.value_columns(changes)
+    folder = f"{store.root}/{REVIEWS_FOLDER}/{uuid.uuid4().hex}"
+    manifest = store.replace(REVIEW_MANIFEST, reviews.write_reviews(changes, values, folder))
+    return reviews.read_reviews(manifest, values, folder)
+
+
 def csv_intake_audit(spark: SparkSession, data_dir: str, inbox: str | None = None) -> DataFrame:
     """Whether each CSV file loads, what it lacks or loses, and if it is a copy. An ``inbox`` replaces the table."""
     files = load_csv_files(spark, inbox or table_path(data_dir, "csv_files"))
@@ -145,9 +162,18 @@ def sheets_to_csv(
 def union_csv_by_name(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store all CSV files as one wide table that loses no column, and return the same cell by cell."""
     parsed = csv_files.parse_csv_files(read_table(spark, data_dir, "csv_files", spread=True))
-    spread = not parsed.where(F.col("records") > csv_files.LARGE_FILE_RECORDS).isEmpty()
+    spread = csv_files.needs_spreading(parsed)
     output_store(spark, out).replace(CSV_UNION, csv_files.csv_records(parsed, csv_files.union_headers(parsed), spread))
-    return csv_files.csv_cells(parsed, spread, all_columns=True)
+    return csv_files.csv_cells(parsed, spread, all_columns=True).withColumn("record_no", F.col("record_no").cast("int"))
+
+
+def append_wide_tables(
+    spark: SparkSession, data_dir: str, inbox: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Append each CSV file to its site's wide table, and return all tables cell by cell; see ``WideTables``."""
+    tables = WideTables(output_store(spark, out))
+    tables.append(load_csv_files(spark, inbox or table_path(data_dir, "csv_files")))
+    return tables.cells()
 
 
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
