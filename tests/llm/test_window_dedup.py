@@ -18,7 +18,7 @@ ROWS = [
     (41, " ".join(PASSAGE.split()[:12])),
     (42, PASSAGE.replace(" ", " \t\x0b\x0c\r\n")),
     (43, PASSAGE.upper()),
-    (44, PASSAGE.replace(" ", " ")),
+    (44, PASSAGE.replace(" ", "\xa0")),
     (45, f"{prose(45, 20)} {prose(45, 20)}"),
     *[(46, prose(46, 30))] * 2,
     (46, f"{prose(46, 30)} {PASSAGE}"),
