@@ -18,8 +18,10 @@ from fixledger.llm.frames import with_fields
 from fixledger.llm.training import sample_texts
 
 UNDETERMINED = "und"
-# Texts are parsed in blocks, all side by side. A new block starts a new phrase in every language alike.
-_BLOCK_BYTES = 256
+# Texts are parsed in blocks, all side by side. The last bytes of each block suggest the state that the next starts in.
+_BLOCK_BYTES, _GUESS_BYTES = 512, 96
+# A task keeps parsing tables up to this size, and builds any further ones again when it needs them.
+_KEPT_TABLE_BYTES = 192 << 20
 _BLANK_ASCII_SIGNS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
 
@@ -63,18 +65,19 @@ def train_language_model(
 def identify_language(docs: DataFrame, model: Sequence[SuffixAutomaton], text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and its ``score``: its probability, if each further phrase divides a language's odds by e.
 
-    Only the text decides, and ties go to the first language by name. Null texts and texts without a letter get
-    ``und`` and score 0, as do all texts if the model has no language.
+    Only the text decides, all of it and with phrases of any length, and ties go to the first language by name. Null
+    texts and texts without a letter get ``und`` and score 0, as do all texts if the model has no language.
     """
     names = pa.array([automaton.language for automaton in model] + [UNDETERMINED])
     bits_per_phrase = np.log2([automaton.text_bytes for automaton in model])
+    tables = {}
 
     def kernel(texts: pa.Array) -> pa.Array:
         spelled = [_normalized(data) for data in texts.to_pylist()]
         lettered = [row for row, data in enumerate(spelled) if data]
         winners, scores = np.full(len(texts), len(model)), np.zeros(len(texts))
         if model and lettered:
-            phrases = count_phrases(model, [spelled[row] for row in lettered])
+            phrases = count_phrases(model, [spelled[row] for row in lettered], tables)
             costs = phrases * (bits_per_phrase / bits_per_phrase.max())[:, None]
             winners[lettered] = costs.argmin(axis=0)
             scores[lettered] = 1 / np.exp(costs.min(axis=0) - costs).sum(axis=0)
@@ -83,26 +86,49 @@ def identify_language(docs: DataFrame, model: Sequence[SuffixAutomaton], text: s
     return with_fields(docs, over_texts(kernel, "lang_pred string, score double", text))
 
 
-def count_phrases(model: Sequence[SuffixAutomaton], texts: Sequence[bytes]) -> np.ndarray:
-    """How many phrases each automaton needs for each of the texts, which must not be empty."""
+def count_phrases(model: Sequence[SuffixAutomaton], texts: Sequence[bytes], tables: dict | None = None) -> np.ndarray:
+    """How many phrases each automaton needs for each non-empty text. ``tables`` saves work from call to call."""
     sizes = np.array([len(data) for data in texts])
-    counts = -(-sizes // _BLOCK_BYTES)
-    firsts = counts.cumsum() - counts
-    padded = np.frombuffer(b"".join(data + bytes(-len(data) % _BLOCK_BYTES) for data in texts), np.uint8)
-    columns = np.ascontiguousarray(padded.reshape(-1, _BLOCK_BYTES).T)
+    # No sample holds the padding, so each byte of it makes one phrase and leads back to the first state.
+    counts = sizes // _BLOCK_BYTES + 1
+    padded = b"".join(data + bytes(_BLOCK_BYTES - len(data) % _BLOCK_BYTES) for data in texts)
+    columns = np.ascontiguousarray(np.frombuffer(padded, np.uint8).reshape(-1, _BLOCK_BYTES).T)
 
-    totals = []
+    totals, tables = [], {} if tables is None else tables
     for automaton in model:
-        codes, width, table = _parsing_table(automaton)
-        states, phrases = np.zeros((2, columns.shape[1]), np.int32)
-        for column in columns:
-            states = table.take(states + codes.take(column))
-            phrases += states < width * width
-        # No sample holds the padding, so each byte of it made one phrase.
-        totals.append(np.add.reduceat(phrases, firsts) - (counts * _BLOCK_BYTES - sizes))
+        parser = tables.get(automaton.language) or _parsing_table(automaton)
+        if sum(table.nbytes for *_, table in (parser, *tables.values())) <= _KEPT_TABLE_BYTES:
+            tables[automaton.language] = parser
+        phrases = _parse_blocks(columns, *parser)
+        totals.append(np.add.reduceat(phrases, counts.cumsum() - counts) - (counts * _BLOCK_BYTES - sizes))
     return np.array(totals)
 
 
+def _parse_blocks(columns: np.ndarray, codes: np.ndarray, width: int, table: np.ndarray) -> np.ndarray:
+    """How many phrases start in each block, exactly as if all blocks were read in a row.
+
+    Greedy parses soon fall into step wherever they start, so the guess at a block's first state is mostly right.
+    Where it is not, as inside a long phrase, the block is read again from the true state, byte by byte.
+    """
+
+    def read_all(rows: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        started = np.zeros(len(states), np.int32)
+        for row in rows:
+            states = table.take(states + codes.take(row))
+            started += states < width * width
+        return states, started
+
+    guesses = np.roll(read_all(columns[-_GUESS_BYTES:], np.zeros(columns.shape[1], np.int32))[0], 1)
+    (ends, phrases), moves = read_all(columns, guesses), memoryview(table)
+    for block in np.flatnonzero(guesses[1:] != ends[:-1]) + 1:
+        while block < len(ends) and guesses[block] != ends[block - 1]:
+            state = guesses[block] = int(ends[block - 1])
+            states = [state := moves[state + code] for code in codes.take(columns[:, block]).tolist()]
+            ends[block], phrases[block] = state, np.count_nonzero(np.array(states) < width * width)
+            block += 1
+    return phrases
+
+
 def _normalized(data: bytes) -> bytes:
     """Lower-cased words between single spaces, without ASCII digits and signs; empty if there is no letter."""
     text = data.decode(errors="replace")

@@ -6,9 +6,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fixledger.errors import InputError
 from fixledger.functions.expressions import ColumnOrName, as_column, constant
 from fixledger.llm.frames import as_bytes
 
+MAX_LABELS = 256
+
 
 def is_held_out(doc_id: ColumnOrName) -> Column:
     """Whether a document is in the quarter that models never learn from; null for a null id."""
@@ -23,13 +26,17 @@ def sample_texts(
     The result has ``label`` (as text), ``position`` and the bytes as ``data``. Rows are drawn by a hash of
     their id, so the sample does not depend on partitioning. Null labels are left out, and repeated rows
     count once. Texts that would take much of the budget come last; the one that overruns it is cut there.
+    More than ``MAX_LABELS`` labels are refused, which bounds the sample and so the model.
     """
     rows = labelled.where(F.col(label).isNotNull()).select(
         F.col(label).cast("string").alias("label"),
         (F.pmod(F.xxhash64(doc_id), 1 << 52) / (1 << 52)).alias("draw"),
         as_bytes(text).alias("data"),
     )
-    shares = {name: rows_per_label / count for name, count in rows.groupBy("label").count().collect()}
+    counts = rows.groupBy("label").agg(F.count_distinct("draw")).take(MAX_LABELS + 1)
+    if len(counts) > MAX_LABELS:
+        raise InputError(f"{label} has more than {MAX_LABELS} different values, too many for a model that tasks hold")
+    shares = {name: rows_per_label / count for name, count in counts}
     # The first filter needs no label, so it reaches the scan even below a join.
     drawn = rows.where(F.col("draw") < max(shares.values(), default=0.0))
     drawn = drawn.where(F.col("draw") < constant(shares, "map<string,double>")[F.col("label")]).distinct()

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -5,8 +7,9 @@ from hypothesis import strategies as st
 from fixledger.llm import language
 from fixledger.llm.language import SuffixAutomaton, count_phrases, identify_language, train_language_model
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from tests.support import rows_of, table
+from tests.support import assert_same_rows, rows_of, table
 
+REPEATS = st.sampled_from([1, 2, 64, 512, 700])
 LABELLED = "doc_id long, text string, lang string"
 # Three made-up languages. The first two use the same letters.
 SYLLABLES = {"aa": "ka lo mi ren tu".split(), "bb": "ak ol im ner ut".split(), "cc": "да но ми рус ту".split()}
@@ -23,19 +26,49 @@ def model(spark):
     return train_language_model(with_clashing_columns(table(spark, LABELLED, examples(0, 200) + odd)))
 
 
-@settings(deadline=None)
-@given(st.text("abc", min_size=1, max_size=50), st.lists(st.text("abcd", min_size=1, max_size=250), min_size=1))
-def test_phrases_are_the_longest_matches(sample, texts):
-    def greedy(text: str) -> int:
-        count, phrase = 0, "\0"
-        for char in text:
-            phrase += char
-            if phrase not in sample:
-                count, phrase = count + 1, char
-        return count
+def greedy(sample: str, text: str) -> int:
+    count, phrase = 0, "\0"
+    for char in text:
+        phrase += char
+        if phrase not in sample:
+            count, phrase = count + 1, char
+    return count
+
 
+def phrases_of(sample: str, texts: list[str]) -> list[int]:
     automaton = SuffixAutomaton("xx", len(sample), *language._edges(sample.encode()).T)
-    assert count_phrases([automaton], [text.encode() for text in texts]).tolist() == [[greedy(text) for text in texts]]
+    return count_phrases([automaton], [text.encode() for text in texts])[0].tolist()
+
+
+@settings(deadline=None)
+@given(st.text("abc", min_size=1, max_size=50), st.lists(st.tuples(st.text("abcd", min_size=1), REPEATS), min_size=1))
+def test_phrases_are_the_longest_matches(sample, parts):
+    texts = [unit * times for unit, times in parts]
+    assert phrases_of(sample, texts) == [greedy(sample, text) for text in texts]
+
+
+def test_a_phrase_may_be_of_any_length():
+    sample = prose(1, 2000)
+    texts = [sample, sample[7:1031], sample[900:] + sample[:1500], prose(2, 900) + sample[100:5000] + prose(3, 90)]
+    assert phrases_of(sample, texts) == [1, 1, *(greedy(sample, text) for text in texts[2:])]
+
+
+def test_predictions_and_scores_equal_plain_parsing(spark):
+    samples = {name: prose(1, 40 * size, parts) for size, (name, parts) in enumerate(SYLLABLES.items(), 1)}
+    trained = train_language_model(table(spark, LABELLED, [(1, text, name) for name, text in samples.items()]))
+    rows, expected = [(seed, prose(seed, seed, SYLLABLES["aa"] + SYLLABLES["bb"])) for seed in (1, 2, 3, 9, 400)], []
+    bits = {name: math.log2(len(text.encode()) + 2) for name, text in samples.items()}
+    for doc_id, text in rows:
+        costs = {name: greedy(f" {samples[name]} ", f" {text} ") * bits[name] / max(bits.values()) for name in samples}
+        best = min(costs, key=costs.get)
+        expected.append((doc_id, best, 1 / sum(math.exp(costs[best] - cost) for cost in costs.values())))
+    result = identify_language(documents(spark, rows), trained)
+    assert_same_rows(rows_of(result, "doc_id", "lang_pred", "score"), expected)
+
+
+def test_repeating_every_row_changes_no_model(spark):
+    once, often = (train_language_model(table(spark, LABELLED, examples(0, 20) * times)) for times in (1, 1000))
+    assert [automaton[:2] for automaton in often] == [automaton[:2] for automaton in once] and len(once) == 3
 
 
 def test_unseen_texts_get_their_language(spark, model):

@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -71,3 +73,27 @@ def test_gradients_agree_with_finite_differences():
         step = (gradient / np.linalg.norm(gradient) * 1e-3).astype(np.float32)
         above, below = (loss(model._replace(**{name: getattr(model, name) + sign * step})) for sign in (1, -1))
         assert (above - below) / 2e-3 == pytest.approx(np.linalg.norm(gradient), rel=0.02)
+
+
+def test_scores_equal_a_forward_pass_in_plain_loops(spark, model):
+    def probability(text: str) -> float:
+        data, logits = list(text.encode()), []
+        last = max(len(data) - quality.CHUNK_BYTES, 0)
+        for start in [*range(0, last, quality.CHUNK_STRIDE), last]:
+            chunk = (data[start:] + [256] * quality.CHUNK_BYTES)[: quality.CHUNK_BYTES]
+            windows = (chunk[at : at + quality.FILTER_BYTES] for at in range(len(chunk) - quality.FILTER_BYTES + 1))
+            inputs = [[value for byte in window for value in model.embedding[byte]] for window in windows]
+            pooled = [max(np.dot(weights, values) for values in inputs) for weights in model.filters]
+            hidden = [math.tanh(np.dot(pooled, unit) + bias) for unit, bias in zip(model.hidden.T, model.hidden_bias)]
+            logits.append(np.dot(hidden, model.output))
+        return 1 / (1 + math.exp(-sum(logits) / len(logits) - model.output_bias[0]))
+
+    texts = ["", prose(1, 5), prose(2, 90) + junk(2, 60), junk(3, 12) + prose(3, 30)]
+    scores = rows_of(documents(spark, enumerate(texts)).select("doc_id", quality_score(model)))
+    assert [score for _, score in scores] == pytest.approx([probability(text) for text in texts], rel=1e-3)
+
+
+def test_repeating_every_row_changes_no_sample(spark):
+    tables = (table(spark, LABELLED, examples(0, 30) * times) for times in (1, 1000))
+    once, often = (rows_of(sample_texts(labelled, "doc_id", "quality", "text", 8, 40_000)) for labelled in tables)
+    assert once == often and {label for label, *_ in once} == {"0", "1"}
