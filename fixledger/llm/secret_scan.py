@@ -4,6 +4,7 @@ The forest sees a candidate's length and entropy, the transitions between its ki
 dictionary words cover, the words of its path and the words next to it.
 """
 
+import hmac
 import math
 import re
 from collections import Counter
@@ -19,27 +20,41 @@ from pyspark.sql import functions as F
 
 from fixledger.llm.batches import over_texts
 
-# The first group of each pattern is the candidate. Where two overlap, the pattern listed first wins.
+# The last group of each pattern is the candidate. Where two overlap, the pattern listed first wins, but that a value
+# of one of the ``ENCLOSING`` kinds may hold further candidates, as a quoted connection string does.
 PATTERNS = {
     "private_key": r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,10}-----(?:[^-]++|-(?!----))*+-----END [A-Z ]+-----)",
-    "url_password": r"://[^\s/:@]{1,64}:([^\s/@]{4,}+)@",
-    "assignment": r"""[=:](?<=[\w"' \]].)>?[ \t]*+["']?(?!//)([^\s"',;]{8,})""",
+    "url_password": r"://[^\s/:@]*+:([^\s/@]++)@",
+    "quoted": r"""[=:](?<=[\w"' \]].)>?[ \t]*+(["'])((?:\\.|(?!\1)[^\\\n])++)\1""",
+    "element": r"<[A-Za-z][\w:.-]*+>([^<>\r\n]++)</",
+    "setting": r"""=(?<=[A-Z]{2}.)([^\s"'=:;]++(?: [^\s=:;#]++)++)(?![^\r\n])""",
+    "assignment": r"""[=:](?<=[\w"' \]].)>?[ \t]*+["']?(?!//|=)([^\s"',;]++)""",
     "token": r"(?<![\w+/-])([\w+/-]{20,}(?:\.[\w-]{10,}){0,2}={0,2})",
 }
-# Words that commonly announce a credential, and words that announce a harmless random-looking value.
+ENCLOSING = ("quoted", "element", "setting")
+# Words that commonly announce a credential, and words that announce a harmless value that may look like one.
 SECRET_WORDS = frozenset(
-    "token key apikey secret password passwd pwd pass auth authorization bearer credentials".split()
+    "token key apikey secret password passwd pwd pass passphrase auth authorization bearer credentials".split()
+)
+HARMLESS_WORDS = frozenset(
+    """commit revision sha md checksum hash digest etag integrity uuid guid id version public pub ssh certificate image
+    url path file name user username host server database type length policy timeout expiry field""".split()
 )
-HARMLESS_WORDS = frozenset("commit revision sha md checksum hash digest etag integrity uuid guid id version".split())
 # Words of placeholders and identifiers, which belong to every dictionary.
 PLACEHOLDER_WORDS = frozenset(
-    "your here example sample dummy fake test change changeme insert replace placeholder redacted none null api".split()
+    """your here example sample dummy fake test change changeme insert replace placeholder redacted none null api
+    true false required optional string todo""".split()
 )
 
 CONTEXT_CHARS = 60
+# A context word that fewer findings have is noise to the forest.
+_MIN_CUE_FINDINGS = 10
 _FINDING = ("candidate", "path", "before", "after")
 _CANDIDATES = "array<struct<start:long,end:long,kind:string,candidate:string,before:string,after:string>>"
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_JOINT, _IN_URL = re.compile(r"\W*\Z"), re.compile(r"(://)\S*\Z")
+# A variable, template, call or path, which says where a value is kept.
+_REFERENCE = re.compile(r"\$\{.*|\$\w+|\$\(.*|\{\{.*|<.*>|%\w+%|[\w.]+[(\[].*|(?:[~.]?|\w+:/)(?:/[\w.-]+){2,}/?")
 _WORD_LENGTHS = range(16, 2, -1)
 _TRANSITIONS = list(product("aA0.", repeat=2))
 
@@ -77,7 +92,7 @@ def train_secret_model(
     label: str = "is_secret",
     dictionary: Iterable[str] = (),
     max_rows: int = 10_000,
-    max_cues: int = 48,
+    max_cues: int = 96,
     trees: int = 40,
     seed: int = 0,
 ) -> SecretModel:
@@ -93,10 +108,10 @@ def train_secret_model(
     seen = (word for row in rows for word in _words(f"{row.before} {row.after}"))
     words = frozenset([*seen, *map(str.lower, dictionary), *PLACEHOLDER_WORDS, *SECRET_WORDS])
     cues = Counter(cue for row in rows for cue in sorted(_cues(row.path, row.before, row.after)))
-    model = SecretModel(words, [cue for cue, _ in cues.most_common(max_cues)])
+    model = SecretModel(words, [cue for cue, count in cues.most_common(max_cues) if count >= _MIN_CUE_FINDINGS])
     if len(labels := {row.label for row in rows}) < 2:
         return model._replace(prior=max(labels, default=1.0))
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=seed)
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=12, featureSubsetStrategy="onethird", seed=seed)
     fitted = forest.fit(sample.select("label", _features(model).alias("features")))
     # A copy has no training summary. That holds the session, which cannot go to a task once it has observed metrics.
     return model._replace(forest=fitted.copy())
@@ -109,10 +124,12 @@ def scan_secrets(
     doc_id: str = "doc_id",
     text: str = "text",
     path: str = "path",
+    digest_key: bytes | None = None,
 ) -> DataFrame:
     """The rows of ``find_candidates`` whose ``probability`` of being real is at least ``threshold``.
 
-    A secret and its context are replaced by ``secret_sha256``, so that the report can be shared.
+    They hold neither the secret nor its context. With a ``digest_key``, ``secret_hmac`` shows which secrets are equal.
+    Whoever knows that key can test guesses against it, so it must not be shared with the report.
     """
     found = find_candidates(docs, doc_id, text, path)
     if model.forest is None:
@@ -120,24 +137,29 @@ def scan_secrets(
     else:
         scored = model.forest.transform(found.withColumn("features", _features(model)))
         scored = scored.withColumn("probability", vector_to_array("probability")[1])
-    return scored.where(F.col("probability") >= threshold).select(
-        "doc_id", "path", "start", "end", "kind", "probability", F.sha2("candidate", 256).alias("secret_sha256")
-    )
+
+    def keyed(secrets: pa.Array) -> pa.Array:
+        return pa.array([hmac.digest(digest_key, secret, "sha256").hex() for secret in secrets.to_pylist()])
+
+    digests = [over_texts(keyed, "string", "candidate").alias("secret_hmac")] if digest_key else []
+    real = scored.where(F.col("probability") >= threshold)
+    return real.select("doc_id", "path", "start", "end", "kind", "probability", *digests)
 
 
 def _candidates(text: str, patterns: dict[str, re.Pattern]) -> list[tuple]:
     found, taken = [], bytearray(len(text))
     for kind, pattern in patterns.items():
-        for start, end in (match.span(1) for match in pattern.finditer(text)):
+        for start, end in (match.span(pattern.groups) for match in pattern.finditer(text)):
             if taken.find(1, start, end) < 0:
-                taken[start:end] = b"\1" * (end - start)
+                claimed = 1 if kind in ENCLOSING else end - start
+                taken[start : start + claimed] = b"\1" * claimed
                 context = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
                 found.append((start, end, kind, text[start:end], *context))
     return sorted(found)
 
 
 def _features(model: SecretModel) -> Column:
-    dictionary, known_cues = model.dictionary, model.cues
+    dictionary, known_cues, stock_words = model.dictionary, model.cues, PLACEHOLDER_WORDS | SECRET_WORDS
 
     def describe(candidate: str, path: str, before: str, after: str) -> list[float]:
         size, cues, leading = max(len(candidate), 1), _cues(path, before, after), _words(before)[:-5:-1]
@@ -147,7 +169,10 @@ def _features(model: SecretModel) -> Column:
             sum(count / size * math.log2(size / count) for count in Counter(candidate).values()),
             _covered(candidate.lower(), dictionary) / size,
             *(transitions[pair] / size for pair in _TRANSITIONS),
-            *(_nearness(leading, words) for words in (SECRET_WORDS, HARMLESS_WORDS)),
+            secret := _nearness(leading, SECRET_WORDS),
+            secret - _nearness(leading, HARMLESS_WORDS),
+            _covered(candidate.lower(), stock_words) / size,
+            float(bool(_REFERENCE.fullmatch(candidate))),
             *(float(cue in cues) for cue in known_cues),
         ]
 
@@ -167,7 +192,9 @@ def _words(text: str) -> list[str]:
 
 
 def _cues(path: str, before: str, after: str) -> set[str]:
+    """The words of the path and next to a candidate, the signs that lead up to it, and the character after it."""
     places = {"path": _words(path), "before": _words(before)[-2:], "after": _words(after)[:1]}
+    places |= {"joint": [_JOINT.search(before)[0][-3:]], "next": [after[:1] or "\n"], "url": _IN_URL.findall(before)}
     return {f"{place}:{word}" for place, words in places.items() for word in words}
 
 

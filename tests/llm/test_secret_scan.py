@@ -1,12 +1,14 @@
 """Every credential in these tests is made up."""
 
-import hashlib
+import hmac
+import math
 import random
 
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from fixledger.llm import secret_scan
 from fixledger.llm.secret_scan import find_candidates, scan_secrets, train_secret_model
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import rows_of, table
@@ -44,15 +46,47 @@ def test_candidates_and_their_places(spark):
     block = "-----BEGIN RSA PRIVATE KEY-----\nmadeUPmadeUPmadeUPmadeUP\n-----END RSA PRIVATE KEY-----"
     text = f"🦊 {block} db://me:not-real@host password: 'n0t-re4l!' see http://a.example {value(1)} a=short"
     found = rows_of(find_candidates(files(spark, [(1, text, None)])), "start", "end", "kind", "candidate")
-    expected = [("private_key", block), ("url_password", "not-real"), ("assignment", "n0t-re4l!"), ("token", value(1))]
+    expected = [("private_key", block), ("url_password", "not-real"), ("quoted", "n0t-re4l!"), ("token", value(1))]
+    expected.append(("assignment", "short"))
     assert [row[2:] for row in found] == expected
     assert all(text[start:end] == candidate for start, end, _, candidate in found)
 
 
 def test_false_positives_of_unseen_files_are_removed(spark, model):
-    found = scan_secrets(files(spark, map(example, range(1000, 1200))), model)
-    expected = [(seed, hashlib.sha256(value(seed).encode()).hexdigest()) for seed in range(1000, 1200, 4)]
-    assert rows_of(found, "doc_id", "secret_sha256") == expected
+    found = scan_secrets(files(spark, map(example, range(1000, 1200))), model, digest_key=b"made up")
+    expected = [(seed, hmac.digest(b"made up", value(seed).encode(), "sha256").hex()) for seed in range(1000, 1200, 4)]
+    assert rows_of(found, "doc_id", "secret_hmac") == expected
+    assert scan_secrets(files(spark, []), model).columns == ["doc_id", "path", "start", "end", "kind", "probability"]
+
+
+def test_values_are_taken_whole_however_short(spark):
+    lines = {
+        "password: hunter2": ["hunter2"],
+        "pin=7": ["7"],
+        'password = "a,b;c d\\"e"': ['a,b;c d\\"e'],
+        "<password>n0t real</password>": ["n0t real"],
+        "DB_PASSWORD=four made up words\nnext": ["four made up words"],
+        'dsn: "User Id=sa;Password=Made#up;"': ["User Id=sa;Password=Made#up;", "sa", "Made#up"],
+    }
+    found = find_candidates(files(spark, [(number, line, None) for number, line in enumerate(lines)]))
+    assert [row[2] for row in rows_of(found, "doc_id", "start", "candidate")] == sum(lines.values(), [])
+
+
+def test_features_worked_by_hand_give_the_score(spark, model):
+    docs = files(spark, [(1, "commit token = testA1", "deploy/app.env")])
+    [(features,)] = find_candidates(docs).select(secret_scan._features(model)).collect()
+    steps = {"aa": 3, "aA": 1, "A0": 1}
+    cues = {"path:deploy", "path:app", "path:env", "before:commit", "before:token", "joint: = ", "next:\n"}
+    assert features.toArray().tolist() == pytest.approx(
+        [
+            *(6, math.log2(6) - 1 / 3, 4 / 6),
+            *(steps.get(one + other, 0) / 6 for one in "aA0." for other in "aA0."),
+            *(1, 1 - 1 / 2, 4 / 6, 0),
+            *(float(cue in cues) for cue in model.cues),
+        ]
+    )
+    votes = [tree.predictProbability(features)[1] for tree in model.forest.trees]
+    assert scan_secrets(docs, model, threshold=0).first().probability == pytest.approx(sum(votes) / len(votes))
 
 
 def test_scanning_works_in_a_session_that_has_observed_metrics(spark, model):
