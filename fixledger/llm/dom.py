@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from html import unescape
 from itertools import batched
 from typing import NamedTuple
@@ -15,6 +16,8 @@ BOXES = frozenset("div section article main header footer nav aside form fieldse
 BLOCKS = PARAGRAPHS | LISTS | BOXES
 # Elements whose content is not running text.
 UNREAD = frozenset("svg template select datalist button object video audio canvas".split())
+# Elements that never have content.
+VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 # The start tags that end an element whose own end tag was left out.
 ENDED_BY = {
     "p": BLOCKS,
@@ -27,7 +30,9 @@ ENDED_BY = {
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
-      | <(script|style|title|textarea|noscript|iframe)(?=[\s>])(?![^>]*/>).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
+      | <(script|style|title|textarea|noscript|iframe)(?=[\s>])
+        (?![^>]*/>(?:(?!</\1).)*?(?:<\1[\s>]|\Z))  # A final slash counts only if no end tag follows.
+        .*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
       | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
       | <[!?/][^>]*+>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
@@ -47,12 +52,13 @@ class Node(NamedTuple):
     link_chars: int = 0
 
 
-def parse_blocks(html: str) -> list[Node]:
+def parse_blocks(html: str, stands_apart: Callable[[str, str], bool] = lambda tag, attributes: False) -> list[Node]:
     """The nodes in page order. Entities are decoded, and white space in a block is one space.
 
-    So is a single ``br``, while two in a row end the block.
+    So is a single ``br``, while two in a row end the block. An element that is no block gets a node only if it
+    ``stands_apart``, and not inside code. Its text is then taken out of the block around it, which stays whole.
     """
-    tree, parts = _Tree(), _MARKUP.split(_HUGE_ENTITY.sub("\ufffd", html.removeprefix("\ufeff")))
+    tree, parts = _Tree(stands_apart), _MARKUP.split(_HUGE_ENTITY.sub("\ufffd", html.removeprefix("\ufeff")))
     tree.add_text(parts[0])
     for _, is_end, tag, attributes, text in batched(parts[1:], 5):
         if is_end:
@@ -66,11 +72,13 @@ def parse_blocks(html: str) -> list[Node]:
 
 
 class _Tree:
-    def __init__(self):
+    def __init__(self, stands_apart: Callable[[str, str], bool]):
         self.nodes, self.pieces, self.link_chars = [Node(-1, PAGE)], [], 0
-        self.is_after_break = False
-        # For each open element: its tag, the node that takes its text, and how that text counts.
-        self.stack, self.open = [(PAGE, 0, _PLAIN)], Counter()
+        self.is_after_break, self.stands_apart = False, stands_apart
+        # The unfinished blocks around open inline nodes: their node, pieces and characters in links.
+        self.interrupted = []
+        # For each open element: its tag, the node that takes its text, how that counts, and the innermost block's tag.
+        self.stack, self.open = [(PAGE, 0, _PLAIN, PAGE)], Counter()
 
     def add_text(self, text: str) -> None:
         mode = self.stack[-1][2]
@@ -80,13 +88,13 @@ class _Tree:
             self.link_chars += len(text.strip()) if mode == _LINKED else 0
 
     def end_block(self) -> None:
-        if self.pieces:
-            if text := " ".join("".join(self.pieces).split()):
-                self.nodes.append(Node(self.stack[-1][1], TEXT, "", text, min(self.link_chars, len(text))))
-            self.pieces, self.link_chars = [], 0
+        if self.pieces or self.interrupted:
+            for block in (*self.interrupted, (self.stack[-1][1], self.pieces, self.link_chars)):
+                self._add_block(*block)
+            self.interrupted, self.pieces, self.link_chars = [], [], 0
 
     def start(self, tag: str, attributes: str) -> None:
-        _, node, mode = self.stack[-1]
+        _, node, mode, _ = self.stack[-1]
         if tag == "hr" or (tag == "br" and self.is_after_break):
             self.end_block()
         elif tag == "br":
@@ -94,23 +102,43 @@ class _Tree:
             self.is_after_break = True
         elif tag in BLOCKS and mode != _UNREAD:
             self.end_block()
-            while tag in ENDED_BY.get(innermost := self.nodes[self.stack[-1][1]].tag, ()):
+            while tag in ENDED_BY.get(innermost := self.stack[-1][3], ()):
                 self.end(innermost)
             self.nodes.append(Node(self.stack[-1][1], tag, attributes))
             self._push(tag, len(self.nodes) - 1, self.stack[-1][2])
         elif tag in BLOCKS or (tag in UNREAD and not attributes.endswith("/")):
             self._push(tag, node, _UNREAD)
+        elif mode != _UNREAD and self._is_own_node(tag, attributes):
+            self.interrupted.append((node, self.pieces, self.link_chars))
+            self.pieces, self.link_chars = [], 0
+            self.nodes.append(Node(node, tag, attributes))
+            self._push(tag, len(self.nodes) - 1, max(mode, _LINKED) if tag == "a" else mode)
         elif tag == "a" and self.stack[-1][0] != "a" and "href" in attributes.lower():
             self._push(tag, node, max(mode, _LINKED))
+        elif tag == "code":
+            self._push(tag, node, mode)
 
     def end(self, tag: str) -> None:
         closed = None if self.open[tag] else tag
         while closed != tag:
-            if self.stack[-1][1] != self.stack[-2][1]:
+            closed, node, *_ = self.stack[-1]
+            if node != self.stack[-2][1] and self.interrupted:
+                self._add_block(node, self.pieces, self.link_chars)
+                _, self.pieces, self.link_chars = self.interrupted.pop()
+            elif node != self.stack[-2][1]:
                 self.end_block()
-            closed = self.stack.pop()[0]
+            self.stack.pop()
             self.open[closed] -= 1
 
+    def _is_own_node(self, tag: str, attributes: str) -> bool:
+        if tag in VOID or not self.stands_apart(tag, attributes):
+            return False
+        return not (attributes.endswith("/") or self.open["pre"] or self.open["code"])
+
+    def _add_block(self, parent: int, pieces: list[str], link_chars: int) -> None:
+        if text := " ".join("".join(pieces).split()):
+            self.nodes.append(Node(parent, TEXT, "", text, min(link_chars, len(text))))
+
     def _push(self, tag: str, node: int, mode: int) -> None:
-        self.stack.append((tag, node, mode))
+        self.stack.append((tag, node, mode, tag if tag in BLOCKS and mode != _UNREAD else self.stack[-1][3]))
         self.open[tag] += 1

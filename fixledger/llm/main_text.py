@@ -38,9 +38,9 @@ def train_page_model(
     labelled: DataFrame,
     html: str = "html",
     main_text: str = "main_text",
-    max_pages: int = 1000,
+    max_pages: int = 1500,
     max_bytes: int = 32 << 20,
-    steps: int = 400,
+    steps: int = 600,
 ) -> PageModel:
     """Fit the model by maximum likelihood to a sample of pages within the two bounds.
 
@@ -48,7 +48,9 @@ def train_page_model(
     nothing, and repeated rows count once. A model that has learned from no page keeps no text.
     """
     pages = labelled.select(F.col(html).alias("html"), F.col(main_text).alias("main_text")).dropna()
-    drawn = pages.withColumn("draw", F.xxhash64("html", "main_text")).orderBy("draw").limit(max_pages).distinct()
+    pages = pages.withColumn("draw", F.xxhash64("html", "main_text"))
+    last_draw = pages.select("draw").distinct().orderBy("draw").limit(max_pages).agg(F.max("draw")).scalar()
+    drawn = pages.where(F.col("draw") <= last_draw).distinct()
     total = F.sum(F.octet_length("html") + F.octet_length("main_text")).over(Window.orderBy("draw"))
     sample = drawn.withColumn("total", total).where(F.col("total") <= max_bytes)
     return _fit(sample.select("html", "main_text").collect(), steps)
@@ -77,7 +79,7 @@ class Forest:
     def __init__(self, pages: Iterable[str]):
         reader, kinds, kind_of, parents, depths = TraitReader(), {}, [], [], []
         self.texts, self.offsets = [], [0]
-        for nodes in map(parse_blocks, pages):
+        for nodes in (parse_blocks(page, reader.stands_apart) for page in pages):
             kind_of += [kinds.setdefault(traits, len(kinds)) for traits in reader.traits(nodes)]
             for node in nodes:
                 parents.append(node.parent + self.offsets[-1] if node.parent >= 0 else -1)

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
-from fixledger.llm.dom import BOXES, HEADINGS, LISTS, PARAGRAPHS, Node
+from fixledger.llm.dom import HEADINGS, LISTS, PAGE, PARAGRAPHS, TEXT, Node
 
 # Tags, and words in class, id or role, that authors commonly give to page furniture and to articles.
 FURNITURE_WORDS = frozenset(
@@ -15,12 +15,26 @@ FURNITURE_WORDS = frozenset(
     aside sidebar side rail complementary widget widgets related recommended popular trending more teaser
     notice notification alert cookie cookies consent gdpr popup modal dialog overlay disclaimer paywall
     ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion
-    form search login signup subscribe subscription newsletter share sharing social tags byline meta
+    form label search login signup subscribe subscription newsletter share sharing social tags byline meta
     comment comments reply replies respond responses discussion feedback hidden""".split()
 )
 ARTICLE_WORDS = frozenset("article main content post entry story body text prose".split())
+# The furniture words that are just as likely to be the subject of a section, which its id then names.
+SUBJECT_WORDS = frozenset(
+    """search discussion related legal feedback responses social more side meta tags form login popular recommended
+    sharing copyright advertising promotion consent cookies navigation disclaimer subscription hidden""".split()
+)
+# Words that only say where or in what a part of a page stands.
+LAYOUT_WORDS = frozenset(
+    "site page top bottom left right bar box slot list links posts section area wrap wrapper container thread".split()
+)
+# The furniture words that are telling enough to take a phrase out of a sentence.
+INLINE_WORDS = frozenset(
+    """ad ads advert advertisement adsbygoogle sponsor sponsored promo cookie consent notice popup newsletter share
+    comment comments label""".split()
+)
 
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.IGNORECASE)
+_NAMING = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S*)""", re.IGNORECASE)
 _HIDING = re.compile(r"""display\s*:\s*none|aria-hidden\s*=\s*["']?true|\shidden(?![\w-])""", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # How much the text inside what is named as furniture counts towards finding the bulk of the prose.
@@ -53,8 +67,8 @@ class Traits(NamedTuple):
 
     def features(self) -> list[str]:
         """The names of the weights that add up to the node's potentials."""
-        groups = {"paragraph": PARAGRAPHS, "list": LISTS, "box": BOXES}
-        kind = next((name for name, tags in groups.items() if self.tag in tags), self.tag)
+        groups = {"paragraph": PARAGRAPHS, "list": LISTS, PAGE: [PAGE], TEXT: [TEXT]}
+        kind = next((name for name, tags in groups.items() if self.tag in tags), "box")
         alone = [f"{kind} {name}={value}" for name, value in self._asdict().items() if name != "words"]
         return [
             "bias",
@@ -66,6 +80,7 @@ class Traits(NamedTuple):
             f"{kind} hint={self.hint} context={self.context}",
             f"{kind} place={self.place} opening={self.opening} leader={self.leader} title={self.has_title}",
             f"tag={self.tag} title={self.has_title} context={self.context}",
+            f"hint={self.hint} entries={self.entries} links={self.links > 1} opening={self.opening}",
             f"tag={self.tag} hint={self.hint} bulk={self.share > 2}",
             f"{kind} hint={self.hint} leader={self.leader} siblings={self.sibling_paragraphs > 0}",
         ]
@@ -92,6 +107,13 @@ class TraitReader:
     def __init__(self):
         self.naming = cache(_naming)
 
+    def stands_apart(self, tag: str, attributes: str) -> bool:
+        """Whether an element that is no block is named tellingly enough for the model to judge it by itself."""
+        words, hint = self.naming(tag, attributes)
+        if "-" in tag:
+            return bool(hint)
+        return tag not in ("html", "body") and "furniture" in hint and not INLINE_WORDS.isdisjoint({tag, *words})
+
     def traits(self, nodes: list[Node]) -> Iterator[Traits]:
         """The traits of each node."""
         words, hints = zip(*(self.naming(node.tag, node.attributes) for node in nodes))
@@ -146,10 +168,20 @@ def _subtrees(nodes: list[Node], hints: Sequence[str]) -> list[_Subtree]:
 
 
 def _naming(tag: str, attributes: str) -> tuple[frozenset[str], str]:
-    """The words by which an element is named, and what they and its tag hint at."""
-    words = {word.lower() for value in _NAMING.findall(attributes) for word in _WORD.findall(value)}
+    """The words by which an element is named, and what they and its tag hint at.
+
+    An id is often a link target made from a heading. So it names furniture only if none of its words suggests a
+    subject; otherwise it gives the weaker hint 'topic', and its words are marked by '#'.
+    """
+    words, may_be_topic = set(tag.split("-") if "-" in tag else ()), False
+    for attribute, value in _NAMING.findall(attributes):
+        own = {word.lower() for word in _WORD.findall(value)}
+        subjects = own - (FURNITURE_WORDS - SUBJECT_WORDS) - ARTICLE_WORDS - LAYOUT_WORDS
+        if attribute.lower() == "id" and (subjects or tag in HEADINGS):
+            may_be_topic, own = bool(own & FURNITURE_WORDS) and tag not in HEADINGS, {f"#{word}" for word in own}
+        words |= own
     if _HIDING.search(attributes):
         words.add("hidden")
     named = words | {tag}
     hint = "furniture" * bool(named & FURNITURE_WORDS) + "article" * bool(named & ARTICLE_WORDS)
-    return frozenset(words), hint
+    return frozenset(words), hint or "topic" * may_be_topic

@@ -6,6 +6,7 @@ import pytest
 
 from fixledger.llm.dom import parse_blocks
 from fixledger.llm.main_text import WRAPPER, Forest, extract_main_text, train_page_model
+from fixledger.llm.page_features import TraitReader
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import rows_of, table
 
@@ -44,14 +45,43 @@ def model(spark):
         ("<p>a <button>b<div>c</div></button><svg/> d<select><option>e</p>f", ["a d", "f"]),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul><table><tr><td>e<td>f<tr><td>g", list("abcdefg")),
         ("text<p class='never closed", ["text"]),
+        ('a<script src="x"/>b</script>c<script src="y"/>d<script>e</script>', ["acd"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_blocks_of_broken_markup(html, blocks):
     assert [node.text for node in parse_blocks(html) if node.text] == blocks
 
 
+def test_named_inline_and_custom_elements_get_nodes_of_their_own():
+    html = '<p>a <span class="ad">b</span> c <b class=x>d</b><label>e</label><p><code><i class=comment>f</i></code></p>'
+    nodes = parse_blocks(f"{html}g<cookie-notice>h<p>i</cookie-notice><x-date>j</x-date>k", TraitReader().stands_apart)
+    blocks = [(nodes[node.parent].tag, node.text) for node in nodes if node.text]
+    assert blocks[:4] == [("span", "b"), ("label", "e"), ("p", "a c d"), ("p", "f")]
+    assert blocks[4:] == [("#page", "g"), ("cookie-notice", "h"), ("p", "i"), ("#page", "jk")]
+
+
+@pytest.mark.parametrize(
+    ("tag", "attributes", "hint"),
+    [
+        ("div", 'id="site-footer"', "furniture"),
+        ("div", 'class="discussion"', "furniture"),
+        ("section", 'id="discussion"', "topic"),
+        ("section", 'id="binary-search"', "topic"),
+        ("h2", 'id="comments"', ""),
+    ],
+)
+def test_an_id_may_name_a_subject(tag, attributes, hint):
+    assert TraitReader().naming(tag, f" {attributes}")[1] == hint
+
+
+def test_repeating_every_page_changes_no_model(spark):
+    tables = (table(spark, LABELLED, [*map(page, range(30))] * times) for times in (1, 100))
+    once, often = (train_page_model(labelled, max_pages=20, steps=5) for labelled in tables)
+    assert once.features == often.features and np.array_equal(once.weights, often.weights)
+
+
 def test_marginals_equal_those_of_trying_all_states():
     forest = Forest(["<div><p>a<p>b c</div>d"])
     potentials = np.random.default_rng(0).normal(size=(len(forest.kinds), 3, 3))
