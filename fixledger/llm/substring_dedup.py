@@ -38,8 +38,9 @@ def remove_repeated_substrings(
 
     A byte goes if a string of ``length`` bytes that covers it also starts elsewhere, in any row or the same one;
     no occurrence is spared, and repeated rows repeat each other. Spans are maximal runs of UTF-8 bytes, from
-    ``start`` (0-based) up to ``end``, and may cut a character. A null text counts as empty. Ids only spread the
-    work and may be null or repeated. ``bucket_pieces`` bounds one suffix array and does not affect the result.
+    ``start`` (0-based) up to ``end``, and may cut a character. A null text counts as empty, and a long one is
+    searched whole. Ids only spread the work and may be null or repeated. ``bucket_pieces`` bounds one suffix array and
+    does not affect the result.
     """
     if length < 2 or bucket_pieces < 1:
         raise InputError("length must be at least 2, and bucket_pieces positive")

@@ -96,6 +96,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, text: str = "text") -> Data
 
     Null and empty texts have no tokens. Only the text decides. Characters without a piece are spelled in byte
     pieces, if the model has them. So is the mark U+2581 in a text, so that it does not come back as a space.
+    Of two paths with the same score, the one whose last piece is longer wins.
     """
     encoder = _Encoder(model)
 

@@ -7,7 +7,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from fixledger.llm.queries import PIECE_MODEL_FILE
-from fixledger.llm.tokenizer import decode_ids, encode_texts, load_piece_model
+from fixledger.llm.tokenizer import PieceModel, decode_ids, encode_texts, load_piece_model
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of, table
 
@@ -37,6 +37,13 @@ def test_ids_equal_those_of_the_sentencepiece_library(spark, model_path):
     assert encoded(spark, model_path, TEXTS) == SentencePieceProcessor(model_file=model_path).encode(TEXTS)
 
 
+def test_of_two_equal_paths_the_one_with_the_longer_last_piece_wins(spark):
+    pieces = ["a", "b", "c", "ab", "bc"]
+    ids, surfaces = {piece: number for number, piece in enumerate(pieces)}, [piece.encode() for piece in pieces]
+    model = PieceModel(ids, dict.fromkeys(pieces, -1.0), {}, 0, surfaces, False, "", None)
+    assert rows_of(encode_texts(documents(spark, [(1, "abc")]), model), "token_ids") == [([ids["a"], ids["bc"]],)]
+
+
 def test_a_unigram_model_gets_its_best_path(spark, model_path, tmp_path):
     # The same pieces under made-up log-probabilities, without byte pieces, and with spaces collapsed.
     proto, rng = ModelProto.FromString(Path(model_path).read_bytes()), random.Random(0)
