@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from fixledger.functions.expressions import ColumnOrName, as_column
 from fixledger.session import materialize, session_settings
 
+# A Bloom filter has at most this many longs, 16 MB. With more keys it lets more rows through, and loses none.
+MAX_FILTER_WORDS = 1 << 21
+
 
 def as_bytes(text: ColumnOrName) -> Column:
     """Text as UTF-8 bytes; null counts as empty."""
@@ -41,14 +44,46 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
     return wide.withColumns({field: F.col(name)[field] for field in wide.schema[name].dataType.names}).drop(name)
 
 
+def bloom_filter(hashes: DataFrame) -> Callable[[Column], Column]:
+    """A test that every 64-bit hash in a stored one-column table passes, and few others do."""
+    n_words = min(1 << (hashes.count() // 4).bit_length(), MAX_FILTER_WORDS)
+
+    def word(value: Column) -> Column:
+        return value.bitwiseAND(n_words - 1).cast("int")
+
+    def bits(value: Column) -> Column:
+        places = (F.shiftright(value, skip).bitwiseAND(63).cast("int") for skip in (40, 46, 52))
+        one, two, three = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        return one.bitwiseOR(two).bitwiseOR(three)
+
+    entries = hashes.select(word(hashes[0]).alias("word"), bits(hashes[0]).alias("bits"))
+    entries = entries.union(hashes.sparkSession.range(n_words, numPartitions=1).selectExpr("int(id)", "0L"))
+    words = entries.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    table = stage(words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("all")), "filter")
+    return lambda value: table.scalar()[word(value)].bitwiseAND(bits(value)) == bits(value)
+
+
+def split_by_keys(rows: DataFrame, name: str, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key``, added as ``name``, may be among the stored ``keys``, and those whose key is not.
+
+    Only the first need to be shuffled for a join with those keys.
+    """
+    # A generator keeps the optimizer from computing the key again for each use in the filter.
+    keyed = rows.withColumn(name, F.explode_outer(F.array(key)))
+    may_be_known = bloom_filter(keys.select(F.xxhash64(keys[0])))(F.xxhash64(name))
+    return keyed.where(may_be_known), keyed.where(~may_be_known)
+
+
 def attach(docs: DataFrame, key: Column, table: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
     """Add the struct ``fields(found)`` as columns, where ``found`` is the row of ``table`` with that ``key``.
 
-    ``found`` is null without such a row. The table grows with the corpus, so it is never broadcast. It is joined
-    by hash, which spares sorting the texts, and staged first, so that adaptive execution can split a hot key.
+    ``found`` is null without such a row, and most such documents pass by the join. The table grows with the corpus,
+    so it is never broadcast. It is joined by hash, which spares sorting the texts, and staged first, so that adaptive
+    execution can split a hot key.
     """
     ours, found = spare_name(docs, "_key"), spare_name(docs, "_found")
     table = stage(table, "verdicts")
     packed = table.select(F.col("key").alias(ours), F.struct(*table.drop("key").columns).alias(found))
-    joined = docs.withColumn(ours, key).join(packed.hint("shuffle_hash"), ours, "left")
+    concerned, others = split_by_keys(docs, ours, key, table.select("key"))
+    joined = concerned.join(packed.hint("shuffle_hash"), ours, "left").unionByName(others, allowMissingColumns=True)
     return with_fields(joined, fields(F.col(found))).drop(ours, found)
