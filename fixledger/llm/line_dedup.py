@@ -1,9 +1,9 @@
 """Removing runs of lines that the corpus repeats, using built-in Spark functions only.
 
 Texts are cut into chunks of a few lines, at places that depend only on the lines nearby. The inside of a long
-passage is therefore cut alike wherever it stands, and equal chunks can be found by grouping. Its ends, and all of
-a short passage, share their chunks with the lines around them. They are found as *runs* of the least number of
-lines that a chunk has: one starts at every line, so together they cover a passage wherever it is cut.
+passage is therefore cut alike wherever it stands, and equal chunks can be found by grouping. They are removed first.
+The ends of a passage, and all of a short one, share their chunks with the lines around them. They are then found as
+*runs* of the least number of lines that a chunk has, which start at every line that the removed chunks leave.
 """
 
 from functools import reduce
@@ -13,45 +13,43 @@ from pyspark.sql import functions as F
 
 from fixledger.errors import InputError
 from fixledger.functions.expressions import ColumnOrName, let, record
-from fixledger.llm.frames import attach, digest, stage
+from fixledger.llm.frames import attach, digest, split_by_keys, stage
 from fixledger.operators.keys import with_group_figures
 
+_COUNTS = ("n_removed_chunks", "n_chunk_lines", "n_run_lines", "n_removed_lines")
+
 
 def remove_repeated_chunks(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 2, min_lines: int = 2
 ) -> DataFrame:
-    """Remove every occurrence but the corpus's first of each chunk and each run of ``min_lines`` lines.
+    """Remove every occurrence but the corpus's first of each chunk, then of each remaining run of ``min_lines`` lines.
 
-    ``n_removed_lines`` counts all lines that go, and ``n_removed_chunks`` the chunks that repeat an earlier chunk.
+    Blank lines are no part of either, and go only if the lines on both sides of them do. So a single repeated line
+    always stays. The ``n_removed_chunks`` took ``n_chunk_lines``, and runs ``n_run_lines`` more; ``n_removed_lines``
+    also counts the blank ones.
 
     The first is that of the smallest id (null last), earliest in its text; a run that overlaps it is no repeat.
-    Chunks and runs are matched by hash and removed only if their bytes are equal. Those of only white space
-    never count as repeats, and one-line texts always stay. A null text stays null, and a text that loses all of
-    its lines becomes empty. Rows equal in id and text are one document: they do not repeat each other, and all
-    get the same result.
+    Chunks and runs are matched by hash and removed only if their bytes are equal. A text of any length is searched
+    whole, and a null text stays null. Rows equal in id and text are one document: they do not repeat each other, and
+    all get the same result.
     """
     _check_sizes(window, min_lines)
-    key = digest(doc_id, text)
-    keyed = docs.select(key.alias("key"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    hashes = let(_line_hashes(_worded_lines("text")), lambda hashes: _hashed_spans(hashes, window, min_lines))
+    hashed = stage(texts.select(digest("id", "text").alias("key"), hashes.alias("hashes")), "chunk-hashes")
+    chunks = _later_occurrences(hashed.select("key", F.inline("hashes.chunks")), texts, "chunks")
+    runs = _later_occurrences(_uncovered_runs(hashed.join(chunks, "key", "left"), min_lines), texts, "runs")
 
     def cleaned(found: Column) -> Column:
-        def without_repeats(lines: Column) -> Column:
-            removed = F.flatten(F.transform(found["spans"], _line_numbers))
-            kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-            return record(
-                **{text: _joined(lines, kept)},
-                n_removed_chunks=F.size(F.filter(found["spans"], lambda span: span["is_chunk"])),
-                n_removed_lines=F.size(lines) - F.size(kept),
-            )
-
-        untouched = record(**{text: text}, n_removed_chunks=F.lit(0), n_removed_lines=F.lit(0))
-        return F.when(found.isNull(), untouched).otherwise(let(F.split(text, "\n"), without_repeats))
+        untouched = record(**{text: text}, **dict.fromkeys(_COUNTS, F.lit(0)))
+        shortened = let(F.split(text, "\n"), lambda lines: _without(lines, found["chunks"], found["runs"], text))
+        return F.when(found.isNull(), untouched).otherwise(shortened)
 
-    return attach(docs, key, _later_occurrences(keyed, window, min_lines), cleaned)
+    return attach(docs, digest(doc_id, text), chunks.join(runs, "key", "full"), cleaned)
 
 
 def line_chunks(text: ColumnOrName, window: int = 2, min_lines: int = 2) -> Column:
-    """The chunks of a text, which give it back when joined by line feeds.
+    """The chunks of a text, which give back its lines that are not blank when joined by line feeds.
 
     Each line has a rolling hash over the ``window`` line hashes that end with its own. A chunk starts where
     that is lower than on the ``min_lines - 1`` lines to either side. So a chunk has at least ``min_lines``
@@ -61,9 +59,26 @@ def line_chunks(text: ColumnOrName, window: int = 2, min_lines: int = 2) -> Colu
 
     def chunks(lines: Column) -> Column:
         spans = let(_line_hashes(lines), lambda hashes: _chunk_spans(hashes, window, min_lines))
-        return F.transform(spans, lambda span: _joined(lines, _line_numbers(span)))
+        cut = F.transform(spans, lambda span: _joined(lines, _line_numbers(span)))
+        return F.when(F.size(lines) > 0, cut).otherwise(lines)
+
+    return let(_worded_lines(text), chunks)
 
-    return F.when(F.isnotnull(text), let(F.split(text, "\n"), chunks))
+
+def find_cuts(docs: DataFrame, originals: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Each ``text`` of ``docs`` that lacks some lines of the original with its id, and that original as ``uncut``.
+
+    Only hashes of the unchanged texts are shuffled.
+    """
+    ours, theirs = (side.select(F.col(doc_id).alias("id"), F.col(text).alias("text")) for side in (docs, originals))
+    now, before = (side.select("id", F.xxhash64("text").alias("hash")) for side in (ours, theirs))
+    ids = stage(now.join(before, ["id", "hash"], "left_anti").select(F.col("id").cast("string")), "changed")
+    sides = ours.withColumn("is_uncut", F.lit(False)).union(theirs.withColumn("is_uncut", F.lit(True)))
+    sides, _ = split_by_keys(sides, "key", F.col("id").cast("string"), ids)
+    uncut = sides.where("is_uncut").selectExpr("key", "text AS uncut").distinct()
+    pairs = sides.where("NOT is_uncut").select("key", "text").distinct().join(uncut, "key")
+    has_no_new_line = F.size(F.array_except(F.split("text", "\n"), F.split("uncut", "\n"))) == 0
+    return stage(pairs.where((F.col("text") != F.col("uncut")) & has_no_new_line).drop("key"), "cuts")
 
 
 def _check_sizes(window: int, min_lines: int) -> None:
@@ -71,43 +86,69 @@ def _check_sizes(window: int, min_lines: int) -> None:
         raise InputError("window must be from 1 to 64, and min_lines at least 2")
 
 
-def _later_occurrences(keyed: DataFrame, window: int, min_lines: int) -> DataFrame:
-    """The ``spans`` of the chunks and runs to remove, by ``key``. Only those whose hash repeats are compared."""
+def _later_occurrences(spans: DataFrame, texts: DataFrame, name: str) -> DataFrame:
+    """By ``key``, the list ``name`` of the spans that repeat an earlier one. Only those whose hash repeats are read."""
 
     def suspect_passages(lines: Column) -> Column:
-        return F.transform("spans", lambda span: record(span=span, passage=_joined(lines, _line_numbers(span))))
+        return F.transform(name, lambda span: span.withField("passage", _joined(lines, _line_numbers(span))))
 
-    lines, place, repeated = F.split("text", "\n"), ["key", "start"], F.col("copies") > 1
-    spans = F.collect_set(F.struct("start", "end", "is_chunk")).alias("spans")
+    place, repeated = ["key", "start"], F.col("copies") > 1
+    listed = F.collect_set(F.struct("start", "end")).alias(name)
+    suspects = with_group_figures(spans, ["hash"], place, repeated, copies=F.count("*"))
+    suspects = stage(suspects.groupBy("key").agg(listed), "suspects")
 
-    of_text = let(_line_hashes(lines), lambda hashes: _hashed_spans(hashes, window, min_lines))
-    hashed = stage(keyed.select("key", of_text.alias("hashes")), "chunk-hashes")
-    hashes = hashed.select("key", F.inline("hashes")).select("key", "span.*", "hash")
-    suspects = with_group_figures(hashes, ["hash"], place, repeated, copies=F.count("*")).groupBy("key").agg(spans)
-
-    concerned = keyed.join(suspects.hint("shuffle_hash"), "key")
-    passages = concerned.select("key", "id", F.inline(let(lines, suspect_passages)))
-    worded = passages.where(F.col("passage").rlike(r"\S"))
-    texts = stage(worded.select("key", "id", "span.*", F.col("passage").cast("binary")), "chunks")
+    concerned, _ = split_by_keys(texts, "key", digest("id", "text"), suspects.select("key"))
+    concerned = concerned.join(suspects.hint("shuffle_hash"), "key")
+    passages = stage(concerned.select("key", "id", F.inline(let(_worded_lines("text"), suspect_passages))), "passages")
 
     first = F.min(record(unnamed=F.isnull("id"), id="id", key="key", end="end"))
-    equal = with_group_figures(texts, ["is_chunk", "passage"], place, repeated, copies=F.count("*"), first=first)
+    equal = with_group_figures(passages, ["passage"], place, repeated, copies=F.count("*"), first=first)
     is_later = (F.col("key") != F.col("first.key")) | (F.col("start") >= F.col("first.end"))
-    return equal.where(is_later).groupBy("key").agg(spans)
+    return stage(equal.where(is_later).groupBy("key").agg(listed), name)
 
 
 def _hashed_spans(hashes: Column, window: int, min_lines: int) -> Column:
-    """The ``span`` and ``hash`` of every chunk and every run; null if there are fewer than ``min_lines`` lines."""
+    """The ``chunks`` with their ``hash``, and the hashes of the ``runs`` by last line; null with too few lines."""
 
     def chunk(span: Column) -> Column:
-        return record(span=span, hash=F.xxhash64(F.transform(_line_numbers(span), lambda at: hashes[at])))
-
-    def run(rolled: Column, at: Column) -> Column:
-        return F.when(at + 1 >= min_lines, record(span=_span(at + 1 - min_lines, at + 1, False), hash=rolled))
+        return span.withField("hash", F.xxhash64(F.transform(_line_numbers(span), lambda at: hashes[at])))
 
     chunks = F.transform(_chunk_spans(hashes, window, min_lines), chunk)
-    runs = F.array_compact(F.transform(_rolling(hashes, min_lines), run))
-    return F.when(F.size(hashes) >= min_lines, F.concat(chunks, runs))
+    return F.when(F.size(hashes) >= min_lines, record(chunks=chunks, runs=_rolling(hashes, min_lines)))
+
+
+def _uncovered_runs(hashed: DataFrame, min_lines: int) -> DataFrame:
+    """The span and hash of each run that has a line outside the removed ``chunks``."""
+
+    def wholly_in(removed: Column) -> Column:
+        def ending_after(step: int) -> Column:
+            return F.transform(removed, lambda at: at + step)
+
+        return reduce(F.array_intersect, map(ending_after, range(min_lines)))
+
+    def run(last: Column) -> Column:
+        return record(start=last + 1 - min_lines, end=last + 1, hash=F.col("hashes.runs")[last])
+
+    all_lasts = F.sequence(F.lit(min_lines - 1), F.size("hashes.runs") - 1)
+    lasts = F.array_except(all_lasts, let(_covered(F.col("chunks")), wholly_in))
+    return hashed.where(F.isnotnull("hashes")).select("key", F.inline(F.transform(lasts, run)))
+
+
+def _without(lines: Column, chunks: Column, runs: Column, text: str) -> Column:
+    """The ``text`` without those spans of its worded lines, and the counts of what went."""
+
+    def rest(known: Column) -> Column:
+        places, gone = known["places"], known["gone"]
+        followed = F.array_intersect(gone, F.transform(gone, lambda at: at - 1))
+        gaps = F.flatten(F.transform(followed, lambda at: F.sequence(places[at], places[at + 1])))
+        removed = F.array_union(F.transform(gone, lambda at: places[at]), gaps)
+        in_chunks = F.size(_covered(chunks))
+        counts = F.coalesce(F.array_size(chunks), F.lit(0)), in_chunks, F.size(gone) - in_chunks, F.size(removed)
+        return record(**{text: _joined(lines, F.array_except(numbers, removed))}, **dict(zip(_COUNTS, counts)))
+
+    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
+    worded = F.filter(numbers, lambda at: _is_worded(lines[at]))
+    return let(record(places=worded, gone=F.array_union(_covered(chunks), _covered(runs))), rest)
 
 
 def _chunk_spans(hashes: Column, window: int, min_lines: int) -> Column:
@@ -120,7 +161,7 @@ def _chunk_spans(hashes: Column, window: int, min_lines: int) -> Column:
         return F.filter(F.sequence(F.lit(0), F.size(rolled)), starts_chunk)
 
     def between(edges: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(edges) - 1), lambda at: _span(edges[at - 1], edges[at], True))
+        return F.transform(F.sequence(F.lit(1), F.size(edges) - 1), lambda at: _span(edges[at - 1], edges[at]))
 
     return let(let(_rolling(hashes, window), bounds), between)
 
@@ -141,9 +182,21 @@ def _line_hashes(lines: Column) -> Column:
     return F.transform(lines, lambda line: F.xxhash64(line))
 
 
-def _span(start: Column, end: Column, is_chunk: bool) -> Column:
-    """The lines from the 0-based ``start`` up to, but without, ``end``."""
-    return record(start=start, end=end, is_chunk=F.lit(is_chunk))
+def _is_worded(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
+def _worded_lines(text: ColumnOrName) -> Column:
+    return F.filter(F.split(text, "\n"), _is_worded)
+
+
+def _span(start: Column, end: Column) -> Column:
+    """The worded lines from the 0-based ``start`` up to, but without, ``end``."""
+    return record(start=start, end=end)
+
+
+def _covered(spans: Column) -> Column:
+    return F.coalesce(F.flatten(F.transform(spans, _line_numbers)), F.array())
 
 
 def _line_numbers(span: Column) -> Column:

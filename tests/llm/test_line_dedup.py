@@ -1,7 +1,11 @@
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from fixledger.llm.line_dedup import line_chunks, remove_repeated_chunks
+from fixledger.llm import line_dedup
+from fixledger.llm.line_dedup import find_cuts, line_chunks, remove_repeated_chunks
 from tests.llm.corpus import documents, lines
 from tests.support import assert_same_rows, rows_of
 
@@ -24,27 +28,35 @@ ROWS = [
 ]
 
 
-def repeated_lines(rows: list[tuple], min_lines: int = 2) -> dict[int | None, set[int]]:
-    """By id, the numbers of the lines in any run that has been read in full before it starts."""
-    seen, repeated = {}, {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
-        parts, repeated[doc_id] = (text or "").split("\n"), set()
-        for start in range(len(parts) - min_lines + 1):
-            run = "\n".join(parts[start : start + min_lines]).encode()
-            first_id, first_end = seen.setdefault(run, (doc_id, start + min_lines))
-            if run.strip() and (first_id != doc_id or first_end <= start):
-                repeated[doc_id].update(range(start, start + min_lines))
-    return repeated
+def chunk_spans(parts: list[str], min_lines: int) -> list[range]:
+    """Cut where a signed hash of the line and the one before it is lower than on the lines around."""
+    hashes = [xxh64_intdigest(line.encode(), 42) for line in parts]
+    rolled = [(own ^ before << 1 ^ before >> 63 ^ 1 << 63) % (1 << 64) for own, before in zip(hashes, [0, *hashes])]
+    inner = range(min_lines, len(parts) - min_lines + 1)
+    around = [step for step in range(1 - min_lines, min_lines) if step]
+    cuts = [at for at in inner if all(rolled[at] < rolled[at + step] for step in around)]
+    return [range(*ends) for ends in pairwise([0, *cuts, len(parts)]) if len(parts) >= min_lines]
 
 
-def without(text: str | None, numbers: set[int]) -> str | None:
-    return text and "\n".join(line for number, line in enumerate(text.split("\n")) if number not in numbers)
+def brute_force(rows: list[tuple], min_lines: int = 2, by_chunks: bool = True) -> list[tuple]:
+    """Each row's id, cleaned text and four counts, from dictionaries of all chunks and all runs."""
 
+    def is_repeat(seen: dict, span: range) -> bool:
+        first_id, first_end = seen.setdefault(tuple(parts[span.start : span.stop]), (doc_id, span.stop))
+        return first_id != doc_id or first_end <= span.start
 
-def brute_force(rows: list[tuple], min_lines: int = 2) -> list[tuple]:
-    """Each row's id, cleaned text and number of removed lines, found without chunks or hashes."""
-    repeated = repeated_lines(rows, min_lines)
-    return [(doc_id, without(text, repeated[doc_id]), len(repeated[doc_id])) for doc_id, text in rows]
+    seen_chunks, seen_runs, results = {}, {}, {}
+    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
+        worded = {number: line for number, line in enumerate((text or "").split("\n")) if line.encode().strip()}
+        places, parts = list(worded), list(worded.values())
+        chunks = [span for span in chunk_spans(parts, min_lines) if by_chunks and is_repeat(seen_chunks, span)]
+        covered = {at for span in chunks for at in span}
+        runs = (range(start, start + min_lines) for start in range(len(parts) - min_lines + 1))
+        gone = covered.union(*(run for run in runs if not covered.issuperset(run) and is_repeat(seen_runs, run)))
+        removed = {number for at in gone for number in range(places[at], places[at + (at + 1 in gone)] + 1)}
+        kept = text and "\n".join(line for number, line in enumerate(text.split("\n")) if number not in removed)
+        results[doc_id] = doc_id, kept, len(chunks), len(covered), len(gone - covered), len(removed)
+    return [results[doc_id] for doc_id, _ in rows]
 
 
 def test_chunks_cover_the_text_and_have_at_least_two_lines(spark):
@@ -52,8 +64,9 @@ def test_chunks_cover_the_text_and_have_at_least_two_lines(spark):
         if text is None:
             assert chunks is None
         else:
-            assert "\n".join(chunks) == text
-            assert all("\n" in chunk for chunk in chunks) or "\n" not in text
+            worded = [line for line in text.split("\n") if line.strip()]
+            assert "\n".join(chunks) == "\n".join(worded)
+            assert all("\n" in chunk for chunk in chunks) or len(worded) == 1
 
 
 def test_a_passage_is_cut_alike_at_any_offset(spark):
@@ -62,23 +75,20 @@ def test_a_passage_is_cut_alike_at_any_offset(spark):
 
 
 def test_only_the_first_occurrence_of_a_chunk_or_run_stays(spark):
-    docs = documents(spark, ROWS)
-    chunked = dict(docs.select("doc_id", line_chunks("text")).collect())
-    seen, expected, repeated = set(), {}, repeated_lines(ROWS)
-    for doc_id in sorted(chunked, key=lambda number: (number is None, number)):
-        removed, n_chunks, end = repeated[doc_id], 0, 0
-        for chunk in chunked[doc_id] or []:
-            start, end = end, end + chunk.count("\n") + 1
-            if chunk in seen and "\n" in chunk and chunk.strip():
-                removed.update(range(start, end))
-                n_chunks += 1
-            seen.add(chunk)
-        expected[doc_id] = (doc_id, without(dict(ROWS)[doc_id], removed), n_chunks, len(removed), "extra")
-
-    result = rows_of(remove_repeated_chunks(docs), "doc_id", "text", "n_removed_chunks", "n_removed_lines", "_key")
-    assert_same_rows(result, [expected[doc_id] for doc_id, _ in ROWS])
-    assert expected[11][1] == expected[None][1] == ""
-    assert expected[12][3] >= 20 and expected[13][3] == expected[14][3] == 0
+    counts = ("n_removed_chunks", "n_chunk_lines", "n_run_lines", "n_removed_lines")
+    result = rows_of(remove_repeated_chunks(documents(spark, ROWS)), "doc_id", "text", *counts, "_key")
+    assert_same_rows(result, [(*row, "extra") for row in brute_force(ROWS)])
+    assert_same_rows([row[:2] for row in result], [row[:2] for row in brute_force(ROWS, by_chunks=False)])
+    by_id = {row[0]: row for row in result}
+    assert by_id[11][1] == by_id[None][1] == "" and by_id[11][3:5] == (12, 0)
+    assert by_id[12][5] >= 20 and by_id[13][5] == by_id[14][5] == 0
+    assert by_id[5][3] > by_id[5][4]
+
+
+def test_blank_lines_make_no_run_and_go_only_between_removed_lines(spark):
+    texts = ["one\n\nIntroduction\n\ntwo\n}\n", "three\n\nIntroduction\n\nfour\n}\n", "five\n\ntwo\n \n}\n\nsix"]
+    result = rows_of(remove_repeated_chunks(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert result == [*enumerate(texts[:2]), (2, "five\n\n\nsix")]
 
 
 @pytest.mark.parametrize("min_lines", [2, 3])
@@ -92,7 +102,7 @@ def test_short_passages_go_whatever_their_neighbours(spark, min_lines):
 
     cleaned = remove_repeated_chunks(documents(spark, rows), min_lines=min_lines)
     result = rows_of(cleaned, "doc_id", "text", "n_removed_lines")
-    assert_same_rows(result, brute_force(rows, min_lines))
+    assert_same_rows(result, [(*row[:2], row[-1]) for row in brute_force(rows, min_lines, by_chunks=False)])
     for doc_id, _, n_removed in result:
         size, offset = divmod(doc_id, 10)
         assert n_removed == (size if offset and size >= min_lines else 0)
@@ -104,10 +114,16 @@ def test_a_run_that_overlaps_its_first_occurrence_stays(spark):
 
 
 def test_equal_hashes_do_not_remove_different_bytes(spark, monkeypatch):
-    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(7).cast("long"))
+    monkeypatch.setattr(line_dedup, "_line_hashes", lambda parts: F.transform(parts, lambda _: F.lit(7).cast("long")))
     docs = documents(spark, [(1, "a\nb"), (2, "c\nd"), (3, "a\nb")])
     assert rows_of(remove_repeated_chunks(docs), "doc_id", "text") == [(1, "a\nb"), (2, "c\nd"), (3, "")]
 
 
+def test_a_cut_text_is_paired_with_its_original(spark):
+    originals = documents(spark, [(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "d\ne"), (3, "f\ng"), (4, None), (None, "h\ni")])
+    docs = documents(spark, [(1, "c"), (1, "c"), (2, "d\ne"), (3, "unrelated"), (4, None), (5, "new"), (None, "h")])
+    assert rows_of(find_cuts(docs, originals)) == [("c", "a\nb\nc")]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_chunks(documents(spark, [])).count() == 0

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fixledger.llm import queries
-from tests.llm import test_clustering, test_simhash, test_substring_dedup, test_window_dedup
+from tests.llm import test_clustering, test_line_dedup, test_simhash, test_substring_dedup, test_window_dedup
 from tests.support import assert_same_rows, rows_of
 
 
@@ -27,12 +27,14 @@ def docs(data_dir) -> list[tuple]:
     return sorted(read(data_dir, "documents", "doc_id", "text"))
 
 
-def test_line_dedup_keeps_every_line_once_and_empties_copies(spark, data_dir, docs):
-    result, seen = rows_of(queries.dedup_lines(spark, data_dir), "doc_id", "text"), set()
+def test_line_dedup_equals_brute_force_keeps_every_line_and_empties_copies(spark, data_dir, docs):
+    cleaned = rows_of(queries.dedup_lines(spark, data_dir))
+    assert_same_rows(cleaned, test_line_dedup.brute_force(docs))
+    result, seen = [row[:2] for row in cleaned], set()
     before, after = ({line for _, text in rows if text for line in text.split("\n")} for rows in (docs, result))
     assert before == after
-    for (_, text), (_, cleaned) in zip(docs, result, strict=True):
-        assert cleaned == "" or text not in seen or "\n" not in (text or "")
+    for (_, text), (_, kept) in zip(docs, result, strict=True):
+        assert kept == "" or text not in seen or "\n" not in (text or "")
         seen.add(text)
 
 
