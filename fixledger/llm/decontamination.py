@@ -1,15 +1,13 @@
 """Finding benchmark items inside documents, using built-in Spark functions only.
 
-Texts are read as lower-cased words of letters and digits, and as shingles of consecutive words. A *window*
-is a run of a document's shingles that is as long as some item; there is one at every word.
+Texts are read as lower-cased words of letters and digits, and as shingles of consecutive words. A *window* is a run
+of a document's shingles that is as long as some item, or the whole document if that is shorter.
 
-1. Windows get a 64-bit SimHash. A window is passed over only if it shares too few shingles with all the
-   items of its size together to reach the threshold with any one of them, which cannot change the result.
+1. Windows get a 64-bit SimHash. A window is passed over only if it shares too few shingles with all the items of
+   its size together, or no more than a neighbouring window does. Neither can change the result.
 2. Multi-index hashing (Norouzi, Punjani and Fleet, 2012) pairs a window with every item of its size whose
    fingerprint is within the radius: such fingerprints are nearly equal in at least one block of bits.
-3. Fingerprints of similar texts are only likely to be near, so a few lie beyond the radius. Those pairs are found
-   by prefix filtering: a window that reaches the threshold cannot lack all of an item's rarest shingles.
-4. The exact weighted Jaccard similarity decides. A shingle weighs as much as it occurs.
+3. The exact weighted Jaccard similarity decides. A shingle weighs as much as it occurs.
 """
 
 from dataclasses import dataclass
@@ -21,7 +19,8 @@ from pyspark.sql import functions as F
 
 from fixledger.errors import InputError
 from fixledger.functions.expressions import ColumnOrName, as_column, constant, let, record
-from fixledger.llm.frames import attach, digest, spare_name, stage
+from fixledger.llm.frames import attach, bloom_filter, digest, spare_name, split_by_keys, stage
+from fixledger.operators.keys import join_lookup
 
 # A lookup table is broadcast if it is counted to hold at most this many hashes, and shuffled otherwise.
 BROADCAST_VALUES = 1_000_000
@@ -30,21 +29,19 @@ _SHAPE = ["width", "size"]
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """How alike a window and an item must be. At similarity 0.8, about 99 in 100 pairs are within 17 bits.
+    """How alike a window and an item must be, whatever the item's length.
 
-    ``radius`` and ``blocks`` decide only which of the two searches finds a pair, never the result.
-    An item of more than ``passage_words`` is cut into equal passages, and is found wherever one of them is.
+    At similarity 0.8 their fingerprints differ in about 10 bits, and in more than 23 about once in 100,000 times.
+    A lower threshold needs a wider radius. ``blocks`` does not affect the result.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 17
+    radius: int = 23
     blocks: int = 6
-    passage_words: int = 250
 
     def __post_init__(self):
-        are_sizes_sound = 1 <= self.shingle_words <= self.passage_words // 2 < 1 << 14 and 1 <= self.blocks <= 64
-        if not are_sizes_sound or not 0 < self.threshold <= 1 or self.radius < 0:
+        if self.shingle_words < 1 or not 0 < self.threshold <= 1 or self.radius < 0 or not 1 <= self.blocks <= 64:
             raise InputError(f"{self} is out of range")
 
     def block_bits(self) -> list[list[int]]:
@@ -58,9 +55,10 @@ def flag_contaminated(
 ) -> DataFrame:
     """Add ``contaminated``, the number ``n_items`` of items found, and the best match.
 
-    That is ``item_id``, ``similarity`` and the 0-based ``first_word`` of its window, all null in a clean
-    document; ties go to the smaller item id, then to the earlier window. Only the text decides, so ids may
-    be null or repeated. Null and empty texts are clean, and so is every text if the benchmark is empty.
+    That is ``item_id``, ``similarity`` and the 0-based ``first_word`` of the first shingle that they share, all null
+    in a clean document; ties go to the smaller item id, then to the earlier word. Only the text decides, and all of
+    it, however long, so ids may be null or repeated. Null and empty texts are clean, and so is every text if the
+    benchmark is empty.
     """
     best = F.min(record(loss=-F.col("similarity"), item_id="item_id", first_word="first_word"))
     leaks = find_leaks(docs, benchmark, text, search).groupBy("key").agg(F.count("*").alias("n"), best.alias("best"))
@@ -78,12 +76,30 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, text: str = "text", search: LeakSearch = LeakSearch()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text: str = "text",
+    search: LeakSearch = LeakSearch(),
+    cuts: DataFrame | None = None,
 ) -> DataFrame:
-    """The unchanged rows that ``flag_contaminated`` finds clean."""
+    """The unchanged rows that ``flag_contaminated`` finds clean.
+
+    If an earlier step shortened some texts, ``cuts`` has each such ``text`` with its ``uncut`` form. It then also goes
+    if that form holds an item of which it still has a shingle, since the cut may have left too little to recognise.
+    """
+    texts = docs.select(F.col(text).alias("text"))
+    texts = texts if cuts is None else texts.union(cuts.select("uncut"))
+    leaks = stage(find_leaks(texts, benchmark, "text", search), "leaks")
+    keys = leaks.select("key")
+    if cuts is not None:
+        leaked = split_by_keys(cuts, "key", digest("uncut"), keys)[0].join(leaks, "key")
+        items = benchmark.selectExpr("item_id AS item", "text AS item_text").distinct()
+        ours, theirs = (_shingles(column, search.shingle_words) for column in ("text", "item_text"))
+        rests = join_lookup(leaked, items, {"item": "item_id"}, "inner").where(F.arrays_overlap(ours, theirs))
+        keys = stage(keys.union(rests.select(digest("text"))), "leaks")
     key = spare_name(docs, "_key")
-    leaks = stage(find_leaks(docs, benchmark, text, search).select(F.col("key").alias(key)).distinct(), "leaks")
-    return docs.withColumn(key, digest(text)).join(_lookup(leaks, leaks.count()), key, "left_anti").drop(key)
+    suspects, clean = split_by_keys(docs, key, digest(text), keys)
+    return clean.unionByName(suspects.join(keys.toDF(key), key, "left_anti")).drop(key)
 
 
 def find_leaks(
@@ -96,33 +112,35 @@ def find_leaks(
     """
     items = stage(_items(benchmark, search), "benchmark")
     n_items, n_shingles, widths = items.agg(F.count("*"), F.sum("size"), F.collect_set("width")).first()
-    index, probes = _hamming_index(items, search)
-
-    texts = docs.select(digest(text).alias("key"), F.col(text).alias("text"))
-    known = _lookup(items.select(*_SHAPE, F.explode("item_shingles").alias("shingle")).distinct(), n_shingles)
-    by_width = [_windows(texts, known, width, search.threshold) for width in sorted(widths) or [search.shingle_words]]
-    windows = stage(reduce(DataFrame.union, by_width).withColumn("fingerprint", simhash("shingles")), "windows")
-
-    near = _within_radius(windows, _lookup(index, n_items * probes), search)
-    far = _beyond_radius(windows, _lookup(_prefix_index(items, search.threshold), n_shingles), search.radius)
-    candidates = near.select(far.columns).union(far)
-    pairs = candidates.join(_lookup(items.select("item", "item_id", "item_shingles", "repeats"), n_shingles), "item")
-    leaks = pairs.withColumn("similarity", _weighted_jaccard()).where(F.col("similarity") >= search.threshold)
+    texts, widths = docs.select(F.col(text).alias("text")), sorted(widths) or [search.shingle_words]
+    windows = stage(_windows(texts, items, n_shingles, widths, search.threshold), "windows")
+
+    # However often a passage is quoted, it is fingerprinted, looked up and compared once.
+    distinct = windows.select("window", *_SHAPE, "shingles").distinct()
+    distinct = stage(distinct.withColumn("fingerprint", simhash("shingles")), "fingerprints")
+    index = _lookup(_hamming_index(items, search), n_items * search.blocks)
+    pairs = _within_radius(distinct, index, search).join(distinct, "window")
+    pairs = pairs.join(_lookup(items.select("item", "item_id", "item_shingles", "repeats"), n_shingles), "item")
+    first_shared = F.array_position("shingles", F.get(F.array_intersect("shingles", "item_shingles"), 0)) - 1
+    matches = pairs.select("window", "item_id", _weighted_jaccard().alias("similarity"), first_shared.alias("offset"))
+
+    leaks = join_lookup(windows, matches.where(F.col("similarity") >= search.threshold), ["window"], "inner")
+    first_word = (F.col("start") + F.col("offset")).cast("int")
     return leaks.groupBy("key", "item_id").agg(
         F.max("similarity").alias("similarity"),
-        F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("first_word"),
+        F.min_by(first_word, F.struct(-F.col("similarity"), first_word)).alias("first_word"),
     )
 
 
 def simhash(shingles: ColumnOrName) -> Column:
-    """The long whose bits are those set in more than half of the shingle hashes, of which there are under 2**15.
+    """The long whose bits are those set in more than half of the shingle hashes.
 
-    Each pass over them counts four bits at once, in the 16-bit lanes of a long.
+    Each pass over them counts two bits at once, in the halves of a long.
     """
-    lanes, zero = range(0, 64, 16), F.lit(0).cast("long")
+    lanes, zero = (0, 32), F.lit(0).cast("long")
 
     def majorities(votes: Column) -> Column:
-        counts = {lane: F.shiftright(votes, lane).bitwiseAND(0xFFFF) for lane in lanes}
+        counts = {lane: F.shiftright(votes, lane).bitwiseAND(0xFFFFFFFF) for lane in lanes}
         return sum(F.shiftleft((2 * count > F.size(shingles)).cast("long"), lane) for lane, count in counts.items())
 
     def add_bits(fingerprint: Column, bit: Column) -> Column:
@@ -131,7 +149,7 @@ def simhash(shingles: ColumnOrName) -> Column:
 
         return F.shiftleft(fingerprint, 1).bitwiseOR(F.aggregate(shingles, zero, add_vote, majorities))
 
-    return F.aggregate(F.sequence(F.lit(15), F.lit(0)), zero, add_bits)
+    return F.aggregate(F.sequence(F.lit(31), F.lit(0)), zero, add_bits)
 
 
 def words_of(text: ColumnOrName) -> Column:
@@ -148,6 +166,10 @@ def shingle_hashes(words: ColumnOrName, width: int) -> Column:
     return F.when(F.size(words) >= width, hashes)
 
 
+def _shingles(text: str, width: int) -> Column:
+    return let(words_of(text), lambda words: shingle_hashes(words, width))
+
+
 def _lookup(table: DataFrame, values: int | None) -> DataFrame:
     return F.broadcast(table) if (values or 0) <= BROADCAST_VALUES else table
 
@@ -159,13 +181,9 @@ def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
         again = F.array_distinct(F.filter(ordered, lambda shingle, at: shingle == F.get(ordered, at - 1)))
         return F.transform(again, lambda shingle: record(shingle=shingle, weight=_occurrences(ordered, shingle)))
 
-    worded = benchmark.select("item_id", words_of("text").alias("words")).where(F.size("words") > 0)
-    worded = worded.withColumn("parts", F.ceil(F.size("words") / search.passage_words))
-    parts = worded.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-    first, end = "part * size(words) div parts", "(part + 1) * size(words) div parts"
-    passages = parts.selectExpr("item_id", f"slice(words, int({first}) + 1, int({end} - {first})) AS words").distinct()
+    worded = benchmark.select("item_id", words_of("text").alias("words")).where(F.size("words") > 0).distinct()
     widest = F.coalesce(*(shingle_hashes("words", width) for width in range(search.shingle_words, 0, -1)))
-    return passages.withColumn("item_shingles", widest).select(
+    return worded.withColumn("item_shingles", widest).select(
         digest("item_id", F.array_join("words", " ")).alias("item"),
         "item_id",
         "item_shingles",
@@ -176,91 +194,90 @@ def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     )
 
 
-def _least_overlap(threshold: float) -> Column:
-    """How many of their ``size`` shingles a window and an item must share to reach the threshold."""
-    # Two bags of n shingles that share m have similarity m / (2n - m).
-    return F.greatest(F.ceil(F.col("size") * (2 * threshold / (1 + threshold)) - 1e-9).cast("int"), F.lit(1))
+def _windows(texts: DataFrame, items: DataFrame, n_shingles: int, widths: list[int], threshold: float) -> DataFrame:
+    """The ``start`` and ``shingles`` of every window that may be a best match; ``window`` is equal for equal ones.
 
+    Only shingles that pass a Bloom filter of the benchmark are joined with it, so even one that is too large to
+    broadcast costs no shuffle of the corpus.
+    """
+    known = stage(items.select(*_SHAPE, F.explode("item_shingles").alias("shingle")).distinct(), "known-shingles")
+    may_be_known = bloom_filter(known.select("shingle"))
 
-def _windows(texts: DataFrame, known: DataFrame, width: int, threshold: float) -> DataFrame:
-    """The ``start`` and ``shingles`` of every window that has enough ``known`` shingles to be a leak."""
-    all_shingles = let(words_of("text"), lambda words: shingle_hashes(words, width)).alias("all_shingles")
-    # The outer form keeps the optimizer from computing the shingles a second time just to see if there are any.
-    each = F.posexplode_outer("all_shingles").alias("at", "shingle")
-    shingles = texts.select("key", all_shingles).select("key", each)
-    hits = shingles.withColumn("width", F.lit(width)).join(known, ["width", "shingle"])
-    by_size = hits.groupBy("key", "size").agg(F.sort_array(F.collect_set("at")).alias("hits"))
+    def shingles_of(width: int) -> DataFrame:
+        rows = texts.select(digest("text").alias("key"), _shingles("text", width).alias("all"))
+        # The outer form keeps the optimizer from computing the shingles a second time just to see if there are any.
+        each = F.posexplode_outer("all").alias("at", "shingle")
+        rows = rows.withColumn("total", F.size("all")).select("key", "total", F.lit(width).alias("width"), each)
+        return rows.where(may_be_known(F.col("shingle")))
 
-    size, places, needed = F.col("size"), F.col("hits"), _least_overlap(threshold)
+    hits = reduce(DataFrame.union, map(shingles_of, widths)).join(_lookup(known, n_shingles), ["width", "shingle"])
+    by_shape = hits.groupBy("key", "total", *_SHAPE).agg(F.sort_array(F.collect_set("at")).alias("hits"))
+    wanted = by_shape.select("key", *_SHAPE, F.explode_outer(_promising_starts(threshold)).alias("start")).dropna()
+    spans = stage(wanted.groupBy("key", "width").agg(F.collect_list(F.struct("size", "start")).alias("spans")), "spans")
 
-    def starts_with_first_hit(hit: Column, index: Column) -> Column:
-        last_hit = F.get(places, index + needed - 1)
-        earliest = F.greatest(last_hit - size + 1, F.get(places, index - 1) + 1, F.lit(0))
-        return F.when(last_hit.isNotNull() & (earliest <= hit), F.sequence(earliest, hit))
+    suspects = split_by_keys(texts, "key", digest("text"), spans.select("key"))[0].distinct().join(spans, "key")
+    of_width = F.coalesce(*(F.when(F.col("width") == width, _shingles("text", width)) for width in widths))
+    windows = suspects.withColumn("all", of_width).select("key", "width", "all", F.inline("spans"))
+    windows = windows.withColumn("shingles", F.expr("slice(all, start + 1, size)")).drop("all")
+    return windows.withColumn("window", digest(*_SHAPE, "shingles"))
 
-    starts = F.flatten(F.array_compact(F.transform(places, starts_with_first_hit)))
-    wanted = by_size.select("key", "size", F.explode(starts).alias("start"))
-    spans = stage(wanted.groupBy("key").agg(F.collect_list(F.struct("size", "start")).alias("spans")), "spans")
 
-    keys = _lookup(spans.select("key"), spans.count())
-    suspects = texts.join(keys, "key", "left_semi").distinct().select("key", all_shingles)
-    windows = suspects.join(spans, "key").select("key", "all_shingles", F.inline("spans"))
-    return windows.where(F.col("start") + size <= F.size("all_shingles")).select(
-        "key", F.lit(width).alias("width"), "size", "start", F.expr("slice(all_shingles, start + 1, size) AS shingles")
-    )
+def _promising_starts(threshold: float) -> Column:
+    """Where windows start that have enough of the sorted ``hits`` for an item of ``size``, in a text of ``total``.
+
+    It is enough to try those that start at a hit. If the shingle before is one too, the window there is no worse
+    unless this one also ends at a hit.
+    """
+    hits, length = F.col("hits"), F.least("size", "total")
+    # Bags of n and k shingles that share m have similarity m / (n + k - m).
+    needed = F.greatest(F.ceil((length + F.col("size")) * (threshold / (1 + threshold)) - 1e-9).cast("int"), F.lit(1))
+
+    def has_enough(hit: Column, index: Column) -> Column:
+        return F.get(hits, index + needed - 1) < hit + length
 
+    after_gap = F.filter(hits, lambda hit, index: has_enough(hit, index) & ~F.get(hits, index - 1).eqNullSafe(hit - 1))
+    to_a_hit = F.array_intersect(F.filter(hits, has_enough), F.transform(hits, lambda hit: hit - length + 1))
+    starts = F.transform(F.concat(after_gap, to_a_hit), lambda start: F.least(start, F.col("total") - length))
+    return F.array_distinct(starts)
 
-def _hamming_index(items: DataFrame, search: LeakSearch) -> tuple[DataFrame, int]:
-    """Each item under every ``value`` that is near its own in a block, and the number of entries per item."""
+
+def _hamming_index(items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each item under the ``value`` of its fingerprint in each block."""
+    entries = items.select(*_SHAPE, "item", "item_fingerprint", F.explode(_masks(search)).alias("mask"))
+    return entries.withColumn("value", F.expr("item_fingerprint & mask"))
+
+
+def _within_radius(windows: DataFrame, index: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each ``window`` and ``item`` within the radius, once: by the first block that finds it."""
+    most_flips = search.radius // search.blocks
     probes = [
         {"mask": sum(bits), "flips": sum(flipped)}
         for bits in search.block_bits()
-        for count in range(search.radius // search.blocks + 1)
+        for count in range(most_flips + 1)
         for flipped in combinations(bits, count)
     ]
     probe = F.inline(constant(probes, "array<struct<mask:long,flips:long>>"))
-    entries = items.select(*_SHAPE, "item", "item_fingerprint", probe)
-    return entries.withColumn("value", F.expr("(item_fingerprint & mask) ^ flips")).drop("flips"), len(probes)
-
-
-def _within_radius(windows: DataFrame, index: DataFrame, search: LeakSearch) -> DataFrame:
-    """Each pair of a window and an item within the radius, once: by the first block that finds it."""
-    masks = constant([sum(bits) for bits in search.block_bits()], "array<long>")
-    blocks = windows.withColumn("mask", F.explode(masks)).withColumn("value", F.expr("fingerprint & mask"))
+    probed = windows.select("window", *_SHAPE, "fingerprint", probe)
+    pairs = probed.withColumn("value", F.expr("(fingerprint & mask) ^ flips")).join(index, [*_SHAPE, "mask", "value"])
     differing = F.expr("fingerprint ^ item_fingerprint")
-    finders = F.filter(masks, lambda mask: F.bit_count(differing.bitwiseAND(mask)) <= search.radius // search.blocks)
-    pairs = blocks.join(index, [*_SHAPE, "mask", "value"])
-    return pairs.where((F.bit_count(differing) <= search.radius) & (F.get(finders, 0) == F.col("mask")))
-
-
-def _prefix_index(items: DataFrame, threshold: float) -> DataFrame:
-    """Each item under one ``shingle`` more than a leak may lack, choosing those that the fewest items share."""
-    item, entry = [*_SHAPE, "item", "item_fingerprint"], [*_SHAPE, "shingle"]
-    entries = items.select(*item, F.explode(F.array_distinct("item_shingles")).alias("shingle"))
-    counted = entries.join(entries.groupBy(entry).count(), entry)
-    ranked = counted.groupBy(item).agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
-    prefix = F.slice("ranked.shingle", 1, F.col("size") - _least_overlap(threshold) + 1)
-    return ranked.select(*item, F.explode(prefix).alias("shingle"))
+    finders = F.filter(_masks(search), lambda mask: F.bit_count(differing.bitwiseAND(mask)) <= most_flips)
+    near = pairs.where((F.bit_count(differing) <= search.radius) & (F.get(finders, 0) == F.col("mask")))
+    return near.select("window", "item")
 
 
-def _beyond_radius(windows: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """Each pair of a window and an item beyond the radius that share a shingle of the prefix index, once."""
-    window = ["key", *_SHAPE, "start"]
-    shingles = windows.select(*window, "fingerprint", F.explode("shingles").alias("shingle"))
-    pairs = shingles.join(index, [*_SHAPE, "shingle"])
-    far = pairs.where(F.bit_count(F.expr("fingerprint ^ item_fingerprint")) > radius)
-    return windows.join(far.select(*window, "item").distinct(), window)
+def _masks(search: LeakSearch) -> Column:
+    return constant([sum(bits) for bits in search.block_bits()], "array<long>")
 
 
 def _weighted_jaccard() -> Column:
-    """The sum of the smaller weights over the sum of the larger ones, for a window and an item of one size."""
+    """The sum of the smaller weights over the sum of the larger ones, for a window and an item."""
 
     def add_repeats(total: Column, repeat: Column) -> Column:
         shared = F.least(repeat["weight"], _occurrences(F.col("shingles"), repeat["shingle"]))
         return total + F.greatest(shared - 1, F.lit(0))
 
     overlap = F.aggregate("repeats", F.size(F.array_intersect("shingles", "item_shingles")), add_repeats)
-    return let(overlap, lambda shared: shared / (2 * F.col("size") - shared))
+    return let(overlap, lambda shared: shared / (F.size("shingles") + F.col("size") - shared))
 
 
 def _occurrences(shingles: Column, shingle: Column) -> Column:

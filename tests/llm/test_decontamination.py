@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -32,6 +33,8 @@ ROWS = [
     (None, prose(9, 12)),
     *[(11, ITEMS[2][1])] * 2,
     *((20 + place, f"{prose(place, 5)} {edited(ITEMS[1][1], place)}") for place in range(0, 70, 6)),
+    (97, " ".join(ITEMS[1][1].split()[1:])),
+    (98, "ab cd ef " * 7),
     (99, edited(ITEMS[1][1], 10, 30, 50)),
 ]
 
@@ -50,22 +53,23 @@ def bits_of(shingles: list[int]) -> np.ndarray:
     return 2 * np.unpackbits(np.array(shingles, np.uint64).view(np.uint8)).reshape(-1, 64).sum(axis=0) > len(shingles)
 
 
-def brute_force(text: str | None, search: LeakSearch) -> tuple:
+def brute_force(text: str | None, search: LeakSearch, items: list[tuple] = ODD_ITEMS) -> tuple:
     """Compare every window with every item, whatever their fingerprints."""
     words, matches = re.findall(r"\w+", (text or "").lower()), []
-    for item_id, item in ODD_ITEMS:
+    for item_id, item in items:
         if item_words := re.findall(r"\w+", (item or "").lower()):
             width = min(search.shingle_words, len(item_words))
-            theirs, ours = shingles_of(item_words, width), shingles_of(words, width)
-            for start in range(len(ours) - len(theirs) + 1):
-                window = ours[start : start + len(theirs)]
-                similarity = (Counter(window) & Counter(theirs)).total() / (Counter(window) | Counter(theirs)).total()
+            theirs, ours = Counter(shingles_of(item_words, width)), shingles_of(words, width)
+            for start in range(max(len(ours) - theirs.total(), 0) + 1):
+                window = ours[start : start + theirs.total()]
+                similarity = (Counter(window) & theirs).total() / (Counter(window) | theirs).total()
                 if similarity >= search.threshold:
-                    matches.append((-similarity, item_id or 0, start, item_id))
+                    first_word = next(at for at, shingle in enumerate(window, start) if shingle in theirs)
+                    matches.append((-similarity, item_id or 0, first_word, item_id))
     if not matches:
         return False, 0, None, None, None
-    loss, _, start, item_id = min(matches)
-    return True, len({match[1] for match in matches}), item_id, -loss, start
+    loss, _, first_word, item_id = min(matches)
+    return True, len({match[1] for match in matches}), item_id, -loss, first_word
 
 
 def benchmark(spark, items=ODD_ITEMS):
@@ -73,7 +77,7 @@ def benchmark(spark, items=ODD_ITEMS):
 
 
 @pytest.mark.parametrize(
-    ("search", "broadcast_values"), [(LeakSearch(), 1_000_000), (LeakSearch(3, 0.6, radius=7, blocks=3), 0)]
+    ("search", "broadcast_values"), [(LeakSearch(), 1_000_000), (LeakSearch(3, 0.6, radius=31, blocks=8), 0)]
 )
 def test_leaks_are_those_of_a_search_of_all_windows(spark, monkeypatch, search, broadcast_values):
     monkeypatch.setattr(decontamination, "BROADCAST_VALUES", broadcast_values)
@@ -82,17 +86,31 @@ def test_leaks_are_those_of_a_search_of_all_windows(spark, monkeypatch, search,
     assert_same_rows(result, [(doc_id, *brute_force(text, search)) for doc_id, text in ROWS])
 
 
-@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(radius=0)])
-def test_edited_quotations_are_found_beyond_the_radius(spark, search):
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(radius=11, blocks=5)])
+def test_edited_quotations_are_all_found_within_the_radius(spark, search):
     # Made-up quotations, each with one word changed, which leaves a similarity of just 0.8.
     items = [(number, prose(300 + number, 49)) for number in range(25)]
     quotes = [(item_id, item, edited(item, place)) for item_id, item in items for place in range(4, 45)]
     bits = {text: bits_of(shingles_of(text.split(), 5)) for _, *texts in quotes for text in texts}
-    assert any((bits[item] != bits[quote]).sum() > search.radius for _, item, quote in quotes)
+    distances = [(bits[item] != bits[quote]).sum() for _, item, quote in quotes]
+    assert max(distances) <= LeakSearch().radius
 
     docs = documents(spark, [(number, quote) for number, (_, _, quote) in enumerate(quotes)])
     result = rows_of(flag_contaminated(docs, benchmark(spark, items), search=search), "doc_id", "item_id", "similarity")
-    assert_same_rows(result, [(number, item_id, 0.8) for number, (item_id, _, _) in enumerate(quotes)])
+    expected = [(quote[0], 0.8) if apart <= search.radius else (None, None) for quote, apart in zip(quotes, distances)]
+    assert_same_rows(result, [(number, *match) for number, match in enumerate(expected)])
+
+
+def test_skipped_windows_are_never_the_best(spark):
+    def texts(count: int, most_words: int) -> list[tuple]:
+        return [(number, " ".join(rng.choices("abc", k=rng.randrange(3, most_words)))) for number in range(count)]
+
+    # With only three words, many shingles are in some item and many windows tie.
+    rng, search = random.Random(1), LeakSearch(3, 0.7, radius=64, blocks=64)
+    items, rows = texts(8, 14), texts(300, 40)
+    flagged = flag_contaminated(documents(spark, rows), benchmark(spark, items), search=search)
+    result = rows_of(flagged, "doc_id", "contaminated", "n_items", "item_id", "similarity", "first_word")
+    assert_same_rows(result, [(doc_id, *brute_force(text, search, items)) for doc_id, text in rows])
 
 
 def test_clean_documents_stay_unchanged(spark):
@@ -103,11 +121,22 @@ def test_clean_documents_stay_unchanged(spark):
     assert rows_of(clean, "doc_id") == [(4,), (6,), (8,), (9,), (10,), (99,), (101,)]
 
 
-def test_a_very_long_item_is_found_by_any_of_its_passages(spark):
-    item = prose(17, 20_001)
-    docs = documents(spark, [(1, f"{prose(18, 3000)} {item}"), (2, " ".join(item.split()[-260:])), (3, prose(19, 500))])
-    flagged = flag_contaminated(docs, benchmark(spark, [(7, item)]))
-    assert rows_of(flagged, "doc_id", "n_items", "similarity") == [(1, 1, 1.0), (2, 1, 1.0), (3, 0, None)]
+def test_one_rule_holds_for_items_of_every_length(spark):
+    items, rows = [(size, " ".join(f"w{size}x{at}" for at in range(size))) for size in (250, 251, 40_000)], []
+    for size, item in items:
+        half, all_but_one = (" ".join(item.split()[:count]) for count in (size // 2 + 1, size - 1))
+        rows += [(10 * size, f"{prose(18, 300)} {item}"), (10 * size + 1, all_but_one), (10 * size + 2, half)]
+    flagged = rows_of(flag_contaminated(documents(spark, rows), benchmark(spark, items)), "doc_id", "similarity")
+    expected = [similarity for size, _ in items for similarity in (1, (size - 5) / (size - 4), None)]
+    assert [similarity for _, similarity in flagged] == expected
+
+
+def test_the_rest_of_a_cut_quotation_goes_too(spark):
+    words, own = ITEMS[1][1].split(), prose(20, 30)
+    head, tail = " ".join(words[:30]), " ".join(words[30:])
+    texts = {f"{own}\n{tail}": f"{own}\n{head}\n{tail}", own: f"{own}\n{head}\n{tail}", tail: f"{own}\n{tail}"}
+    docs, cuts = documents(spark, enumerate(texts)), table(spark, "text string, uncut string", texts.items())
+    assert rows_of(drop_contaminated(docs, benchmark(spark), cuts=cuts), "doc_id") == [(1,), (2,)]
 
 
 def test_empty_tables(spark):
