@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from fixledger.errors import InputError
 from fixledger.functions.expressions import ColumnOrName, constant, let, record
 from fixledger.llm.batches import bounded_slices, over_texts, ranges
-from fixledger.llm.frames import digest, spare_name, stage
+from fixledger.llm.frames import digest, spare_name, split_by_keys, stage
 from fixledger.operators.graph import connected_components, lowest_reachable
 from fixledger.operators.keys import join_lookup, with_group_figures
 
@@ -58,16 +58,22 @@ def drop_near_copies(
     shingle_words: int = 3,
     radius: int = 2,
     bucket_rows: int = 1024,
+    cuts: DataFrame | None = None,
 ) -> DataFrame:
     """Keep exactly one row of each of the ``near_copy_classes``, unchanged: that of the smallest id, null last.
 
-    Texts under one id are ordered by their digest; of rows equal in id and text, any one stays.
+    Texts under one id are ordered by their digest; of rows equal in id and text, any one stays. If an earlier step
+    shortened some texts, ``cuts`` has each such ``text`` with its ``uncut`` form, whose links then count for it too.
+    Documents without a near copy are not shuffled.
     """
-    members = _members(docs, doc_id, text, shingle_words, radius, bucket_rows)
+    members = _members(docs, doc_id, text, shingle_words, radius, bucket_rows, cuts)
     key = spare_name(docs, "_key")
     first = F.min(record(unnamed=F.isnull("doc_id"), doc_id="doc_id", key="key"))["key"]
-    keepers = members.groupBy("root").agg(first.alias(key)).select(key)
-    return docs.withColumn(key, digest(doc_id, text)).dropDuplicates([key]).join(keepers, key).drop(key)
+    grouped = with_group_figures(members, ["root"], ["key"], F.col("size") > 1, size=F.count("*"), keeper=first)
+    grouped = stage(grouped.select("key", "keeper"), "near-copies")
+    concerned, others = split_by_keys(docs, key, digest(doc_id, text), grouped.select("key"))
+    kept = concerned.join(grouped.where("key != keeper").select(F.col("key").alias(key)), key, "left_anti")
+    return others.unionByName(kept.dropDuplicates([key])).drop(key)
 
 
 def fingerprint(text: ColumnOrName, shingle_words: int = 3) -> Column:
@@ -138,11 +144,26 @@ def close_pairs(prints: np.ndarray, sizes: np.ndarray, radius: int) -> np.ndarra
     return np.stack([rows[found], 64 * blocks[found] + lanes])
 
 
-def _members(docs: DataFrame, doc_id: str, text: str, shingle_words: int, radius: int, bucket_rows: int) -> DataFrame:
+def _members(
+    docs: DataFrame,
+    doc_id: str,
+    text: str,
+    shingle_words: int,
+    radius: int,
+    bucket_rows: int,
+    cuts: DataFrame | None = None,
+) -> DataFrame:
     """Each row's ``key``, ``doc_id`` and ``fingerprint``, and the lowest fingerprint of its class as ``root``."""
     columns = digest(doc_id, text), doc_id, fingerprint(text, shingle_words)
     prints = stage(docs.select(*columns).toDF("key", "doc_id", "fingerprint"), "fingerprints")
-    roots = connected_components(link_fingerprints(prints, radius, bucket_rows), "node", "root")
+    if cuts is None:
+        links = link_fingerprints(prints, radius, bucket_rows)
+    else:
+        forms = cuts.select(fingerprint("text", shingle_words), fingerprint("uncut", shingle_words))
+        forms = stage(forms.toDF("node", "root"), "uncut-fingerprints")
+        all_prints = prints.select("fingerprint").union(forms.select("root"))
+        links = link_fingerprints(all_prints, radius, bucket_rows).union(forms)
+    roots = connected_components(links, "node", "root")
     return join_lookup(prints, roots, {"node": "fingerprint"}).withColumn("root", F.coalesce("root", "fingerprint"))
 
 
