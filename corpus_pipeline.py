@@ -2,7 +2,11 @@
 
 Every stage takes what the one before kept. All but the last return the columns that they were given, extra ones
 included. Nulls, repeated rows and ties are handled as the docstring of each stage's operator says, and an empty
-table stays empty.
+table stays empty. A null text fares like an empty one: the classifier judges them alike, and if it accepts them they
+are near copies of each other, of which the first stays and has no tokens.
+
+Cutting repeated lines can disguise a near copy or a quoted benchmark item. The two stages after that cut therefore
+also look at what each shortened text was in the folder's ``documents``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fixledger.llm.decontamination import drop_contaminated
 from fixledger.llm.frames import stage
-from fixledger.llm.line_dedup import remove_repeated_chunks
+from fixledger.llm.line_dedup import find_cuts, remove_repeated_chunks
 from fixledger.llm.quality import keep_good
 from fixledger.llm.queries import QUALITY_THRESHOLD, fit_quality, piece_model
 from fixledger.llm.simhash import drop_near_copies
@@ -24,22 +28,23 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated runs of lines and correct ``n_chars``. A document goes only if that leaves it empty."""
+    """Remove repeated runs of lines and correct ``n_chars``. A document goes only if that leaves it blank."""
     cleaned = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
     is_changed = F.col("n_removed_lines") > 0
     new = {"text": F.col("text"), "n_chars": F.when(is_changed, F.length("text")).otherwise(F.col("row.n_chars"))}
     columns = [new.get(name, F.col("row")[name]).alias(name) for name in docs.columns]
-    return cleaned.where(~is_changed | (F.col("text") != "")).select(columns)
+    return cleaned.where(~is_changed | F.col("text").rlike(r"\S")).select(columns)
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose SimHashes over 3-word shingles link within 2 bits."""
-    return drop_near_copies(docs, shingle_words=3, radius=2)
+    return drop_near_copies(docs, shingle_words=3, radius=2, cuts=find_cuts(docs, _documents(spark, sf_dir)))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's ``benchmark``."""
-    return drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
+    return drop_contaminated(docs, benchmark, cuts=find_cuts(docs, _documents(spark, sf_dir)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +63,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, writing each result to the shared folder as Parquet."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    docs = _documents(spark, sf_dir)
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(sf_dir, "documents"))
