@@ -18,8 +18,8 @@ from xxhash import xxh64_intdigest
 
 from fixledger.errors import InputError
 from fixledger.functions.expressions import ColumnOrName, constant, let, record
-from fixledger.llm.batches import bounded_slices, over_texts, ranges
-from fixledger.llm.frames import digest, spare_name, split_by_keys, stage
+from fixledger.llm.batches import bounded_slices, over_texts, over_texts_with, ranges, struct_array
+from fixledger.llm.frames import as_bytes, digest, spare_name, split_by_keys, stage, with_fields
 from fixledger.operators.graph import connected_components, lowest_reachable
 from fixledger.operators.keys import join_lookup, with_group_figures
 
@@ -82,12 +82,7 @@ def fingerprint(text: ColumnOrName, shingle_words: int = 3) -> Column:
     Only A to Z are lower-cased, and words end at ASCII white space. Shingles are joined by spaces and count as
     often as they occur. A text of fewer words is one shingle, and a text without words has fingerprint zero.
     """
-
-    def kernel(texts: pa.Array) -> pa.Array:
-        prints = b"".join(_fingerprint(data, shingle_words) for data in texts.to_pylist())
-        return pa.array(np.frombuffer(prints, "<i8"))
-
-    return over_texts(kernel, "long", text)
+    return over_texts(partial(_fingerprints, shingle_words=shingle_words), "long", text)
 
 
 def link_fingerprints(fingerprints: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
@@ -159,14 +154,27 @@ def _members(
     if cuts is None:
         links = link_fingerprints(prints, radius, bucket_rows)
     else:
-        forms = cuts.select(fingerprint("text", shingle_words), fingerprint("uncut", shingle_words))
-        forms = stage(forms.toDF("node", "root"), "uncut-fingerprints")
+        forms = stage(_links_to_uncut(cuts, shingle_words), "uncut-fingerprints")
         all_prints = prints.select("fingerprint").union(forms.select("root"))
         links = link_fingerprints(all_prints, radius, bucket_rows).union(forms)
     roots = connected_components(links, "node", "root")
     return join_lookup(prints, roots, {"node": "fingerprint"}).withColumn("root", F.coalesce("root", "fingerprint"))
 
 
+def _links_to_uncut(cuts: DataFrame, shingle_words: int) -> DataFrame:
+    """Edges from each text's fingerprint to its uncut form's. Two calls would give each task two Python workers."""
+
+    def kernel(uncut: pa.Array, texts: pa.Array) -> pa.Array:
+        return struct_array(node=_fingerprints(texts, shingle_words), root=_fingerprints(uncut, shingle_words))
+
+    link = over_texts_with(kernel, "node long, root long", "uncut", as_bytes("text"), slice_bytes=4 << 20)
+    return with_fields(cuts, link).select("node", "root")
+
+
+def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
+    return pa.array(np.frombuffer(b"".join(_fingerprint(data, shingle_words) for data in texts.to_pylist()), "<i8"))
+
+
 def _fingerprint(data: bytes, shingle_words: int) -> bytes:
     votes, total, words = np.zeros(64, np.int64), 0, []
     for stretch in _STRETCH.finditer(data):
