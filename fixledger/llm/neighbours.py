@@ -3,10 +3,14 @@
 A vector's offset from a common centre is turned by a random rotation, and only the signs are kept. With one
 correction scalar they give an unbiased estimate of any inner product, and a second one bounds its error. A vector
 is scored exactly only if its upper bound reaches what is already known to be among a query's best.
+
+Codes stay packed: a query has a table of its sums for every value of every code byte, and an estimate adds up one
+entry per byte. The index is never shuffled. Queries visit it in bounded blocks.
 """
 
 import math
-from functools import partial, reduce
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +21,11 @@ from pyspark.sql import functions as F
 from fixledger.llm.batches import flat_bytes, struct_array
 from fixledger.llm.frames import stage, with_fields
 
-_VALUES_AT_ONCE = 1 << 20
-# The index is shuffled once for each block of queries; so many blocks are searched before that space is released.
-_QUERY_BLOCKS_AT_ONCE = 4
+_VALUES_AT_ONCE, _VALUES_IN_CACHE = 1 << 20, 1 << 15
+# A block of queries is broadcast, so it has at most about this many components, 32 MB.
+_BLOCK_VALUES = 1 << 22
+_QUERIES_AT_ONCE = 64
+_BYTE_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * np.float32(2) - 1
 
 
 class VectorIndex(NamedTuple):
@@ -65,34 +71,35 @@ def nearest(
     vec_id: str = "vec_id",
     vector: str = "embedding",
     confidence: float = 2.5,
-    block_rows: int = 16384,
+    block_rows: int = 65536,
 ) -> DataFrame:
     """For each of the ``usable_vectors`` in ``queries``, the ``k`` entries found with the largest inner product.
 
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. Ties go to the smaller id, and
     the entry with the query's own id is left out. ``confidence`` is the width of the error bound in standard
-    deviations: at 2.5, a neighbour that only just belongs is missed less than once in a hundred times. Each block
-    of about ``block_rows`` queries meets each such block of entries in a task, so no task holds more.
+    deviations: at 2.5, a neighbour that only just belongs is missed less than once in a hundred times. The index is
+    read once for each block of about ``block_rows`` queries, or fewer if they are long or ``k`` is large.
     """
     asked = stage(usable_vectors(queries, vec_id, vector), "queries")
-    query_blocks, entry_blocks = (max(1, math.ceil(side.count() / block_rows)) for side in (asked, index.entries))
-    asked = asked.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), query_blocks).cast("int"))
-    entries = index.entries.withColumn("entry_block", F.pmod(F.xxhash64("vec_id"), entry_blocks).cast("int"))
-    search = partial(_search_block, centre=index.centre, rotation=index.rotation, k=k, confidence=confidence)
-    cell = ["query_block", "entry_block"]
+    entries, centre, rotation = index
+    blocks = max(1, math.ceil(asked.count() / min(block_rows, _BLOCK_VALUES / max(len(centre), k))))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
-    def answers(first: int) -> DataFrame:
-        last = min(first + _QUERY_BLOCKS_AT_ONCE, query_blocks) - 1
-        ours = asked.where(F.col("query_block").between(first, last))
-        ours = ours.withColumn("entry_block", F.explode(F.sequence(F.lit(0), F.lit(entry_blocks - 1))))
-        theirs = entries.withColumn("query_block", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        cells = ours.groupBy(*cell).cogroup(theirs.groupBy(*cell))
-        found = cells.applyInArrow(lambda left, right: search(left, right), "query_id long, vec_id long, score double")
+    def answers(number: int) -> DataFrame:
+        rows = asked.where(F.pmod(F.xxhash64("vec_id"), blocks) == number).toArrow()
+        matrix = _matrix(rows["vector"].combine_chunks(), len(centre))
+        block = entries.sparkSession.sparkContext.broadcast((rows["vec_id"].to_numpy(), matrix))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _search(batches, *block.value, centre, rotation, k, confidence)
+
+        found = entries.mapInArrow(search, "query_id long, vec_id long, score double")
         ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        return stage(ranked.where(F.col("rank") <= k), "neighbours")
+        answered = stage(ranked.where(F.col("rank") <= k), "neighbours")
+        block.destroy()
+        return answered
 
-    return reduce(DataFrame.union, map(answers, range(0, query_blocks, _QUERY_BLOCKS_AT_ONCE)))
+    return reduce(DataFrame.union, map(answers, range(blocks)))
 
 
 def usable_vectors(vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -124,48 +131,91 @@ def _encode(offsets: np.ndarray, rotation: np.ndarray) -> pa.Array:
     return struct_array(code=codes, scale=scales, error=errors)
 
 
-def _search_block(
-    queries: pa.Table, entries: pa.Table, centre: np.ndarray, rotation: np.ndarray, k: int, confidence: float
-) -> pa.Table:
-    """The best ``k`` entries of one block for each query of another."""
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(queries) and len(entries):
-        queries, entries = queries.sort_by("vec_id"), entries.sort_by("vec_id")
-        query_ids, ids = queries["vec_id"].to_numpy(), entries["vec_id"].to_numpy()
-        asked, stored = (_matrix(side["vector"].combine_chunks(), len(centre)) for side in (queries, entries))
-        scales, errors = entries["scale"].to_numpy(), confidence * entries["error"].to_numpy()
-        packed, _ = flat_bytes(entries["code"].combine_chunks())
-        signs = np.unpackbits(packed).reshape(len(ids), -1) * np.float32(2) - 1
-
-        step = max(1, _VALUES_AT_ONCE // len(ids))
-        for at in range(0, len(asked), step):
-            part, is_other = asked[at : at + step], query_ids[at : at + step, None] != ids
-            norms = np.maximum(np.linalg.norm(part, axis=1, keepdims=True), np.finfo(float).tiny)
-            estimates = ((part / norms) @ rotation).astype(np.float32) @ signs.T * scales
-            ceilings = np.where(is_other, (estimates + errors) * norms + (part @ centre)[:, None], -np.inf)
-            rows, columns, scores = _rerank(part, stored, ceilings, k)
-            found.append((query_ids[at + rows], ids[columns], scores))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
-
-
-def _rerank(asked: np.ndarray, stored: np.ndarray, ceilings: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Score the most promising entries, then every entry whose upper bound reaches the k-th best of those."""
-    width = min(3 * k, len(stored))
-    rows = np.arange(len(asked)).repeat(width)
-    columns = np.argpartition(ceilings, -width, axis=1)[:, -width:].ravel()
-    trial = np.where(ceilings[rows, columns] > -np.inf, _inner_products(asked, stored, rows, columns), -np.inf)
-    kth_best = np.sort(trial.reshape(-1, width), axis=1)[:, -min(k, width)]
-    # What was scored stays in, and so do its copies, even if their bound was too low.
-    bar = np.minimum(kth_best, ceilings[rows, columns].reshape(-1, width).min(axis=1))
-
-    rows, columns = np.nonzero((ceilings >= bar[:, None]) & (ceilings > -np.inf))
-    scores = _inner_products(asked, stored, rows, columns)
-    best = np.lexsort((-scores, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    return rows[best], columns[best], scores[best]
+class _Entries(NamedTuple):
+    ids: np.ndarray
+    vectors: np.ndarray
+    # One row for each byte of the codes.
+    code_bytes: np.ndarray
+    scales: np.ndarray
+    errors: np.ndarray
+
+
+def _search(
+    batches: Iterator[pa.RecordBatch],
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    centre: np.ndarray,
+    rotation: np.ndarray,
+    k: int,
+    confidence: float,
+) -> Iterator[pa.RecordBatch]:
+    """The best ``k`` of one task's entries for each query."""
+    parts = [slice(at, at + _QUERIES_AT_ONCE) for at in range(0, len(queries), _QUERIES_AT_ONCE)]
+    searches = [_Search(query_ids[part], queries[part], k) for part in parts]
+    for batch in batches:
+        codes = flat_bytes(batch["code"])[0].reshape(len(batch), -1).T.astype(np.intp, order="C")
+        bounds = batch["scale"].to_numpy(), confidence * batch["error"].to_numpy()
+        entries = _Entries(batch["vec_id"].to_numpy(), _matrix(batch["vector"], len(centre)), codes, *bounds)
+        for search in searches:
+            search.visit(entries, centre, rotation)
+    yield from (search.found() for search in searches)
+
+
+class _Search:
+    """A few queries with their best entries so far. The last of each is the bound that an estimate has to reach."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
+        self.query_ids, self.queries, self.k = query_ids, queries, k
+        self.ids, self.scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
+
+    def visit(self, entries: _Entries, centre: np.ndarray, rotation: np.ndarray) -> None:
+        """Score the most promising entries, which tightens the bounds, and then all others that still reach them."""
+        norms = np.maximum(np.linalg.norm(self.queries, axis=1), np.finfo(float).tiny)
+        unit = entries.scales.max() or 1.0
+        ceilings = _ceilings(self.queries / norms[:, None] @ rotation, entries, unit)
+
+        def bounds() -> np.ndarray:
+            return ((self.scores[:, -1] - self.queries @ centre) / norms / unit - 1e-6).astype(np.float32)
+
+        # So many entries are at least as promising as the lowest of as many groups' best.
+        groups = min(self.k + 1, len(ceilings))
+        promising = ceilings[: len(ceilings) // groups * groups].reshape(-1, groups, len(norms)).max(axis=0).min(axis=0)
+        is_first = ceilings >= np.maximum(promising, bounds())
+        self._rerank(entries, is_first)
+        self._rerank(entries, (ceilings >= bounds()) & ~is_first)
+
+    def found(self) -> pa.RecordBatch:
+        """The best entries of each query."""
+        rows, places = np.nonzero(self.scores > -np.inf)
+        columns = self.query_ids[rows], self.ids[rows, places], self.scores[rows, places]
+        return pa.record_batch(list(columns), ["query_id", "vec_id", "score"])
+
+    def _rerank(self, entries: _Entries, is_chosen: np.ndarray) -> None:
+        columns, rows = np.divmod(np.flatnonzero(is_chosen), len(self.queries))
+        scores = _inner_products(self.queries, entries.vectors, rows, columns)
+        enters = (scores >= self.scores[rows, -1]) & (entries.ids[columns] != self.query_ids[rows])
+        rows = np.append(np.arange(len(self.queries)).repeat(self.k), rows[enters])
+        ids, scores = np.append(self.ids, entries.ids[columns[enters]]), np.append(self.scores, scores[enters])
+        order = np.lexsort((ids, -scores, rows))
+        best = order[np.searchsorted(rows[order], np.arange(len(self.queries)))[:, None] + np.arange(self.k)]
+        self.ids, self.scores = ids[best], scores[best]
+
+
+def _ceilings(turned: np.ndarray, entries: _Entries, unit: float) -> np.ndarray:
+    """For each entry and each rotated query of length 1, the upper bound of their product, in multiples of ``unit``."""
+    # A sum of signed components is at most the root of their number, so in these steps it fits 16 bits.
+    step = math.sqrt(turned.shape[1]) / 30_000
+    tables = np.rint(_BYTE_SIGNS @ (turned.T / step).astype(np.float32).reshape(-1, 8, len(turned))).astype(np.int16)
+    sums, looked_up = np.zeros((2, len(entries.ids), len(turned)), np.int16)
+    for table, values in zip(tables, entries.code_bytes):
+        sums += table.take(values, axis=0, out=looked_up, mode="clip")
+    ceilings = sums * (entries.scales / unit * step).astype(np.float32)[:, None]
+    ceilings += (entries.errors / unit).astype(np.float32)[:, None]
+    return ceilings
 
 
 def _inner_products(asked: np.ndarray, stored: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    scores, step = np.empty(len(rows)), max(1, _VALUES_AT_ONCE // stored.shape[1])
+    scores, step = np.empty(len(rows)), max(1, _VALUES_IN_CACHE // stored.shape[1])
     for at in range(0, len(rows), step):
-        scores[at : at + step] = (asked[rows[at : at + step]] * stored[columns[at : at + step]]).sum(axis=1)
+        scores[at : at + step] = np.einsum("ij,ij->i", asked[rows[at : at + step]], stored[columns[at : at + step]])
     return scores

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from fixledger.llm.neighbours import build_index, nearest
+from fixledger.session import session_settings
 from tests.llm.corpus import with_clashing_columns
 from tests.support import rows_of, table
 
@@ -35,7 +36,9 @@ def test_estimates_are_unbiased_and_mostly_within_their_bounds(index, vectors):
 @pytest.mark.parametrize("block_rows", [16384, 100])
 def test_recall_against_brute_force(spark, index, vectors, block_rows):
     queries = embeddings(spark, enumerate(vectors[:450].tolist()))
-    query_ids, ranks, ids, scores = map(np.array, zip(*rows_of(nearest(index, queries, k=10, block_rows=block_rows))))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": block_rows}):
+        found = rows_of(nearest(index, queries, k=10, block_rows=block_rows))
+    query_ids, ranks, ids, scores = map(np.array, zip(*found))
     exact = vectors[:450] @ vectors.T
     np.fill_diagonal(exact, -np.inf)
     assert ranks.tolist() == list(range(1, 11)) * 450
