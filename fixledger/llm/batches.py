@@ -24,6 +24,8 @@ def over_texts(
         for texts in batches:
             for part in bounded_slices(pc.binary_length(texts).to_numpy(), slice_bytes):
                 yield kernel(texts[part])
+                # Workers outlive their tasks, and Arrow would let each keep the most memory that it ever needed.
+                pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from running the kernel once for a filter and again for a projection.
     return F.arrow_udf(apply, returns).asNondeterministic()(_argument(text))
@@ -38,6 +40,7 @@ def over_texts_with(
         for texts, others in batches:
             for part in bounded_slices(pc.binary_length(texts).to_numpy(), slice_bytes):
                 yield kernel(texts[part], others[part])
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns).asNondeterministic()(_argument(text), other)
 

@@ -32,8 +32,8 @@ from fixledger.llm.frames import with_fields
 SPACE_MARK = "▁"
 # How far an unknown character scores below the least likely piece.
 _UNKNOWN_PENALTY = 10
-# The more text is encoded together, the more of its words repeat.
-_BYTES_AT_ONCE = 16 << 20
+# The more text is encoded together, the more of its words repeat, but each byte of it takes twenty of memory.
+_BYTES_AT_ONCE = 2 << 20
 _REMEMBERED_PAIRS = 1_000_000
 _NO_PATH = ("", None, -math.inf, 0)
 
