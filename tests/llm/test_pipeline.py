@@ -8,7 +8,7 @@ from tests.llm.corpus import lines, prose, with_clashing_columns
 from tests.support import rows_of, table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-ITEM, PASSAGE = prose(900, 25), lines(901, 20)
+ITEM, SIX_LINES, PASSAGE = prose(900, 25), lines(902, 6), lines(901, 20)
 # Deliberately spoiled text.
 JUNK = [(number, prose(number, 60).replace(" ", "### ")) for number in range(40, 60)]
 CLEAN = [(number, lines(number, 2 + number % 7)) for number in range(40)]
@@ -20,6 +20,10 @@ CASES = [
     (104, f"{prose(104, 30)} {ITEM} {prose(105, 30)}"),
     *[(105, lines(105, 5))] * 2,
     (106, lines(106, 5000)),
+    # Cutting the repeated lines leaves two thirds of a quoted item, and one new line of a near copy.
+    (108, f"{lines(108, 3)}\n{lines(902, 2)}"),
+    (109, f"{lines(109, 3)}\n{SIX_LINES}"),
+    (110, f"{lines(106, 5000)}\n{prose(110, 9)}"),
     (None, lines(107, 5)),
     (200, None),
     (201, ""),
@@ -30,8 +34,10 @@ def write_folder(spark, folder, rows) -> str:
     labels = [(number, int((number, text) in CLEAN)) for number, text in rows if (number, text) in CLEAN + JUNK]
     docs = [(number, text, None, None, len(text or "")) for number, text in rows]
     with_clashing_columns(table(spark, DOCUMENTS, docs)).write.parquet(f"{folder}/documents.parquet")
-    table(spark, "doc_id long, quality int", [*labels, (None, 1), (3, None)]).write.parquet(f"{folder}/labels.parquet")
-    table(spark, "item_id long, text string", [(1, ITEM), (None, None)]).write.parquet(f"{folder}/benchmark.parquet")
+    labels += [(200, 1), (201, 1), (None, 1), (3, None)]
+    table(spark, "doc_id long, quality int", labels).write.parquet(f"{folder}/labels.parquet")
+    items = [(1, ITEM), (2, SIX_LINES), (None, None)]
+    table(spark, "item_id long, text string", items).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -43,7 +49,11 @@ def result(spark, tmp_path_factory):
 
 def test_junk_copies_and_leaks_go(result):
     kept = [doc_id for (doc_id,) in rows_of(result, "doc_id")]
-    assert [doc_id for doc_id in kept if doc_id != 200] == [*range(40), 100, 101, 105, 106, None]
+    assert kept == [*range(40), 100, 101, 105, 106, 108, 200, None]
+
+
+def test_one_accepted_null_or_empty_text_stays_without_tokens(result):
+    assert rows_of(result.where("doc_id >= 200"), "doc_id", "n_tokens") == [(200, 0)]
 
 
 def test_only_repeated_lines_are_cut(result):
