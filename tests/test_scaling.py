@@ -145,6 +145,7 @@ def test_no_file_contents_or_target_texts_are_shuffled(spark, store, data_dir, t
 
     shuffled, write = set(), DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", note_shuffles)
+    monkeypatch.setattr("fixledger.sources.tables._MIN_SPLIT_BYTES", 0)
     (inbox := tmp_path / "inbox").mkdir()
     (inbox / "1_a.csv").write_text("Category\nOps")
     with session_settings(spark, AS_IF_LARGE):
