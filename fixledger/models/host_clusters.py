@@ -2,22 +2,29 @@
 
 This is k-means with k-means++ seeding. It is written out, rather than taken from MLlib, for three guarantees. No
 cluster comes out empty. The result does not depend on how rows are partitioned, since draws come from hashes of
-the ids and sums are exact. And there may be any number of categories: profiles and centres are long tables that
-are joined on the category, and only a few figures per cluster leave the executors.
+the ids and sums are exact. And there may be any number of categories.
+
+A host's shares of the *common* categories are one array of bounded length, so a pass is one scan of the hosts that
+shuffles a few sums per task. Any further, *rare* categories count just as much. Their shares and centres are long
+tables that are joined on the category and never leave the executors.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from fixledger.errors import InputError
 from fixledger.functions.expressions import constant
 from fixledger.functions.text import upper
 from fixledger.operators.keys import join_lookup
 from fixledger.session import materialize, small_table
 
-_MEMBERS = "object_map_id long, cluster int"
+_HOST = ["object_map_id", "finding_rows", "shares"]
+# Sums keep 24 decimals, so a smaller squared distance is rounding.
+_NO_GAP = 1e-24
 
 
 class HostClusters(NamedTuple):
@@ -30,80 +37,156 @@ class HostClusters(NamedTuple):
     centres: DataFrame
 
 
-def cluster_hosts(production: DataFrame, k: int = 5, unsettled_share: float = 0.015) -> HostClusters:
+class _Profiles(NamedTuple):
+    """``hosts`` has their ``shares`` of the ``common`` categories, and ``rare`` a row for each other share, if any."""
+
+    common: list[str]
+    hosts: DataFrame
+    rare: DataFrame | None
+
+
+class _Centre(NamedTuple):
+    """A cluster's number of hosts and their mean shares of the common categories; by default an empty cluster."""
+
+    size: int = 0
+    shares: list[float] | None = None
+
+
+def cluster_hosts(
+    production: DataFrame, k: int = 5, unsettled_share: float = 0.015, common_categories: int = 64
+) -> HostClusters:
     """Divide the hosts into ``k`` clusters, or one per distinct profile if there are fewer.
 
-    Passes go on until at most ``unsettled_share`` of the hosts have a centre nearer than their own.
-    Clusters are numbered from 1 by their lowest map id.
+    Passes go on until at most ``unsettled_share`` of the hosts have a centre nearer than their own. Clusters are
+    numbered from 1 by their lowest map id. A null category counts as the empty one. ``common_categories`` bounds
+    the arrays, and changes distances only by rounding.
     """
-    profiles = _profiles(production)
-    members, sizes = small_table(production.sparkSession, [], _MEMBERS), [0] * k
-    measured = profiles.select("object_map_id", F.array(F.lit(1.0)).alias("gaps"))
+    if k < 1 or common_categories < 1 or unsettled_share < 0:
+        raise InputError("k and common_categories must be positive, and unsettled_share not negative")
+    profiles = _profiles(production, common_categories)
+    placed, centres = profiles.hosts.withColumn("cluster", F.lit(None).cast("int")), [_Centre()] * k
     while True:
+        members, is_seeded = placed.select("object_map_id", "cluster"), False
+        measured, rare_centres = _measured(placed, centres, profiles.rare, members)
         # An empty cluster starts from one host, which counts in its old cluster too until all are placed anew.
-        is_seeded = False
-        while 0 in sizes and (seed := _drawn(measured, sizes.index(0))) is not None:
-            members = members.union(small_table(production.sparkSession, [(seed, sizes.index(0))], _MEMBERS))
-            sizes[sizes.index(0)], is_seeded = 1, True
-            measured = _measured(profiles, _centres(profiles, members, sizes), sizes)
-        if is_seeded:
-            placed = measured.withColumn("cluster", F.col("nearest"))
-        else:
-            centres = _centres(profiles, members, sizes)
-            measured = _measured(profiles, centres, sizes)
-            placed = measured.join(members, "object_map_id")
-        figures = placed.groupBy("cluster", "nearest").agg(F.count("*"), F.min("object_map_id")).collect()
-        if not is_seeded and sum(n for old, new, n, _ in figures if old != new) <= unsettled_share * sum(sizes):
+        while _Centre() in centres and (seed := _drawn(measured, empty := centres.index(_Centre()))):
+            centres[empty], is_seeded = _Centre(1, seed.shares), True
+            members = members.union(small_table(placed.sparkSession, [(seed.object_map_id, empty)], "id long, to int"))
+            measured, rare_centres = _measured(placed, centres, profiles.rare, members)
+        moves = _moves(measured, len(profiles.common))
+        unsettled = sum(move.size for move in moves if move.cluster != move.nearest)
+        if not is_seeded and unsettled <= unsettled_share * sum(move.size for move in moves):
             break
-        members = measured.selectExpr("object_map_id", "nearest AS cluster")
-        sizes = [sum(n for _, new, n, _ in figures if new == cluster) for cluster in range(k)]
+        placed = measured.select(*_HOST, F.col("nearest").alias("cluster"))
+        centres = [_centre_of([move for move in moves if move.nearest == cluster]) for cluster in range(k)]
 
-    by_lowest_id = dict.fromkeys(row.cluster for row in sorted(figures, key=lambda row: row[3]))
-    in_order = constant(list(by_lowest_id), "array<int>")
-    cluster_no = F.array_position(in_order, F.col("cluster")).cast("int").alias("cluster_no")
-    hosts = placed.select("object_map_id", "finding_rows", cluster_no, F.expr("sqrt(gaps[cluster]) AS distance"))
-    size = constant(sizes, "array<long>")[F.col("cluster")].alias("hosts")
-    shares = centres.select("category", F.posexplode("at").alias("cluster", "share")).where("share > 0")
-    return HostClusters(hosts, shares.select(cluster_no, size, "category", "share"))
+    in_order = list(dict.fromkeys(move.cluster for move in sorted(moves, key=lambda move: move.lowest_id)))
+    cluster_no = F.array_position(constant(in_order, "array<int>"), F.col("cluster")).cast("int").alias("cluster_no")
+    size = constant([centre.size for centre in centres], "array<long>")[F.col("cluster")].alias("hosts")
+    return HostClusters(
+        measured.select("object_map_id", "finding_rows", cluster_no, F.expr("sqrt(gaps[cluster]) AS distance")),
+        _mean_shares(profiles, centres, rare_centres).select(cluster_no, size, "category", "share"),
+    )
 
 
 def _exact_sum(value: Column) -> Column:
     return F.sum(value.cast("decimal(25, 24)"))
 
 
-def _profiles(production: DataFrame) -> DataFrame:
-    """Each host's number of rows, and its ``share`` of them in each ``category`` in which it has any."""
-    counts = production.groupBy("object_map_id", upper("finding_category").alias("category")).count()
-    totals = production.groupBy("object_map_id").agg(F.count("*").alias("finding_rows"))
-    profiles = join_lookup(counts, totals, ["object_map_id"]).withColumn("share", F.expr("count / finding_rows"))
-    return materialize(profiles.drop("count"), "host-profiles")
+def _profiles(production: DataFrame, common_categories: int) -> _Profiles:
+    """The categories that most hosts have are the common ones; ties go by name."""
+    category = F.coalesce(upper("finding_category"), F.lit("")).alias("category")
+    counts = materialize(production.groupBy("object_map_id", category).count(), "host-categories")
+    by_use = counts.groupBy("category").count().orderBy(F.desc("count"), "category")
+    leading = [row.category for row in by_use.take(common_categories + 1)]
+    common = leading[:common_categories]
+
+    shares = [F.sum(F.when(F.col("category") == name, F.col("count")).otherwise(0)) / F.sum("count") for name in common]
+    hosts = counts.groupBy("object_map_id").agg(F.sum("count"), F.array(*shares).cast("array<double>"))
+    hosts = materialize(hosts.toDF(*_HOST), "host-profiles")
+    if leading == common:
+        return _Profiles(common, hosts, None)
+    rare = join_lookup(counts.where(~F.col("category").isin(common)), hosts, ["object_map_id"])
+    rare = rare.selectExpr("object_map_id", "category", "count / finding_rows AS share")
+    return _Profiles(common, hosts, materialize(rare, "rare-shares"))
 
 
-def _centres(profiles: DataFrame, members: DataFrame, sizes: list[int]) -> DataFrame:
-    """For each category, the array ``at`` of its mean shares in the clusters."""
+def _measured(
+    placed: DataFrame, centres: Sequence[_Centre], rare: DataFrame | None, members: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
+    """The hosts with their squared ``gaps`` to the centres (null for an empty cluster) and the ``nearest`` one.
+
+    The second result is the centres' part in the rare categories, which comes from their ``members``.
+    """
+
+    def gap(centre: Column) -> Column:
+        squares = F.zip_with("shares", centre, lambda share, at: (share - at) * (share - at))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    gaps = F.transform(constant([centre.shares for centre in centres], "array<array<double>>"), gap)
+    nearest = F.expr("int(array_position(gaps, array_min(gaps))) - 1")
+    sizes = [centre.size for centre in centres]
+    if rare is None or not any(sizes):
+        return placed.withColumn("gaps", gaps).withColumn("nearest", nearest), None
+    rare_centres = _rare_centres(rare, members, sizes)
+    whole_gaps = F.zip_with(gaps, "rare_gaps", lambda one, other: one + other)
+    measured = _with_rare_gaps(placed, rare, rare_centres, len(centres)).withColumn("gaps", whole_gaps)
+    return materialize(measured.drop("rare_gaps").withColumn("nearest", nearest), "gaps"), rare_centres
+
+
+def _rare_centres(rare: DataFrame, members: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """For each rare category, the array ``at`` of its mean shares in the clusters."""
     totals = (_exact_sum(F.when(F.col("cluster") == cluster, F.col("share"))) for cluster in range(len(sizes)))
     means = [F.coalesce(total.cast("double") / max(size, 1), F.lit(0.0)) for total, size in zip(totals, sizes)]
-    placed = join_lookup(profiles, members, ["object_map_id"], "inner")
+    placed = join_lookup(rare, members, ["object_map_id"], "inner")
     return materialize(placed.groupBy("category").agg(F.array(*means).alias("at")), "centres")
 
 
-def _measured(profiles: DataFrame, centres: DataFrame, sizes: list[int]) -> DataFrame:
-    """Each host's squared ``gaps`` to the centres (null for an empty cluster), and the index of the ``nearest``."""
-    coordinates = [F.coalesce(F.col("at")[cluster], F.lit(0.0)) for cluster in range(len(sizes))]
-    norms = centres.agg(*(_exact_sum(at * at) for at in coordinates)).first()
+def _with_rare_gaps(hosts: DataFrame, rare: DataFrame, rare_centres: DataFrame, k: int) -> DataFrame:
+    """Add ``rare_gaps``: what the rare categories add to a host's squared distance from each centre."""
+    coordinates = [F.coalesce(F.col("at")[cluster], F.lit(0.0)) for cluster in range(k)]
+    norms = [norm or Decimal(0) for norm in rare_centres.agg(*(_exact_sum(at * at) for at in coordinates)).first()]
 
-    def gap(at: Column, norm: Decimal | None, size: int) -> Column:
+    def gap(at: Column, norm: Decimal) -> Column:
         """Over the host's own categories, plus the part of the centre's squared norm that lies outside them."""
-        outside = F.lit(norm) - _exact_sum(at * at)
-        return F.when(F.lit(size > 0), (_exact_sum((F.col("share") - at) ** 2) + outside).cast("double"))
-
-    hosts = join_lookup(profiles, centres, ["category"]).groupBy("object_map_id", "finding_rows")
-    gaps = hosts.agg(F.array(*map(gap, coordinates, norms, sizes)).alias("gaps"))
-    return materialize(gaps.withColumn("nearest", F.expr("int(array_position(gaps, array_min(gaps))) - 1")), "gaps")
-
-
-def _drawn(measured: DataFrame, salt: int) -> int | None:
-    """A host drawn by its squared distance from the nearest centre; None if every host lies on one."""
-    uniform = f"(shiftrightunsigned(xxhash64(object_map_id, {salt}), 12) + 0.5D) / pow(2, 52)"
-    weight = f"if(array_min(gaps) > 0, (array_min(gaps) / -ln({uniform}), object_map_id), NULL)"
-    return measured.selectExpr(f"max_by(object_map_id, {weight})").first()[0]
+        return (_exact_sum((F.col("share") - at) ** 2) + (F.lit(norm) - _exact_sum(at * at))).cast("double")
+
+    by_host = join_lookup(rare, rare_centres, ["category"]).groupBy("object_map_id")
+    gaps = by_host.agg(F.array(*map(gap, coordinates, norms)).alias("rare_gaps"))
+    without_any = constant([float(norm) for norm in norms], "array<double>")
+    return hosts.join(gaps, "object_map_id", "left").withColumn("rare_gaps", F.coalesce("rare_gaps", without_any))
+
+
+def _drawn(measured: DataFrame, salt: int) -> Row | None:
+    """A host drawn by its squared distance from the nearest centre, if any; None if every host lies on one."""
+    gap = F.coalesce(F.array_min("gaps"), F.lit(1.0))
+    uniform = (F.shiftrightunsigned(F.xxhash64("object_map_id", F.lit(salt)), 12) + 0.5) / 2.0**52
+    in_turn = measured.orderBy(F.when(gap > _NO_GAP, gap / -F.ln(uniform)).desc(), F.desc("object_map_id"))
+    host = in_turn.limit(1).where(gap > _NO_GAP).select("object_map_id", "shares").collect()
+    return host[0] if host else None
+
+
+def _moves(measured: DataFrame, n_common: int) -> list[Row]:
+    """For each pair of a ``cluster`` and a ``nearest`` one, the hosts' number, lowest id and summed common shares."""
+    totals = F.array(*(_exact_sum(F.col("shares")[place]) for place in range(n_common))).alias("totals")
+    figures = F.count("*").alias("size"), F.min("object_map_id").alias("lowest_id"), totals
+    return measured.groupBy("cluster", "nearest").agg(*figures).collect()
+
+
+def _centre_of(moves: Sequence[Row]) -> _Centre:
+    size = sum(move.size for move in moves)
+    shares = [float(sum(totals) / size) for totals in zip(*(move.totals for move in moves))]
+    return _Centre(size, shares) if size else _Centre()
+
+
+def _mean_shares(profiles: _Profiles, centres: Sequence[_Centre], rare_centres: DataFrame | None) -> DataFrame:
+    """The ``share`` of each ``category``, common or rare, in each ``cluster`` that has any."""
+    rows = [
+        (category, cluster, share)
+        for cluster, centre in enumerate(centres)
+        for category, share in zip(profiles.common, centre.shares or [])
+    ]
+    shares = small_table(profiles.hosts.sparkSession, rows, "category string, cluster int, share double")
+    if rare_centres is not None:
+        shares = shares.union(rare_centres.select("category", F.posexplode("at")))
+    return shares.where("share > 0")

@@ -1,5 +1,6 @@
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
 
 from fixledger import schemas
@@ -12,7 +13,9 @@ from fixledger.session import session_settings
 from fixledger.sources.store import Store
 from fixledger.sources.tables import read_table
 from tests.awkward_data import awkward_tables, write_data_folder
-from tests.support import rows_of, table
+from tests.support import assert_same_rows, rows_of, table
+
+FINDINGS = "object_map_id long, finding_category string"
 
 
 def test_held_out_answers_never_reach_the_models(spark, tmp_path_factory):
@@ -62,7 +65,7 @@ def test_clusters_do_not_depend_on_partitioning(spark, data_root):
 def test_few_distinct_profiles_give_a_cluster_each(spark):
     categories = {9: "abb", 4: "aABBbb", 5: "c", 2: "cc"}
     rows = [(host, category) for host, found in categories.items() for category in found]
-    hosts, centres = cluster_hosts(table(spark, "object_map_id long, finding_category string", rows))
+    hosts, centres = cluster_hosts(table(spark, FINDINGS, rows))
     assert rows_of(hosts) == [(2, 2, 1, 0.0), (4, 6, 2, 0.0), (5, 1, 1, 0.0), (9, 3, 2, 0.0)]
     assert rows_of(centres) == [(1, 2, "C", 1.0), (2, 2, "A", 1 / 3), (2, 2, "B", 2 / 3)]
 
@@ -76,6 +79,35 @@ def test_any_number_of_categories_can_be_clustered(spark):
 
 def test_a_cluster_that_runs_empty_is_seeded_again(spark, monkeypatch):
     drawn, twins = host_clusters._drawn, [3, 1]
-    monkeypatch.setattr(host_clusters, "_drawn", lambda measured, salt: twins.pop() if twins else drawn(measured, salt))
-    production = table(spark, "object_map_id long, finding_category string", [(1, "a"), (2, "b"), (3, "a")])
+
+    def twins_first(measured, salt):
+        return measured.where(measured.object_map_id == twins.pop()).first() if twins else drawn(measured, salt)
+
+    monkeypatch.setattr(host_clusters, "_drawn", twins_first)
+    production = table(spark, FINDINGS, [(1, "a"), (2, "b"), (3, "a")])
     assert rows_of(cluster_hosts(production, k=2).hosts) == [(1, 1, 1, 0.0), (2, 1, 2, 0.0), (3, 1, 1, 0.0)]
+
+
+@pytest.mark.parametrize("common_categories", [2, 64])
+def test_rare_categories_count_as_much_as_common_ones(spark, common_categories):
+    names = [None, "A", "B", "C", "D"]
+    counts = np.array([[0, 3, 1, 0, 0], [0, 2, 1, 0, 0], [1, 1, 1, 7, 0], [0, 1, 1, 6, 1], [2, 5, 2, 0, 0]])
+    rows = [(host, name) for host, row in enumerate(counts) for name, count in zip(names, row) for _ in range(count)]
+    hosts, centres = cluster_hosts(table(spark, FINDINGS, rows), k=2, common_categories=common_categories)
+
+    profiles, clusters = counts / counts.sum(axis=1, keepdims=True), np.array([1, 1, 2, 2, 1])
+    means = {number: profiles[clusters == number].mean(axis=0) for number in (1, 2)}
+    distances = [np.linalg.norm(profile - means[number]) for profile, number in zip(profiles, clusters)]
+    assert_same_rows(rows_of(hosts), zip(range(5), counts.sum(axis=1), clusters, distances))
+    shares = [(number, name or "", share) for number in means for name, share in zip(names, means[number]) if share]
+    assert_same_rows(rows_of(centres, "cluster_no", "category", "share"), shares)
+
+
+def test_common_categories_are_clustered_in_few_jobs(spark, data_root):
+    production, context = read_table(spark, str(data_root / "sf0.001"), "prod_findings"), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "clustering")
+    try:
+        cluster_hosts(production)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("clustering")) <= 40
