@@ -9,15 +9,25 @@ from fixledger.functions.dates import days_between
 from fixledger.functions.expressions import aliased, first_label, record
 from fixledger.functions.text import is_blank, is_one_of, upper
 from fixledger.operators.graph import connected_components
-from fixledger.operators.issues import issues_of, report_columns, with_progress
+from fixledger.operators.issues import is_fixed, issues_of, report_columns, with_progress
 from fixledger.operators.keys import dedup_first, join_lookup
 from fixledger.operators.ordering import top_k, top_k_per_group
 from fixledger.operators.staging import finding_hosts
 from fixledger.schemas import UNKNOWN_HOST
-from fixledger.session import checkpoint
+from fixledger.session import checkpoint, small_table
 
 # How many days an issue may take from its start.
 URGENT_SEVERITIES, URGENT_DAYS, NORMAL_DAYS = ("Critical", "High"), 30, 90
+# The dashboard's dimensions, and the column of the report view that each goes by.
+DIMENSIONS = {
+    "severity": "risk_level",
+    "host": "normalized_object",
+    "category": "finding_category",
+    "finding": "finding_name",
+    "assignee": "assigned_to",
+    "effort": "level_of_effort",
+    "exception": "exception",
+}
 
 
 def allowed_days() -> Column:
@@ -26,9 +36,9 @@ def allowed_days() -> Column:
 
 
 def _per_dimension(rows: DataFrame, **members: Column) -> DataFrame:
-    """Each numbered row once per ``dimension``, with the ``member`` that it falls under there."""
+    """Each row once per ``dimension``, with the ``member`` that it falls under there."""
     copies = F.array(*(record(dimension=F.lit(name), member=member) for name, member in members.items()))
-    return rows.where(F.col("finding_object_id").isNotNull()).select(F.inline(copies), "*")
+    return rows.select(F.inline(copies), "*")
 
 
 def remediation_summary(production: DataFrame) -> DataFrame:
@@ -36,8 +46,9 @@ def remediation_summary(production: DataFrame) -> DataFrame:
 
     Under each member an issue counts once, with the values of its first row there.
     """
+    numbered = production.dropna(subset="finding_object_id")
     rows = _per_dimension(
-        with_progress(production).withColumn("is_excepted", F.col("exception").isNotNull()),
+        with_progress(numbered).withColumn("is_excepted", F.col("exception").isNotNull()),
         severity=F.col("severity"),
         host=upper("normalized_object"),
         category=F.col("category"),
@@ -53,8 +64,51 @@ def remediation_summary(production: DataFrame) -> DataFrame:
     )
 
 
-def dashboard(production: DataFrame, as_of: date) -> DataFrame:
-    """Every panel of the remediation dashboard: a row per ``dimension`` and ``member``.
+def dashboard(report: DataFrame) -> DataFrame:
+    """Twelve measures of the report view for each upper-cased ``member`` of each ``dimension``, null included.
+
+    'overall' has one null member, even without input. An issue is judged by all its rows under a member: it is fixed
+    or unassigned if all of them are, excepted if any is, and lasts from their first start to their last end. Rows
+    without an issue number count only towards ``finding_rows`` and ``hosts``. With nothing to measure, counts are 0
+    and the other measures null.
+
+    Rows are reduced per issue and per host before they meet under their member, so no member has to fit a task.
+    """
+    members = {"overall": F.lit(None).cast("string"), **{name: upper(column) for name, column in DIMENSIONS.items()}}
+    rows, panel = _per_dimension(report.withColumn("is_open", ~is_fixed()), **members), ["dimension", "member"]
+    hosts = rows.groupBy(*panel, "object_map_id").agg(F.count("*").alias("host_rows"))
+    verdicts = {
+        "is_open": F.bool_or("is_open"),
+        "is_excepted": F.bool_or(F.isnotnull("exception")),
+        "is_unassigned": F.bool_and(is_blank("assigned_to")),
+        "priority_rank": F.min("priority_rank"),
+        "start_date": F.min("start_date"),
+        "end_date": F.max("end_date"),
+    }
+    issues = rows.dropna(subset="finding_object_id").groupBy(*panel, "finding_object_id").agg(*aliased(verdicts))
+    headline = small_table(report.sparkSession, [("overall",)], "dimension string")
+    parts = issues.unionByName(hosts, allowMissingColumns=True).unionByName(headline, allowMissingColumns=True)
+
+    is_open, span = F.col("is_open"), days_between("start_date", "end_date")
+    measures = {
+        "finding_rows": F.coalesce(F.sum("host_rows"), F.lit(0)),
+        "hosts": F.count("object_map_id"),
+        "issues": F.count("finding_object_id"),
+        "fixed_issues": F.count_if(~is_open),
+        "open_issues": F.count_if(is_open),
+        "excepted_issues": F.count_if("is_excepted"),
+        "started_open_issues": F.count_if(is_open & F.isnotnull("start_date")),
+        "unassigned_open_issues": F.count_if(is_open & F.col("is_unassigned")),
+        "best_open_rank": F.min(F.when(is_open, F.col("priority_rank"))),
+        "oldest_open_start": F.min(F.when(is_open, F.col("start_date"))),
+        "fixed_share": F.try_divide(F.count_if(~is_open), F.count("finding_object_id")),
+        "mean_fix_days": F.avg(F.when(span >= 0, span)),
+    }
+    return parts.groupBy(*panel).agg(*aliased(measures))
+
+
+def deadline_panels(production: DataFrame, as_of: date) -> DataFrame:
+    """Where issues stand on a given day, and how many are overdue: a row per ``dimension`` and ``member``.
 
     As in the other reports, an issue has the values of its first row. If not fixed, it is waived if it has an
     exception, else in progress if it has a start, else not started. 'overall' has the headline figures. The other

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fixledger.functions.text import is_one_of, matches_wildcard, position_among
 from fixledger.operators import summaries
-from fixledger.operators.issues import issues_of, with_progress
+from fixledger.operators.issues import issues_of, report_view, with_progress
 from fixledger.operators.keys import lookup
 from fixledger.plans import dashboard, work_times
 from fixledger.queries.defaults import HOME_DOMAIN, PERIOD_END, PERIOD_START
@@ -19,9 +19,14 @@ def _production(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prod_findings")
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
-    """Every measure of the remediation dashboard, overall and along each of its eight dimensions."""
-    return dashboard.dashboard(_production(spark, data_dir), as_of)
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The remediation dashboard's twelve measures of the report view, overall and along seven dimensions."""
+    return dashboard.dashboard(report_view(_production(spark, data_dir)))
+
+
+def deadline_panels(spark: SparkSession, data_dir: str, as_of: date = PERIOD_END) -> DataFrame:
+    """Fixed, waived, started, waiting and overdue issues on a given day, overall and along eight dimensions."""
+    return dashboard.deadline_panels(_production(spark, data_dir), as_of)
 
 
 def remediation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,37 +1,32 @@
-WITH issues AS (
-    SELECT [severity, upper(normalized_object), upper(finding_name), assignee, upper(level_of_effort),
-            upper(exception)] AS labels,
-           (SELECT list(DISTINCT upper(finding_category)) FROM prod_findings p
-            WHERE p.finding_object_id = i.finding_object_id) AS categories,
-           strftime(end_date, '%Y-%m-01') AS month_finished,
-           CASE WHEN NOT is_open THEN 'fixed'
-                WHEN trim(exception, ' ') <> '' THEN 'waived'
-                WHEN start_date IS NOT NULL THEN 'started'
-                ELSE 'waiting'
-           END AS state,
-           DATE '2025-12-31' - start_date::DATE AS age,
-           if(severity IN ('CRITICAL', 'HIGH'), 30, 90) AS allowed,
-           fix_days AS days, priority_rank AS place, object_map_id AS host
-    FROM @production_issues i
-), states AS (
-    SELECT *,
-           unnest(['overall', 'month_finished', 'severity', 'host', 'finding', 'assignee', 'effort', 'exception'])
+WITH placed AS (
+    SELECT unnest(['overall', 'severity', 'host', 'category', 'finding', 'assignee', 'effort', 'exception'])
                AS dimension,
-           unnest(['ALL', month_finished] || labels) AS member
-    FROM issues
+           upper(unnest([NULL, risk_level, normalized_object, finding_category, finding_name, assigned_to,
+                         level_of_effort, exception])) AS member,
+           *
+    FROM @report_view
+), members AS (
+    SELECT dimension, member, count(*) AS finding_rows, count(DISTINCT object_map_id) AS hosts
+    FROM placed WHERE dimension <> 'overall' GROUP BY ALL
     UNION ALL
-    SELECT *, 'category', unnest(categories) FROM issues
+    SELECT 'overall', NULL, count(*), count(DISTINCT object_map_id) FROM @report_view
+), issues AS (
+    SELECT dimension, member, finding_object_id AS issue,
+           count(*) FILTER (fixed IN ('Y', 'y')) < count(*) AS is_open,
+           count(exception) > 0 AS is_excepted,
+           count(*) FILTER (trim(assigned_to, ' ') <> '') = 0 AS is_unassigned,
+           min(priority_rank) AS place, min(start_date) AS began, max(end_date) - min(start_date) AS days
+    FROM placed WHERE finding_object_id IS NOT NULL GROUP BY ALL
 )
-SELECT dimension, member, count(*) AS issues, count(DISTINCT host) AS hosts,
-       count(*) FILTER (state = 'fixed') AS fixed_issues,
-       count(*) FILTER (state <> 'fixed') AS open_issues,
-       count(*) FILTER (state = 'waived') AS waived_issues,
-       count(*) FILTER (state = 'started') AS in_progress_issues,
-       count(*) FILTER (state = 'waiting') AS not_started_issues,
-       count(*) FILTER (state = 'started' AND age > allowed) AS overdue_issues,
-       fixed_issues / issues AS fixed_share,
-       avg(days) FILTER (state = 'fixed') AS mean_fix_days,
-       avg(age) FILTER (state = 'started') AS mean_open_days,
-       min(place) FILTER (state IN ('started', 'waiting')) AS next_rank
-FROM states
-GROUP BY dimension, member
+SELECT m.dimension, m.member, finding_rows, hosts, count(issue) AS issues,
+       count(*) FILTER (NOT is_open) AS fixed_issues,
+       count(*) FILTER (is_open) AS open_issues,
+       count(*) FILTER (is_excepted) AS excepted_issues,
+       count(began) FILTER (is_open) AS started_open_issues,
+       count(*) FILTER (is_open AND is_unassigned) AS unassigned_open_issues,
+       min(place) FILTER (is_open) AS best_open_rank,
+       min(began) FILTER (is_open) AS oldest_open_start,
+       fixed_issues / nullif(count(issue), 0) AS fixed_share,
+       avg(days) FILTER (days >= 0) AS mean_fix_days
+FROM members m LEFT JOIN issues i ON m.dimension = i.dimension AND m.member IS NOT DISTINCT FROM i.member
+GROUP BY m.dimension, m.member, finding_rows, hosts

@@ -1,7 +1,7 @@
 from datetime import date, datetime
 
 from fixledger import schemas
-from fixledger.plans.dashboard import dashboard
+from fixledger.plans.dashboard import DIMENSIONS, dashboard, deadline_panels
 from fixledger.queries import reports
 from tests.support import rows_of, table
 
@@ -12,13 +12,39 @@ def test_an_issue_of_mixed_severity_counts_under_its_first_row(spark):
         return {**place, "risk_level": severity, "fixed": "N", "start_date": datetime(2025, 11, 1)}
 
     production = table(spark, schemas.PRODUCTION, [row(2, 1, "Critical"), row(1, 1, "Low"), row(3, 2, "Critical")])
-    panel = dashboard(production, date(2025, 12, 31)).where("dimension = 'severity'")
+    panel = deadline_panels(production, date(2025, 12, 31)).where("dimension = 'severity'")
     # After 60 days only the Critical issue is past its deadline.
     assert rows_of(panel, "member", "open_issues", "overdue_issues") == [("CRITICAL", 1, 1), ("LOW", 1, 0)]
 
 
 def test_the_severity_panel_agrees_with_the_pivot(spark, data_dir):
-    panel = reports.dashboard_refresh(spark, data_dir).where("dimension = 'severity'")
+    panel = reports.deadline_panels(spark, data_dir).where("dimension = 'severity'")
     open_issues = dict(rows_of(panel, "member", "open_issues"))
     totals = reports.pivot_host_severity(spark, data_dir).groupBy().sum(*map(str.lower, schemas.SEVERITIES)).first()
     assert [open_issues[level.upper()] for level in schemas.SEVERITIES] == list(totals)
+
+
+def test_the_dashboard_judges_an_issue_by_all_its_rows_under_a_member(spark):
+    def row(issue: int | None, host: int, category: str, **tracking) -> dict:
+        return {"finding_object_id": issue, "object_map_id": host, "finding_category": category, **tracking}
+
+    first, fifth, eleventh = (date(2025, 1, day) for day in (1, 5, 11))
+    rows = [
+        row(1, 1, "audit", fixed="y", assigned_to="Kim", priority_rank=4, start_date=fifth, end_date=eleventh),
+        *[row(1, 1, "Backup", assigned_to="  ", exception="", priority_rank=7, start_date=first)] * 2,
+        row(2, 2, "Audit", fixed="Y", priority_rank=1, start_date=fifth, end_date=first),
+        row(None, 3, "Audit ", fixed="N", priority_rank=0),
+    ]
+    panels = dashboard(table(spark, schemas.REPORT, rows))
+    assert rows_of(panels.where("dimension IN ('category', 'overall')")) == [
+        ("category", "AUDIT", 2, 2, 2, 2, 0, 0, 0, 0, None, None, 1.0, 6.0),
+        ("category", "AUDIT ", 1, 1, 0, 0, 0, 0, 0, 0, None, None, None, None),
+        ("category", "BACKUP", 2, 1, 1, 0, 1, 1, 1, 1, 7, first, 0.0, None),
+        ("overall", None, 5, 3, 2, 1, 1, 1, 1, 0, 4, first, 0.5, 10.0),
+    ]
+    totals = rows_of(panels.groupBy("dimension").sum("finding_rows"))
+    assert dict(totals) == dict.fromkeys(["overall", *DIMENSIONS], len(rows))
+
+
+def test_an_empty_report_still_has_its_headline(spark):
+    assert rows_of(dashboard(table(spark, schemas.REPORT, []))) == [("overall", None, *[0] * 8, *[None] * 4)]
