@@ -11,7 +11,7 @@ from itertools import batched, count, takewhile
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileInfo
+from pyarrow.fs import FileInfo, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -134,7 +134,7 @@ def _walk(folders: list[dict], is_chosen: Choice, max_folders: int | None = None
                 path = f"{folder['file_path']}/{entry.base_name}"
                 if entry.is_file:
                     yield path, entry.size, entry.mtime_ns or 0
-                else:
+                elif entry.type == FileType.Directory:
                     folders.append({"file_path": path, "depth": folder["depth"] + 1})
 
     for rows in batched(files(), ARROW_BATCH_ROWS):

@@ -40,6 +40,12 @@ def test_a_folder_loses_no_file(spark, tmp_path, monkeypatch, hidden_verdict):
     assert rows_of(report, "file_id", "verdict") == list(enumerate(verdicts, 1))
 
 
+def test_a_pipe_or_a_dangling_link_does_not_stop_the_listing(spark, tmp_path):
+    os.mkfifo(tmp_path / "pipe")
+    (tmp_path / "link").symlink_to(tmp_path / "nowhere")
+    assert rows_of(read_files(spark, fill(tmp_path, {"a.csv": b"x"})), "file_name") == [("a.csv",)]
+
+
 def test_an_unknown_file_system_is_left_to_spark():
     assert Storage().reaches("file:/data") and not Storage().reaches("unheard-of://store/data")
 
