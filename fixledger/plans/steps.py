@@ -120,12 +120,14 @@ def load_csv_files(
     strict: bool = False,
     withdrawn: DataFrame | None = None,
     label: str = "load",
+    range_bytes: int | None = None,
 ) -> Outcome:
     """Step 2 for findings delivered as CSV: load each file by its own header, and list the rejected.
 
-    A strict run stops at those, unless they are ``withdrawn``.
+    A strict run stops at those, unless they are ``withdrawn``. Tasks share a large file in ranges of ``range_bytes``,
+    which does not affect the result.
     """
-    parsed = csv_files.parse_csv_files(files, any_of=headers.values())
+    parsed = csv_files.parse_csv_files(files, any_of=headers.values(), range_bytes=range_bytes)
     report, seen = _observed(csv_files.csv_report(parsed), **delivery_counts())
     report, counts = store.replace(layers.CSV_INTAKE, report, label), seen.get
     if strict:

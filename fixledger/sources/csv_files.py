@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fixledger.errors import InputError
 from fixledger.functions.expressions import ColumnOrName, constant, first_label, overall, quoted
 from fixledger.functions.text import matches, upper
 from fixledger.operators.columns import columns_for
@@ -70,22 +71,28 @@ def _undoubled(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def parse_csv_files(files: DataFrame, required: Sequence[str] = (), any_of: Iterable[str] = ()) -> ParsedCsv:
+def parse_csv_files(
+    files: DataFrame, required: Sequence[str] = (), any_of: Iterable[str] = (), range_bytes: int | None = None
+) -> ParsedCsv:
     """Judge every file of a files table, whatever its size, and cut it into records.
 
-    A file needs all ``required`` headers and at least one of ``any_of``, in any case. Small files are read once and
-    stored as records. Of a large one only the first block is stored, so it must stay in place while the result is used.
+    A file needs all ``required`` headers and at least one of ``any_of``, in any case. Files of up to
+    ``range_bytes`` (4 MB by default) are read once and stored as records. A larger one in a folder is read in ranges
+    of that size, and only its first block is stored, so it must stay in place while the result is used.
     """
+    range_bytes = csv_ranges.RANGE_BYTES if range_bytes is None else range_bytes
+    if range_bytes < 1:
+        raise InputError("range_bytes must be positive")
     unsurveyed = {name: F.lit(None).cast(data_type) for name, data_type in _SURVEYED.items()}
     later = None
     if holds_contents(files):
         heads = files.withColumns(unsurveyed)
     else:
-        large = files.where(F.col("file_size") > csv_ranges.RANGE_BYTES)
+        large = files.where(F.col("file_size") > range_bytes)
         if large.isEmpty():
             heads = files.withColumns(unsurveyed | {"end": F.col("file_size")})
         else:
-            figures, later = csv_ranges.cut_into_blocks(large)
+            figures, later = csv_ranges.cut_into_blocks(large, range_bytes)
             heads = files.join(figures, "file_path", "left").withColumn("end", F.coalesce("end", "file_size"))
         heads = read_ranges(heads.withColumn("start", F.lit(0)), may_be_gone=True)
 

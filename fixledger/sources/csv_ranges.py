@@ -53,11 +53,11 @@ class Blocks(NamedTuple):
     later: DataFrame
 
 
-def cut_into_blocks(files: DataFrame) -> Blocks:
+def cut_into_blocks(files: DataFrame, range_bytes: int) -> Blocks:
     """Cut each ``file_path`` of ``file_size`` bytes into blocks of the records that start in one range."""
-    start = F.explode(F.sequence(F.lit(0), F.col("file_size") - 1, F.lit(RANGE_BYTES))).alias("start")
+    start = F.explode(F.sequence(F.lit(0), F.col("file_size") - 1, F.lit(range_bytes))).alias("start")
     ranges = files.select("file_path", "file_size", start)
-    ranges = ranges.withColumn("end", F.least(F.col("start") + RANGE_BYTES, "file_size"))
+    ranges = ranges.withColumn("end", F.least(F.col("start") + range_bytes, "file_size"))
     surveys = spread_reads(ranges).mapInArrow(_survey_ranges, from_arrow_schema(_SURVEY))
 
     in_order = Window.partitionBy("file_path").orderBy("start")

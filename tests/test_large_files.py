@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fixledger.errors import InputError
 from fixledger.plans import deliveries, steps
 from fixledger.sources import csv_files, csv_ranges, sheet_decoding, storage, workbooks
 from fixledger.sources.files import read_files
@@ -82,6 +83,11 @@ def test_many_tasks_read_one_file(spark, tmp_path, monkeypatch):
     assert parsed.blocks.agg(F.max(F.length(F.array_join("record_texts", "")))).first()[0] < 4200
 
 
+def test_a_range_needs_at_least_a_byte(spark):
+    with pytest.raises(InputError):
+        csv_files.parse_csv_files(table(spark, FILES, []), range_bytes=0)
+
+
 def sheet_contents(files) -> tuple:
     rows = workbooks.sheet_rows(files)
     places = rows_of(rows, "file_id", "file_name", "problem", "sheet_index", "sheet_name", "sheet_row", "visibility")
