@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fixledger.functions.expressions import record
-from fixledger.session import distribute
 from fixledger.sources.html_markup import CELL_ENDS, cell_text, elements, is_header, markup_of
 
 _CELL = ("table_no", "row_no", "col_no")
 
+# A task holds its tokens in several sorts at once, which takes many times the size of their markup.
+_MARKUP_BYTES_PER_TASK = 2 << 20
+
 
 def html_cells(pages: DataFrame, key: Sequence[str], column: str = "html") -> DataFrame:
     """One row per ``td`` and ``th`` of every page, which the ``key`` columns must tell apart.
@@ -67,9 +69,16 @@ def _in_order(token: Column) -> Column:
     return F.sort_array(F.collect_list(record(place="place", token=token)))["token"]
 
 
+def _shared_out(pages: DataFrame) -> DataFrame:
+    """Shuffle the pages into as many tasks as their markup needs. Their compressed size on disk does not tell that."""
+    size = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
+    tasks = max(size // _MARKUP_BYTES_PER_TASK + 1, pages.sparkSession.sparkContext.defaultParallelism)
+    return pages.repartition(tasks, "page")
+
+
 def _tokens(pages: DataFrame, key: Sequence[str], column: str) -> DataFrame:
     """Each ``token`` with its ``place`` on its ``page``, its ``tag`` and the ``table_no`` that it belongs to."""
-    pages = distribute(pages.select(F.struct(*key).alias("page"), F.col(column).alias("html")), "page")
+    pages = _shared_out(pages.select(F.struct(*key).alias("page"), F.col(column).alias("html")))
     tokens = F.posexplode_outer(elements(markup_of("html"), CELL_ENDS, CELL_ENDS)).alias("place", "token")
     opens, closes = ((F.col("tag") == tag).cast("int") for tag in ("table", "/table"))
     # Each end tag without a table takes the balance to a new low.

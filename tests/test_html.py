@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixledger.sources.html_tables import html_records, html_tables
 from fixledger.sources.nested_tables import html_cells
@@ -53,6 +54,14 @@ def test_all_cells_equal_those_of_a_tree_parser(spark, garbled):
     assert_same_rows(rows_of(html_cells(pages(spark, texts), ["id"])), expected)
 
 
+def test_a_task_gets_little_markup_however_well_the_pages_compress(spark, tmp_path):
+    count, page_bytes, folder = 100 * spark.sparkContext.defaultParallelism, 60_000, str(tmp_path / "pages")
+    spark.range(count).selectExpr("id", f"'<table><td>' || repeat('x', {page_bytes}) AS html").write.parquet(folder)
+    tasks = html_cells(spark.read.parquet(folder), ["id"]).groupBy(F.spark_partition_id()).count()
+    _, sizes = zip(*tasks.collect())
+    assert sum(sizes) == count and max(sizes) * page_bytes < 4 << 20
+
+
 @pytest.mark.parametrize("index", [0, 1])
 def test_one_table_equals_that_of_a_tree_parser(spark, garbled, index):
     # A word in every cell makes every row with a td count as data.
