@@ -61,8 +61,8 @@ def with_group_figures(
     return salted.join(groups.withColumn("_salt", F.explode(salts)), [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
-def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep the first row of each key. Null is a key like any other.
+def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], **figures: Column) -> DataFrame:
+    """Keep the first row of each key, with any ``figures`` over all its rows. Null is a key like any other.
 
     This is an aggregate, so every task reduces a hot key to one row before the shuffle, and columns
     that are not used afterwards are never read.
@@ -70,7 +70,7 @@ def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     position = f"({', '.join(map(quoted, order))})"
     others = [quoted(name) for name in df.columns if name not in keys]
     firsts = [F.expr(f"min_by({name}, {position}) AS {name}") for name in others]
-    return df.groupBy(*keys).agg(*firsts).selectExpr(*map(quoted, df.columns))
+    return df.groupBy(*keys).agg(*firsts, *aliased(figures)).selectExpr(*map(quoted, [*df.columns, *figures]))
 
 
 def lookup(

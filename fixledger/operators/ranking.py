@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fixledger.functions.expressions import aliased, overall, record
 from fixledger.functions.text import position_among, upper
-from fixledger.operators.keys import dedup_first, join_lookup
+from fixledger.operators.blocks import BLOCK, block_of, block_tasks, join_blocks
+from fixledger.operators.keys import dedup_first
 from fixledger.operators.sequences import totals_before
 from fixledger.schemas import SEVERITIES
-from fixledger.session import checkpoint
+from fixledger.session import DENSE_CODEC, materialize
 
 # Issues with a severity outside the known levels are numbered this far behind all others.
 UNKNOWN_SEVERITY_GAP = 100_000
@@ -26,9 +27,9 @@ def _issue_rows(staged: DataFrame, order: Sequence[str]) -> DataFrame:
     return named.select(*aliased(issue_key()), upper("risk_level").alias("severity"), *order)
 
 
-def issue_groups(staged: DataFrame, order: Sequence[str] = ("stg_finding_id",)) -> DataFrame:
+def issue_groups(staged: DataFrame, order: Sequence[str] = ("stg_finding_id",), **figures: Column) -> DataFrame:
     """One row per issue, with the place and upper-cased ``severity`` of its first row, not its worst."""
-    return dedup_first(_issue_rows(staged, order), ["host", "finding_key"], order)
+    return dedup_first(_issue_rows(staged, order), ["host", "finding_key"], order, **figures)
 
 
 def severity_offsets(counts: DataFrame, levels: Sequence[str] = SEVERITIES) -> Column:
@@ -41,26 +42,34 @@ def severity_offsets(counts: DataFrame, levels: Sequence[str] = SEVERITIES) -> C
 
 
 def issue_ranks(
-    staged: DataFrame, order: Sequence[str] = ("stg_finding_id",), levels: Sequence[str] = SEVERITIES
+    staged: DataFrame, order: Sequence[str] = ("stg_finding_id",), levels: Sequence[str] = SEVERITIES, **figures: Column
 ) -> DataFrame:
     """Number the issues by severity, then by first appearance. Issues without a severity are left out.
 
-    The number is both the ``priority_rank`` and the ``finding_object_id`` that tracking files use.
+    The number is both the ``priority_rank`` and the ``finding_object_id`` that tracking files use. ``figures`` are
+    further aggregates over each issue's rows.
     """
-    issues = checkpoint(issue_groups(staged, order).where(F.col("severity").isNotNull()))
+    issues = materialize(issue_groups(staged, order, **figures).dropna(subset="severity"), "issues", DENSE_CODEC)
     placed = totals_before(issues, {"earlier": F.lit(1)}, order, by=["severity"], all_groups_large=True)
     offset = severity_offsets(issues.withColumn("issues", F.lit(1)), levels)
     return (
         placed.withColumn("priority_rank", offset + F.col("earlier") + 1)
         .withColumn("finding_object_id", F.col("priority_rank"))
-        .select("host", "finding_key", "priority_rank", "finding_object_id")
+        .select("host", "finding_key", "priority_rank", "finding_object_id", *figures)
     )
 
 
 def priority_rank(staged: DataFrame, levels: Sequence[str] = SEVERITIES) -> DataFrame:
-    """A staging table with fresh issue numbers and every row reset to not fixed."""
-    unranked = staged.drop("priority_rank", "finding_object_id").withColumn("fixed", F.lit("N"))
-    return join_lookup(unranked, issue_ranks(staged, levels=levels), issue_key()).select(staged.columns)
+    """A staging table with fresh issue numbers and every row reset to not fixed.
+
+    Each number is sent to the blocks that hold its issue's rows; see ``join_blocks``.
+    """
+    block, tasks = block_of("stg_finding_id"), block_tasks(staged)
+    issues = issue_ranks(staged, levels=levels, blocks=F.collect_set(block))
+    ranks = issues.select(*issue_key(), "priority_rank", F.explode("blocks").alias(BLOCK)).repartition(tasks, BLOCK)
+    unranked = staged.drop("priority_rank", "finding_object_id", "fixed").repartition(tasks, block)
+    ranked = join_blocks(unranked, "stg_finding_id", ranks, issue_key())
+    return ranked.withColumns({"finding_object_id": F.col("priority_rank"), "fixed": F.lit("N")}).select(staged.columns)
 
 
 def rank_ranges(staged: DataFrame, levels: Sequence[str] = SEVERITIES) -> DataFrame:

@@ -14,6 +14,7 @@ from fixledger.errors import InputError
 from fixledger.functions.dates import NULL_DATES, safe_date, states_date
 from fixledger.functions.expressions import aliased
 from fixledger.functions.text import matches, safe_string, upper
+from fixledger.operators.blocks import join_sparse
 from fixledger.operators.columns import conform_to_schema, require_columns
 from fixledger.operators.keys import dedup_first, duplicate_keys, join_lookup
 from fixledger.schemas import TRACKING_COLUMNS, TRACKING_DATES, TRACKING_FEED, TRACKING_TEXTS
@@ -97,7 +98,7 @@ def sync_fixed(df: DataFrame) -> DataFrame:
 
 def apply_tracking(staged: DataFrame, state: DataFrame) -> DataFrame:
     """Overwrite the tracking columns that the state sets, even with null. No row is added or lost."""
-    matched = join_lookup(staged, state.selectExpr(KEY, "struct(*) AS _new"), [KEY])
+    matched = join_sparse(staged, state.selectExpr(KEY, "struct(*) AS _new"), KEY)
     values = {name: F.expr(f"nvl2(_new.{source_of(name)}, _new.{name}, {name})") for name in TRACKING_COLUMNS}
     return sync_fixed(matched.withColumns(values).drop("_new"))
 

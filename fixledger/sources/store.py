@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fixledger.errors import InputError
+from fixledger.session import DENSE_CODEC
 from fixledger.sources.filesystem import FileSystem
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -81,7 +82,7 @@ class Store:
     def replace(self, table: str, rows: DataFrame, label: str = _UNLABELLED) -> DataFrame:
         """Make ``rows`` the table's contents, and return them as stored."""
         with self.replacing(table, label) as folder:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, compression=DENSE_CODEC)
         self._schemas.setdefault(table, rows.schema)
         return self.read(table, rows.schema)
 
@@ -98,7 +99,7 @@ class Store:
             self.replace(table, rows, label)
             return
         draft = self._draft(table)
-        rows.write.parquet(draft)
+        rows.write.parquet(draft, compression=DENSE_CODEC)
         location = self.location(table)
         self.files.rename(draft, f"{location}/{len(self.files.names(location)) + 1:06d}-{label}")
         self._changed(table)
@@ -124,7 +125,7 @@ class Store:
             merged.append(spans.pop())
         rows, draft = self.spark.read.schema(schema).parquet(*(folder for _, folder in merged)), self._draft(table)
         rows = merge(rows) if merge else rows
-        (rows.orderBy(*order) if order else rows.hint("rebalance")).write.parquet(draft)
+        (rows.orderBy(*order) if order else rows.hint("rebalance")).write.parquet(draft, compression=DENSE_CODEC)
         self.files.rename(draft, f"{self.location(table)}/{_MERGED}/{merged[-1][0][0]}-{merged[0][0][-1]}")
 
     def create(self, table: str) -> None:

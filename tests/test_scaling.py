@@ -158,5 +158,34 @@ def test_no_file_contents_or_target_texts_are_shuffled(spark, store, data_dir, t
     assert "file_path" in shuffled and not shuffled & {"content", "file_bytes", "text", "record_texts"}
 
 
+def test_from_staging_to_production_only_ranking_shuffles_the_staged_rows(spark, store, monkeypatch):
+    def note_shuffles(writer, *arguments, **options):
+        shuffles.extend(re.findall(r"Exchange\nInput .*impacted_objects.*\nArguments: (.*)", plan_of(writer._df)))
+        write(writer, *arguments, **options)
+
+    shuffles, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_shuffles)
+    cells = ["'A;B' AS category", "'Low' AS severity", "'Weak' AS issue_name", "'SQL' || id % 4 AS affected_targets"]
+    raw = spark.range(40).selectExpr("id * 5000 AS raw_finding_id", *cells)
+    hosts = spark.range(3).selectExpr("id AS object_map_id", "'SQL' || id AS object_name")
+    staged = steps.stage(store, raw, hosts, None).rows
+    assert not shuffles
+    published = steps.publish(store, steps.rank(store, staged).rows, hosts).rows
+    assert len(shuffles) == 1 and "stg_finding_id" in shuffles[0]
+    expected = [(id * 5000, category, id % 4 + 1) for id in range(40) if id % 4 < 3 for category in "AB"]
+    assert rows_of(published, "prod_finding_id", "raw_finding_id", "finding_category", "priority_rank") == [
+        (number, *row) for number, row in enumerate(expected, 1)
+    ]
+
+
+@pytest.mark.parametrize("findings", [0, 3])
+def test_staging_reports_its_counts_when_no_row_is_left(spark, store, findings):
+    cells = (f"string(id) AS {name}" for name in FINDING_COLUMNS)
+    raw = store.replace("raw.input", spark.range(findings).selectExpr("id AS raw_finding_id", *cells))
+    hosts = table(spark, "object_map_id long, object_name string", [(1, "Unknown")])
+    none_staged = {"linked": 0, "duplicates_removed": 0, "staged": 0}
+    assert steps.stage(store, raw, hosts, None).counts == {"exploded": findings, "rejected": findings, **none_staged}
+
+
 def test_work_queues_are_cut_before_the_shuffle(spark, data_dir):
     assert "10, Partial" in plan_of(all_queries()["assignee_work_queue"](spark, data_dir))
