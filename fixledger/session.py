@@ -1,9 +1,10 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,10 @@ DENSE_CODEC = "zstd"
 
 _BYTES_PER_HEAVY_TASK = 8 << 20
 
+# For each session under ``joins_in_place``: how many blocks are open, and what restores its setting.
+_in_place: dict[SparkSession, tuple[int, ExitStack]] = {}
+_in_place_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without ``master``, spark-submit decides."""
@@ -64,9 +69,26 @@ def bundled_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
-def joins_in_place(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, tables that are partitioned alike by one of their join keys are joined without a shuffle."""
-    return session_settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": False})
+@contextmanager
+def joins_in_place(spark: SparkSession) -> Iterator[None]:
+    """Within the block, tables that are partitioned alike by one of their join keys are joined without a shuffle.
+
+    This holds for the whole session. The blocks of several threads may overlap; the last to end restores the setting.
+    """
+    with _in_place_lock:
+        blocks, setting = _in_place.get(spark, (0, ExitStack()))
+        if not blocks:
+            setting.enter_context(session_settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": False}))
+        _in_place[spark] = blocks + 1, setting
+    try:
+        yield
+    finally:
+        with _in_place_lock:
+            blocks, _ = _in_place.pop(spark)
+            if blocks > 1:
+                _in_place[spark] = blocks - 1, setting
+            else:
+                setting.close()
 
 
 def input_bytes(df: DataFrame) -> int:

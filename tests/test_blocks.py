@@ -1,6 +1,7 @@
 """Numbering and lookups that spare wide rows a shuffle give the plain answer."""
 
 import random
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from fixledger.operators import blocks, tracking
 from fixledger.operators.columns import conform_to_schema
 from fixledger.schemas import STAGING
-from fixledger.session import session_settings
+from fixledger.session import joins_in_place, session_settings
 from tests.support import assert_same_rows, rows_of, table
 
 IDS = [*random.Random(2).sample(range(-20_000, 40_000), 3_000), -(2**63), 2**63 - 1]
@@ -38,6 +39,16 @@ def test_keys_that_share_a_mark_still_match_exactly(spark, monkeypatch):
     assert_same_rows(rows_of(joined), [(id, known.get(id)) for id in [*IDS, None]])
 
 
+def test_overlapping_steps_leave_the_session_as_they_found_it(spark):
+    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    with ExitStack() as first:
+        first.enter_context(joins_in_place(spark))
+        with joins_in_place(spark):
+            first.close()
+            assert spark.conf.get(setting) == "false"
+    assert spark.conf.get(setting) == "true"
+
+
 def test_rows_without_tracking_pass_by_the_shuffle(spark):
     ids = spark.range(1_000, numPartitions=1).selectExpr("id AS stg_finding_id", "id AS finding_object_id")
     feed = table(spark, "feed_id long, finding_object_id string, notes string", [(1, "7", "seen")])
